@@ -111,16 +111,13 @@ def congestion(approaches: DataFrame) -> DataFrame:
     def read(count: str, moment: str) -> str:
         return f"max({count}) FILTER (WHERE moment = '{moment}')"
 
-    return (
-        counted.where("turn = 1")
-        .groupBy(*APPROACH)
-        .agg(
-            *named(
-                spacing_seconds="max(spacing)",
-                under_way=f"{read('started', 'at_start')} - {read('landed', 'at_start')} - 1",
-                overlapping=f"{read('started', 'at_landing')} - {read('landed', 'at_start')} - 1",
-                landed_last_hour=f"{read('landed', 'at_landing')} - {read('landed', 'hour_before')}",
-            )
+    readings = counted.where("turn = 1").groupBy(*APPROACH)
+    return readings.agg(
+        *named(
+            spacing_seconds="max(spacing)",
+            under_way=f"{read('started', 'at_start')} - {read('landed', 'at_start')} - 1",
+            overlapping=f"{read('started', 'at_landing')} - {read('landed', 'at_start')} - 1",
+            landed_last_hour=f"{read('landed', 'at_landing')} - {read('landed', 'hour_before')}",
         )
     )
 

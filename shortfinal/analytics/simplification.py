@@ -110,7 +110,8 @@ def _simplify_spans(spans: pd.DataFrame, tolerance_km: float) -> pd.DataFrame:
 
         _, starts, group = np.unique(span, return_index=True, return_inverse=True)
         worst = np.maximum.reduceat(off_km, starts)
-        farthest = np.minimum.reduceat(np.where(off_km == worst[group], open_points, len(x)), starts)
+        tied_for_worst = np.where(off_km == worst[group], open_points, len(x))
+        farthest = np.minimum.reduceat(tied_for_worst, starts)
         keep[farthest[worst > tolerance_km]] = True
         open_points = open_points[(worst[group] > tolerance_km) & ~keep[open_points]]
     return spans[keep]

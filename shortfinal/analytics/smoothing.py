@@ -188,11 +188,11 @@ def _touchdowns(fixes: DataFrame) -> DataFrame:
     """
     flying = "NOT on_ground AND NOT stale"
     descending = f"{flying} AND vertical_rate < -0.5 AND altitude IS NOT NULL"
-    reaches_ground = "t + (altitude - elevation) / -vertical_rate"
+    reaches_ground = "t + try_divide(altitude - elevation, -vertical_rate)"
     ends = fixes.groupBy(*APPROACH, "event_time").agg(
         *named(
             last_flying=f"coalesce(max(t) FILTER (WHERE {flying}), min(t))",
-            projected=f"max_by(IF({descending}, {reaches_ground}, NULL), IF({descending}, t, NULL))",
+            projected=f"max_by({reaches_ground}, t) FILTER (WHERE {descending})",
         )
     )
     estimate = "coalesce(projected, (last_flying + event_time) / 2)"

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shortfinal.functions.expressions import UP_TO_HERE, derive, double, longs, named, over
-from shortfinal.functions.geodesy import short_distance_km, squared_chord, surface_point
+from shortfinal.functions.expressions import UP_TO_HERE, derive, double, longs, named, once, over
+from shortfinal.functions.geodesy import short_distance_km, surface_point
 from shortfinal.functions.times import HOUR, floor_to, utc_date
 from shortfinal.operators.groups import with_group_totals
 from shortfinal.operators.proximity import (
@@ -79,18 +79,15 @@ def close_encounters(states: DataFrame, max_km: float = 5.0, max_gap: float = 30
     top_layer = layer(f"lower_altitude + {double(max_gap)}")
     lower = derive(lower, layer=f"explode(sequence({layer('lower_altitude')}, {top_layer}))")
 
-    pairs = lower.join(upper, ["snapshot_time", "cube", "layer"]).selectExpr(
-        "*",
-        f"{short_distance_km('lower_point', 'upper_point')} AS distance_km",
-        "upper_altitude - lower_altitude AS altitude_gap",
-    )
-    is_close = (
+    pairs = derive(
+        lower.join(upper, ["snapshot_time", "cube", "layer"]),
+        altitude_gap="upper_altitude - lower_altitude",
+    ).where(
         "(altitude_gap > 0 OR (altitude_gap = 0 AND lower_id < upper_id)) "
-        f"AND altitude_gap < {double(max_gap)} "
-        f"AND {squared_chord('lower_point', 'upper_point')} <= {double(max_km**2)} "
-        f"AND distance_km <= {double(max_km)}"
+        f"AND altitude_gap < {double(max_gap)}"
     )
-    return pairs.where(f"coalesce({is_close}, false)").selectExpr(
+    measured = derive(pairs, distance_km=once(short_distance_km("lower_point", "upper_point")))
+    return measured.where(f"distance_km <= {double(max_km)}").selectExpr(
         "snapshot_time",
         "least(lower_id, upper_id) AS icao24_a",
         "greatest(lower_id, upper_id) AS icao24_b",

@@ -62,14 +62,10 @@ def go_arounds(
     )
     measured = _airborne(points).where("baro_altitude IS NOT NULL")
     measured = checkpoint(measured.selectExpr(*APPROACH, *columns, f"{is_low} AS is_low"))
-
-    def with_later_maximum(rows: DataFrame, **values: str) -> DataFrame:
-        slices, backwards = [f"seconds_to_event div {DAY}"], ["seconds_to_event"]
-        return with_running(rows, APPROACH, slices, backwards, MAX, BEFORE_HERE, **values)
-
     polls = measured.groupBy(*APPROACH, "seconds_to_event").agg(*named(top="max(baro_altitude)"))
-    polls = with_later_maximum(polls, highest="top")
-    polls = with_later_maximum(polls, second_highest="IF(highest > top, top, highest)")
+    slices, backwards = [f"seconds_to_event div {DAY}"], ["seconds_to_event"]
+    for later in ({"highest": "top"}, {"second_highest": "IF(highest > top, top, highest)"}):
+        polls = with_running(polls, APPROACH, slices, backwards, MAX, BEFORE_HERE, **later)
     broken_off = (
         measured.where("is_low")
         .join(polls, [*APPROACH, "seconds_to_event"])

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,22 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 500_000
 TINY_TABLE_BYTES = 64 * 1024
 
+# No result depends on these; any session will do.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs and micro-batches repeat the same stages, more of them than Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with ``SESSION_SETTINGS``. Master and resources are left to ``spark-submit``."""
+    options = {**SESSION_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.

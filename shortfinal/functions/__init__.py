@@ -1,5 +1,5 @@
 """Row-level formulas.
 
-Each function takes and returns Spark SQL expression text, so it fits into ``selectExpr``,
-``where``, ``F.expr`` and SQL statements alike, and runs in generated code without any Python.
+Apart from ``long_geodesic``, each takes and returns Spark SQL expression text, so it fits into
+``selectExpr``, ``where``, ``F.expr`` and SQL statements alike, and runs without any Python.
 """

@@ -3,8 +3,6 @@
 A sphere is off by up to 100 m at 40 km, enough to move states across the detection radii.
 """
 
-import math
-
 from shortfinal.functions.expressions import double
 from shortfinal.settings import BoundingBox
 
@@ -15,10 +13,9 @@ FLATTENING = 1 / 298.257223563
 KM_PER_DEGREE = 111.2
 SHORT_RANGE_KM = 600.0
 
-_POLAR_RADIUS_KM = EQUATORIAL_RADIUS_KM * (1 - FLATTENING)
-_ECCENTRICITY2 = FLATTENING * (2 - FLATTENING)
-_SECOND_ECCENTRICITY2 = _ECCENTRICITY2 / (1 - _ECCENTRICITY2)
-_BISECTIONS = 44
+POLAR_RADIUS_KM = EQUATORIAL_RADIUS_KM * (1 - FLATTENING)
+ECCENTRICITY2 = FLATTENING * (2 - FLATTENING)
+SECOND_ECCENTRICITY2 = ECCENTRICITY2 / (1 - ECCENTRICITY2)
 
 VALID_POSITION = "(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)"
 
@@ -49,91 +46,32 @@ def surface_point(latitude: str = "latitude", longitude: str = "longitude") -> s
     This holds all the trigonometry; comparing two such points is plain arithmetic.
     """
     sine = f"sin(radians({latitude}))"
-    flattened = f"sqrt(1 - {double(_ECCENTRICITY2)} * {sine} * {sine})"
+    flattened = f"sqrt(1 - {double(ECCENTRICITY2)} * {sine} * {sine})"
     radius = f"({double(EQUATORIAL_RADIUS_KM)} / {flattened})"
     from_axis = f"{radius} * cos(radians({latitude}))"
     return (
         f"named_struct('x', {from_axis} * cos(radians({longitude})), "
         f"'y', {from_axis} * sin(radians({longitude})), "
-        f"'z', {radius} * {double(1 - _ECCENTRICITY2)} * {sine}, 'radius', {radius})"
+        f"'z', {radius} * {double(1 - ECCENTRICITY2)} * {sine}, 'radius', {radius})"
     )
 
 
-def squared_chord(a: str, b: str) -> str:
+def squared_chord(a: str, b: str, polar_weight: float = 1.0) -> str:
     """The squared straight line between two surface points; a lower bound of the distance."""
-    return "(" + " + ".join(f"({a}.{c} - {b}.{c}) * ({a}.{c} - {b}.{c})" for c in "xyz") + ")"
+    x, y, z = (f"pow({a}.{axis} - {b}.{axis}, 2)" for axis in "xyz")
+    return f"({x} + {y} + {double(polar_weight)} * {z})"
 
 
 def short_distance_km(a: str, b: str) -> str:
     """The geodesic between two surface points that are at most ``SHORT_RANGE_KM`` apart.
 
-    The chord is bent into an arc with the ellipsoid's curvature in the chord's direction. The
-    error is below 0.1 mm within that range, and about 2 cm at 1000 km.
+    The chord is bent into an arc with the ellipsoid's curvature in the chord's direction, which
+    is stronger from north to south. The error is about 0.001 mm at 40 km and 3 mm at 600 km.
     """
-    chord2 = squared_chord(a, b)
-    tilted = f"({chord2} + {double(_SECOND_ECCENTRICITY2)} * ({a}.z - {b}.z) * ({a}.z - {b}.z))"
-    angle2 = f"(pow(2 * {tilted} / ({a}.radius + {b}.radius), 2) / greatest({chord2}, 1e-30))"
-    # 1 + 40t / (960 - 108t) matches the series of arc over chord up to the term in t squared.
-    return f"(sqrt({chord2}) * (1 + 40 / (960 / greatest({angle2}, 1e-30) - 108)))"
-
-
-def _let(body: str, **values: str) -> str:
-    """``body`` with each value, evaluated once and in order, available under its name."""
-    for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
-
-
-def _on_auxiliary_sphere(body: str, longitude_gap: str) -> str:
-    """``body`` with the terms of the great circle that spans ``longitude_gap`` in scope."""
-    flat = double(FLATTENING)
-    return _let(
-        body,
-        omega=longitude_gap,
-        sin_arc="greatest(hypot(cos_b * sin(omega), "
-        "cos_a * sin_b - sin_a * cos_b * cos(omega)), 1e-300)",
-        cos_arc="sin_a * sin_b + cos_a * cos_b * cos(omega)",
-        arc="atan2(sin_arc, cos_arc)",
-        sin_azimuth="cos_a * cos_b * sin(omega) / sin_arc",
-        cos2_azimuth="1 - sin_azimuth * sin_azimuth",
-        cos_mid="IF(cos2_azimuth < 1e-14, 0, cos_arc - 2 * sin_a * sin_b / cos2_azimuth)",
-        term_c=f"{flat} / 16 * cos2_azimuth * (4 + {flat} * (4 - 3 * cos2_azimuth))",
-        drift=f"(1 - term_c) * {flat} * (arc + term_c * sin_arc "
-        "* (cos_mid + term_c * cos_arc * (2 * cos_mid * cos_mid - 1)))",
-    )
-
-
-def long_distance_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
-    """The geodesic between any two positions, by Vincenty's inverse equations (1975).
-
-    The equation for the auxiliary longitude is solved by bisection, which, unlike the usual
-    iteration, also converges near the antipode. There the error can reach 20 m; elsewhere it is
-    below 1 mm. This is slow, so keep it for pairs beyond ``SHORT_RANGE_KM``.
-    """
-    bisect = _on_auxiliary_sphere(
-        "IF(omega <= pi() AND omega - drift * sin_azimuth <= span, omega, low)",
-        f"low + {double(math.pi * FLATTENING)} / pow(2, halving)",
-    )
-    length = _let(
-        f"{double(_POLAR_RADIUS_KM)} * term_a * (arc - term_b * sin_arc * (cos_mid + term_b / 4 * "
-        "(cos_arc * (2 * cos_mid * cos_mid - 1) - term_b / 6 * cos_mid "
-        "* (4 * sin_arc * sin_arc - 3) * (4 * cos_mid * cos_mid - 3))))",
-        u2=f"{double(_SECOND_ECCENTRICITY2)} "
-        "* IF(arc > 3, 1 - pow((omega - span) / drift, 2), cos2_azimuth)",
-        term_a="1 + u2 / 16384 * (4096 + u2 * (-768 + u2 * (320 - 175 * u2)))",
-        term_b="u2 / 1024 * (256 + u2 * (-128 + u2 * (74 - 47 * u2)))",
-    )
-    solved = f"aggregate(sequence(1, {_BISECTIONS}), span, (low, halving) -> {bisect})"
-    return _let(
-        _on_auxiliary_sphere(length, solved),
-        span=f"radians(180 - abs(abs({lon_a} - {lon_b}) - 180))",
-        reduced_a=f"atan({double(1 - FLATTENING)} * tan(radians({lat_a})))",
-        reduced_b=f"atan({double(1 - FLATTENING)} * tan(radians({lat_b})))",
-        sin_a="sin(reduced_a)",
-        cos_a="cos(reduced_a)",
-        sin_b="sin(reduced_b)",
-        cos_b="cos(reduced_b)",
-    )
+    bent_chord = squared_chord(a, b, (1 + SECOND_ECCENTRICITY2) ** 2)
+    squared_angle = f"4 * {bent_chord} / pow({a}.radius + {b}.radius, 2)"
+    # This fraction matches the series of arc over chord, 1 + t/24 + 3t^2/640, and uses t once.
+    return f"(sqrt({squared_chord(a, b)}) * (17 + 800 / (80 - 9 * {squared_angle})) / 27)"
 
 
 def plane_x(longitude: str, origin_latitude: str) -> str:

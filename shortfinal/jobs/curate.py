@@ -36,7 +36,8 @@ def validate_states(states: DataFrame, store: Store) -> Report:
     store.commit()
     per_rule = {rule: f"count_if({test})" for rule, test in state_quality.VALIDATION_RULES.items()}
     counts = store.read(QUARANTINED_STATES).agg(*named(quarantined="count(*)", **per_rule)).first()
-    return report("validate_states", accepted=store.read(ACCEPTED_STATES).count(), **counts.asDict())
+    kept = store.read(ACCEPTED_STATES).count()
+    return report("validate_states", accepted=kept, **counts.asDict())
 
 
 def deduplicate_states(states: DataFrame, store: Store) -> Report:

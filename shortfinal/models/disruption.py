@@ -27,7 +27,8 @@ def train_disruption_model(
     """
     columns = dict.fromkeys([*STATE_INPUTS, *DISRUPTION_COLUMNS, "start_time", "event_time"])
     points = checkpoint(approach_points.selectExpr(*APPROACH, *columns))
-    starts = with_situation(with_disruptions(points.where("point_no = 1"), points), airports, weather)
+    labelled = with_disruptions(points.where("point_no = 1"), points)
+    starts = with_situation(labelled, airports, weather)
     examples = checkpoint(
         DISRUPTION.with_features(starts).selectExpr(
             *APPROACH, "start_time", "event_time", "features", "went_around OR held AS disrupted"

@@ -73,7 +73,8 @@ def _with_nearest(shapes: DataFrame, routes: DataFrame, name: str) -> DataFrame:
     choices = routes.groupBy("airport").agg(
         *named(choices="collect_list(struct(route, mean_shape))")
     )
-    gaps = f"transform(choices, c -> struct({_squared_gap('c.mean_shape')} AS gap, c.route AS route))"
+    gap = _squared_gap("choice.mean_shape")
+    gaps = f"transform(choices, choice -> struct({gap} AS gap, choice.route AS route))"
     offered = shapes.join(broadcast_if_small(checkpoint(choices)), "airport")
     return derive(offered, **{name: f"array_min({gaps}).route"}).drop("choices")
 

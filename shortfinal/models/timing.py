@@ -66,7 +66,7 @@ def train_time_to_landing_model(
 
 
 def predict_seconds(model: LinearRegressionModel | None, rows: DataFrame) -> DataFrame:
-    """Add ``predicted_seconds`` to rows with ``features``: not negative, or null without a model."""
+    """Add ``predicted_seconds`` to rows with ``features``: at least 0, or null without a model."""
     if model is None:
         return derive(rows, predicted_seconds="double(NULL)")
     predicted = derive(model.transform(rows), predicted_seconds="greatest(prediction, 0)")
@@ -96,7 +96,7 @@ def _train(
 
 
 def _fit_median(training: DataFrame, label: str, median: float) -> LinearRegressionModel:
-    """Least absolute deviations: least squares with each row weighted by its last error's inverse."""
+    """Least absolute deviations: least squares, weighted by the inverse of the last errors."""
     regression = LinearRegression(
         labelCol=label, weightCol="weight", regParam=_RIDGE, solver="normal"
     )

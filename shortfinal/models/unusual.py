@@ -49,7 +49,7 @@ def unusual_approaches(points: DataFrame, airports: DataFrame, weather: DataFram
     )
 
     damped = derive(deviations, square="pow(3 * asinh(deviation / 3), 2)")
-    squares = {name: f"coalesce(avg(square) FILTER (WHERE aspect = '{name}'), 0)" for name in ASPECTS}
+    squares = {name: f"coalesce(avg(IF(aspect = '{name}', square, NULL)), 0)" for name in ASPECTS}
     scores = damped.groupBy(*APPROACH).agg(
         *named(
             wind="max(wind)",
@@ -70,7 +70,7 @@ def unusual_approaches(points: DataFrame, airports: DataFrame, weather: DataFram
 
 
 def _measured_traits(points: DataFrame, gates: DataFrame) -> DataFrame:
-    """``aspect, trait, value`` rows, with the ``least_spread`` that still counts as a difference."""
+    """``aspect, trait, value`` rows, with the ``least_spread`` that counts as a difference."""
     columns = "AS (aspect, trait, value, least_spread)"
     at_gates = gates.selectExpr(
         *APPROACH,
@@ -118,5 +118,8 @@ def _rarity_of_directions(gates: DataFrame, airports: DataFrame) -> DataFrame:
         sectors.groupBy(*key).count(), deviation=f"sqrt(2 * ln(max(count) {over(key[:2])} / count))"
     )
     return sectors.join(broadcast_if_small(checkpoint(rarity)), key).selectExpr(
-        *APPROACH, "'path' AS aspect", "concat('direction_at_', gate_km, '_km') AS trait", "deviation"
+        *APPROACH,
+        "'path' AS aspect",
+        "concat('direction_at_', gate_km, '_km') AS trait",
+        "deviation",
     )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shortfinal.cluster import checkpoint
+from shortfinal.cluster import broadcast_if_small, checkpoint
 from shortfinal.functions.expressions import UP_TO_HERE, derive, double, named, over
 from shortfinal.functions.times import HOUR, floor_to
 from shortfinal.operators.ordered import SUM, with_running
@@ -214,6 +214,7 @@ def approach_points(points: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataF
         f"min(first_time) {over(DURABLE_KEY)} AS start_time",
     )
     slices = number_approaches(slices, step="IF(points_before = 0, 1L, 0L)", then_by=["slice"])
+    slices = broadcast_if_small(checkpoint(slices))
     rows = with_slice(points, limits).join(slices, [*TRACK, "slice"])
     return derive(
         rows.where("snapshot_time <= event_time"),

@@ -2,7 +2,7 @@
 
 This is the alternating large-star and small-star method of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014). Its number of passes grows with the logarithm of a component's
-size, not with the length of its longest chain. Between passes each task also contracts the edges
+size, not with the length of its longest chain. Between passes each task also collapses the edges
 that it happens to hold, which acts like a map-side combine and saves most passes.
 """
 
@@ -25,9 +25,9 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     ``edges`` has two columns of one type, integer or text, without nulls. A node that is its own
     root has no row.
     """
-    links = _contract_in_tasks(edges.toDF("node", "root"), max_task_edges)
+    links = _collapse_in_tasks(edges.toDF("node", "root"), max_task_edges)
     while not _is_settled(links):
-        links = _contract_in_tasks(_small_star(checkpoint(_large_star(links))), max_task_edges)
+        links = _collapse_in_tasks(_small_star(checkpoint(_large_star(links))), max_task_edges)
     return links
 
 
@@ -51,8 +51,8 @@ def _is_settled(links: DataFrame) -> bool:
     return counted.where("unsettled").isEmpty()
 
 
-def _contract_in_tasks(edges: DataFrame, max_edges: int) -> DataFrame:
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _collapse_in_tasks(edges: DataFrame, max_edges: int) -> DataFrame:
+    def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, count = [], 0
         for batch in batches:
             for start in range(0, len(batch), max_edges):
@@ -65,7 +65,7 @@ def _contract_in_tasks(edges: DataFrame, max_edges: int) -> DataFrame:
             yield _as_stars(pd.concat(held))
 
     distinct = edges.where("node != root").distinct()
-    return checkpoint(distinct.mapInPandas(contract, distinct.schema))
+    return checkpoint(distinct.mapInPandas(collapse, distinct.schema))
 
 
 def _as_stars(edges: pd.DataFrame) -> pd.DataFrame:

@@ -8,6 +8,7 @@ Cubes, unlike cells of latitude and longitude, need no special case at a pole or
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shortfinal.cluster import broadcast_if_small
 from shortfinal.functions.expressions import derive, double, longs, named, once
@@ -15,11 +16,10 @@ from shortfinal.functions.geodesy import (
     SHORT_RANGE_KM,
     VALID_POSITION,
     inside,
-    long_distance_km,
     short_distance_km,
-    squared_chord,
     surface_point,
 )
+from shortfinal.functions.long_geodesic import long_distance_km
 from shortfinal.settings import NATIONAL_BOX, RING_RADII_KM, Airport, BoundingBox
 
 
@@ -39,9 +39,11 @@ def with_distance(rows: DataFrame, name: str, *ends: str) -> DataFrame:
     ``ends`` are the latitude and longitude of one position and then of the other.
     """
     located = derive(rows, _a=surface_point(*ends[:2]), _b=surface_point(*ends[2:]))
-    is_far = f"{squared_chord('_a', '_b')} > {double(SHORT_RANGE_KM**2)}"
-    distance = f"IF({is_far}, {long_distance_km(*ends)}, {short_distance_km('_a', '_b')})"
-    return derive(located, **{name: once(distance)}).drop("_a", "_b")
+    located = derive(located, _short=once(short_distance_km("_a", "_b")))
+    far_ends = (F.expr(f"IF(_short > {double(SHORT_RANGE_KM)}, {end}, NULL)") for end in ends)
+    solved = located.withColumn("_long", long_distance_km(*far_ends))
+    measured = derive(solved, **{name: once("coalesce(_long, _short)")})
+    return measured.drop("_a", "_b", "_short", "_long")
 
 
 def with_distance_to(states: DataFrame, airport: Airport) -> DataFrame:
@@ -78,9 +80,8 @@ def _airport_cubes(airports: DataFrame, radius_km: float) -> DataFrame:
 def _match(positions: DataFrame, cubes: DataFrame, radius_km: float) -> DataFrame:
     located = derive(positions.where(VALID_POSITION), point=surface_point())
     pairs = in_own_cube(located, "point", radius_km).join(cubes, "cube")
-    measured = derive(pairs, distance_km=short_distance_km("point", "site"))
-    # The null-safe form keeps Spark from pushing a second copy of the trigonometry into the scan.
-    return measured.where(f"coalesce(distance_km <= {double(radius_km)}, false)")
+    measured = derive(pairs, distance_km=once(short_distance_km("point", "site")))
+    return measured.where(f"distance_km <= {double(radius_km)}")
 
 
 def near_airports(positions: DataFrame, airports: DataFrame, radius_km: float) -> DataFrame:

@@ -90,9 +90,11 @@ def pack_polls(states: DataFrame, box: BoundingBox = NATIONAL_BOX) -> DataFrame:
 
     A poll with no state in the box gets an empty list. A document is one row, so its size is that
     of one poll: it depends on the aircraft in the box at one instant, not on the archive's length.
+    Each task gets a range of time, so the documents can be written by day without another shuffle.
     """
     entry = f"struct(row_seq, {struct_of(schemas.STATE_FIELDS)} AS state)"
-    polls = states.groupBy("snapshot_time").agg(
+    in_time_ranges = states.repartitionByRange("snapshot_time")
+    polls = in_time_ranges.groupBy("snapshot_time").agg(
         *named(entries=f"sort_array(collect_list(IF({inside(box)}, {entry}, NULL)))")
     )
     document = (
@@ -154,7 +156,8 @@ def pack_weather(responses: DataFrame, airports: DataFrame) -> DataFrame:
         .groupBy(*response, "time_key")
         .agg(*named(places=as_map("airport", "observed")))
     )
-    packed = hours.groupBy(*response).agg(*named(document=as_map("time_key", "places")))
+    in_time_ranges = hours.repartitionByRange("captured_at", "response_id")
+    packed = in_time_ranges.groupBy(*response).agg(*named(document=as_map("time_key", "places")))
     label = capture_label("unix_seconds(captured_at)")
     return packed.selectExpr(
         f"concat('weather_', {label}, '_', response_id, '.json') AS file_name",

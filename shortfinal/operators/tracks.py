@@ -43,15 +43,18 @@ def strip_callsigns(states: DataFrame) -> DataFrame:
 
 
 def in_arrival_order(states: DataFrame) -> DataFrame:
-    """Give states that came from files a ``row_seq``, the tie-breaker within one poll time.
+    """Make sure that ``row_seq``, the tie-breaker within one poll time, orders all states.
 
-    Archived rows come first, then rows from files by file name and place in the list.
+    Archived rows come first, then rows from files by file name and place in the list. A Parquet
+    table with no such columns at all is taken in the order in which it is stored.
     """
-    columns = states.columns
-    if "file_name" not in columns:
-        return states
-    parts = [name for name in ("file_name", "state_no", "row_seq") if name in columns]
-    return derive(states, row_seq=struct_of(parts))
+    types = dict(states.dtypes)
+    if "file_name" in types and not types.get("row_seq", "").startswith("struct"):
+        archived = "row_seq" if "row_seq" in types else "bigint(NULL) AS row_seq"
+        return derive(states, row_seq=struct_of(["file_name", "state_no", archived]))
+    if "row_seq" not in types:
+        return derive(states, row_seq="struct(_metadata.file_path, _metadata.row_index)")
+    return states
 
 
 def keyed_states(states: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ arrivals AS (
     GROUP BY ALL
 ),
 conditions AS (
-    SELECT airport, weather_time::DATE AS utc_date, count(*) FILTER (${any_reading}) AS weather_hours,
+    SELECT airport, weather_time::DATE AS utc_date,
+           count(*) FILTER (${any_reading}) AS weather_hours,
            avg(nullif(temperatura, -99)) AS mean_temperature,
            max(nullif(intensidadeventokm, -99)) AS max_wind,
            sum(nullif(precacumulada, -99)) AS total_rain

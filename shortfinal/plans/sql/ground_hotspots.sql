@@ -7,7 +7,8 @@ active AS (SELECT y, x FROM standing GROUP BY ALL HAVING count(DISTINCT icao24)
 reached(y, x, origin) AS (
     SELECT y, x, [y, x] FROM active
     UNION
-    SELECT a.y, a.x, origin FROM reached r JOIN active a ON abs(a.y - r.y) <= 1 AND abs(a.x - r.x) <= 1
+    SELECT a.y, a.x, origin
+    FROM reached r JOIN active a ON abs(a.y - r.y) <= 1 AND abs(a.x - r.x) <= 1
 )
 SELECT root[1] AS lat_cell, root[2] AS lon_cell, count(DISTINCT (y, x)) AS cells,
        count(*) AS records, count(DISTINCT icao24) AS aircraft,

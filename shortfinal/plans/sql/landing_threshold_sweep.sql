@@ -18,7 +18,8 @@ numbered AS (
 ),
 landed AS (
     SELECT *, min(snapshot_time)
-                  FILTER (NOT opens AND on_ground AND NOT was_on_ground AND distance_km <= landing_km)
+                  FILTER (NOT opens AND on_ground AND NOT was_on_ground
+                          AND distance_km <= landing_km)
                   OVER (PARTITION BY variant, icao24, callsign, session) AS event_time
     FROM numbered
 ),

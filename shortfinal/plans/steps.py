@@ -221,7 +221,8 @@ def sort_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lisbon's landing events in the seven-column report view."""
     data = Inputs(spark, data_dir)
-    return tracks.landing_events(tracks.track_points(data.states, data.lisbon)).select(*LANDING_VIEW)
+    events = tracks.landing_events(tracks.track_points(data.states, data.lisbon))
+    return events.select(*LANDING_VIEW)
 
 
 def first_rows(spark: SparkSession, data_dir: str) -> DataFrame:

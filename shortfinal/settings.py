@@ -53,11 +53,16 @@ class Airport:
     code: str
     latitude: float
     longitude: float
+    station_id: str | None = None
 
 
-# The national bounding box, Lisbon airport, and the radii in km of the traffic rings.
+# The national bounding box, the three main airports with their nearest weather stations, and the
+# radii in km of the traffic rings.
 NATIONAL_BOX = BoundingBox(south=36.9, north=42.2, west=-9.6, east=-6.0)
-LISBON = Airport("LIS", 38.7742, -9.1342)
+LISBON = Airport("LIS", 38.7742, -9.1342, "1210580")
+PORTO = Airport("OPO", 41.2421, -8.6789, "1200545")
+FARO = Airport("FAO", 37.0144, -7.9659, "1200554")
+MAIN_AIRPORTS = (LISBON, PORTO, FARO)
 RING_RADII_KM = (10, 20, 40)
 
 DEFAULT_LIMITS = Limits()

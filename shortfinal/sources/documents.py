@@ -16,10 +16,10 @@ import os
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from shortfinal import schemas
 from shortfinal.cluster import checkpoint
 from shortfinal.functions.times import capture_label, time_in_name, utc_date
 from shortfinal.sources.folders import Folder
@@ -27,7 +27,8 @@ from shortfinal.sources.tables import read_table
 
 LAYOUTS = ("files", "lines", "parquet")
 
-_LINE = "file_name STRING, label STRING, document STRING, utc_date DATE"
+_JSON_FILES = "*.json"
+_LINE = "file_name STRING, label STRING, captured_micros BIGINT, document STRING, utc_date DATE"
 
 # A file stream ignores files that are a week older than its newest one unless told otherwise.
 _NO_FILE_IS_TOO_OLD = "36500d"
@@ -36,11 +37,10 @@ _NO_FILE_IS_TOO_OLD = "36500d"
 def read_documents(spark: SparkSession, location: str, layout: str = "files") -> DataFrame:
     """Every document at the location, unparsed. An empty file is a row with an empty body."""
     if layout == "files":
-        files = _scan_files(spark.read, location)
-        return _as_documents(files).unionByName(_empty_among(files))
+        return _scan_files(spark.read, location).unionByName(empty_documents(spark, location))
     if layout == "lines":
         return _scan_lines(spark, location).selectExpr(
-            "file_name", f"{time_in_name('label')} AS captured_at", "document AS body"
+            "file_name", "timestamp_micros(captured_micros) AS captured_at", "document AS body"
         )
     if layout == "parquet":
         return read_table(spark, location)
@@ -48,25 +48,41 @@ def read_documents(spark: SparkSession, location: str, layout: str = "files") ->
 
 
 def empty_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The zero-length files of a folder, which Spark's scans and file streams skip."""
-    return _empty_among(_scan_files(spark.read, folder))
+    """The zero-length files of a folder, which Spark's scans and file streams list but skip.
+
+    No content is read, and the listing stays inside the JVM.
+    """
+    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=_JSON_FILES)
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, encoder).toDF(), spark)
+    names = listed.selectExpr(f"{_base_name('value')} AS file_name")
+    scanned = files.selectExpr(f"{_base_name('_metadata.file_path')} AS file_name")
+    return names.join(scanned, "file_name", "left_anti").selectExpr(
+        "file_name", f"{time_in_name('file_name')} AS captured_at", "'' AS body"
+    )
 
 
 def watch_documents(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the JSON files that arrive in a folder. Files must appear complete."""
-    return _as_documents(_scan_files(stream_reader(spark, files_per_batch), folder))
+    return _scan_files(stream_reader(spark, files_per_batch), folder)
 
 
-def stream_reader(spark: SparkSession, files_per_batch: int | None = None):
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader for file streams that accepts files however old they are."""
     reader = spark.readStream.option("maxFileAge", _NO_FILE_IS_TOO_OLD)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def _scan_files(reader, folder: str) -> DataFrame:
-    return reader.text(folder, wholetext=True, pathGlobFilter="*.json")
+def _scan_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    labelled = time_in_name("_metadata.file_name")
+    return reader.text(folder, wholetext=True, pathGlobFilter=_JSON_FILES).selectExpr(
+        f"{_base_name('_metadata.file_path')} AS file_name",
+        f"coalesce({labelled}, _metadata.file_modification_time) AS captured_at",
+        "value AS body",
+    )
 
 
 def _scan_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -77,31 +93,11 @@ def _base_name(uri: str) -> str:
     return f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B'))"
 
 
-def _as_documents(files: DataFrame) -> DataFrame:
-    labelled = time_in_name("_metadata.file_name")
-    return files.selectExpr(
-        f"{_base_name('_metadata.file_path')} AS file_name",
-        f"coalesce({labelled}, _metadata.file_modification_time) AS captured_at",
-        "value AS body",
-    )
-
-
-def _empty_among(files: DataFrame) -> DataFrame:
-    """The files that a scan lists but returns no row for. The listing stays inside the JVM."""
-    spark = files.sparkSession
-    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listed = DataFrame(spark._jsparkSession.createDataset(paths, encoder).toDF(), spark)
-    names = listed.selectExpr(f"{_base_name('value')} AS file_name")
-    return names.join(_as_documents(files), "file_name", "left_anti").selectExpr(
-        "file_name", f"{time_in_name('file_name')} AS captured_at", "'' AS body"
-    )
-
-
 def archive_documents(documents: DataFrame, location: str, layout: str = "lines") -> None:
     """Add one-line JSON documents to an archive. Names that it already holds are left alone.
 
-    A stopped run leaves whole documents only, so running it again completes the archive.
+    A stopped run leaves whole documents only, so running it again completes the archive. Each
+    task writes one file of lines per day, so the documents should be partitioned by time.
     """
     if layout == "files":
         write_files(documents, location)
@@ -114,7 +110,10 @@ def archive_documents(documents: DataFrame, location: str, layout: str = "lines"
 def _append_lines(documents: DataFrame, location: str) -> None:
     spark = documents.sparkSession
     seconds = "unix_seconds(captured_at)"
-    header = f"to_json(struct(file_name, {capture_label(seconds)} AS label))"
+    header = (
+        f"to_json(struct(file_name, {capture_label(seconds)} AS label, "
+        "unix_micros(captured_at) AS captured_micros))"
+    )
     lines = documents.selectExpr(
         "file_name",
         f"{utc_date(seconds)} AS utc_date",
@@ -124,9 +123,9 @@ def _append_lines(documents: DataFrame, location: str) -> None:
         lines = checkpoint(lines)
         first, last = lines.selectExpr("min(utc_date)", "max(utc_date)").first()
         archived = _scan_lines(spark, location).where(F.col("utc_date").between(first, last))
-        lines = lines.join(archived.select("file_name"), "file_name", "left_anti")
-    by_day = lines.select("line", "utc_date").hint("rebalance", "utc_date")
-    by_day.write.mode("append").partitionBy("utc_date").text(location)
+        unseen = lines.join(archived.select("file_name"), "file_name", "left_anti")
+        lines = unseen.hint("rebalance", "utc_date")
+    lines.select("line", "utc_date").write.mode("append").partitionBy("utc_date").text(location)
 
 
 def write_files(documents: DataFrame, folder: str) -> None:

@@ -104,7 +104,7 @@ class Store:
         partitions: PartitionFilter = _every_partition,
         if_absent: StructType | None = None,
     ) -> DataFrame:
-        """The chosen partitions. With ``if_absent``, an unwritten table is empty, of that schema."""
+        """The chosen partitions. Given a schema ``if_absent``, an unwritten table is empty."""
         if not self.has(table) and if_absent is None:
             raise FileNotFoundError(f"no table {table.name} in {self.location}")
         chosen = [name for name in self._subfolders(table) if partitions(_partition_of(name))]

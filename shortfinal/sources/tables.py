@@ -1,5 +1,7 @@
 """Reading input tables."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
@@ -25,12 +27,12 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     return derive(rows, **{name: f"nanvl(`{name}`, NULL)" for name in doubles})
 
 
-def airport_table(spark: SparkSession, airport: Airport) -> DataFrame:
-    """A table that holds one airport."""
-    return spark.sql(
-        "SELECT :code AS airport, double(:latitude) AS latitude, double(:longitude) AS longitude",
-        vars(airport),
-    )
+def airport_table(spark: SparkSession, *airports: Airport) -> DataFrame:
+    """A table of the given airports."""
+    row = "struct(string(?), double(?), double(?), string(?))"
+    values = [value for airport in airports for value in astuple(airport)]
+    rows = spark.sql(f"SELECT inline(array({', '.join([row] * len(airports))}))", values)
+    return rows.toDF(*schemas.AIRPORTS.names)
 
 
 class DataFolder:

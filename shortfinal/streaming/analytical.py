@@ -89,7 +89,7 @@ def _apply_batch(batch: DataFrame, store: Store, airports: DataFrame, limits: Li
 
 
 def _replay(store: Store, rewinds: DataFrame, earliest: int | None, limits: Limits) -> DataFrame:
-    """Redo each rewound track from its ``since`` on; return the approaches that end in that time."""
+    """Redo each rewound track from its ``since`` on; return the approaches ending there."""
     points = store.read(TRACK_POINTS, days_from(earliest)).join(rewinds, [*TRACK])
     pieces = cut_pieces(points.where("snapshot_time >= since"), limits, since="min(since)")
     piece_columns = [*TRACK, *MERGED_PIECE]

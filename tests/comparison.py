@@ -29,21 +29,18 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
 
 def _plain(table: pa.Table) -> pa.Table:
     """The table sorted by all columns, exact ones first, without time zones or name case."""
-    fields = [
-        (field.name.lower(), pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
-        for field in table.schema
-    ]
+    kinds = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
+    fields = list(zip(map(str.lower, table.column_names), kinds))
     table = table.rename_columns([name for name, _ in fields]).cast(pa.schema(fields))
     by_exactness = sorted(fields, key=lambda field: pa.types.is_floating(field[1]))
     return table.sort_by([(name, "ascending") for name, _ in by_exactness])
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, order and types of the columns must match, and the rows in any order."""
-    if isinstance(expected, DataFrame):
-        expected = expected.toArrow()
-    actual, expected = _plain(result.toArrow()), _plain(expected)
-    assert result.columns == expected.column_names
+    result, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (result, expected))
+    actual, expected = _plain(result), _plain(expected)
+    assert result.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for name in actual.column_names:
