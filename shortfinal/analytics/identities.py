@@ -54,7 +54,8 @@ def fleets(states: DataFrame) -> DataFrame:
     The users of a callsign are linked to the first of them, not to each other, so the graph has
     one edge per aircraft and callsign.
     """
-    identified = keyed_states(states).where(f"icao24 != '{UNSET_ADDRESS}'")
+    labels = checkpoint(states.select("icao24", "callsign").distinct())
+    identified = keyed_states(labels).where(f"icao24 != '{UNSET_ADDRESS}'")
     flights = identified.where(is_service("callsign"))
     uses = flights.selectExpr("icao24", "upper(callsign) AS callsign").distinct()
     uses = checkpoint(with_group_totals(uses, ["callsign"], ["icao24"], first_user="min(icao24)"))

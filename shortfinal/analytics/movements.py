@@ -2,11 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from shortfinal.cluster import checkpoint
+from shortfinal.cluster import broadcast_if_small, checkpoint
 from shortfinal.functions.expressions import derive, double, named
 from shortfinal.functions.times import HOUR, floor_to
+from shortfinal.operators.approaches import DURABLE_KEY, detect_approaches
 from shortfinal.operators.ordered import SUM, with_neighbours, with_running
-from shortfinal.operators.tracks import SESSION, TIME_ORDER, is_landing, is_takeoff, session_pieces
+from shortfinal.operators.tracks import (
+    SESSION,
+    TIME_ORDER,
+    TRACK,
+    is_landing,
+    is_takeoff,
+    session_pieces,
+)
 from shortfinal.settings import DEFAULT_LIMITS, Limits
 
 _BY_HOUR = floor_to("snapshot_time", HOUR)
@@ -54,6 +62,33 @@ def session_outcomes(
     )
 
 
+def hidden_landings(points: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The approaches whose landing event appears only once null ground flags are skipped."""
+    bridged = detect_approaches(points.where("on_ground IS NOT NULL"), limits)
+    return bridged.join(detect_approaches(points, limits), [*DURABLE_KEY], "left_anti")
+
+
+def taxi_in_times(
+    approaches: DataFrame, points: DataFrame, max_seconds: int = 1800, max_speed: float = 1.0
+) -> DataFrame:
+    """Each approach's seconds from its landing event to its first standstill; null if none.
+
+    A landing is keyed by the one or two hours in which it may come to rest, so a standstill only
+    meets the landings of its own track and hour.
+    """
+    events = checkpoint(approaches.select(*DURABLE_KEY))
+    hours = f"sequence({floor_to('event_time', HOUR)}, event_time + {max_seconds}, {HOUR})"
+    standing = points.where(f"on_ground AND velocity BETWEEN 0 AND {double(max_speed)}")
+    stops = (
+        derive(standing, hour=_BY_HOUR)
+        .join(derive(broadcast_if_small(events), hour=f"explode({hours})"), [*TRACK, "hour"])
+        .where(f"snapshot_time - event_time BETWEEN 0 AND {max_seconds}")
+        .groupBy(*DURABLE_KEY)
+        .agg(*named(taxi_seconds="min(snapshot_time - event_time)"))
+    )
+    return events.join(stops, [*DURABLE_KEY], "left")
+
+
 def movements(sessions: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Every landing and take-off among the rows of ``sessionize``; flicker is not smoothed."""
     return sessions.where(f"{is_landing(limits)} OR {is_takeoff(limits)}").selectExpr(

@@ -15,14 +15,15 @@ from shortfinal.operators.proximity import (
     in_own_cube,
     in_rings,
     near_airports,
+    smallest_ring,
 )
 from shortfinal.settings import DEFAULT_LIMITS, NATIONAL_BOX, RING_RADII_KM, BoundingBox
 
 # 2^14 registers give a HyperLogLog sketch a standard error of 0.8% in at most 16 KB.
 SKETCH_BITS = 14
 
-# Approximate percentiles miss their rank by at most one part in this many.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size misses a rank by about 0.1%, and is exact for fewer values.
+QUANTILE_SKETCH_SIZE = 4096
 
 
 def density_grid(
@@ -134,29 +135,29 @@ def ring_quantiles(
     radii_km: Sequence[int] = RING_RADII_KM,
     percentiles: Sequence[int] = (5, 25, 50, 75, 95),
 ) -> DataFrame:
-    """Approximate percentiles of altitude, speed and vertical rate in each airport's rings."""
-    fields = ("baro_altitude", "velocity", "vertical_rate")
-    fractions = ", ".join(double(percentile / 100) for percentile in sorted(set(percentiles)))
-    summaries = {
-        field: f"struct(count({field}) AS readings, "
-        f"percentile_approx({field}, array({fractions}), {QUANTILE_ACCURACY}) AS estimates)"
-        for field in fields
-    }
+    """Approximate percentiles of altitude, speed and vertical rate in each airport's rings.
+
+    Each state enters only the sketches of its smallest ring; wider rings merge those.
+    """
+    fields = ["baro_altitude", "velocity", "vertical_rate"]
     matches = near_airports(airborne_positions(states), airports, max(radii_km))
-    ring = ["airport", "radius_km"]
-    return (
-        in_rings(matches, radii_km)
-        .groupBy(*ring)
-        .agg(*named(**summaries))
-        .unpivot(ring, list(fields), "field", "summary")
-        .selectExpr("*", "posexplode(summary.estimates) AS (place, estimate)")
-        .selectExpr(
-            *ring,
-            "field",
-            f"{longs(percentiles)}[place] AS percentile",
-            "summary.readings",
-            "estimate",
-        )
+    bands = matches.groupBy("airport", *named(distance_km=smallest_ring(radii_km))).agg(
+        *named(**{f: f"kll_sketch_agg_double({f}, {QUANTILE_SKETCH_SIZE})" for f in fields})
+    )
+    key = ["airport", "radius_km", "field"]
+    rings = (
+        in_rings(bands.unpivot(["airport", "distance_km"], fields, "field", "sketch"), radii_km)
+        .where("kll_sketch_get_n_double(sketch) > 0")
+        .groupBy(*key)
+        .agg(*named(sketch=f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})"))
+    )
+    fractions = ", ".join(double(percentile / 100) for percentile in sorted(set(percentiles)))
+    estimates = f"kll_sketch_get_quantile_double(sketch, array({fractions}))"
+    return rings.selectExpr("*", f"posexplode({estimates}) AS (place, estimate)").selectExpr(
+        *key,
+        f"{longs(percentiles)}[place] AS percentile",
+        "kll_sketch_get_n_double(sketch) AS readings",
+        "estimate",
     )
 
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 
 from shortfinal.analytics.arrivals import by_metric
-from shortfinal.functions.expressions import derive, named
+from shortfinal.functions.expressions import derive, double, named, over
 from shortfinal.functions.measures import reading
-from shortfinal.operators.approaches import APPROACH
 
 CORRELATED_MEASURES = ("temperatura", "intensidadeventokm", "precacumulada", "humidade", "pressao")
 
@@ -55,19 +54,42 @@ def correlations(analytical: DataFrame, min_pairs: int = 3) -> DataFrame:
 
 
 def wind_components(analytical: DataFrame) -> DataFrame:
-    """Headwind and crosswind in m/s along ``last_airborne_true_track``.
+    """Add headwind and crosswind in m/s along ``last_airborne_true_track``.
 
     A negative headwind is a tailwind; a positive crosswind comes from the right. Direction
     classes 1 to 8 run clockwise from north, 9 is north again, and 0 is no direction.
     """
-    winds = analytical.selectExpr(
-        *APPROACH,
-        "last_airborne_true_track AS final_track",
-        "IF(iddireccvento BETWEEN 1 AND 9, 45 * (iddireccvento - 1) % 360, NULL) AS wind_from",
-        "IF(intensidadevento >= 0, intensidadevento, NULL) AS wind_speed",
+    winds = derive(
+        analytical,
+        final_track="last_airborne_true_track",
+        wind_from="IF(iddireccvento BETWEEN 1 AND 9, 45 * (iddireccvento - 1) % 360, NULL)",
+        wind_speed="IF(intensidadevento >= 0, intensidadevento, NULL)",
     )
     return derive(
         winds,
         headwind="round(wind_speed * cos(radians(wind_from - final_track)), 4)",
         crosswind="round(wind_speed * sin(radians(wind_from - final_track)), 4)",
     )
+
+
+def runway_use(analytical: DataFrame, tailwind_limit: float = 2.5) -> DataFrame:
+    """Per airport and hour, the direction that landings used and how many had a tailwind.
+
+    ``direction`` is the circular mean of the final tracks in whole degrees, and ``agreement`` the
+    length of that mean from 0 to 1; below one half there is no direction. ``reversed`` marks a
+    turn of over 90 degrees since the last hour that had one, as when the runway was changed.
+    """
+    finals = wind_components(analytical).where("final_track IS NOT NULL")
+    east, north = (f"avg({wave}(radians(final_track)))" for wave in ("sin", "cos"))
+    agreement = f"round(hypot({east}, {north}), 6)"
+    degrees = f"pmod(floor(round(degrees(atan2({east}, {north})), 6) + 0.5D), 360)"
+    hours = finals.groupBy("airport", *named(hour_start="weather_time")).agg(
+        *named(
+            landings="count(*)",
+            tailwind_landings=f"count_if(headwind < -{double(tailwind_limit)})",
+            agreement=agreement,
+            direction=f"IF({agreement} >= 0.5, {degrees}, NULL)",
+        )
+    )
+    turn = f"direction - lag(direction) IGNORE NULLS {over(['airport'], ['hour_start'])}"
+    return derive(hours, reversed=f"coalesce(abs(pmod({turn} + 180, 360) - 180) > 90, false)")

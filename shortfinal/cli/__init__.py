@@ -4,11 +4,8 @@ import argparse
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from shortfinal.cli.commands import COMMANDS
 from shortfinal.cli.options import OPTIONS, Arguments
-from shortfinal.cluster import start_session
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -25,10 +22,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand and print its report, if it has one, as JSON."""
     given = build_parser().parse_args(argv)
-    spark = spark or start_session(f"shortfinal {given.command}")
-    report = COMMANDS[given.command].action(Arguments(spark, given))
+    report = COMMANDS[given.command].action(Arguments(given))
     if report is not None:
         print(json.dumps(report, indent=2))

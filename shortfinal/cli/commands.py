@@ -51,7 +51,7 @@ def _store_result(store: Store, name: str, rows: DataFrame) -> Report:
 def capture_states(args: Arguments) -> None:
     """Archive each poll's states inside a bounding box as one JSON document."""
     given = args.given
-    capture.capture_states(args.states, given.archive, given.box, given.archive_layout)
+    capture.capture_states(args.sequenced_states, given.archive, given.box, given.archive_layout)
 
 
 @command("--responses", "--airports", "--archive", "--archive-layout", "--output")
@@ -151,19 +151,19 @@ def validate_states(args: Arguments) -> Report:
 @command("--states", "--output")
 def deduplicate_states(args: Arguments) -> Report:
     """Store one state per track and time."""
-    return curate.deduplicate_states(args.states, args.store)
+    return curate.deduplicate_states(args.sequenced_states, args.store)
 
 
 @command("--states", "--output")
 def sort_states(args: Arguments) -> Report:
     """Store the states in track order."""
-    return curate.store_by_track(args.states, args.store)
+    return curate.store_by_track(args.sequenced_states, args.store)
 
 
 @command("--states", "--output")
 def callsign_history(args: Arguments) -> Report:
     """Store the dated history of each aircraft's callsigns."""
-    return curate.store_callsign_history(args.states, args.store)
+    return curate.store_callsign_history(args.sequenced_states, args.store)
 
 
 @command("--states", "--output", *AIRPORTS)
@@ -204,7 +204,7 @@ def score(args: Arguments) -> Report:
 def train_ground_flag(args: Arguments) -> Report:
     """Fit and save a model of the ground flag, and test it on the later states."""
     cutoff = cutoff_time(args.states, args.given.training_share)
-    return ground_flag.train_ground_flag_model(args.states, args.store, cutoff)
+    return ground_flag.train_ground_flag_model(args.sequenced_states, args.store, cutoff)
 
 
 @command("--models", "--states", "--output")

@@ -2,10 +2,12 @@
 
 import argparse
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shortfinal.cluster import start_session
 from shortfinal.models.scoring import APPROACH_MODELS
 from shortfinal.operators.tracks import in_arrival_order, track_points
 from shortfinal.operators.weather import hourly_weather
@@ -108,10 +110,14 @@ TRIGGER = ("--files-per-batch", "--every-seconds")
 class Arguments:
     """Parsed options as DataFrames and settings. ``given`` holds the plain values."""
 
-    def __init__(self, spark: SparkSession, given: argparse.Namespace) -> None:
-        self.spark = spark
+    def __init__(self, given: argparse.Namespace) -> None:
         self.given = given
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        """The running session, or a new one; a command that needs none starts none."""
+        return SparkSession.getActiveSession() or start_session(f"shortfinal {self.given.command}")
+
     def table(self, location: str | None) -> DataFrame | None:
         """The table at a location, if one is given, with NaN read as null."""
         return None if location is None else nan_to_null(read_table(self.spark, location))
@@ -131,7 +137,11 @@ class Arguments:
 
     @property
     def states(self) -> DataFrame:
-        return in_arrival_order(self.table(self.given.states))
+        return self.table(self.given.states)
+
+    @property
+    def sequenced_states(self) -> DataFrame:
+        return in_arrival_order(self.states)
 
     @property
     def weather(self) -> DataFrame:

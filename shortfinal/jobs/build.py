@@ -76,6 +76,7 @@ def build_from_raw(
     finished = dict(stopped["stages"]) if stopped.get("inputs") == inputs else {}
     for name, run in stages.items():
         if name not in finished:
+            # The stage's own commit must already withdraw what a different run had noted.
             store.notes["unfinished_run"] = {"inputs": inputs, "stages": dict(finished)}
             finished[name] = run()
             is_last = len(finished) == len(stages)

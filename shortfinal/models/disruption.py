@@ -10,7 +10,7 @@ from shortfinal.cluster import checkpoint
 from shortfinal.functions.expressions import derive, double, named
 from shortfinal.jobs.outputs import Report, report
 from shortfinal.models.features import FEATURES, STATE_INPUTS, with_situation
-from shortfinal.models.training import ModelSpec
+from shortfinal.models.training import ModelSpec, with_binary_label
 from shortfinal.operators.approaches import APPROACH
 from shortfinal.sources.store import Store
 
@@ -34,7 +34,7 @@ def train_disruption_model(
             *APPROACH, "start_time", "event_time", "features", "went_around OR held AS disrupted"
         )
     )
-    training = derive(examples.where(f"event_time < {double(cutoff)}"), label="double(disrupted)")
+    training = with_binary_label(examples.where(f"event_time < {double(cutoff)}"), "disrupted")
     regression = LogisticRegression(family="binomial", regParam=0.03, maxIter=25, tol=1e-4)
     model = None if training.isEmpty() else regression.fit(training)
 
@@ -54,7 +54,7 @@ def predict_risk(model: LogisticRegressionModel | None, rows: DataFrame) -> Data
 
 
 def _quality(predictions: DataFrame) -> Report:
-    labelled = derive(predictions, label="double(disrupted)")
+    labelled = with_binary_label(predictions, "disrupted")
     shares = named(predictions="count(*)", disrupted_share="avg(label)", mean_risk="avg(risk)")
     quality = labelled.agg(*shares).first().asDict()
     has_both_kinds = quality["mean_risk"] is not None and 0 < quality["disrupted_share"] < 1

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from shortfinal.cluster import checkpoint
 from shortfinal.functions.expressions import derive, double, named, over
 from shortfinal.jobs.outputs import Report, report
-from shortfinal.models.training import ModelSpec
+from shortfinal.models.training import ModelSpec, with_binary_label
 from shortfinal.sources.store import Store
 
 
@@ -35,11 +35,11 @@ def train_ground_flag_model(states: DataFrame, store: Store, cutoff: float) -> R
     and air weigh the same. States without a flag, and all from the cutoff on, are predicted.
     """
     flagged = states.where(f"on_ground IS NOT NULL AND snapshot_time < {double(cutoff)}")
-    cells = flagged.groupBy(*named(label="double(on_ground)", **_BINS)).agg(
+    cells = flagged.groupBy("on_ground", *named(**_BINS)).agg(
         *named(states="count(*)", **{name: f"min({name})" for name in _INPUTS})
     )
-    cells = derive(cells, weight=f"states / sum(states) {over(['label'])}")
-    training = checkpoint(GROUND_FLAG.with_features(cells))
+    cells = derive(cells, weight=f"states / sum(states) {over(['on_ground'])}")
+    training = with_binary_label(checkpoint(GROUND_FLAG.with_features(cells)), "on_ground")
     tree = DecisionTreeClassifier(weightCol="weight", maxDepth=6, maxBins=128, seed=0)
     model = None if training.isEmpty() else tree.fit(training)
 

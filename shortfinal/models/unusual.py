@@ -59,10 +59,12 @@ def unusual_approaches(points: DataFrame, airports: DataFrame, weather: DataFram
             main_trait="max_by(trait, struct(square, trait))",
         )
     )
+    # Scores have six decimals; the second slice divides even a mass of equal ones.
+    by_score_and_id = "bigint(round(-1e6 * score)) * 1000000 + approach_id div 1000000"
     return with_running(
         checkpoint(scores),
         keys=["airport"],
-        slices=["floor(-100 * score)"],
+        slices=["floor(-100 * score)", by_score_and_id],
         order=["score DESC", "approach_id"],
         fold=SUM,
         place="1L",

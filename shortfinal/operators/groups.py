@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from shortfinal.functions.expressions import derive, named
 
-SALTS = 1024
+SALT_BITS = 10
 
 
 def with_group_totals(
@@ -19,7 +19,7 @@ def with_group_totals(
     the ``salt_by`` columns. A total is copied only for the salts that its group has, so small
     groups cost nothing extra. Keys must not be null. ``rows`` is read twice.
     """
-    salted = derive(rows, _salt=f"pmod(hash({', '.join(salt_by)}), {SALTS})")
+    salted = derive(rows, _salt=f"hash({', '.join(salt_by)}) & {2**SALT_BITS - 1}")
     totals = salted.groupBy(*keys).agg(*named(_salt="collect_set(_salt)", **aggregates))
     return salted.join(derive(totals, _salt="explode(_salt)"), [*keys, "_salt"]).drop("_salt")
 

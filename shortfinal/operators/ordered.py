@@ -4,7 +4,7 @@ A plain window sends all rows of a key to one task, and one transponder address
 can hold a third of the data. These operators cut each key into *slices* along the order, work
 inside each slice, and pass only a row or two per slice through the window over the whole key.
 
-A slice is given as SQL text and must never decrease along the order.
+A slice is a number, given as SQL text, that must never decrease along the order.
 """
 
 from collections.abc import Sequence
@@ -80,7 +80,8 @@ def with_running(
     ``slices`` run from coarse to fine; give several if a key could have too many fine ones.
     Keys must not be null. ``rows`` is read twice, so pass a scan or a checkpoint.
     """
-    levels = {f"_slice{depth}": text for depth, text in enumerate(slices)}
+    # Without nullable join keys Spark adds no null filters, and can share the slices' totals.
+    levels = {f"_slice{depth}": f"coalesce({text}, 0)" for depth, text in enumerate(slices)}
     sliced = derive(rows, **levels, **values)
     return _accumulate(sliced, keys, [*levels], order, fold, [*values], frame).drop(*levels)
 

@@ -94,6 +94,12 @@ def near_airports(positions: DataFrame, airports: DataFrame, radius_km: float) -
     return _match(positions, cubes, radius_km).drop("cube", "point", "site")
 
 
+def smallest_ring(radii_km: Sequence[int] = RING_RADII_KM) -> str:
+    """SQL for the smallest of the radii that is at least ``distance_km``."""
+    rings = " ".join(f"WHEN distance_km <= {km} THEN {km:d}L" for km in sorted(radii_km))
+    return f"CASE {rings} END"
+
+
 def in_rings(matches: DataFrame, radii_km: Sequence[int] = RING_RADII_KM) -> DataFrame:
     """Repeat each row of ``near_airports`` for every ``radius_km`` that contains it."""
     rings = derive(matches, radius_km=f"explode({longs(radii_km)})")
@@ -125,9 +131,8 @@ def airport_proximity(
         f"named_struct('km', {short_distance_km('point', 'rival_site')}, 'code', rival) "
         "< named_struct('km', distance_km, 'code', airport)"
     )
-    rings = " ".join(f"WHEN distance_km <= {km} THEN {int(km)}L" for km in sorted(radii_km))
     return states.sparkSession.sql(
-        f"SELECT * EXCEPT (cube, point, site), CASE {rings} END AS ring_km, "
+        f"SELECT * EXCEPT (cube, point, site), {smallest_ring(radii_km)} AS ring_km, "
         f"NOT EXISTS (SELECT 1 FROM {{rivals}} WHERE {beats}) AS is_nearest FROM {{matches}}",
         rivals=rivals,
         matches=_match(states, cubes, max(radii_km)),

@@ -48,13 +48,11 @@ def in_arrival_order(states: DataFrame) -> DataFrame:
     Archived rows come first, then rows from files by file name and place in the list. A Parquet
     table with no such columns at all is taken in the order in which it is stored.
     """
-    types = dict(states.dtypes)
-    if "file_name" in types and not types.get("row_seq", "").startswith("struct"):
-        archived = "row_seq" if "row_seq" in types else "bigint(NULL) AS row_seq"
-        return derive(states, row_seq=struct_of(["file_name", "state_no", archived]))
-    if "row_seq" not in types:
-        return derive(states, row_seq="struct(_metadata.file_path, _metadata.row_index)")
-    return states
+    present = [name for name in ("file_name", "state_no", "row_seq") if name in states.columns]
+    if present == ["row_seq"]:
+        return states
+    place = present or ["_metadata.file_path", "_metadata.row_index"]
+    return derive(states, row_seq=struct_of(place))
 
 
 def keyed_states(states: DataFrame) -> DataFrame:

@@ -11,6 +11,17 @@ def session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.session_outcomes(Inputs(spark, data_dir).track_points)
 
 
+def hidden_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landings that detection misses because of a null ground flag before touchdown."""
+    return movements.hidden_landings(Inputs(spark, data_dir).track_points)
+
+
+def taxi_in_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each aircraft rolled from its landing to its first standstill."""
+    data = Inputs(spark, data_dir)
+    return movements.taxi_in_times(data.approaches, data.track_points)
+
+
 def runway_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landing and take-off, with touch-and-go landings marked."""
     return movements.movement_log(movements.movements(Inputs(spark, data_dir).sessions))

@@ -77,4 +77,13 @@ def landing_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     approaches = detect_approaches(data.track_points, last_airborne=["true_track"])
     finals = approaches.select(*DURABLE_KEY, "landing_time", "last_airborne_true_track")
     analytical = with_landing_weather(number_approaches(finals), data.weather)
-    return weather_effects.wind_components(analytical)
+    return weather_effects.wind_components(analytical).select(
+        *APPROACH, "final_track", "wind_from", "wind_speed", "headwind", "crosswind"
+    )
+
+
+def runway_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airport's landing direction hour by hour, its reversals, and tailwind landings."""
+    data = Inputs(spark, data_dir)
+    approaches = detect_approaches(data.track_points, last_airborne=["true_track"])
+    return weather_effects.runway_use(with_landing_weather(approaches, data.weather))

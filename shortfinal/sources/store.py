@@ -26,6 +26,8 @@ from shortfinal.sources.folders import Folder
 
 PartitionFilter = Callable[[str], bool]
 
+_MERGED = "-merged"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -62,6 +64,10 @@ def _partition_of(subfolder: str) -> str:
     return subfolder.partition("/part=")[2]
 
 
+def _in_few_files(table: Table, rows: DataFrame) -> DataFrame:
+    return rows if table.partition_by else rows.hint("rebalance")
+
+
 class Store:
     """The tables under one location, as last committed plus this object's own writes.
 
@@ -94,6 +100,10 @@ class Store:
         """Whether the table has been written, even if without rows."""
         return table.name in self._tables
 
+    def version_of(self, table: Table) -> int:
+        """The number of the commit that last wrote the table; 0 if none has."""
+        return self._tables[table.name]["version"] if self.has(table) else 0
+
     def folders(self, table: Table) -> list[str]:
         """The plain Parquet folders that make up the table, for any tool to read."""
         return [f"{self.location}/{table.name}/{name}" for name in self._subfolders(table)]
@@ -137,16 +147,23 @@ class Store:
         if self.has(table):
             stored = self.read(table).selectExpr(f"{struct_of(keys)} AS _key")
             rows = derive(rows, _key=struct_of(keys)).join(stored, "_key", "left_anti").drop("_key")
-        return self.append(table, rows if table.partition_by else rows.hint("rebalance"))
+        return self.append(table, _in_few_files(table, rows))
+
+    def compact(self, min_folders: int = 2, only_new: bool = False) -> None:
+        """Merge the folders of each partition that appends have spread over at least so many.
 
-    def compact(self) -> None:
-        """Rewrite every partition that appends have spread over several folders."""
+        With ``only_new``, earlier merges are left alone, so no row is rewritten more than once.
+        """
         for name, entry in list(self._tables.items()):
-            counts = Counter(_partition_of(subfolder) for subfolder in entry["folders"])
-            scattered = {partition for partition, count in counts.items() if count > 1}
+            table = Table(name, entry["partition_by"])
+            eligible = [f for f in entry["folders"] if not (only_new and _MERGED in f)]
+            counts = Counter(map(_partition_of, eligible))
+            scattered = {f for f in eligible if counts[_partition_of(f)] >= min_folders}
             if scattered:
-                table = Table(name, entry["partition_by"])
-                self.replace(table, self.read(table, among(scattered)), among(scattered))
+                rows = self._scan(table, self._schema(table), sorted(scattered))
+                merged = self._write(table, _in_few_files(table, rows), _MERGED)
+                kept = [f for f in entry["folders"] if f not in scattered]
+                self._record(table, rows.schema, kept + merged)
 
     def _schema(self, table: Table) -> StructType:
         return StructType.fromJson(self._tables[table.name]["schema"])
@@ -155,6 +172,7 @@ class Store:
         self._tables[table.name] = {
             "schema": schema.jsonValue(),
             "partition_by": table.partition_by,
+            "version": self._version + 1,
             "folders": subfolders,
         }
 
@@ -167,8 +185,8 @@ class Store:
     def _subfolders(self, table: Table) -> list[str]:
         return self._tables[table.name]["folders"] if self.has(table) else []
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        write_id = f"{self._version + 1}-{uuid.uuid4().hex[:12]}"
+    def _write(self, table: Table, rows: DataFrame, mark: str = "") -> list[str]:
+        write_id = f"{self._version + 1}-{uuid.uuid4().hex[:12]}{mark}"
         target = f"{self.location}/{table.name}/{write_id}"
         if table.partition_by is None:
             rows.write.parquet(target)

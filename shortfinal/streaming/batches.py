@@ -10,6 +10,9 @@ from shortfinal.cluster import checkpoint
 from shortfinal.sources.documents import stream_reader
 from shortfinal.sources.store import PartitionFilter, Store, Table, touched_by
 
+# A long-running stream merges its appends whenever a partition has gathered this many.
+MAX_APPENDED_FOLDERS = 100
+
 
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -20,7 +23,7 @@ def watch_parquet(
 
 
 def into_store(
-    stream: DataFrame, output: str, name: str, step: Callable[[DataFrame, Store], None]
+    stream: DataFrame, output: str, name: str, step: Callable[[DataFrame, Store], object]
 ) -> DataStreamWriter:
     """A writer that passes each batch to ``step`` and commits whatever that wrote.
 
@@ -34,6 +37,7 @@ def into_store(
         store = Store(batch.sparkSession, output)
         if number > store.notes.get(progress, -1):
             step(batch, store)
+            store.compact(MAX_APPENDED_FOLDERS, only_new=True)
             store.commit(**{progress: number})
 
     location = f"{output.rstrip('/')}/_checkpoints/{name}"

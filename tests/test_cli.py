@@ -14,7 +14,7 @@ from tests.builders import poll_body, track, values, write_folder
 @pytest.fixture
 def cli(spark, capsys):
     def run(line: str):
-        main(line.split(), spark)
+        main(line.split())
         return json.loads(capsys.readouterr().out or "null")
 
     return run

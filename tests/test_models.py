@@ -12,9 +12,11 @@ from shortfinal.jobs import curate
 from shortfinal.models import disruption, forecast, ground_flag, scoring, timing
 from shortfinal.models.landing_speed import SLOPES, fit_landing_speed
 from shortfinal.models.training import cutoff_time
+from shortfinal.operators.approaches import approach_points
+from shortfinal.operators.tracks import track_points
 from shortfinal.plans.definitions import definition
 from shortfinal.plans.inputs import Inputs
-from tests.builders import NEAR, T0, frame, values
+from tests.builders import NEAR, T0, frame, states, track, values
 from tests.comparison import run_sql
 
 
@@ -85,6 +87,20 @@ def test_without_training_rows_predictions_are_null(data, points, open_store):
             spec.load(store)
 
 
+def test_a_single_training_example_is_enough(spark, data, lisbon, open_store):
+    rows, store = states(spark, track("AG") + track("AAG", 9000)), open_store()
+    tracked = track_points(rows, lisbon)
+    inputs = (lisbon, data.weather, store, T0 + 5000)
+    timing.train_duration_model(tracked, *inputs)
+    disruption.train_disruption_model(approach_points(tracked), *inputs)
+    ground_flag.train_ground_flag_model(rows, store, T0 + 1)
+
+    assert values(store.read(timing.DURATION.predictions), "round(predicted_seconds)") == [(60,)]
+    assert values(store.read(disruption.DISRUPTION.predictions), "risk") == [(0,)]
+    flags = store.read(ground_flag.GROUND_FLAG.predictions)
+    assert values(flags, "predicted_ground") == [(False,)] * 4
+
+
 def test_forecast_beats_yesterday_without_seeing_the_last_day(data):
     series = checkpoint(hourly_arrivals(data.approaches, data.airports))
     forecasts = checkpoint(forecast.backtest(series))

@@ -92,6 +92,17 @@ def test_a_late_state_moves_a_landing_and_spares_other_days(spark, tmp_path, lis
     assert [folder[-10:] for folder in folders if "/1-" in folder] == ["2024-01-02"]
 
 
+def test_an_upsert_notices_files_that_another_job_loaded(spark, tmp_path, lisbon, open_store):
+    def files(**polls):
+        bodies = {f"{name}.json": poll_body(row) for name, row in polls.items()}
+        return read_documents(spark, write_folder(tmp_path / "polls", bodies))
+
+    refresh.upsert_approaches(files(first=state(0, "A")), lisbon, open_store())
+    refresh.append_states(files(second=state(60, "G")), open_store())
+    refresh.upsert_approaches(files(), lisbon, open_store())
+    assert values(open_store().read(refresh.CURRENT_APPROACHES), "points") == [(2,)]
+
+
 def test_a_repeated_backfill_changes_nothing(rough, open_store):
     build.build_analytical(approach_table(rough.track_points), rough.weather, open_store())
     with stopped_at_commit():

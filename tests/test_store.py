@@ -62,6 +62,15 @@ def test_appends_may_add_columns_and_can_be_compacted(spark, open_store):
     assert all(Path(folder).exists() for folder in before)
 
 
+def test_routine_compaction_rewrites_a_row_only_once(spark, open_store):
+    store = open_store()
+    for number in range(5):
+        store.append(NUMBERS, spark.range(3 * number, 3 * number + 1))
+        store.compact(min_folders=2, only_new=True)
+    assert len(store.folders(NUMBERS)) == 3
+    assert _ids(store.read(NUMBERS)) == [0, 3, 6, 9, 12]
+
+
 def test_the_latest_of_many_commits_counts_and_a_stale_writer_fails(open_store):
     stale = open_store()
     for step in range(13):
