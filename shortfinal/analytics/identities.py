@@ -23,7 +23,7 @@ def callsign_history(states: DataFrame) -> DataFrame:
     """
     labelled = keyed_states(states).where("callsign != ''")
     rows = derive(labelled, hour=floor_to("snapshot_time", HOUR))
-    in_hour = ["icao24", "hour"]
+    in_hour = ["hour", "icao24"]
     rows = derive(rows, changed=f"callsign != lag(callsign) {over(in_hour, TIME_ORDER)}")
     rows = derive(rows, fragment=f"count_if(changed) {over(in_hour, TIME_ORDER, UP_TO_HERE)}")
     fragments = rows.groupBy(*in_hour, "fragment", "callsign").agg(

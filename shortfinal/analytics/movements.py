@@ -14,6 +14,8 @@ from shortfinal.operators.tracks import (
     is_landing,
     is_takeoff,
     session_pieces,
+    sessionize,
+    turning_points,
 )
 from shortfinal.settings import DEFAULT_LIMITS, Limits
 
@@ -89,8 +91,9 @@ def taxi_in_times(
     return events.join(stops, [*DURABLE_KEY], "left")
 
 
-def movements(sessions: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Every landing and take-off among the rows of ``sessionize``; flicker is not smoothed."""
+def movements(points: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Every landing and take-off among the track points; flicker is not smoothed."""
+    sessions = sessionize(checkpoint(turning_points(points, limits)), limits)
     return sessions.where(f"{is_landing(limits)} OR {is_takeoff(limits)}").selectExpr(
         "airport",
         "row_seq",

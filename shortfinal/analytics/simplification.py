@@ -3,6 +3,9 @@
 The rule works on *spans*, the points between two kept points, and spans don't affect each other.
 So a span that is too long for one task is split by Spark aggregations until its parts fit, and
 the parts are finished in NumPy, many at a time. Both ways give the same result.
+
+Each of Spark's passes splits every long span once. A path that keeps returning to the same
+extreme points splits unevenly and needs many passes; that is the rule's own worst case.
 """
 
 from functools import partial, reduce
@@ -12,18 +15,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from shortfinal.analytics.trajectories import POINT_SLICE
-from shortfinal.cluster import checkpoint
-from shortfinal.functions.expressions import derive, double
+from shortfinal.cluster import broadcast_if_small, checkpoint
+from shortfinal.functions.expressions import derive, double, named
 from shortfinal.functions.geodesy import plane_x, plane_y
 from shortfinal.operators.approaches import APPROACH
-from shortfinal.operators.groups import map_whole_groups, with_group_totals
+from shortfinal.operators.groups import map_whole_groups
 from shortfinal.operators.ordered import SUM, with_running
 from shortfinal.operators.proximity import with_airport_position
 
-MAX_TASK_POINTS = 1_000_000
+MAX_TASK_POINTS = 2_000_000
 
 _SPAN = (*APPROACH, "first_no")
 _CARRIED = ("snapshot_time", "latitude", "longitude", "baro_altitude")
+_POINT = "struct(point_no, x, y)"
+# Within a task, spans of more points than this are split one by one, and the rest all at once.
+_BULK_SPAN_POINTS = 2000
 
 
 def simplify(
@@ -33,85 +39,119 @@ def simplify(
     max_task_points: int = MAX_TASK_POINTS,
 ) -> DataFrame:
     """The rows of ``approach_points`` that keep each path within the tolerance, numbered."""
-    rows = with_airport_position(points, airports).selectExpr(
-        *APPROACH,
-        "point_no",
-        *_CARRIED,
-        f"{plane_x('longitude', 'airport_latitude')} AS x",
-        f"{plane_y('latitude')} AS y",
-        "1L AS first_no",
-        "approach_size AS span_size",
+    rows = checkpoint(
+        with_airport_position(points, airports).selectExpr(
+            *APPROACH,
+            "point_no",
+            *_CARRIED,
+            f"{plane_x('longitude', 'airport_latitude')} AS x",
+            f"{plane_y('latitude')} AS y",
+            "1L AS first_no",
+            f"approach_size > {max_task_points} AS is_long",
+        )
     )
-    fits = f"span_size <= {max(max_task_points, 2)}"
-    short_spans = []
-    while True:
-        rows = checkpoint(rows)
-        short_spans.append(rows.where(fits))
-        long_spans = rows.where(f"NOT {fits}")
-        if long_spans.isEmpty():
-            break
-        rows = _split_spans(long_spans, tolerance_km)
+    spans, long_paths = rows.where("NOT is_long"), rows.where("is_long")
+    if not long_paths.isEmpty():
+        parts = _split_long_paths(checkpoint(long_paths), tolerance_km, max_task_points)
+        spans = spans.union(parts)
 
     finish = partial(_simplify_spans, tolerance_km=tolerance_km)
-    kept = map_whole_groups(reduce(DataFrame.union, short_spans), _SPAN, ["point_no"], finish)
+    kept = map_whole_groups(spans, _SPAN, ["point_no"], finish)
     # A point that two spans share is taken from the earlier one.
     kept = checkpoint(kept.where("point_no = 1 OR point_no > first_no"))
     numbered = with_running(kept, APPROACH, [POINT_SLICE], ["point_no"], SUM, vertex_no="1L")
     return numbered.selectExpr(*APPROACH, "point_no", "vertex_no", *_CARRIED)
 
 
-def _split_spans(rows: DataFrame, tolerance_km: float) -> DataFrame:
-    """Split each span at its farthest point, or reduce it to its ends if that is close enough."""
-    measured = with_group_totals(
-        rows,
-        _SPAN,
-        ["point_no"],
-        a="min_by(struct(x, y), point_no)",
-        b="max_by(struct(x, y), point_no)",
-    )
-    measured = derive(measured, px="x - a.x", py="y - a.y", dx="b.x - a.x", dy="b.y - a.y")
+def _split_long_paths(rows: DataFrame, tolerance_km: float, max_points: int) -> DataFrame:
+    """The rows in spans that fit a task, each named by its ``first_no``.
+
+    Only the small table of spans, from point ``a`` to point ``b``, changes between passes. Of a
+    span that is already within the tolerance, just the ends remain.
+    """
+
+    def within(spans: DataFrame) -> DataFrame:
+        blocks = f"sequence(a.point_no div {max_points}, b.point_no div {max_points})"
+        keyed = derive(broadcast_if_small(spans), block=f"explode({blocks})")
+        joined = derive(rows, block=f"point_no div {max_points}").join(keyed, [*APPROACH, "block"])
+        return joined.where("point_no >= a.point_no AND point_no <= b.point_no")
+
+    ends = named(a=f"min({_POINT})", b=f"max({_POINT})", is_straight="false")
+    spans, finished = checkpoint(rows.groupBy(*APPROACH).agg(*ends)), []
+    is_open = f"NOT is_straight AND b.point_no - a.point_no >= {max_points}"
+    while True:
+        finished.append(spans.where(f"NOT ({is_open})"))
+        if spans.where(is_open).isEmpty():
+            break
+        spans = checkpoint(_split_once(within(spans.where(is_open)), tolerance_km))
+
+    placed = within(checkpoint(reduce(DataFrame.union, finished)))
+    needed = placed.where("NOT is_straight OR point_no IN (a.point_no, b.point_no)")
+    return derive(needed, first_no="a.point_no").selectExpr(*rows.columns)
+
+
+def _split_once(placed: DataFrame, tolerance_km: float) -> DataFrame:
+    """Two spans for each whose farthest point is beyond the tolerance; the others are straight."""
+    offsets = derive(placed, px="x - a.x", py="y - a.y", dx="b.x - a.x", dy="b.y - a.y")
     along = "least(greatest(coalesce(try_divide(px * dx + py * dy, dx * dx + dy * dy), 0), 0), 1)"
-    measured = derive(measured, ex=f"px - {along} * dx", ey=f"py - {along} * dy")
-    measured = checkpoint(measured.selectExpr(*rows.columns, "sqrt(ex * ex + ey * ey) AS off_km"))
-    farthest = "max_by(point_no, struct(off_km, -point_no))"
-    judged = with_group_totals(
-        measured,
-        _SPAN,
-        ["point_no"],
-        cut=f"IF(max(off_km) > {double(tolerance_km)}, {farthest}, NULL)",
-        last_no="max(point_no)",
-    )
-    parts = judged.selectExpr(
-        "* EXCEPT (first_no, span_size)",
-        """stack(3,
-            point_no <= cut, first_no, cut - first_no + 1,
-            point_no >= cut, cut, last_no - cut + 1,
-            cut IS NULL AND point_no IN (first_no, last_no), first_no, 2L
-        ) AS (belongs, first_no, span_size)""",
+    offsets = derive(offsets, ex=f"px - {along} * dx", ey=f"py - {along} * dy")
+    farthest = derive(offsets, off_km="sqrt(ex * ex + ey * ey)").groupBy(*APPROACH, "a", "b")
+    farthest = farthest.agg(
+        *named(
+            cut=f"max_by({_POINT}, struct(off_km, -point_no))",
+            is_straight=f"max(off_km) <= {double(tolerance_km)}",
+        )
     )
-    return parts.where("belongs").selectExpr(*rows.columns)
+    halves = "array(struct(a, cut AS b), struct(cut AS a, b))"
+    parts = f"inline(IF(is_straight, array(struct(a, b)), {halves}))"
+    return farthest.selectExpr(*APPROACH, parts, "is_straight")
+
+
+def _off_segment_km(x: np.ndarray, y: np.ndarray, points: np.ndarray, a, b) -> np.ndarray:
+    """Each point's distance from the segment between the points ``a`` and ``b``, all by index."""
+    px, py, dx, dy = x[points] - x[a], y[points] - y[a], x[b] - x[a], y[b] - y[a]
+    length2 = dx * dx + dy * dy
+    along = np.clip((px * dx + py * dy) / np.where(length2 > 0, length2, 1), 0, 1)
+    return np.sqrt((px - along * dx) ** 2 + (py - along * dy) ** 2)
 
 
 def _simplify_spans(spans: pd.DataFrame, tolerance_km: float) -> pd.DataFrame:
-    """The kept rows of whole spans in point order. Each pass splits every open span at once."""
+    """The kept rows of whole spans in point order."""
     x, y = spans["x"].to_numpy(), spans["y"].to_numpy()
-    keys = spans[list(_SPAN)]
-    is_first = keys.ne(keys.shift()).any(axis=1).to_numpy()
+    is_first = (spans["point_no"] == spans["first_no"]).to_numpy()
     keep = is_first | np.append(is_first[1:], True)
+    _split_large_spans(x, y, keep, tolerance_km)
+
     open_points = np.flatnonzero(~keep)
     while len(open_points):
         kept = np.flatnonzero(keep)
         span = np.searchsorted(kept, open_points)
-        a, b = kept[span - 1], kept[span]
-        px, py, dx, dy = x[open_points] - x[a], y[open_points] - y[a], x[b] - x[a], y[b] - y[a]
-        length2 = dx * dx + dy * dy
-        along = np.clip((px * dx + py * dy) / np.where(length2 > 0, length2, 1), 0, 1)
-        off_km = np.sqrt((px - along * dx) ** 2 + (py - along * dy) ** 2)
-
-        _, starts, group = np.unique(span, return_index=True, return_inverse=True)
+        off_km = _off_segment_km(x, y, open_points, kept[span - 1], kept[span])
+        opens_span = np.diff(span, prepend=0) > 0
+        starts, group = np.flatnonzero(opens_span), np.cumsum(opens_span) - 1
         worst = np.maximum.reduceat(off_km, starts)
         tied_for_worst = np.where(off_km == worst[group], open_points, len(x))
-        farthest = np.minimum.reduceat(tied_for_worst, starts)
-        keep[farthest[worst > tolerance_km]] = True
+        keep[np.minimum.reduceat(tied_for_worst, starts)[worst > tolerance_km]] = True
         open_points = open_points[(worst[group] > tolerance_km) & ~keep[open_points]]
     return spans[keep]
+
+
+def _split_large_spans(x: np.ndarray, y: np.ndarray, keep: np.ndarray, tolerance_km: float) -> None:
+    """Mark splits until no large span is left that needs one.
+
+    Large spans come from vehicles that revisit few positions. Since a tie goes to the earlier
+    point, only the first visit to each position within a span is measured.
+    """
+    kept = np.flatnonzero(keep)
+    waiting = [(a, b) for a, b in zip(kept, kept[1:]) if b - a > _BULK_SPAN_POINTS]
+    if not waiting:
+        return
+    last_visit = pd.Series(np.arange(len(x))).groupby([x, y]).shift(fill_value=-1).to_numpy()
+    while waiting:
+        a, b = waiting.pop()
+        first_visits = a + 1 + np.flatnonzero(last_visit[a + 1 : b] <= a)
+        off_km = _off_segment_km(x, y, first_visits, a, b)
+        if off_km.max() > tolerance_km:
+            cut = first_visits[off_km.argmax()]
+            keep[cut] = True
+            waiting += [(p, q) for p, q in ((a, cut), (cut, b)) if q - p > _BULK_SPAN_POINTS]

@@ -158,7 +158,7 @@ def position_jumps(
     fix = [*TIME_ORDER, "latitude", "longitude"]
     hour = floor_to("snapshot_time", HOUR)
     fixes = keyed_states(states).where(VALID_POSITION).selectExpr(*track, *fix, f"{hour} AS hour")
-    earlier_time = f"lag(snapshot_time) {over([*track, 'hour'], TIME_ORDER)}"
+    earlier_time = f"lag(snapshot_time) {over(['hour', *track], TIME_ORDER)}"
     fixes = derive(fixes, repeated=f"snapshot_time <=> {earlier_time}").where("NOT repeated")
 
     ends = ("previous.latitude", "previous.longitude", "latitude", "longitude")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shortfinal.functions.expressions import UP_TO_HERE, derive, double, longs, named, once, over
-from shortfinal.functions.geodesy import short_distance_km, surface_point
+from shortfinal.functions.geodesy import SHORTEST_DEGREE_KM, short_distance_km, surface_point
 from shortfinal.functions.times import HOUR, floor_to, utc_date
 from shortfinal.operators.groups import with_group_totals
 from shortfinal.operators.proximity import (
@@ -61,37 +61,39 @@ def close_encounters(states: DataFrame, max_km: float = 5.0, max_gap: float = 30
     aircraft = usable.groupBy("snapshot_time", "icao24").agg(
         *named(**{name: f"min_by({name}, row_seq)" for name in fields})
     )
-
-    def side(name: str) -> DataFrame:
-        return aircraft.selectExpr(
-            "snapshot_time",
-            f"icao24 AS {name}_id",
-            f"baro_altitude AS {name}_altitude",
-            f"{surface_point()} AS {name}_point",
-        )
+    aircraft = derive(aircraft, point=surface_point())
 
     def layer(altitude: str) -> str:
         return f"coalesce(floor(({altitude}) / {double(4 * max_gap)}), 0)"
 
+    def side(rows: DataFrame, name: str, layers: str) -> DataFrame:
+        own = (f"{field} AS {name}_{field}" for field in ("icao24", *fields))
+        return rows.selectExpr("snapshot_time", "cube", f"{layers} AS layer", *own)
+
     edge_km = 6 * max_km
-    upper = in_own_cube(side("upper"), "upper_point", edge_km)
-    upper = derive(upper, layer=layer("upper_altitude"))
-    lower = in_cubes_within(side("lower"), "lower_point", edge_km, max_km)
-    top_layer = layer(f"lower_altitude + {double(max_gap)}")
-    lower = derive(lower, layer=f"explode(sequence({layer('lower_altitude')}, {top_layer}))")
+    reach = f"{layer('baro_altitude')}, {layer(f'baro_altitude + {double(max_gap)}')}"
+    upper = side(in_own_cube(aircraft, "point", edge_km), "upper", layer("baro_altitude"))
+    copies = in_cubes_within(aircraft, "point", edge_km, max_km)
+    lower = side(copies, "lower", f"explode(sequence({reach}))")
 
     pairs = derive(
         lower.join(upper, ["snapshot_time", "cube", "layer"]),
-        altitude_gap="upper_altitude - lower_altitude",
+        altitude_gap="upper_baro_altitude - lower_baro_altitude",
     ).where(
-        "(altitude_gap > 0 OR (altitude_gap = 0 AND lower_id < upper_id)) "
-        f"AND altitude_gap < {double(max_gap)}"
+        "(altitude_gap > 0 OR (altitude_gap = 0 AND lower_icao24 < upper_icao24)) "
+        f"AND altitude_gap < {double(max_gap)} "
+        f"AND abs(upper_latitude - lower_latitude) <= {double(max_km / SHORTEST_DEGREE_KM)}"
+    )
+    pairs = derive(
+        pairs,
+        lower=surface_point("lower_latitude", "lower_longitude"),
+        upper=surface_point("upper_latitude", "upper_longitude"),
     )
-    measured = derive(pairs, distance_km=once(short_distance_km("lower_point", "upper_point")))
+    measured = derive(pairs, distance_km=once(short_distance_km("lower", "upper")))
     return measured.where(f"distance_km <= {double(max_km)}").selectExpr(
         "snapshot_time",
-        "least(lower_id, upper_id) AS icao24_a",
-        "greatest(lower_id, upper_id) AS icao24_b",
+        "least(lower_icao24, upper_icao24) AS icao24_a",
+        "greatest(lower_icao24, upper_icao24) AS icao24_b",
         "distance_km",
         "altitude_gap",
     )

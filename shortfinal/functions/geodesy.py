@@ -10,7 +10,10 @@ from shortfinal.settings import BoundingBox
 EQUATORIAL_RADIUS_KM = 6378.137
 FLATTENING = 1 / 298.257223563
 
+# A degree of latitude on average, and a lower bound of it.
 KM_PER_DEGREE = 111.2
+SHORTEST_DEGREE_KM = 110.5
+
 SHORT_RANGE_KM = 600.0
 
 POLAR_RADIUS_KM = EQUATORIAL_RADIUS_KM * (1 - FLATTENING)

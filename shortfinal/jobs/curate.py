@@ -1,6 +1,7 @@
 """Jobs that store a checked, cleaned, reordered or summarised form of the states and files."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shortfinal.analytics import file_quality, identities, state_quality, traffic
 from shortfinal.cluster import broadcast_if_small, checkpoint
@@ -17,8 +18,6 @@ STATES_BY_TRACK = Table("states_by_track")
 CALLSIGN_HISTORY = Table("callsign_history")
 AIRCRAFT_SKETCHES = Table("aircraft_sketches", "utc_date")
 
-_TRACK_ORDER = tuple(f"{name} NULLS LAST" for name in ("icao24", "callsign", *TIME_ORDER))
-
 
 def audit_files(documents: DataFrame, store: Store) -> Report:
     """Replace the table of verdicts on raw poll files, and report the files per verdict."""
@@ -55,10 +54,8 @@ def sort_by_track(states: DataFrame) -> DataFrame:
 
     The sort is by range of the whole key, so a very long track spreads over many tasks.
     """
-    stripped = strip_callsigns(states)
-    return stripped.sparkSession.sql(
-        f"SELECT * FROM {{states}} ORDER BY {', '.join(_TRACK_ORDER)}", states=stripped
-    )
+    order = (F.asc_nulls_last(name) for name in ("icao24", "callsign", *TIME_ORDER))
+    return strip_callsigns(states).orderBy(*order)
 
 
 def store_by_track(states: DataFrame, store: Store) -> Report:
@@ -71,16 +68,16 @@ def store_by_track(states: DataFrame, store: Store) -> Report:
 def read_by_track(store: Store) -> DataFrame:
     """The sorted archive with ``sort_no``, each row's place in it from 1.
 
-    A row's place is its index in its Parquet file plus the sizes of the files that sort before
-    it. Only one row per file is shuffled.
+    A row's place is its index in its Parquet file plus the sizes of the files before it, which
+    Spark numbers in sort order. Only one row per file is shuffled.
     """
     rows = derive(
         store.read(STATES_BY_TRACK), _file="_metadata.file_name", _index="_metadata.row_index"
     )
-    files = rows.where("_index = 0").join(rows.groupBy("_file").count(), "_file")
-    offsets = files.selectExpr(
-        "_file", f"sum(count) {over([], _TRACK_ORDER, UP_TO_HERE)} - count AS _before"
-    )
+    numbers = (r"^part-(\d+)", r"[-.]c(\d+)\.")
+    file_order = [f"int(regexp_extract(_file, r'{number}'))" for number in numbers]
+    before = f"sum(count) {over([], file_order, UP_TO_HERE)} - count AS _before"
+    offsets = rows.groupBy("_file").count().selectExpr("_file", before)
     placed = rows.join(broadcast_if_small(checkpoint(offsets)), "_file")
     return placed.selectExpr("_before + _index + 1 AS sort_no", "* EXCEPT (_file, _index, _before)")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from shortfinal.cluster import checkpoint
 from shortfinal.functions.expressions import derive, double, named, over
 from shortfinal.jobs.outputs import Report, report
-from shortfinal.models.training import ModelSpec, with_binary_label
+from shortfinal.models.training import ModelSpec
 from shortfinal.sources.store import Store
 
 
@@ -25,6 +25,8 @@ _BINS = {
 GROUND_FLAG = ModelSpec("ground_flag", DecisionTreeClassificationModel, _BINS)
 
 _INPUTS = ("baro_altitude", "velocity", "vertical_rate")
+# Declared, because MLlib would refuse training rows that are all airborne.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def train_ground_flag_model(states: DataFrame, store: Store, cutoff: float) -> Report:
@@ -38,8 +40,9 @@ def train_ground_flag_model(states: DataFrame, store: Store, cutoff: float) -> R
     cells = flagged.groupBy("on_ground", *named(**_BINS)).agg(
         *named(states="count(*)", **{name: f"min({name})" for name in _INPUTS})
     )
-    cells = derive(cells, weight=f"states / sum(states) {over(['on_ground'])}")
-    training = with_binary_label(checkpoint(GROUND_FLAG.with_features(cells)), "on_ground")
+    share_of_class = f"states / sum(states) {over(['on_ground'])}"
+    cells = derive(cells, label="double(on_ground)", weight=share_of_class)
+    training = checkpoint(GROUND_FLAG.with_features(cells)).withMetadata("label", _TWO_CLASSES)
     tree = DecisionTreeClassifier(weightCol="weight", maxDepth=6, maxBins=128, seed=0)
     model = None if training.isEmpty() else tree.fit(training)
 

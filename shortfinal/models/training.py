@@ -18,12 +18,6 @@ def cutoff_time(states: DataFrame, training_share: float = 0.75) -> float:
     return 0.0 if first is None else first + training_share * (last - first)
 
 
-def with_binary_label(rows: DataFrame, flag: str) -> DataFrame:
-    """Add ``label`` from a boolean column, declaring two classes even if only one occurs."""
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    return rows.select("*", F.expr(f"double({flag})").alias("label", metadata=two_classes))
-
-
 @dataclass(frozen=True)
 class ModelSpec:
     """A model's name, its MLlib class, and its features as SQL expressions.

@@ -23,6 +23,7 @@ from shortfinal.operators.tracks import (
     fold_pieces,
     link_pieces,
     order_slices,
+    slice_key,
     with_slice,
 )
 from shortfinal.settings import DEFAULT_LIMITS, Limits
@@ -104,7 +105,7 @@ def cut_pieces(
         f"place = 1 AND on_ground AND distance_km <= {double(max(radii))}",
         *(f"{_TOUCHDOWN_KM} <= {double(radius)}" for radius in radii),
     ]
-    so_far = over([*keys, "slice"], TIME_ORDER, UP_TO_HERE)
+    so_far = over(slice_key(keys), TIME_ORDER, UP_TO_HERE)
     cuts_passed = " + ".join(
         f"IF(snapshot_time > min(IF({event}, snapshot_time, NULL)) {so_far}, 1, 0)"
         for event in possible_events
@@ -215,9 +216,9 @@ def approach_points(points: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataF
     )
     slices = number_approaches(slices, step="IF(points_before = 0, 1L, 0L)", then_by=["slice"])
     slices = broadcast_if_small(checkpoint(slices))
-    rows = with_slice(points, limits).join(slices, [*TRACK, "slice"])
+    rows = with_slice(points, limits).join(slices, slice_key())
     return derive(
         rows.where("snapshot_time <= event_time"),
-        point_no=f"points_before + row_number() {over([*TRACK, 'slice'], TIME_ORDER)}",
+        point_no=f"points_before + row_number() {over(slice_key(), TIME_ORDER)}",
         seconds_to_event="event_time - snapshot_time",
     ).drop("slice", "points_before")

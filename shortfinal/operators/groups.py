@@ -38,16 +38,17 @@ def map_whole_groups(
     key_names = list(keys)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        unfinished = None
+        held: list[pd.DataFrame] = []
         for batch in batches:
-            if unfinished is not None:
-                batch = pd.concat([unfinished, batch], ignore_index=True)
-            in_last_group = (batch[key_names] == batch[key_names].iloc[-1]).all(axis=1)
-            unfinished = batch[in_last_group]
-            if not in_last_group.all():
-                yield work(batch[~in_last_group])
-        if unfinished is not None:
-            yield work(unfinished)
+            last_key = batch[key_names].iloc[-1]
+            in_last_group = (batch[key_names] == last_key).all(axis=1)
+            if in_last_group.all() and (not held or held[-1][key_names].iloc[0].equals(last_key)):
+                held.append(batch)
+            else:
+                yield work(pd.concat([*held, batch[~in_last_group]], ignore_index=True))
+                held = [batch[in_last_group]]
+        if held:
+            yield work(pd.concat(held, ignore_index=True))
 
     grouped = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
     return grouped.mapInPandas(run, rows.schema)

@@ -52,7 +52,7 @@ def with_neighbours(
         name: f"{shift}({struct_of(columns) if columns else 'true'})"
         for name, (shift, columns) in wanted.items()
     }
-    in_slice = over([*keys, "_slice"], order)
+    in_slice = over(["_slice", *keys], order)
     across_slices = over(keys, order)
     is_edge = "previous IS NULL OR following IS NULL"
 
@@ -95,7 +95,7 @@ def _accumulate(
     columns: Sequence[str],
     frame: str,
 ) -> DataFrame:
-    group = [*keys, *levels]
+    group = [*reversed(levels), *keys]
     local = {name: f"{fold.aggregate}({name}) {over(group, order, frame)}" for name in columns}
     if not levels:
         return derive(rows, **local)

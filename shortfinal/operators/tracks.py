@@ -67,6 +67,14 @@ def track_points(
     return near_airports(keyed_states(in_arrival_order(states)), airports, limits.approach_km)
 
 
+def slice_key(keys: Sequence[str] = TRACK) -> list[str]:
+    """The columns that identify a slice.
+
+    The slice comes first because Spark sorts fastest on a selective first column.
+    """
+    return ["slice", *keys]
+
+
 def with_slice(points: DataFrame, limits: Limits) -> DataFrame:
     """Add ``slice``, the first second of each point's time slice."""
     return derive(points, slice=floor_to("snapshot_time", limits.slice_seconds))
@@ -74,7 +82,7 @@ def with_slice(points: DataFrame, limits: Limits) -> DataFrame:
 
 def order_slices(points: DataFrame, limits: Limits, keys: Sequence[str] = TRACK) -> DataFrame:
     """Add ``slice``, and ``place`` and ``previous_on_ground`` within that slice."""
-    in_slice = over([*keys, "slice"], TIME_ORDER)
+    in_slice = over(slice_key(keys), TIME_ORDER)
     return derive(
         with_slice(points, limits),
         place=f"row_number() {in_slice}",
@@ -89,7 +97,7 @@ def fold_pieces(ordered: DataFrame, keys: Sequence[str] = TRACK, **partials: str
     linked, ``is_landing`` and ``is_takeoff`` therefore apply to them as they do to rows, and find
     the movements that happen between two slices.
     """
-    return ordered.groupBy(*keys, "slice").agg(
+    return ordered.groupBy(*slice_key(keys)).agg(
         *named(
             first_time="min(snapshot_time)",
             last_time="max(snapshot_time)",
@@ -132,7 +140,7 @@ def sessionize(points: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     each slice needs to know about earlier ones is aggregated before that shuffle.
     """
     sliced = with_slice(points, limits)
-    pieces = sliced.groupBy(*TRACK, "slice").agg(
+    pieces = sliced.groupBy("icao24", "slice", "callsign", "airport").agg(
         *named(
             first_time="min(snapshot_time)",
             last_time="max(snapshot_time)",
@@ -142,10 +150,10 @@ def sessionize(points: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     openings = link_pieces(pieces, limits.gap_seconds).selectExpr(
         *SESSION, "slice", "time_gap AS opening_gap", "previous_on_ground AS opening_flag"
     )
-    in_slice = over([*TRACK, "slice"], TIME_ORDER)
+    in_slice = over(slice_key(), TIME_ORDER)
     previous_time = f"lag(snapshot_time) {in_slice}"
     rows = derive(
-        sliced.join(openings, [*TRACK, "slice"]),
+        sliced.join(openings, slice_key()),
         time_gap=f"coalesce(snapshot_time - {previous_time}, opening_gap)",
         previous_on_ground=f"IF({previous_time} IS NULL, opening_flag, lag(on_ground) {in_slice})",
     )
@@ -153,6 +161,18 @@ def sessionize(points: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     return rows.drop("slice", "opening_gap", "opening_flag")
 
 
+def turning_points(points: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The few points at which a slice begins or ends, or the ground flag changes.
+
+    They have the same sessions and the same transitions as all points.
+    """
+    in_slice = over(slice_key(), TIME_ORDER)
+    repeats = f"on_ground <=> lag(on_ground) {in_slice} AND lag(true) {in_slice}"
+    rows = derive(with_slice(points, limits), is_inner=f"{repeats} AND lead(true) {in_slice}")
+    kept = rows.where("is_inner IS NOT TRUE")
+    return kept.selectExpr(*TRACK, *TIME_ORDER, "on_ground", "distance_km")
+
+
 def landing_transitions(sessions: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Every air-to-ground transition near the airport among the rows of ``sessionize``."""
     return sessions.where(is_landing(limits))

@@ -24,17 +24,17 @@ def taxi_in_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def runway_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landing and take-off, with touch-and-go landings marked."""
-    return movements.movement_log(movements.movements(Inputs(spark, data_dir).sessions))
+    return movements.movement_log(movements.movements(Inputs(spark, data_dir).track_points))
 
 
 def turnaround_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long aircraft stay on the ground between a landing and the next take-off."""
-    return movements.turnarounds(movements.movements(Inputs(spark, data_dir).sessions))
+    return movements.turnarounds(movements.movements(Inputs(spark, data_dir).track_points))
 
 
 def airport_pair_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights between the airports, and their flying times."""
-    moves = movements.movements(Inputs(spark, data_dir).sessions)
+    moves = movements.movements(Inputs(spark, data_dir).track_points)
     return movements.flights_between_airports(moves)
 
 

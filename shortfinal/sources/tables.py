@@ -3,6 +3,7 @@
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from shortfinal import schemas
@@ -29,10 +30,8 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
 
 def airport_table(spark: SparkSession, *airports: Airport) -> DataFrame:
     """A table of the given airports."""
-    row = "struct(string(?), double(?), double(?), string(?))"
-    values = [value for airport in airports for value in astuple(airport)]
-    rows = spark.sql(f"SELECT inline(array({', '.join([row] * len(airports))}))", values)
-    return rows.toDF(*schemas.AIRPORTS.names)
+    rows = (F.struct(*map(F.lit, astuple(one))).cast(schemas.AIRPORTS) for one in airports)
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 
 
 class DataFolder:

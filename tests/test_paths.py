@@ -45,6 +45,20 @@ def test_simplification_equals_the_recursive_rule(rough, points, max_task_points
     assert values(found, "airport", "approach_id", "point_no", "vertex_no") == expected
 
 
+def test_simplifying_a_vehicle_that_revisits_the_same_stands(spark, lisbon):
+    rng = np.random.default_rng(9)
+    stands = rng.uniform([38.76, -9.15], [38.79, -9.12], (300, 2))
+    visited = stands[rng.integers(300, size=5000)]
+    rows = [
+        state(place, "A" if place < 4999 else "G", latitude=latitude, longitude=longitude)
+        for place, (latitude, longitude) in enumerate(visited)
+    ]
+    found = simplify(approach_points(track_points(states(spark, rows), lisbon)), lisbon)
+    east = 111.2 * visited[:, 1] * np.cos(np.radians(LISBON.latitude))
+    kept = [0, *_douglas_peucker(np.column_stack([east, 111.2 * visited[:, 0]]), 0, 4999)]
+    assert values(found, "point_no") == [(place + 1,) for place in kept]
+
+
 def _true_flight(seconds, speed: float = 80.0) -> dict:
     """A made-up descent along a circle of 12 km radius that touches down at the airport."""
     angle = (seconds - TOUCHDOWN) * speed / 12000

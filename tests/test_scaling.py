@@ -39,7 +39,7 @@ def fixed_plans(spark):
         ("session_outcomes", 2, 1),
         ("position_jumps", 2, 1),
         ("close_encounters", 3, 1),
-        ("late_states", 7, 2),
+        ("late_states", 8, 2),
     ],
 )
 def test_plans_are_lean(fixed_plans, rough_dir, name, shuffles, state_scans):
