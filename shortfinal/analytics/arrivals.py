@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from shortfinal.cluster import broadcast_if_small, checkpoint
 from shortfinal.functions.callsigns import operator_code
 from shortfinal.functions.expressions import derive, double, named, over
-from shortfinal.functions.times import DAY, HOUR, floor_to, utc_date, utc_hour
+from shortfinal.functions.times import DAY, HOUR, MINUTE, floor_to, utc_date, utc_hour
 from shortfinal.operators.approaches import APPROACH
 from shortfinal.operators.ordered import SUM, with_neighbours, with_running
 from shortfinal.operators.quantiles import exact_percentiles
@@ -83,7 +83,7 @@ def congestion(approaches: DataFrame) -> DataFrame:
     spaced = with_neighbours(
         approaches.select(*APPROACH, "start_time", "landing_time"),
         keys=["airport"],
-        slice_by=floor_to("landing_time", HOUR),
+        slice_by=floor_to("landing_time", MINUTE),
         order=["landing_time", "approach_id"],
         previous=["landing_time"],
     )
@@ -101,7 +101,7 @@ def congestion(approaches: DataFrame) -> DataFrame:
     counted = with_running(
         timeline,
         keys=["airport"],
-        slices=[floor_to("time", HOUR)],
+        slices=[floor_to("time", MINUTE)],
         order=["time", "turn"],
         fold=SUM,
         started="IF(moment = 'start', 1L, 0L)",

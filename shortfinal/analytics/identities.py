@@ -5,38 +5,41 @@ from pyspark.sql import DataFrame
 from shortfinal.cluster import checkpoint
 from shortfinal.functions.callsigns import is_service
 from shortfinal.functions.expressions import UP_TO_HERE, derive, named, over, struct_of
-from shortfinal.functions.times import HOUR, floor_to
 from shortfinal.operators.components import connected_components
+from shortfinal.operators.crowds import shard_crowds, time_slice
 from shortfinal.operators.groups import with_group_totals
 from shortfinal.operators.ordered import SUM, with_neighbours, with_running
 from shortfinal.operators.tracks import TIME_ORDER, keyed_states
+from shortfinal.settings import DEFAULT_LIMITS
 
 # The address of a transponder that was never configured; many vehicles share it.
 UNSET_ADDRESS = "000000"
 
 
-def callsign_history(states: DataFrame) -> DataFrame:
+def callsign_history(
+    states: DataFrame, max_slice_rows: int = DEFAULT_LIMITS.max_slice_rows
+) -> DataFrame:
     """One version per run of states in which an aircraft kept the same callsign.
 
-    Runs are first found within each hour. Those fragments are then linked, numbered and merged,
-    so not even an address whose callsign alternates on every row ends up in one task.
+    Runs are first found within each time slice. Those fragments are then linked, numbered and
+    merged, so not even an address whose callsign alternates on every row ends up in one task.
     """
-    labelled = keyed_states(states).where("callsign != ''")
-    rows = derive(labelled, hour=floor_to("snapshot_time", HOUR))
-    in_hour = ["hour", "icao24"]
-    rows = derive(rows, changed=f"callsign != lag(callsign) {over(in_hour, TIME_ORDER)}")
-    rows = derive(rows, fragment=f"count_if(changed) {over(in_hour, TIME_ORDER, UP_TO_HERE)}")
-    fragments = rows.groupBy(*in_hour, "fragment", "callsign").agg(
+    labelled = shard_crowds(keyed_states(states).where("callsign != ''"), max_slice_rows)
+    rows = derive(labelled, slice=time_slice(labelled))
+    in_slice = ["slice", "icao24"]
+    rows = derive(rows, changed=f"callsign != lag(callsign) {over(in_slice, TIME_ORDER)}")
+    rows = derive(rows, fragment=f"count_if(changed) {over(in_slice, TIME_ORDER, UP_TO_HERE)}")
+    fragments = rows.groupBy(*in_slice, "fragment", "callsign").agg(
         *named(valid_from="min(snapshot_time)", last_seen="max(snapshot_time)", states="count(*)")
     )
 
-    order = ["hour", "fragment"]
+    order = ["slice", "fragment"]
     linked = with_neighbours(
-        checkpoint(fragments), ["icao24"], "hour", order, ["callsign"], ["valid_from"]
+        checkpoint(fragments), ["icao24"], "slice", order, ["callsign"], ["valid_from"]
     )
     opens_version = "IF(callsign = previous.callsign, 0L, 1L)"
     versioned = with_running(
-        checkpoint(linked), ["icao24"], ["hour"], order, SUM, version=opens_version
+        checkpoint(linked), ["icao24"], ["slice"], order, SUM, version=opens_version
     )
     return versioned.groupBy("icao24", "version", "callsign").agg(
         *named(

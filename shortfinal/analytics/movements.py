@@ -6,6 +6,7 @@ from shortfinal.cluster import broadcast_if_small, checkpoint
 from shortfinal.functions.expressions import derive, double, named
 from shortfinal.functions.times import HOUR, floor_to
 from shortfinal.operators.approaches import DURABLE_KEY, detect_approaches
+from shortfinal.operators.crowds import shard_columns, time_slice
 from shortfinal.operators.ordered import SUM, with_neighbours, with_running
 from shortfinal.operators.tracks import (
     SESSION,
@@ -19,8 +20,6 @@ from shortfinal.operators.tracks import (
 )
 from shortfinal.settings import DEFAULT_LIMITS, Limits
 
-_BY_HOUR = floor_to("snapshot_time", HOUR)
-
 
 def session_outcomes(
     points: DataFrame, limits: Limits = DEFAULT_LIMITS, low_altitude: float = 500.0
@@ -48,7 +47,7 @@ def session_outcomes(
     outcome = f"""
         CASE WHEN bool_or(landed OR {landing}) THEN 'landed'
              WHEN bool_or(departed OR {takeoff}) THEN 'departed'
-             WHEN max_by(ends_on_final, first_time) FILTER (WHERE airborne > 0)
+             WHEN max_by(ends_on_final, piece_no) FILTER (WHERE airborne > 0)
                  THEN 'probable_landing'
              WHEN sum(airborne) > 0 AND sum(ground) = 0 THEN 'airborne_only'
              WHEN sum(ground) > 0 AND sum(airborne) = 0 THEN 'ground_only'
@@ -82,7 +81,7 @@ def taxi_in_times(
     hours = f"sequence({floor_to('event_time', HOUR)}, event_time + {max_seconds}, {HOUR})"
     standing = points.where(f"on_ground AND velocity BETWEEN 0 AND {double(max_speed)}")
     stops = (
-        derive(standing, hour=_BY_HOUR)
+        derive(standing, hour=floor_to("snapshot_time", HOUR))
         .join(derive(broadcast_if_small(events), hour=f"explode({hours})"), [*TRACK, "hour"])
         .where(f"snapshot_time - event_time BETWEEN 0 AND {max_seconds}")
         .groupBy(*DURABLE_KEY)
@@ -102,13 +101,14 @@ def movements(points: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
         "session",
         "snapshot_time",
         "IF(on_ground, 'landing', 'takeoff') AS movement",
+        *shard_columns(points),
     )
 
 
 def movement_log(moves: DataFrame, touch_seconds: int = 120) -> DataFrame:
     """Number each session's ``movements``, and mark landings that take off again at once."""
     linked = with_neighbours(
-        moves, SESSION, _BY_HOUR, TIME_ORDER, following=["movement", "snapshot_time"]
+        moves, SESSION, time_slice(moves), TIME_ORDER, following=["movement", "snapshot_time"]
     )
     touch_and_go = (
         "movement = 'landing' AND following.movement = 'takeoff' "
@@ -116,9 +116,9 @@ def movement_log(moves: DataFrame, touch_seconds: int = 120) -> DataFrame:
     )
     marked = derive(linked, touch_and_go=f"coalesce({touch_and_go}, false)").drop("following")
     numbered = with_running(
-        checkpoint(marked), SESSION, [_BY_HOUR], TIME_ORDER, SUM, movement_no="1L"
+        checkpoint(marked), SESSION, [time_slice(moves)], TIME_ORDER, SUM, movement_no="1L"
     )
-    return numbered.selectExpr(*moves.columns, "movement_no", "touch_and_go")
+    return numbered.selectExpr(*moves.columns, "movement_no", "touch_and_go").drop("shard")
 
 
 def _followed_by(moves: DataFrame, first: str, second: str, seconds: tuple[int, int]) -> DataFrame:
@@ -126,7 +126,7 @@ def _followed_by(moves: DataFrame, first: str, second: str, seconds: tuple[int,
     linked = with_neighbours(
         moves,
         keys=["icao24"],
-        slice_by=_BY_HOUR,
+        slice_by=time_slice(moves),
         order=[*TIME_ORDER, "airport"],
         following=["airport", "callsign", "snapshot_time", "movement"],
     )

@@ -72,7 +72,8 @@ def _one_fix_per_poll(points: DataFrame) -> DataFrame:
         "stale": f"coalesce(snapshot_time - last_contact > {MAX_CONTACT_AGE}, false)",
     }
     polls = points.groupBy(*APPROACH, "airport_latitude", "event_time", *named(t="snapshot_time"))
-    return polls.agg(*named(**{name: f"min_by({v}, point_no)" for name, v in values.items()}))
+    firsts = {name: f"min_by({value}, point_no)" for name, value in values.items()}
+    return polls.agg(*named(any_airborne="bool_or(NOT on_ground)", **firsts))
 
 
 def _without_frozen(fixes: DataFrame) -> DataFrame:
@@ -183,15 +184,14 @@ def _sample(fixes: DataFrame, step_seconds: int) -> DataFrame:
 def _touchdowns(fixes: DataFrame) -> DataFrame:
     """Continue the last measured descent down to the airport's elevation.
 
-    The estimate is kept between the last live airborne poll and the event. Without a measured
+    The estimate is kept between the last airborne poll and the event. Without a measured
     descent it is halfway between the two.
     """
-    flying = "NOT on_ground AND NOT stale"
-    descending = f"{flying} AND vertical_rate < -0.5 AND altitude IS NOT NULL"
+    descending = "NOT on_ground AND NOT stale AND vertical_rate < -0.5 AND altitude IS NOT NULL"
     reaches_ground = "t + try_divide(altitude - elevation, -vertical_rate)"
     ends = fixes.groupBy(*APPROACH, "event_time").agg(
         *named(
-            last_flying=f"coalesce(max(t) FILTER (WHERE {flying}), min(t))",
+            last_flying="max(t) FILTER (WHERE any_airborne)",
             projected=f"max_by({reaches_ground}, t) FILTER (WHERE {descending})",
         )
     )

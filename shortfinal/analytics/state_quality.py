@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from shortfinal.cluster import broadcast_if_small, checkpoint
-from shortfinal.functions.expressions import derive, double, named, over, struct_of
+from shortfinal.functions.expressions import derive, double, named, struct_of
 from shortfinal.functions.geodesy import VALID_POSITION, distance_ceiling_km
 from shortfinal.functions.times import DAY, HOUR, floor_to, utc_date
+from shortfinal.operators.crowds import crowded_addresses
 from shortfinal.operators.ordered import MAX, with_neighbours, with_running
 from shortfinal.operators.proximity import with_distance
 from shortfinal.operators.tracks import TIME_ORDER, keyed_states, strip_callsigns
@@ -158,8 +159,11 @@ def position_jumps(
     fix = [*TIME_ORDER, "latitude", "longitude"]
     hour = floor_to("snapshot_time", HOUR)
     fixes = keyed_states(states).where(VALID_POSITION).selectExpr(*track, *fix, f"{hour} AS hour")
-    earlier_time = f"lag(snapshot_time) {over(['hour', *track], TIME_ORDER)}"
-    fixes = derive(fixes, repeated=f"snapshot_time <=> {earlier_time}").where("NOT repeated")
+    if crowded_addresses(fixes) is None:
+        # Without a crowd of repeats to collapse first, one shuffle serves both steps.
+        fixes = fixes.repartition("hour", *track)
+    first_row = {name: f"min_by({name}, row_seq)" for name in ("row_seq", "latitude", "longitude")}
+    fixes = fixes.groupBy("hour", *track, "snapshot_time").agg(*named(**first_row))
 
     ends = ("previous.latitude", "previous.longitude", "latitude", "longitude")
     steps = derive(

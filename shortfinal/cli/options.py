@@ -92,6 +92,7 @@ OPTIONS: dict[str, dict] = {
     "--landing-km": _number(DEFAULT_LIMITS.landing_km, "radius in which landings count"),
     "--gap-seconds": _number(DEFAULT_LIMITS.gap_seconds, "longest silence within a session"),
     "--slice-seconds": _number(DEFAULT_LIMITS.max_slice_seconds, "most of one track per task"),
+    "--slice-rows": _number(DEFAULT_LIMITS.max_slice_rows, "most states of one address per task"),
     "--training-share": _number(0.75, "share of the states' period to train on"),
     "--day": {"type": date.fromisoformat, "required": True, "help": "UTC date as YYYY-MM-DD"},
     "--strict": _switch("stop at unreadable input instead of setting it aside"),
@@ -103,7 +104,7 @@ OPTIONS: dict[str, dict] = {
 }
 
 AIRPORTS = ("--airports", "--airport")
-LIMITS = ("--approach-km", "--landing-km", "--gap-seconds", "--slice-seconds")
+LIMITS = ("--approach-km", "--landing-km", "--gap-seconds", "--slice-seconds", "--slice-rows")
 TRIGGER = ("--files-per-batch", "--every-seconds")
 
 
@@ -165,7 +166,8 @@ class Arguments:
     @property
     def limits(self) -> Limits:
         given = self.given
-        return Limits(given.approach_km, given.landing_km, given.gap_seconds, given.slice_seconds)
+        slices = (given.slice_seconds, given.slice_rows)
+        return Limits(given.approach_km, given.landing_km, given.gap_seconds, *slices)
 
     @property
     def track_points(self) -> DataFrame:

@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs and micro-batches repeat the same stages, more of them than Spark keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A document can take 100 KB, too much for the default of 4096 rows per batch.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -63,13 +65,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the rows' size, from the sizes of their files. Runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``rows`` for broadcast if they are few; otherwise leave them to a shuffle join.
 
     Pass stored or checkpointed rows, since they may be counted. A table of a few kilobytes on
     disk is not worth a counting job.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size <= TINY_TABLE_BYTES or rows.count() <= max_rows:
+    if estimated_bytes(rows) <= TINY_TABLE_BYTES or rows.count() <= max_rows:
         return F.broadcast(rows)
     return rows

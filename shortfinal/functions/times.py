@@ -1,8 +1,13 @@
 """UTC time arithmetic on epoch seconds. Nothing here depends on the session's time zone."""
 
+MINUTE = 60
 HOUR = 3600
 DAY = 86400
 
+# The epoch seconds of the years 1 to 9999.
+FIRST_SECOND = -62135596800
+LAST_SECOND = 253402300799
+
 _TIME_KEY = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d\z"
 
 
@@ -16,6 +21,11 @@ def utc_date(seconds: str) -> str:
     return f"date_from_unix_date(int({floor_to(seconds, DAY)} div {DAY}))"
 
 
+def partition_day(seconds: str) -> str:
+    """The UTC date under which a row is stored; an absurd time goes to the first or last date."""
+    return utc_date(f"least(greatest({seconds}, {FIRST_SECOND}), {LAST_SECOND})")
+
+
 def utc_hour(seconds: str) -> str:
     """The start of an epoch second's UTC hour, as a timestamp."""
     return f"timestamp_seconds({floor_to(seconds, HOUR)})"

@@ -2,13 +2,13 @@
 
 import logging
 
-from shortfinal.functions.times import utc_date
+from shortfinal.functions.times import partition_day
 from shortfinal.sources.store import Table
 
-STATES = Table("states", utc_date("snapshot_time"))
+STATES = Table("states", partition_day("snapshot_time"))
 WEATHER = Table("weather")
-APPROACHES = Table("approaches", utc_date("landing_time"))
-ANALYTICAL = Table("approaches_weather", utc_date("landing_time"))
+APPROACHES = Table("approaches", partition_day("landing_time"))
+ANALYTICAL = Table("approaches_weather", partition_day("landing_time"))
 
 LOADED_FILES = Table("loaded_files")
 REJECTED_STATE_FILES = Table("rejected_state_files")

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from shortfinal.cluster import broadcast_if_small, checkpoint
 from shortfinal.functions.expressions import UP_TO_HERE, derive, double, named, over
-from shortfinal.functions.times import HOUR, floor_to
+from shortfinal.functions.times import MINUTE, floor_to
+from shortfinal.operators.crowds import shard_columns
 from shortfinal.operators.ordered import SUM, with_running
 from shortfinal.operators.tracks import (
     SESSION,
@@ -48,7 +49,7 @@ APPROACH_COLUMNS = ("approach_id", *SESSION, *SUMMARY)
 
 _TOUCHDOWN_KM = "IF(on_ground AND NOT previous_on_ground, distance_km, NULL)"
 _AIRBORNE_ROW = "IF(NOT on_ground, place, NULL)"
-_AIRBORNE_PIECE = "IF(airborne_points > 0, first_time, NULL)"
+_AIRBORNE_PIECE = "IF(airborne_points > 0, piece_no, NULL)"
 
 # What a piece knows about its rows. min_by and max_by skip rows whose ordering value is null but
 # keep a null result, so a first or last airborne value is null if it is null on that row.
@@ -70,9 +71,9 @@ MERGED_PIECE = {
     "first_time": "min(first_time)",
     "last_time": "max(last_time)",
     "points": "sum(points)",
-    "on_ground": "min_by(on_ground, first_time)",
-    "distance_km": "min_by(distance_km, first_time)",
-    "last_on_ground": "max_by(last_on_ground, first_time)",
+    "on_ground": "min_by(on_ground, piece_no)",
+    "distance_km": "min_by(distance_km, piece_no)",
+    "last_on_ground": "max_by(last_on_ground, piece_no)",
     "landing_time": "min(landing_time)",
     "airborne_points": "sum(airborne_points)",
     "min_distance": "min(min_distance)",
@@ -101,8 +102,10 @@ def cut_pieces(
     to prepare the pieces for several radii at once; ``partials`` are further aggregates.
     """
     radii = landing_radii or [limits.landing_km]
+    could_land = f"on_ground AND distance_km <= {double(max(radii))}"
+    # A shard can begin in the middle of a poll, with rows tied to an event in the shard before.
     possible_events = [
-        f"place = 1 AND on_ground AND distance_km <= {double(max(radii))}",
+        "place = 1" if shard_columns(points) else f"place = 1 AND {could_land}",
         *(f"{_TOUCHDOWN_KM} <= {double(radius)}" for radius in radii),
     ]
     so_far = over(slice_key(keys), TIME_ORDER, UP_TO_HERE)
@@ -167,7 +170,7 @@ def detect_approaches(
     from_rows, from_pieces = {}, {}
     for name in first:
         from_rows[f"first_{name}"] = f"min_by({name}, place)"
-        from_pieces[f"first_{name}"] = f"min_by(first_{name}, first_time)"
+        from_pieces[f"first_{name}"] = f"min_by(first_{name}, piece_no)"
     for name in last_airborne:
         from_rows[f"last_airborne_{name}"] = f"max_by({name}, {_AIRBORNE_ROW})"
         from_pieces[f"last_airborne_{name}"] = f"max_by(last_airborne_{name}, {_AIRBORNE_PIECE})"
@@ -185,7 +188,7 @@ def number_approaches(
     return with_running(
         checkpoint(approaches),
         keys=["airport"],
-        slices=[floor_to("event_time", HOUR)],
+        slices=[floor_to("event_time", MINUTE)],
         order=["event_time", "icao24", "callsign", *then_by],
         fold=SUM,
         approach_id=step,
@@ -221,4 +224,4 @@ def approach_points(points: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataF
         rows.where("snapshot_time <= event_time"),
         point_no=f"points_before + row_number() {over(slice_key(), TIME_ORDER)}",
         seconds_to_event="event_time - snapshot_time",
-    ).drop("slice", "points_before")
+    ).drop("slice", "shard", "points_before")

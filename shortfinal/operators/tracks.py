@@ -7,7 +7,7 @@ One track can hold a large share of all rows: ground vehicles share an unset add
 leave. So no operator here puts a whole track in one task. A track is cut into time *slices* no
 wider than the gap, which means that a session can only start where a slice starts. Each slice is
 reduced to one or a few *pieces*, and only pieces are lined up per track. Their number depends on
-the calendar, not on the traffic.
+the calendar, not on the traffic. Where even a slice is too large, ``crowds`` divides it further.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from shortfinal.functions.callsigns import stripped
 from shortfinal.functions.expressions import UP_TO_HERE, derive, double, named, over, struct_of
-from shortfinal.functions.times import floor_to
+from shortfinal.operators.crowds import shard_columns, shard_crowds, time_slice
 from shortfinal.operators.proximity import near_airports
 from shortfinal.settings import DEFAULT_LIMITS, Limits
 
@@ -64,7 +64,8 @@ def track_points(
     states: DataFrame, airports: DataFrame, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Each keyed state once per airport within the approach radius."""
-    return near_airports(keyed_states(in_arrival_order(states)), airports, limits.approach_km)
+    keyed = shard_crowds(keyed_states(in_arrival_order(states)), limits.max_slice_rows)
+    return near_airports(keyed, airports, limits.approach_km)
 
 
 def slice_key(keys: Sequence[str] = TRACK) -> list[str]:
@@ -76,8 +77,8 @@ def slice_key(keys: Sequence[str] = TRACK) -> list[str]:
 
 
 def with_slice(points: DataFrame, limits: Limits) -> DataFrame:
-    """Add ``slice``, the first second of each point's time slice."""
-    return derive(points, slice=floor_to("snapshot_time", limits.slice_seconds))
+    """Add ``slice``, which numbers a track's slices in rising order."""
+    return derive(points, slice=time_slice(points, limits.slice_seconds))
 
 
 def order_slices(points: DataFrame, limits: Limits, keys: Sequence[str] = TRACK) -> DataFrame:
@@ -113,17 +114,19 @@ def fold_pieces(ordered: DataFrame, keys: Sequence[str] = TRACK, **partials: str
 def link_pieces(
     pieces: DataFrame, gap_seconds: int | str, keys: Sequence[str] = TRACK
 ) -> DataFrame:
-    """Add ``session`` to each piece, and ``time_gap, previous_on_ground`` for its first row."""
-    along = over(keys, ["first_time"])
+    """Add ``piece_no`` and ``session``, and ``time_gap, previous_on_ground`` of the first row."""
+    order = ["first_time", "slice"]
+    along = over(keys, order)
     linked = derive(
         pieces,
+        piece_no=f"row_number() {along}",
         time_gap=f"first_time - lag(last_time) {along}",
         previous_on_ground=f"lag(last_on_ground) {along}",
     )
     continues = f"time_gap <= {gap_seconds}"
     return derive(
         linked,
-        session=f"sum(IF({continues}, 0, 1)) {over(keys, ['first_time'], UP_TO_HERE)}",
+        session=f"sum(IF({continues}, 0, 1)) {over(keys, order, UP_TO_HERE)}",
         previous_on_ground=f"IF({continues}, previous_on_ground, NULL)",
     )
 
@@ -170,7 +173,7 @@ def turning_points(points: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFr
     repeats = f"on_ground <=> lag(on_ground) {in_slice} AND lag(true) {in_slice}"
     rows = derive(with_slice(points, limits), is_inner=f"{repeats} AND lead(true) {in_slice}")
     kept = rows.where("is_inner IS NOT TRUE")
-    return kept.selectExpr(*TRACK, *TIME_ORDER, "on_ground", "distance_km")
+    return kept.selectExpr(*TRACK, *TIME_ORDER, "on_ground", "distance_km", *shard_columns(points))
 
 
 def landing_transitions(sessions: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -195,7 +198,7 @@ def landing_events(points: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFr
         transitions=f"transitions + IF({landing}, 1, 0)",
     ).where("transitions > 0")
     events = landed.groupBy(*SESSION).agg(
-        *named(event="min_by(event, first_time)", transitions="sum(transitions)")
+        *named(event="min_by(event, piece_no)", transitions="sum(transitions)")
     )
     fields = ("row_seq", "snapshot_time", "distance_km", "baro_altitude", "velocity")
     return events.selectExpr(*SESSION, *(f"event.{name}" for name in fields), "transitions")

@@ -11,20 +11,23 @@ class Limits:
         approach_km: states at most this far from an airport belong to its tracks.
         landing_km: a change of the ground flag at most this far away is a runway movement.
         gap_seconds: a longer silence of a track starts a new session.
-        max_slice_seconds: the longest stretch of one track that one task handles. It never
-            changes a result; lower it if a single track-hour is too large for a task.
+        max_slice_seconds: the longest stretch of one track that one task handles.
+        max_slice_rows: an address with more states than this in an hour is divided further.
+
+    The last two only divide the work; they never change a result.
     """
 
     approach_km: float = 40.0
     landing_km: float = 10.0
     gap_seconds: int = 3600
     max_slice_seconds: int = 3600
+    max_slice_rows: int = 5_000_000
 
     def __post_init__(self) -> None:
         if self.approach_km <= 0 or self.landing_km < 0:
             raise ValueError("approach_km must be positive and landing_km not negative")
-        if self.gap_seconds < 1 or self.max_slice_seconds < 1:
-            raise ValueError("gap_seconds and max_slice_seconds must be at least 1")
+        if min(self.gap_seconds, self.max_slice_seconds, self.max_slice_rows) < 1:
+            raise ValueError("the gap and the slice limits must be at least 1")
 
     @property
     def slice_seconds(self) -> int:

@@ -12,10 +12,11 @@ Three layouts are read:
 The last two keep millions of documents in few large files.
 """
 
-import os
 import re
 import uuid
+from collections.abc import Iterator
 
+from pyarrow import RecordBatch, fs
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -133,12 +134,11 @@ def write_files(documents: DataFrame, folder: str) -> None:
 
     Spark's writers can't name files, so this uses Arrow's file systems.
     """
-    has_scheme = re.match(r"[a-z0-9]+:/", folder)
-    uri = re.sub(r"^s3a:", "s3:", folder) if has_scheme else os.path.abspath(folder)
-
-    def write(batches):
-        from pyarrow import fs
+    destination = Folder(documents.sparkSession, folder)
+    destination.create()
+    uri = re.sub(r"^s3a:", "s3:", destination.uri)
 
+    def write(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
         files, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for name, body in zip(*batch.to_pydict().values()):
@@ -152,5 +152,4 @@ def write_files(documents: DataFrame, folder: str) -> None:
                     files.move(draft, target)
             yield batch.select(["file_name"])
 
-    Folder(documents.sparkSession, folder).create()
     documents.select("file_name", "body").mapInArrow(write, "file_name STRING").count()

@@ -20,6 +20,16 @@ class Folder:
     def _path(self, name: str):
         return self._hadoop_path(f"{self.location}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address, with the session's default file system if the location names none."""
+        return self._files.makeQualified(self._path("")).toUri().toString()
+
+    def split(self) -> tuple[str | None, str]:
+        """The location of the enclosing folder, if there is one, and this folder's name."""
+        path = self._files.makeQualified(self._path(""))
+        return None if path.isRoot() else path.getParent().toString(), path.getName()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the named entry in it, exists."""
         return self._files.exists(self._path(name))

@@ -5,10 +5,11 @@ be done while the job still reads it. So each write goes to a new subfolder, and
 JSON file, written last, names the subfolders that now make up each table::
 
     output/_commits/3.json
-    output/approaches/<write id>/part=2025-03-29/*.parquet
+    output/approaches/_versions/<write id>/part=2025-03-29/*.parquet
 
-A run that stops before that leaves the previous tables in force. Nothing is ever deleted;
-``Store.superseded`` lists what a retention job may remove. A store has one writer at a time.
+A run that stops before that leaves the previous tables in force, and the underscore keeps plain
+Parquet readers from mixing versions. Nothing is ever deleted; ``Store.superseded`` lists what a
+retention job may remove. A store has one writer at a time.
 """
 
 import json
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shortfinal.functions.expressions import derive, struct_of
+from shortfinal.functions.times import FIRST_SECOND, LAST_SECOND
 from shortfinal.sources.folders import Folder
 
 PartitionFilter = Callable[[str], bool]
@@ -36,6 +38,11 @@ class Table:
     name: str
     partition_by: str | None = None
 
+    @property
+    def folder(self) -> str:
+        """Where in a store the table's writes go."""
+        return f"{self.name}/_versions"
+
 
 def among(partitions: Iterable[object]) -> PartitionFilter:
     """Choose the partitions with the given values."""
@@ -52,7 +59,8 @@ def days_from(seconds: int | None, margin_seconds: int = 0) -> PartitionFilter:
     """Choose the day partitions from a margin before an epoch second on; none for ``None``."""
     if seconds is None:
         return among([])
-    first = (date(1970, 1, 1) + timedelta(seconds=seconds - margin_seconds)).isoformat()
+    start = min(max(seconds - margin_seconds, FIRST_SECOND), LAST_SECOND)
+    first = (date(1970, 1, 1) + timedelta(seconds=start)).isoformat()
     return lambda partition: partition >= first
 
 
@@ -106,7 +114,7 @@ class Store:
 
     def folders(self, table: Table) -> list[str]:
         """The plain Parquet folders that make up the table, for any tool to read."""
-        return [f"{self.location}/{table.name}/{name}" for name in self._subfolders(table)]
+        return [f"{self.location}/{table.folder}/{name}" for name in self._subfolders(table)]
 
     def read(
         self,
@@ -179,7 +187,7 @@ class Store:
     def _scan(self, table: Table, schema: StructType, subfolders: list[str]) -> DataFrame:
         if not subfolders:
             return self.spark.range(0).select().to(schema.toNullable()).limit(0)
-        folders = (f"{self.location}/{table.name}/{name}" for name in subfolders)
+        folders = (f"{self.location}/{table.folder}/{name}" for name in subfolders)
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _subfolders(self, table: Table) -> list[str]:
@@ -187,14 +195,14 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame, mark: str = "") -> list[str]:
         write_id = f"{self._version + 1}-{uuid.uuid4().hex[:12]}{mark}"
-        target = f"{self.location}/{table.name}/{write_id}"
+        target = f"{self.location}/{table.folder}/{write_id}"
         if table.partition_by is None:
             rows.write.parquet(target)
             return [write_id]
         # Rebalancing gives each partition few files, and still splits a large one across tasks.
         balanced = derive(rows, part=table.partition_by).hint("rebalance", "part")
         balanced.write.partitionBy("part").parquet(target)
-        names = self._folder.names(f"{table.name}/{write_id}")
+        names = self._folder.names(f"{table.folder}/{write_id}")
         return [f"{write_id}/{name}" for name in names if name.startswith("part=")]
 
     def commit(self, **notes: object) -> None:
@@ -207,10 +215,10 @@ class Store:
     def superseded(self) -> list[str]:
         """Folders of earlier or abandoned writes that no current table uses."""
         unused = []
-        for name, table in self._tables.items():
-            used = {subfolder.split("/")[0] for subfolder in table["folders"]}
-            for write_id in self._folder.names(name):
+        for table in map(Table, self._tables):
+            used = {subfolder.split("/")[0] for subfolder in self._subfolders(table)}
+            for write_id in self._folder.names(table.folder):
                 version = write_id.split("-")[0]
                 if write_id not in used and version.isdigit() and int(version) <= self._version:
-                    unused.append(f"{self.location}/{name}/{write_id}")
+                    unused.append(f"{self.location}/{table.folder}/{write_id}")
         return unused

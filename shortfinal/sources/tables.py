@@ -9,13 +9,14 @@ from pyspark.sql.types import DoubleType, StructType
 from shortfinal import schemas
 from shortfinal.functions.expressions import derive
 from shortfinal.settings import Airport
+from shortfinal.sources.folders import Folder
 from shortfinal.sources.store import Store, Table
 
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
     """A Parquet file or folder, or ``<output>/<table name>`` for a table that a job stored."""
-    parent, _, name = location.rstrip("/").rpartition("/")
-    if parent.partition("://")[2] or (parent and not parent.endswith(":/")):
+    parent, name = Folder(spark, location).split()
+    if parent is not None:
         store = Store(spark, parent)
         if store.has(Table(name)):
             return store.read(Table(name))

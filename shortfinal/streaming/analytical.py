@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shortfinal import schemas
 from shortfinal.cluster import broadcast_if_small, checkpoint
 from shortfinal.functions.expressions import UP_TO_HERE, derive, double, named, over, struct_of
-from shortfinal.functions.times import floor_to, utc_date
+from shortfinal.functions.times import floor_to, partition_day
 from shortfinal.operators.approaches import (
     DURABLE_KEY,
     MERGED_PIECE,
@@ -25,7 +25,9 @@ from shortfinal.operators.approaches import (
     mark_events,
     summarise,
 )
-from shortfinal.operators.tracks import SESSION, TIME_ORDER, TRACK, track_points
+from shortfinal.operators.crowds import shard_crowds
+from shortfinal.operators.proximity import near_airports
+from shortfinal.operators.tracks import SESSION, TIME_ORDER, TRACK, keyed_states
 from shortfinal.operators.weather import (
     WEATHER_KEY,
     first_observations,
@@ -37,9 +39,9 @@ from shortfinal.settings import DEFAULT_LIMITS, Limits
 from shortfinal.sources.store import Store, Table, days_from
 from shortfinal.streaming.batches import into_store
 
-LIVE_ANALYTICAL = Table("live_approaches_weather", utc_date("event_time"))
-TRACK_POINTS = Table("track_points", utc_date("snapshot_time"))
-SESSION_PROGRESS = Table("session_progress", utc_date("last_time"))
+LIVE_ANALYTICAL = Table("live_approaches_weather", partition_day("event_time"))
+TRACK_POINTS = Table("track_points", partition_day("snapshot_time"))
+SESSION_PROGRESS = Table("session_progress", partition_day("last_time"))
 FIRST_OBSERVATIONS = Table("first_observations")
 
 _POINT = (*TRACK, *TIME_ORDER, "distance_km", "on_ground")
@@ -66,7 +68,7 @@ def analytical_tracker(
 
 
 def _apply_batch(batch: DataFrame, store: Store, airports: DataFrame, limits: Limits) -> None:
-    points = track_points(batch.drop("weather"), airports, limits)
+    points = near_airports(keyed_states(batch.drop("weather")), airports, limits.approach_km)
     points = store.append(TRACK_POINTS, points.selectExpr(*_POINT, *_MEASURED))
     oldest_slice = f"min({floor_to('snapshot_time', limits.slice_seconds)})"
     rewinds = checkpoint(points.groupBy(*TRACK).agg(*named(since=oldest_slice)))
@@ -90,7 +92,8 @@ def _apply_batch(batch: DataFrame, store: Store, airports: DataFrame, limits: Li
 
 def _replay(store: Store, rewinds: DataFrame, earliest: int | None, limits: Limits) -> DataFrame:
     """Redo each rewound track from its ``since`` on; return the approaches ending there."""
-    points = store.read(TRACK_POINTS, days_from(earliest)).join(rewinds, [*TRACK])
+    points = shard_crowds(store.read(TRACK_POINTS, days_from(earliest)), limits.max_slice_rows)
+    points = points.join(rewinds, [*TRACK])
     pieces = cut_pieces(points.where("snapshot_time >= since"), limits, since="min(since)")
     piece_columns = [*TRACK, *MERGED_PIECE]
 
@@ -103,13 +106,13 @@ def _replay(store: Store, rewinds: DataFrame, earliest: int | None, limits: Limi
     so_far = (
         settled.where("since IS NOT NULL")
         .groupBy(*TRACK, "since")
-        .agg(*named(piece=f"max_by({struct_of(MERGED_PIECE)}, last_time)"))
-        .selectExpr(*TRACK, "piece.*", "since")
+        .agg(*named(piece=f"max_by({struct_of(MERGED_PIECE)}, struct(last_time, points))"))
+        .selectExpr(*TRACK, "piece.*", "since", "NULL AS slice")
     )
-    replayed = so_far.union(pieces.selectExpr(*piece_columns, "since"))
+    replayed = so_far.union(pieces.selectExpr(*piece_columns, "since", "slice"))
     marked = checkpoint(mark_events(replayed, limits.gap_seconds, double(limits.landing_km)))
 
-    up_to_piece = over(SESSION, ["first_time"], UP_TO_HERE)
+    up_to_piece = over(SESSION, ["piece_no"], UP_TO_HERE)
     progress = derive(marked, **{name: f"{f} {up_to_piece}" for name, f in MERGED_PIECE.items()})
     progress = progress.where("last_time >= since").selectExpr(*piece_columns)
     store.replace(SESSION_PROGRESS, settled.selectExpr(*piece_columns).union(progress), days)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shortfinal.functions.expressions import derive, named, struct_of
 from shortfinal.functions.geodesy import VALID_POSITION
-from shortfinal.functions.times import floor_to, utc_date
+from shortfinal.functions.times import floor_to, partition_day
 from shortfinal.operators.proximity import airborne_positions, in_rings, near_airports
 from shortfinal.operators.snapshots import parse_polls
 from shortfinal.operators.tracks import TIME_ORDER, strip_callsigns
@@ -17,7 +17,7 @@ from shortfinal.settings import RING_RADII_KM
 from shortfinal.sources.store import Store, Table
 from shortfinal.streaming.batches import into_store, merge_partials
 
-_WINDOW_DAY = utc_date("unix_seconds(window_start)")
+_WINDOW_DAY = partition_day("unix_seconds(window_start)")
 
 RING_TRAFFIC = Table("ring_traffic", _WINDOW_DAY)
 LATEST_POSITIONS = Table("latest_positions")

@@ -13,25 +13,25 @@ from pyspark.sql.types import StructType
 
 from shortfinal.cluster import checkpoint
 from shortfinal.functions.expressions import BEFORE_HERE, UP_TO_HERE, derive, named, over
-from shortfinal.functions.times import floor_to, utc_date
+from shortfinal.functions.times import floor_to, partition_day
 from shortfinal.operators.ordered import MIN, with_running
+from shortfinal.operators.proximity import near_airports
 from shortfinal.operators.tracks import (
     SESSION,
-    TIME_ORDER,
     TRACK,
     fold_pieces,
     is_landing,
+    keyed_states,
     link_pieces,
     order_slices,
-    track_points,
     with_slice,
 )
 from shortfinal.settings import DEFAULT_LIMITS, Limits
 from shortfinal.sources.store import Store, Table, days_from
 from shortfinal.streaming.batches import into_store
 
-SESSIONS = Table("sessions", utc_date("last_time"))
-ALERT_SESSIONS = Table("alert_sessions", utc_date("last_time"))
+SESSIONS = Table("sessions", partition_day("last_time"))
+ALERT_SESSIONS = Table("alert_sessions", partition_day("last_time"))
 LANDING_ALERTS = Table("landing_alerts")
 
 _ALERT_SESSION = (
@@ -50,7 +50,8 @@ def session_tracker(
 
 
 def _merge_sessions(batch: DataFrame, store: Store, airports: DataFrame, limits: Limits) -> None:
-    slices = with_slice(track_points(batch, airports, limits), limits).groupBy(*TRACK, "slice")
+    points = near_airports(keyed_states(batch), airports, limits.approach_km)
+    slices = with_slice(points, limits).groupBy(*TRACK, "slice")
     arrived = checkpoint(
         slices.agg(
             *named(
@@ -95,8 +96,10 @@ def landing_alerts(
 
 
 def _raise_alerts(batch: DataFrame, store: Store, airports: DataFrame, limits: Limits) -> None:
-    points = track_points(batch, airports, limits)
-    points = checkpoint(points.selectExpr(*TRACK, *TIME_ORDER, "on_ground", "distance_km"))
+    points = near_airports(keyed_states(batch), airports, limits.approach_km)
+    # Only the first state of a track and time can count, so repeats collapse before the shuffle.
+    first = {name: f"min_by({name}, row_seq)" for name in ("row_seq", "on_ground", "distance_km")}
+    points = checkpoint(points.groupBy(*TRACK, "snapshot_time").agg(*named(**first)))
     days = days_from(points.selectExpr("min(snapshot_time)").first()[0], limits.gap_seconds)
     known = store.read(ALERT_SESSIONS, days, if_absent=StructType.fromDDL(_ALERT_SESSION))
 

@@ -56,6 +56,13 @@ def test_unreadable_polls_are_set_aside_or_stop_the_job(poll_files, open_store):
     ]
 
 
+def test_an_absurd_poll_time_is_still_stored(spark, tmp_path, open_store):
+    times = [-(2**62), T0 * 10**9]
+    bodies = {f"{n}.json": poll_body({"snapshot_time": time}) for n, time in enumerate(times)}
+    convert_states(read_documents(spark, write_folder(tmp_path / "polls", bodies)), open_store())
+    assert values(open_store().read(STATES), "snapshot_time") == [(time,) for time in times]
+
+
 def test_further_fields_pass_through_on_request(poll_files, open_store):
     convert_states(poll_files, open_store(), further_fields=True)
     stored = open_store().read(STATES)

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from shortfinal.sources.store import Table, among
 from shortfinal.sources.tables import read_table
@@ -21,6 +22,8 @@ def test_writes_appear_together_at_the_commit(spark, open_store):
     store.replace(NUMBERS, spark.range(4))
     store.replace(PLAIN, spark.range(2))
     assert not open_store().has(NUMBERS)
+    with pytest.raises(AnalysisException):
+        read_table(spark, f"{store.location}/numbers")
     store.commit(step=1)
     assert _ids(open_store().read(NUMBERS)) == [0, 1, 2, 3]
     assert _ids(read_table(spark, f"{store.location}/plain")) == [0, 1]

@@ -5,12 +5,20 @@ from collections import defaultdict
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shortfinal import schemas
+from shortfinal.functions.expressions import derive, named, over
+from shortfinal.functions.geodesy import VALID_POSITION
 from shortfinal.jobs.outputs import REJECTED_STATE_FILES, STATES, WEATHER
-from shortfinal.plans.definitions import definition, expand
+from shortfinal.operators.proximity import airborne_positions, in_rings, near_airports
+from shortfinal.operators.snapshots import parse_polls
+from shortfinal.operators.tracks import SESSION, strip_callsigns
+from shortfinal.plans.definitions import definition
+from shortfinal.settings import Limits
 from shortfinal.streaming import analytical, ingest, monitors, sessions
 from shortfinal.streaming.batches import run, watch_parquet
 from tests.builders import T0, state, states, stopped_at_commit, track, values, write_folder
@@ -69,7 +77,8 @@ def test_poll_files_are_loaded_once_however_old(spark, rough_dir, tmp_path, outp
 
     expected = run_sql(rough_dir, definition("convert_state_snapshots"))
     assert_same_rows(open_store().read(STATES), expected)
-    unreadable = run_sql(rough_dir, expand("SELECT file_name FROM ${polls} WHERE NOT readable"))
+    verdicts = run_sql(rough_dir, definition("audit_snapshot_files"))
+    unreadable = verdicts.filter(pc.field("status") == "unreadable").select(["file_name"])
     assert_same_rows(open_store().read(REJECTED_STATE_FILES), unreadable)
 
 
@@ -84,14 +93,17 @@ def test_weather_files_add_only_unseen_hours(spark, rough_dir, tmp_path, output,
 
 def test_sessions(rough, state_stream, output, open_store):
     _run_with_a_failure(sessions.session_tracker(state_stream, rough.airports, output))
-    expected = """
-        SELECT airport, icao24, callsign, min(snapshot_time) AS first_time,
-               max(snapshot_time) AS last_time, count(*) AS points,
-               count(*) FILTER (NOT on_ground) AS airborne_points,
-               count(*) FILTER (on_ground) AS ground_points, min(distance_km) AS min_distance
-        FROM ${track_sessions} GROUP BY airport, icao24, callsign, session"""
-    stored = open_store().read(sessions.SESSIONS)
-    assert_same_rows(stored, run_sql(rough.location, expand(expected)))
+    at_once = rough.sessions.groupBy(*SESSION).agg(
+        *named(
+            first_time="min(snapshot_time)",
+            last_time="max(snapshot_time)",
+            points="count(*)",
+            airborne_points="count_if(NOT on_ground)",
+            ground_points="count_if(on_ground)",
+            min_distance="min(distance_km)",
+        )
+    )
+    assert_same_rows(open_store().read(sessions.SESSIONS), at_once.drop("session"))
 
 
 def test_alerts_equal_a_row_by_row_replay(rough, state_stream, output, open_store):
@@ -112,9 +124,10 @@ def test_alerts_equal_a_row_by_row_replay(rough, state_stream, output, open_stor
     assert values(raised, "airport", "row_seq", "start_time", "points") == sorted(alerts.values())
 
 
-def test_analytical_table(rough, arriving, state_stream, output, open_store):
+@pytest.mark.parametrize("limits", [Limits(), Limits(max_slice_rows=60)], ids=["plain", "crowded"])
+def test_analytical_table(rough, arriving, state_stream, output, open_store, limits):
     weather = arriving("weather_observations", schemas.WEATHER_OBSERVATIONS, "file_name", parts=5)
-    writer = analytical.analytical_tracker(state_stream, weather, rough.airports, output)
+    writer = analytical.analytical_tracker(state_stream, weather, rough.airports, output, limits)
     _run_with_a_failure(writer)
     stored = open_store().read(analytical.LIVE_ANALYTICAL)
     assert_same_rows(stored, rough.analytical.drop("session"))
@@ -149,39 +162,41 @@ def test_ring_traffic_ignores_a_replayed_batch(rough, state_stream, output, open
     with stopped_at_commit(2, after=True):
         run(writer)
     run(writer)
-    expected = """
-        SELECT airport, radius_km, ${utc_time(snapshot_time // 900 * 900 - back)} AS window_start,
-               count(*) AS records
-        FROM ${near_states}, range(0, 3600, 900) w(back),
-             unnest([10, 20, 40]::BIGINT[]) r(radius_km)
-        WHERE NOT on_ground AND distance_km <= radius_km GROUP BY ALL"""
-    stored = open_store().read(monitors.RING_TRAFFIC)
-    assert_same_rows(stored, run_sql(rough.location, expand(expected)))
+    rings = in_rings(near_airports(airborne_positions(rough.states), rough.airports, 40))
+    hour = F.window(F.timestamp_seconds("snapshot_time"), "1 hour", "15 minutes")
+    at_once = rings.groupBy("airport", "radius_km", hour).count()
+    assert_same_rows(
+        open_store().read(monitors.RING_TRAFFIC),
+        at_once.selectExpr("airport", "radius_km", "window.start window_start", "count records"),
+    )
 
 
-def test_latest_positions_in_any_order(rough_dir, arriving, output, open_store):
+def test_latest_positions_in_any_order(rough, arriving, output, open_store):
     shuffled = arriving("aircraft_states", schemas.AIRCRAFT_STATES, "velocity")
     _run_with_a_failure(monitors.latest_positions(shuffled, output))
-    expected = """
-        SELECT DISTINCT ON (icao24) * REPLACE (${stripped(callsign)} AS callsign),
-               min(snapshot_time) OVER (PARTITION BY icao24) AS first_time,
-               count(*) OVER (PARTITION BY icao24) AS states
-        FROM ${positioned_states} WHERE icao24 IS NOT NULL
-        ORDER BY snapshot_time DESC, row_seq DESC"""
-    stored = open_store().read(monitors.LATEST_POSITIONS)
-    assert_same_rows(stored, run_sql(rough_dir, expand(expected)))
+    ranked = derive(
+        strip_callsigns(rough.states).where(f"icao24 IS NOT NULL AND {VALID_POSITION}"),
+        first_time=f"min(snapshot_time) {over(['icao24'])}",
+        states=f"count(*) {over(['icao24'])}",
+        age=f"row_number() {over(['icao24'], ['snapshot_time DESC', 'row_seq DESC'])}",
+    )
+    newest = ranked.where("age = 1").drop("age")
+    assert_same_rows(open_store().read(monitors.LATEST_POSITIONS), newest)
 
 
-def test_feed_health_counts_a_poll_once_across_batches(rough_dir, arriving, output, open_store):
+def test_feed_health_counts_a_poll_once_across_batches(rough, arriving, output, open_store):
     shuffled = arriving("state_snapshots", schemas.DOCUMENTS, "body")
     _run_with_a_failure(monitors.feed_health(shuffled, output))
-    expected = """
-        SELECT time_bucket(INTERVAL 5 MINUTE, captured_at) AS window_start,
-               count(DISTINCT file_name) AS files,
-               count(*) FILTER (NOT readable) AS unreadable_files,
-               count(*) FILTER (len(states) = 0) AS empty_files,
-               count(DISTINCT p.snapshot_time) AS polls, count(state_no) AS records,
-               records - count(latitude + longitude) AS missing_position,
-               records - count(callsign) AS missing_callsign
-        FROM ${polls} p LEFT JOIN ${convert_state_snapshots} USING (file_name) GROUP BY 1"""
-    assert_same_rows(open_store().read(monitors.FEED_HEALTH), run_sql(rough_dir, expand(expected)))
+    entries = parse_polls(rough.state_documents).selectExpr("*", "posexplode_outer(states)")
+    at_once = entries.groupBy(F.window("captured_at", "5 minutes").start.alias("window_start")).agg(
+        *named(
+            files="count(DISTINCT file_name)",
+            unreadable_files="count_if(NOT readable)",
+            empty_files="count_if(readable AND pos IS NULL)",
+            polls="count(DISTINCT snapshot_time)",
+            records="count(pos)",
+            missing_position="count(pos) - count(col.latitude, col.longitude)",
+            missing_callsign="count(pos) - count(col.callsign)",
+        )
+    )
+    assert_same_rows(open_store().read(monitors.FEED_HEALTH), at_once)
