@@ -1,6 +1,7 @@
 """Reports that look across the whole chain from states to approaches with weather."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -167,7 +168,12 @@ def threshold_sweep(
     States are read once and shuffled once per approach radius. Their pieces are cut to suit all
     gaps and landing radii, so only pieces are multiplied by those.
     """
-    widest = Limits(max(approach_radii_km), max(landing_radii_km), min(gaps_seconds))
+    widest = replace(
+        DEFAULT_LIMITS,
+        approach_km=max(approach_radii_km),
+        landing_km=max(landing_radii_km),
+        gap_seconds=min(gaps_seconds),
+    )
 
     def per_radius(rows: DataFrame) -> DataFrame:
         return derive(rows, approach_km=f"explode({longs(approach_radii_km)})")

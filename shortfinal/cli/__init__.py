@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Sequence
 
 from shortfinal.cli.commands import COMMANDS
@@ -23,8 +24,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one subcommand and print its report, if it has one, as JSON."""
+    """Run one subcommand and print its report, if it has one, as JSON. Stages log to stderr."""
     given = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("shortfinal").setLevel(logging.INFO)
     report = COMMANDS[given.command].action(Arguments(given))
     if report is not None:
         print(json.dumps(report, indent=2))

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 
 from shortfinal import schemas
 from shortfinal.analytics import file_quality, trajectories
+from shortfinal.analytics.arrivals import hourly_arrivals
 from shortfinal.cli.options import AIRPORTS, LIMITS, TRIGGER, Arguments
 from shortfinal.jobs import build, capture, convert, curate, refresh
 from shortfinal.jobs.outputs import Report
-from shortfinal.models import disruption, ground_flag, routes, scoring, timing
+from shortfinal.models import disruption, forecast, ground_flag, routes, scoring, timing
 from shortfinal.models.training import cutoff_time
 from shortfinal.operators.approaches import approach_points
 from shortfinal.plans.catalog import QUERIES
@@ -214,6 +215,13 @@ def score_ground_flag(args: Arguments) -> Report:
     return _store_result(args.store, "ground_flag_scores", scored)
 
 
+@command("--approaches", "--output", *AIRPORTS)
+def forecast_arrivals(args: Arguments) -> Report:
+    """Forecast the next day's hourly arrivals, and test the method on the last day."""
+    series = hourly_arrivals(args.table(args.given.approaches), args.airports)
+    return forecast.forecast_arrivals(series, args.store)
+
+
 @command("--state-files", "--output", "--files-per-batch")
 def stream_states(args: Arguments) -> None:
     """Append the states of the poll files that have arrived, then end."""

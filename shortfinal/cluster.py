@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +37,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shortfinal-"))
+    named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named and urlparse(named).path.rstrip("/") + "/" not in (current or ""):
+        context.setCheckpointDir(named)
+    elif current is None and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shortfinal-"))
+    elif current is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return context.getCheckpointDir()
 
 

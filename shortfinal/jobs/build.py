@@ -19,7 +19,7 @@ def build_approaches(
 ) -> Report:
     """Replace the table of approaches. It has all its columns even if nothing landed.
 
-    The report counts landed sessions and approaches separately; they must agree.
+    The report counts the stored rows and their landing events, one per landed session.
     """
     store.replace(APPROACHES, approach_table(track_points(states, airports, limits), limits))
     store.commit()

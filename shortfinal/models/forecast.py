@@ -11,6 +11,10 @@ from shortfinal.cluster import checkpoint
 from shortfinal.functions.expressions import derive, named, over
 from shortfinal.functions.times import HOUR, hour_of_day, utc_date
 from shortfinal.jobs.outputs import Report, report
+from shortfinal.sources.store import Store, Table
+
+ARRIVAL_FORECAST = Table("arrival_forecast")
+ARRIVAL_BACKTEST = Table("arrival_backtest")
 
 # How many days of history each prior is worth.
 RHYTHM_PRIOR_DAYS = 14
@@ -21,17 +25,15 @@ def backtest(series: DataFrame, held_out_hours: int = 24) -> DataFrame:
     """Forecast the last hours of a gapless ``hourly_arrivals`` series from the earlier ones.
 
     Gives ``airport, hour_start, arrivals, forecast`` and ``baseline``, the count 24 hours before.
-    Without any earlier hour there are no rows.
+    Without any earlier hour there are no rows. ``series`` is read twice.
     """
     seconds = "unix_seconds(hour_start)"
-    series = checkpoint(
-        derive(
-            series.select("airport", "hour_start", "arrivals"),
-            hour=hour_of_day(seconds),
-            weekday=f"weekday({utc_date(seconds)})",
-            baseline=f"lag(arrivals, 24) {over(['airport'], ['hour_start'])}",
-            is_known=f"max({seconds}) {over(['airport'])} - {seconds} >= {held_out_hours * HOUR}",
-        )
+    series = derive(
+        series,
+        hour=hour_of_day(seconds),
+        weekday=f"weekday({utc_date(seconds)})",
+        baseline=f"lag(arrivals, 24) {over(['airport'], ['hour_start'])}",
+        is_known=f"max({seconds}) {over(['airport'])} - {seconds} >= {held_out_hours * HOUR}",
     )
     cell = ["airport", "weekday", "hour"]
     cells = series.groupBy(*cell).agg(
@@ -60,11 +62,25 @@ def backtest(series: DataFrame, held_out_hours: int = 24) -> DataFrame:
     return held_out.select("airport", "hour_start", "arrivals", "forecast", "baseline")
 
 
-def backtest_errors(forecasts: DataFrame) -> Report:
-    """The root mean squared errors of a ``backtest`` and of its baseline."""
+def next_day(series: DataFrame) -> DataFrame:
+    """``airport, hour_start, forecast`` for the 24 hours after the series."""
+    ends = series.groupBy("airport").agg(*named(last="unix_seconds(max(hour_start))"))
+    ahead = derive(ends, hours="explode(sequence(1, 24))").selectExpr(
+        "airport", f"timestamp_seconds(last + hours * {HOUR})", "0L"
+    )
+    extended = series.select("airport", "hour_start", "arrivals").union(ahead)
+    return backtest(extended).drop("arrivals", "baseline")
+
+
+def forecast_arrivals(series: DataFrame, store: Store) -> Report:
+    """Store the next day's forecast and a test on the last day; report that test's errors."""
+    series = checkpoint(series.select("airport", "hour_start", "arrivals"))
+    store.replace(ARRIVAL_BACKTEST, backtest(series))
+    store.replace(ARRIVAL_FORECAST, next_day(series))
+    store.commit()
     errors = named(
         forecasts="count(*)",
         root_mean_squared_error="sqrt(avg(pow(forecast - arrivals, 2)))",
         baseline_error="sqrt(avg(pow(baseline - arrivals, 2)))",
     )
-    return report("arrival_forecast", **forecasts.agg(*errors).first().asDict())
+    return report("forecast_arrivals", **store.read(ARRIVAL_BACKTEST).agg(*errors).first().asDict())

@@ -6,8 +6,8 @@ longer than the session gap starts a new *session*.
 One track can hold a large share of all rows: ground vehicles share an unset address and never
 leave. So no operator here puts a whole track in one task. A track is cut into time *slices* no
 wider than the gap, which means that a session can only start where a slice starts. Each slice is
-reduced to one or a few *pieces*, and only pieces are lined up per track. Their number depends on
-the calendar, not on the traffic. Where even a slice is too large, ``crowds`` divides it further.
+reduced to one or a few *pieces*, and only pieces are lined up per track: a few per hour, however
+many states there are. Where even a slice is too large, ``crowds`` divides it further.
 """
 
 from collections.abc import Sequence
@@ -143,6 +143,7 @@ def sessionize(points: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     each slice needs to know about earlier ones is aggregated before that shuffle.
     """
     sliced = with_slice(points, limits)
+    # An input file covers few slices, so here the address is the selective column.
     pieces = sliced.groupBy("icao24", "slice", "callsign", "airport").agg(
         *named(
             first_time="min(snapshot_time)",

@@ -17,7 +17,10 @@ from shortfinal.sources.tables import DataFolder, airport_table
 
 
 class Inputs(DataFolder):
-    """A data folder, and the stages of the landing chain over it under the default limits."""
+    """A data folder, and the stages of the landing chain over it under the default limits.
+
+    Nothing is remembered between uses, and the numbered stages run jobs when they are asked for.
+    """
 
     def scratch(self, purpose: str) -> str:
         """An unused location for this query's output."""

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shortfinal.analytics import arrivals, trajectories
-from shortfinal.cluster import checkpoint
 from shortfinal.models import disruption, forecast, ground_flag, routes, timing
 from shortfinal.models.landing_speed import fit_landing_speed
 from shortfinal.models.training import cutoff_time
@@ -74,7 +73,6 @@ def infer_ground_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's hourly arrivals of the last day, forecast from the days before."""
     data = Inputs(spark, data_dir)
-    series = arrivals.hourly_arrivals(data.approaches, data.airports)
-    forecasts = checkpoint(forecast.backtest(series))
-    forecast.backtest_errors(forecasts)
-    return forecasts.drop("baseline")
+    store = data.new_store("forecast")
+    forecast.forecast_arrivals(arrivals.hourly_arrivals(data.approaches, data.airports), store)
+    return store.read(forecast.ARRIVAL_BACKTEST).drop("baseline")

@@ -12,6 +12,9 @@ from shortfinal.sources.store import Store
 from shortfinal.sources.tables import airport_table
 from tests.rough_data import write_rough_folder
 
+# Test plans are many, small and short-lived: the optimising compiler never pays off.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC -Xmn256m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,9 +22,9 @@ def spark():
         "spark.master": "local[4]",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "3g",
-        # Test plans are many and short-lived, so the optimising compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         # A zone with a half-hour offset exposes any use of local time.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -41,9 +41,9 @@ _UNUSUAL_POLLS = [
 ]
 
 
-def write_rough_folder(ordinary: Path, target: Path) -> None:
+def write_rough_folder(ordinary: Path, target: Path, seed: int = 7) -> None:
     """Write every table of ``ordinary`` to ``target`` with the awkward rows mixed in."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     tables = {name: pq.read_table(ordinary / f"{name}.parquet") for name in TABLES}
     archive = tables["aircraft_states"]
     start = pc.min(archive["snapshot_time"]).as_py() // 3600 * 3600

@@ -101,10 +101,10 @@ def test_a_single_training_example_is_enough(spark, data, lisbon, open_store):
     assert values(flags, "predicted_ground") == [(False,)] * 4
 
 
-def test_forecast_beats_yesterday_without_seeing_the_last_day(data):
+def test_forecast_beats_yesterday_without_seeing_the_last_day(data, open_store):
     series = checkpoint(hourly_arrivals(data.approaches, data.airports))
-    forecasts = checkpoint(forecast.backtest(series))
-    errors = forecast.backtest_errors(forecasts)
+    errors = forecast.forecast_arrivals(series, open_store())
+    forecasts = open_store().read(forecast.ARRIVAL_BACKTEST)
     assert errors["forecasts"] == 24 * data.airports.count()
     assert errors["root_mean_squared_error"] < 0.9 * errors["baseline_error"]
     assert values(forecasts.where("airport = 'XNE'"), "max(forecast)") == [(0,)]
@@ -116,6 +116,10 @@ def test_forecast_beats_yesterday_without_seeing_the_last_day(data):
     assert values(blinded, *columns) == values(forecasts, *columns)
     assert forecast.backtest(series.where(is_held_out)).isEmpty()
 
+    ahead = open_store().read(forecast.ARRIVAL_FORECAST)
+    span = values(ahead, "unix_seconds(min(hour_start))", "count(forecast)")
+    assert span == [(first_held_out + 86400, errors["forecasts"])]
+
 
 def test_ridge_fit_equals_the_normal_equations(spark):
     rng = np.random.default_rng(8)
