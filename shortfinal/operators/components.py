@@ -70,7 +70,7 @@ def _collapse_in_tasks(edges: DataFrame, max_edges: int) -> DataFrame:
 
 def _as_stars(edges: pd.DataFrame) -> pd.DataFrame:
     """Links to the smallest connected node, which join the same nodes as the edges do."""
-    codes, nodes = pd.factorize(np.concatenate([edges["node"], edges["root"]]), sort=True)
+    nodes, codes = np.unique(np.concatenate([edges["node"], edges["root"]]), return_inverse=True)
     left, right = codes.reshape(2, -1)
     root = np.arange(len(nodes))
     while (root[left] != root[right]).any():

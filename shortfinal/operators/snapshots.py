@@ -23,7 +23,8 @@ def parse_documents(documents: DataFrame, schema: DataType) -> DataFrame:
     """Replace ``body`` by ``document``, which is null unless the body is one complete object.
 
     ``from_json`` alone would return what it could salvage and ignore trailing text. So the body
-    is parsed inside an envelope whose last field is only reached after exactly one value.
+    is parsed inside an envelope whose last field is only reached after exactly one value. A value
+    of the wrong type also spoils its document, rather than silently becoming null.
     """
     envelope = schemas.record(document=schema, closed=BooleanType(), damage=StringType())
     wrapped = F.expr("""concat('{"document":', body, ',"closed":true}')""")

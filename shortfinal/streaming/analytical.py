@@ -58,7 +58,7 @@ def analytical_tracker(
     """Keep every approach with its landing hour's weather current, whichever arrives first.
 
     The two streams form one query, so they share one checkpoint and never write at the same time.
-    An hour's first observation stays, so weather must arrive in the order of its file names.
+    Either may arrive in any order.
     """
     both = states.selectExpr(*schemas.AIRCRAFT_STATES.names).unionByName(
         observations.selectExpr("struct(*) AS weather"), allowMissingColumns=True
@@ -77,7 +77,7 @@ def _apply_batch(batch: DataFrame, store: Store, airports: DataFrame, limits: Li
 
     fresh = _replay(store, rewinds, states_since, limits)
     weather_since = _add_weather(batch.selectExpr("weather.*"), store)
-    weather = spread_measures(store.read(FIRST_OBSERVATIONS))
+    weather = spread_measures(first_observations(store.read(FIRST_OBSERVATIONS)))
 
     # An approach's weather hour never lies after its event, so new weather affects no earlier day.
     days = days_from(min((t for t in (states_since, weather_since) if t is not None), default=None))
@@ -120,7 +120,10 @@ def _replay(store: Store, rewinds: DataFrame, earliest: int | None, limits: Limi
 
 
 def _add_weather(observations: DataFrame, store: Store) -> int | None:
-    """Store the first observation of each new airport hour; return the earliest, in seconds."""
-    firsts = first_observations(valid_observations(observations))
-    added = store.append_unseen(FIRST_OBSERVATIONS, firsts, WEATHER_KEY)
+    """Store the observations that are now their hour's first; return the earliest such hour."""
+    arrived = first_observations(valid_observations(observations))
+    known = store.read(FIRST_OBSERVATIONS, if_absent=arrived.schema).groupBy(*WEATHER_KEY)
+    compared = arrived.join(known.agg(*named(known_from="min(file_name)")), [*WEATHER_KEY], "left")
+    earlier = compared.where("known_from IS NULL OR file_name < known_from").drop("known_from")
+    added = store.append(FIRST_OBSERVATIONS, earlier)
     return added.selectExpr("unix_seconds(min(weather_time))").first()[0]

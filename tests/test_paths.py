@@ -43,6 +43,8 @@ def test_simplification_equals_the_recursive_rule(rough, points, max_task_points
         expected += [(*key, place + 1, vertex) for vertex, place in enumerate(kept, start=1)]
     found = simplify(points, rough.airports, max_task_points=max_task_points)
     assert values(found, "airport", "approach_id", "point_no", "vertex_no") == expected
+    carried = found.drop("vertex_no")
+    assert carried.exceptAll(points.select(*carried.columns)).isEmpty()
 
 
 def test_simplifying_a_vehicle_that_revisits_the_same_stands(spark, lisbon):

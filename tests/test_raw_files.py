@@ -9,6 +9,7 @@ from shortfinal.analytics.file_quality import audit_files
 from shortfinal.jobs import capture
 from shortfinal.jobs.convert import UnreadableInputError, convert_states, convert_weather
 from shortfinal.jobs.outputs import REJECTED_STATE_FILES, REJECTED_WEATHER, STATES, WEATHER
+from shortfinal.operators.snapshots import parse_polls, parse_weather
 from shortfinal.plans import steps
 from shortfinal.settings import BoundingBox
 from shortfinal.sources.documents import read_documents
@@ -43,6 +44,14 @@ def test_every_json_file_of_a_folder_gets_a_verdict(poll_files):
     ]
 
 
+def test_a_document_cut_off_anywhere_is_unreadable(spark):
+    poll = poll_body(state(0, "A", velocity=-1.5e-7), state(0, "?", callsign='"}]}'))
+    weather = json.dumps({"2024-01-01T10:00": {"LIS": {"pressao": 1010.5}, "OPO": None}, "": {}})
+    for parse, body in ((parse_polls, poll), (parse_weather, weather)):
+        cuts = frame(spark, [{"length": n, "body": body[:n]} for n in range(len(body) + 1)])
+        assert values(parse(cuts).where("readable"), "length") == [(len(body),)]
+
+
 def test_unreadable_polls_are_set_aside_or_stop_the_job(poll_files, open_store):
     with pytest.raises(UnreadableInputError, match="100104"):
         convert_states(poll_files, open_store(), strict=True)

@@ -34,7 +34,7 @@ def output(open_store) -> str:
 def arriving(spark, rough_dir, tmp_path):
     """Makes a stream that delivers a table in a given order, one part per batch."""
 
-    def stream(table: str, schema, order: str, parts: int = 4):
+    def stream(table: str, schema, order: str | list, parts: int = 4):
         rows = pq.read_table(f"{rough_dir}/{table}.parquet").sort_by(order)
         (tmp_path / table).mkdir()
         size = -(-len(rows) // parts)
@@ -126,7 +126,8 @@ def test_alerts_equal_a_row_by_row_replay(rough, state_stream, output, open_stor
 
 @pytest.mark.parametrize("limits", [Limits(), Limits(max_slice_rows=60)], ids=["plain", "crowded"])
 def test_analytical_table(rough, arriving, state_stream, output, open_store, limits):
-    weather = arriving("weather_observations", schemas.WEATHER_OBSERVATIONS, "file_name", parts=5)
+    newest_first = [("file_name", "descending")]
+    weather = arriving("weather_observations", schemas.WEATHER_OBSERVATIONS, newest_first, parts=5)
     writer = analytical.analytical_tracker(state_stream, weather, rough.airports, output, limits)
     _run_with_a_failure(writer)
     stored = open_store().read(analytical.LIVE_ANALYTICAL)
