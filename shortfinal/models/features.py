@@ -7,6 +7,7 @@ from shortfinal.functions.geodesy import BEARING_FROM_AIRPORT
 from shortfinal.functions.times import DAY
 from shortfinal.operators.proximity import with_airport_position
 from shortfinal.operators.weather import with_latest_weather
+from shortfinal.schemas import MEASURES
 
 STATE_INPUTS = (
     "snapshot_time",
@@ -59,10 +60,12 @@ def with_situation(points: DataFrame, airports: DataFrame, weather: DataFrame) -
     """
     located = with_airport_position(points, airports)
     wind_from = "IF(iddireccvento > 0, radians(45 * (iddireccvento - 1)), NULL)"
-    return derive(
+    situation = derive(
         with_latest_weather(located, weather, "snapshot_time"),
         inbound=f"-cos(radians(true_track) - {BEARING_FROM_AIRPORT})",
         upwind=f"cos({wind_from} - {BEARING_FROM_AIRPORT})",
         height_above_slope="IF(abs(baro_altitude) < 15000, baro_altitude - 70 * distance_km, NULL)",
         airport_slot=f"pmod(hash(airport), {_AIRPORT_SLOTS})",
     )
+    unused = set(MEASURES) - {"intensidadeventokm", "precacumulada"}
+    return situation.drop("airport_latitude", "airport_longitude", "weather_time", *unused)

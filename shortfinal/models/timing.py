@@ -61,7 +61,10 @@ def train_time_to_landing_model(
 
     Whole approaches are divided by the cutoff, as for ``train_duration_model``.
     """
-    rows = with_situation(approach_points.where("NOT on_ground"), airports, weather)
+    airborne = approach_points.where("NOT on_ground").selectExpr(
+        *APPROACH, "point_no", "start_time", "event_time", "seconds_to_event", *STATE_INPUTS
+    )
+    rows = with_situation(airborne, airports, weather)
     return _train(TIME_TO_LANDING, rows, [*APPROACH, "point_no"], "seconds_to_event", store, cutoff)
 
 
@@ -77,13 +80,13 @@ def _train(
     spec: ModelSpec, rows: DataFrame, key: list[str], label: str, store: Store, cutoff: float
 ) -> Report:
     is_training, is_test = f"event_time < {double(cutoff)}", f"start_time >= {double(cutoff)}"
-    examples = spec.with_features(rows.where(f"{is_training} OR {is_test}"))
-    examples = checkpoint(examples.selectExpr(*key, label, "features", f"{is_test} AS is_test"))
-    training = examples.where("NOT is_test")
+    # The inputs are a quarter the size of their feature vectors, so those are not stored.
+    examples = spec.with_features(checkpoint(rows.where(f"{is_training} OR {is_test}")))
+    training = examples.where(is_training)
     median = training.selectExpr(f"percentile_approx({label}, 0.5)").first()[0]
     model = None if median is None else _fit_median(training, label, median)
 
-    predictions = predict_seconds(model, examples.where("is_test"))
+    predictions = predict_seconds(model, examples.where(is_test))
     store.replace(spec.predictions, predictions.select(*key, label, "predicted_seconds"))
     spec.save(model, store)
     store.commit()

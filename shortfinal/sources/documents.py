@@ -28,7 +28,7 @@ from shortfinal.sources.tables import read_table
 
 LAYOUTS = ("files", "lines", "parquet")
 
-_JSON_FILES = "*.json"
+_FILE = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
 _LINE = "file_name STRING, label STRING, captured_micros BIGINT, document STRING, utc_date DATE"
 
 # A file stream ignores files that are a week older than its newest one unless told otherwise.
@@ -53,7 +53,7 @@ def empty_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     No content is read, and the listing stays inside the JVM.
     """
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=_JSON_FILES)
+    files = _list_files(spark.read, folder)
     paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
     encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     listed = DataFrame(spark._jsparkSession.createDataset(paths, encoder).toDF(), spark)
@@ -77,12 +77,16 @@ def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> Da
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+def _list_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The folder's JSON files. This format opens a file only if its content is asked for."""
+    return reader.load(folder, format="binaryFile", schema=_FILE, pathGlobFilter="*.json")
+
+
 def _scan_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    labelled = time_in_name("_metadata.file_name")
-    return reader.text(folder, wholetext=True, pathGlobFilter=_JSON_FILES).selectExpr(
+    return _list_files(reader, folder).selectExpr(
         f"{_base_name('_metadata.file_path')} AS file_name",
-        f"coalesce({labelled}, _metadata.file_modification_time) AS captured_at",
-        "value AS body",
+        f"coalesce({time_in_name('_metadata.file_name')}, modificationTime) AS captured_at",
+        "string(content) AS body",
     )
 
 
