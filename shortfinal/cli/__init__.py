@@ -18,7 +18,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, command in COMMANDS.items():
         summary = command.action.__doc__
         subcommand = subcommands.add_parser(name, help=summary, description=summary)
-        for option in command.options:
+        for option in (*command.options, "--conf"):
             subcommand.add_argument(option, **OPTIONS[option])
     return parser
 

@@ -40,6 +40,12 @@ def box(text: str) -> BoundingBox:
     return BoundingBox(south, north, west, east)
 
 
+def setting(text: str) -> tuple[str, str]:
+    """Parse ``KEY=VALUE``."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _location(summary: str, required: bool = True) -> dict:
     return {"metavar": "LOCATION", "required": required, "help": summary}
 
@@ -99,6 +105,13 @@ OPTIONS: dict[str, dict] = {
     "--further-fields": _switch("also keep state fields beyond the declared ones"),
     "--files-per-batch": {"type": int, "help": "most files in one micro-batch"},
     "--every-seconds": {"type": int, "help": "keep running, instead of ending when caught up"},
+    "--conf": {
+        "type": setting,
+        "action": "append",
+        "default": [],
+        "metavar": "KEY=VALUE",
+        "help": "a Spark setting that overrides the library's own",
+    },
     "model": {"choices": tuple(APPROACH_MODELS), "help": "which model"},
     "query": {"choices": tuple(QUERIES), "metavar": "QUERY", "help": "see list-queries"},
 }
@@ -117,7 +130,8 @@ class Arguments:
     @cached_property
     def spark(self) -> SparkSession:
         """The running session, or a new one; a command that needs none starts none."""
-        return SparkSession.getActiveSession() or start_session(f"shortfinal {self.given.command}")
+        name, settings = f"shortfinal {self.given.command}", dict(self.given.conf)
+        return SparkSession.getActiveSession() or start_session(name, settings)
 
     def table(self, location: str | None) -> DataFrame | None:
         """The table at a location, if one is given, with NaN read as null."""

@@ -13,7 +13,7 @@ class Folder:
     """A folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.location = location.rstrip("/")
+        self.location = str(location).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 

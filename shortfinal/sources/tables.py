@@ -40,7 +40,7 @@ class DataFolder:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = str(location).rstrip("/")
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.location}/{name}.parquet")

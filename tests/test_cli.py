@@ -1,6 +1,7 @@
 """The command line, from raw folders to stored tables."""
 
 import json
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -60,7 +61,12 @@ def test_a_state_table_without_sequence_numbers(spark, cli, tmp_path):
     assert values(approaches, "points", "mean_vertical_rate") == [(3, -4.0)]
 
 
+def test_every_query_is_documented(cli):
+    documented = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    for name, purpose in cli("list-queries").items():
+        assert f"**{name}**: {purpose}" in documented
+
+
 def test_a_query_can_be_stored(cli, rough_dir, tmp_path):
-    assert "feed_silences" in cli("list-queries")
     stored = cli(f"query feed_silences --data {rough_dir} --save-to {tmp_path}/out")
     assert len(pd.read_parquet(stored["folders"][0])) == stored["rows"] > 0

@@ -58,6 +58,12 @@ def test_only_the_crowd_is_divided_and_no_slice_stays_large(crowd, sharded):
     assert values(sizes, "max(count) < 60") == [(True,)]
 
 
+def test_rows_tied_with_the_event_count_even_from_later_shards(spark, lisbon):
+    rows = track("AG") + [state(60, "?")] * 101 + [state(90, "?")] * 70
+    approaches = detect_approaches(track_points(states(spark, rows), lisbon, SMALL_TASKS))
+    assert values(approaches, "points") == [(103,)]
+
+
 def _movement_log(points):
     return movements.movement_log(movements.movements(points))
 
