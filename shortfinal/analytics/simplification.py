@@ -107,7 +107,9 @@ def _split_once(placed: DataFrame, tolerance_km: float) -> DataFrame:
     return farthest.selectExpr(*APPROACH, parts, "is_straight")
 
 
-def _off_segment_km(x: np.ndarray, y: np.ndarray, points: np.ndarray, a, b) -> np.ndarray:
+def _off_segment_km(
+    x: np.ndarray, y: np.ndarray, points: np.ndarray, a: np.ndarray | int, b: np.ndarray | int
+) -> np.ndarray:
     """Each point's distance from the segment between the points ``a`` and ``b``, all by index."""
     px, py, dx, dy = x[points] - x[a], y[points] - y[a], x[b] - x[a], y[b] - y[a]
     length2 = dx * dx + dy * dy

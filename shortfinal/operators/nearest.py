@@ -12,6 +12,7 @@ enough others take those as neighbours, and only a few of them enter the tree.
 """
 
 import math
+from collections.abc import Iterable
 from functools import reduce
 
 import numpy as np
@@ -75,11 +76,11 @@ def nearest_neighbours(
     )
 
 
-def _array(terms) -> str:
+def _array(terms: Iterable[str]) -> str:
     return f"array({', '.join(terms)})"
 
 
-def _length(components) -> str:
+def _length(components: Iterable[str]) -> str:
     return f"sqrt({' + '.join(f'pow({component}, 2)' for component in components)})"
 
 

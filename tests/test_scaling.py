@@ -75,6 +75,16 @@ def test_only_few_rows_are_broadcast(fixed_plans):
     assert "Broadcast" not in joined(20_001)
 
 
+def test_a_single_machine_may_use_a_temporary_folder():
+    spark = mock.Mock()
+    spark.sparkContext.master = "local[2]"
+    spark.sparkContext.getCheckpointDir.return_value = None
+    spark.conf.get.return_value = None
+    with mock.patch("tempfile.mkdtemp", return_value="/scratch"):
+        cluster.shared_folder(spark)
+    spark.sparkContext.setCheckpointDir.assert_called_once_with("/scratch")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     spark = mock.Mock()
     spark.sparkContext.master = "yarn"

@@ -158,6 +158,24 @@ def test_late_rows_revise_a_days_old_session(spark, lisbon, tmp_path, output, op
     assert after("states", states(spark, [state(end + 30, "?")])) == []
 
 
+def test_an_alert_comes_with_its_ground_row_and_stays(spark, lisbon, tmp_path, output, open_store):
+    inbox = write_folder(tmp_path / "in", {})
+    stream = watch_parquet(spark, inbox, schemas.AIRCRAFT_STATES)
+    query = sessions.landing_alerts(stream, lisbon, output).start()
+
+    def after(*rows: dict) -> list[tuple]:
+        states(spark, list(rows)).coalesce(1).write.mode("append").parquet(inbox)
+        query.processAllAvailable()
+        return values(open_store().read(sessions.LANDING_ALERTS), f"snapshot_time - {T0}", "points")
+
+    try:
+        assert after(*track("AA")) == []
+        assert after(state(120, "G")) == [(120, 3)]
+        assert after(state(90, "?"), *track("AG", 180)) == [(120, 3)]
+    finally:
+        query.stop()
+
+
 def test_ring_traffic_ignores_a_replayed_batch(rough, state_stream, output, open_store):
     writer = monitors.ring_traffic(state_stream, rough.airports, output)
     with stopped_at_commit(2, after=True):
