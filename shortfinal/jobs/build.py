@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 
 from shortfinal.functions.expressions import struct_of
 from shortfinal.jobs.convert import convert_states, convert_weather
-from shortfinal.jobs.outputs import ANALYTICAL, APPROACHES, STATES, WEATHER, Report, report
+from shortfinal.jobs.outputs import (
+    ANALYTICAL,
+    APPROACHES,
+    STATES,
+    WEATHER,
+    Report,
+    fingerprint,
+    report,
+)
 from shortfinal.operators.approaches import approach_table
 from shortfinal.operators.tracks import SESSION, track_points
 from shortfinal.operators.weather import coverage, with_landing_weather
@@ -42,11 +50,6 @@ def build_analytical(approaches: DataFrame, weather: DataFrame, store: Store) ->
     )
 
 
-def _fingerprint(rows: DataFrame, *columns: str) -> list[int]:
-    digest = f"bit_xor(xxhash64({', '.join(columns)}))"
-    return list(rows.selectExpr("count(*)", digest).first())
-
-
 def build_from_raw(
     state_documents: DataFrame,
     weather_documents: DataFrame,
@@ -67,9 +70,9 @@ def build_from_raw(
         "analytical": lambda: build_analytical(store.read(APPROACHES), store.read(WEATHER), store),
     }
     inputs = [
-        _fingerprint(state_documents, "file_name"),
-        _fingerprint(weather_documents, "file_name"),
-        _fingerprint(airports, "airport", "latitude", "longitude"),
+        fingerprint(state_documents, "file_name"),
+        fingerprint(weather_documents, "file_name"),
+        fingerprint(airports, "airport", "latitude", "longitude"),
         repr(limits),
     ]
     stopped = store.notes.get("unfinished_run") or {}

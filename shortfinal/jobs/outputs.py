@@ -1,7 +1,9 @@
-"""The tables that batch and streaming jobs share, and the jobs' reports."""
+"""The tables that batch and streaming jobs share, and what jobs note and report about a run."""
 
 import logging
 
+from pyspark.sql import DataFrame
+
 from shortfinal.functions.times import partition_day
 from shortfinal.sources.store import Table
 
@@ -19,6 +21,11 @@ Report = dict[str, object]
 _log = logging.getLogger("shortfinal")
 
 
+def fingerprint(rows: DataFrame, *columns: str) -> list[int]:
+    """A count and a digest of unique rows, by which a later run notices a changed input."""
+    return list(rows.selectExpr("count(*)", f"bit_xor(xxhash64({', '.join(columns)}))").first())
+
+
 def report(job: str, /, **figures: object) -> Report:
     """Log a job's figures and return them."""
     _log.info("%s: %s", job, figures)

@@ -3,8 +3,6 @@
 Both take the rows of ``analytics.trajectories.shapes``.
 """
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -80,14 +78,17 @@ def _with_nearest(shapes: DataFrame, routes: DataFrame, name: str) -> DataFrame:
 
 
 def _seed_routes(shapes: DataFrame, count: int, rows: int) -> DataFrame:
+    def seed(sample: pd.DataFrame) -> pd.DataFrame:
+        return _seed_airport(sample, count)
+
     shuffled = over(["airport"], ["xxhash64(approach_id)"])
-    sample = derive(shapes, draw=f"row_number() {shuffled}").where(f"draw <= {rows}")
-    return sample.groupBy("airport").applyInPandas(
-        partial(_seed_airport, count), "airport STRING, route BIGINT, mean_shape ARRAY<DOUBLE>"
+    samples = derive(shapes, draw=f"row_number() {shuffled}").where(f"draw <= {rows}")
+    return samples.groupBy("airport").applyInPandas(
+        seed, "airport STRING, route BIGINT, mean_shape ARRAY<DOUBLE>"
     )
 
 
-def _seed_airport(count: int, sample: pd.DataFrame) -> pd.DataFrame:
+def _seed_airport(sample: pd.DataFrame, count: int) -> pd.DataFrame:
     """The best of a few k-means++ runs on one airport's sample."""
     points = np.stack(sample.sort_values("draw")["shape"].to_list())
     random = np.random.default_rng(0)

@@ -1,6 +1,6 @@
 """Parameters of the jobs, with defaults for mainland Portugal."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 
 @dataclass(frozen=True)
@@ -14,14 +14,15 @@ class Limits:
         max_slice_seconds: the longest stretch of one track that one task handles.
         max_slice_rows: an address with more states than this in an hour is divided further.
 
-    The last two only divide the work; they never change a result.
+    The last two only divide the work; they never change a result. Jobs compare the ``repr`` of
+    two runs' limits, which leaves out ``max_slice_rows`` since no stored table depends on it.
     """
 
     approach_km: float = 40.0
     landing_km: float = 10.0
     gap_seconds: int = 3600
     max_slice_seconds: int = 3600
-    max_slice_rows: int = 5_000_000
+    max_slice_rows: int = field(default=5_000_000, repr=False)
 
     def __post_init__(self) -> None:
         if self.approach_km <= 0 or self.landing_km < 0:

@@ -64,7 +64,7 @@ def analytical_tracker(
         observations.selectExpr("struct(*) AS weather"), allowMissingColumns=True
     )
     step = partial(_apply_batch, airports=airports, limits=limits)
-    return into_store(both, output, "approaches_weather", step)
+    return into_store(both, output, "approaches_weather", step, limits)
 
 
 def _apply_batch(batch: DataFrame, store: Store, airports: DataFrame, limits: Limits) -> None:

@@ -23,18 +23,27 @@ def watch_parquet(
 
 
 def into_store(
-    stream: DataFrame, output: str, name: str, step: Callable[[DataFrame, Store], object]
+    stream: DataFrame,
+    output: str,
+    name: str,
+    step: Callable[[DataFrame, Store], object],
+    parameters: object = None,
 ) -> DataStreamWriter:
     """A writer that passes each batch to ``step`` and commits whatever that wrote.
 
     After a failure Spark offers the last batch again. If its number is already in the store, it
     is skipped; if not, none of its writes were published. Spark's own checkpoint lies inside the
     output, so the two always belong together.
+
+    Stored state only suits the ``parameters`` that built it, so a restart with others is refused.
     """
-    progress = f"{name}_batch"
+    progress, built_with = f"{name}_batch", f"{name}_parameters"
 
     def apply(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, output)
+        earlier = store.notes.setdefault(built_with, repr(parameters))
+        if earlier != repr(parameters):
+            raise ValueError(f"{output} was built with {earlier}; other parameters need a new one")
         if number > store.notes.get(progress, -1):
             step(batch, store)
             store.compact(MAX_APPENDED_FOLDERS, only_new=True)

@@ -61,7 +61,8 @@ def ring_traffic(
         merge_partials(store, RING_TRAFFIC, windows, add_up)
 
     needed = states.select("snapshot_time", "latitude", "longitude", "on_ground")
-    return into_store(needed, output, "ring_traffic", step)
+    parameters = (sorted(radii_km), slide_seconds, slides_per_window)
+    return into_store(needed, output, "ring_traffic", step, parameters)
 
 
 def latest_positions(states: DataFrame, output: str) -> DataStreamWriter:
@@ -120,4 +121,4 @@ def feed_health(documents: DataFrame, output: str, window_seconds: int = 300) ->
     files = parse_polls(documents).select(
         *named(window_start=window_start, snapshot_time="snapshot_time", **counters)
     )
-    return into_store(files, output, "feed_health", step)
+    return into_store(files, output, "feed_health", step, window_seconds)

@@ -46,7 +46,7 @@ def session_tracker(
 ) -> DataStreamWriter:
     """Keep one row per session. A late state may extend a session or join two into one."""
     step = partial(_merge_sessions, airports=airports, limits=limits)
-    return into_store(states, output, "sessions", step)
+    return into_store(states, output, "sessions", step, limits)
 
 
 def _merge_sessions(batch: DataFrame, store: Store, airports: DataFrame, limits: Limits) -> None:
@@ -92,7 +92,7 @@ def landing_alerts(
     before it. Batches must follow the order of ``row_seq``.
     """
     step = partial(_raise_alerts, airports=airports, limits=limits)
-    return into_store(states, output, "landing_alerts", step)
+    return into_store(states, output, "landing_alerts", step, limits)
 
 
 def _raise_alerts(batch: DataFrame, store: Store, airports: DataFrame, limits: Limits) -> None:

@@ -10,7 +10,9 @@ from shortfinal.operators.snapshots import flatten_states, parse_polls, union_st
 from shortfinal.operators.tracks import track_points
 from shortfinal.operators.weather import with_landing_weather
 from shortfinal.plans.definitions import definition
+from shortfinal.settings import PORTO
 from shortfinal.sources.documents import read_documents
+from shortfinal.sources.tables import airport_table
 from tests.builders import T0, poll_body, state, states, stopped_at_commit, values, write_folder
 from tests.comparison import assert_same_rows, run_sql
 
@@ -52,6 +54,11 @@ def test_each_file_is_appended_exactly_once(rough, open_store):
     assert_same_rows(refresh.archive_by_day(open_store().read(STATES)), expected)
 
 
+def test_files_of_the_initial_archive_count_as_loaded(rough, open_store):
+    converted = flatten_states(parse_polls(rough.state_documents))
+    assert refresh.append_states(rough.state_documents, open_store(), converted)["rows"] == 0
+
+
 def test_a_repeated_merge_inserts_nothing(rough, open_store):
     with stopped_at_commit():
         refresh.merge_weather(rough.weather_documents, open_store(), rough.weather)
@@ -92,7 +99,7 @@ def test_a_late_state_moves_a_landing_and_spares_other_days(spark, tmp_path, lis
     assert [folder[-10:] for folder in folders if "/1-" in folder] == ["2024-01-02"]
 
 
-def test_an_upsert_notices_files_that_another_job_loaded(spark, tmp_path, lisbon, open_store):
+def test_an_upsert_notices_other_loads_and_airports(spark, tmp_path, lisbon, open_store):
     def files(**polls):
         bodies = {f"{name}.json": poll_body(row) for name, row in polls.items()}
         return read_documents(spark, write_folder(tmp_path / "polls", bodies))
@@ -102,6 +109,9 @@ def test_an_upsert_notices_files_that_another_job_loaded(spark, tmp_path, lisbon
     refresh.upsert_approaches(files(), lisbon, open_store())
     assert values(open_store().read(refresh.CURRENT_APPROACHES), "points") == [(2,)]
 
+    refresh.upsert_approaches(files(), airport_table(spark, PORTO), open_store())
+    assert open_store().read(refresh.CURRENT_APPROACHES).isEmpty()
+
 
 def test_a_repeated_backfill_changes_nothing(rough, open_store):
     build.build_analytical(approach_table(rough.track_points), rough.weather, open_store())

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shortfinal import schemas
@@ -175,6 +176,10 @@ def test_an_alert_comes_with_its_ground_row_and_stays(spark, lisbon, tmp_path, o
     finally:
         query.stop()
 
+    states(spark, track("A", 300)).write.mode("append").parquet(inbox)
+    with pytest.raises(StreamingQueryException, match="other parameters"):
+        run(sessions.landing_alerts(stream, lisbon, output, Limits(gap_seconds=900)))
+
 
 def test_ring_traffic_ignores_a_replayed_batch(rough, state_stream, output, open_store):
     writer = monitors.ring_traffic(state_stream, rough.airports, output)
