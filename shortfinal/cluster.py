@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_MAX_ROWS = 500_000
 TINY_TABLE_BYTES = 64 * 1024
+ABSURD_BYTES = 2**1024
 
 # No result depends on these; any session will do.
 SESSION_SETTINGS = {
@@ -53,9 +54,18 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    A checkpoint inherits its plan's size estimate, and a self-join squares that estimate. In a
+    loop the number soon has millions of digits and planning stalls, so an absurd one is dropped.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    saved = rows.checkpoint()
+    if estimated_bytes(saved) <= ABSURD_BYTES:
+        return saved
+    afresh = spark._jsparkSession.createDataFrame(saved._jdf.javaRDD(), saved._jdf.schema())
+    return DataFrame(afresh, spark)
 
 
 @contextmanager

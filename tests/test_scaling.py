@@ -75,6 +75,14 @@ def test_only_few_rows_are_broadcast(fixed_plans):
     assert "Broadcast" not in joined(20_001)
 
 
+def test_size_estimates_stay_bounded_in_a_loop_of_self_joins(spark):
+    rows = spark.range(1000)
+    for _ in range(10):
+        rows = cluster.checkpoint(rows.join(rows.alias("other"), "id"))
+        assert cluster.estimated_bytes(rows) <= cluster.ABSURD_BYTES
+    assert rows.count() == 1000
+
+
 def test_a_single_machine_may_use_a_temporary_folder():
     spark = mock.Mock()
     spark.sparkContext.master = "local[2]"
