@@ -31,6 +31,16 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     return links
 
 
+def join_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add edges to components held in memory, where ``root[i]`` is the smallest place joined to i."""
+    while (root[left] != root[right]).any():
+        pairs = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, pairs[1], pairs[0])
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at the smallest node around it."""
     both_ways = links.union(links.select("root", "node"))
@@ -71,12 +81,6 @@ def _collapse_in_tasks(edges: DataFrame, max_edges: int) -> DataFrame:
 def _as_stars(edges: pd.DataFrame) -> pd.DataFrame:
     """Links to the smallest connected node, which join the same nodes as the edges do."""
     nodes, codes = np.unique(np.concatenate([edges["node"], edges["root"]]), return_inverse=True)
-    left, right = codes.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[left] != root[right]).any():
-        pairs = np.sort([root[left], root[right]], axis=0)
-        np.minimum.at(root, pairs[1], pairs[0])
-        while (root != root[root]).any():
-            root = root[root]
+    root = join_roots(np.arange(len(nodes)), *codes.reshape(2, -1))
     linked = root != np.arange(len(nodes))
     return pd.DataFrame({"node": nodes[linked], "root": nodes[root[linked]]})
