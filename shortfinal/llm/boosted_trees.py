@@ -1,5 +1,6 @@
 """Gradient-boosted trees for a yes-or-no label, grown on histograms and stored as flat arrays."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,15 +10,19 @@ from shortfinal.llm.label_model import logit, sigmoid
 
 @dataclass(frozen=True)
 class Boosting:
-    """How many trees to grow, and how cautiously."""
+    """How many trees to grow, and how cautiously.
 
-    trees: int = 50
+    Each tree sees only a share of the features, so that the forest rests on all telling ones.
+    """
+
+    trees: int = 80
+    feature_share: float = 0.4
     depth: int = 4
     bins: int = 64
     learning_rate: float = 0.2
     l2: float = 1.0
     min_child_weight: float = 0.1
-    min_gain: float = 0.5
+    min_gain: float = 0.1
 
 
 @dataclass(frozen=True)
@@ -50,11 +55,13 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosti
     binned = np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges, rows.T)])
     base = float(logit((labels.sum() + 1) / (len(labels) + 2)))
     log_odds = np.full(len(labels), base)
-    trees = []
+    chooser, trees = np.random.default_rng(0), []
     for _ in range(boosting.trees):
+        offered = chooser.permutation(len(binned))[: math.ceil(boosting.feature_share * len(binned))]
         predicted = sigmoid(log_odds)
         gradient, curvature = predicted - labels, predicted * (1 - predicted)
-        features, bins, leaf = _grow(binned, gradient, curvature, boosting)
+        chosen, bins, leaf = _grow(binned[offered], gradient, curvature, boosting)
+        features = offered[chosen]
         pull, weight = (np.bincount(leaf, one, 2**boosting.depth) for one in (gradient, curvature))
         values = -boosting.learning_rate * pull / (weight + boosting.l2)
         log_odds += values[leaf]
