@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-TEMPERATURES = np.geomspace(0.1, 10, 101)
+TEMPERATURES = np.geomspace(0.05, 20, 121)
 
 
 class Example(NamedTuple):
@@ -25,11 +25,11 @@ class Example(NamedTuple):
 class Ftrl:
     """A weight's learning rate is ``alpha / (beta + length of its past gradients)``."""
 
-    alpha: float = 2.0
-    beta: float = 0.1
+    alpha: float = 1.0
+    beta: float = 0.05
     l1: float = 0.01
-    l2: float = 0.01
-    epochs: int = 2
+    l2: float = 0.05
+    epochs: int = 1
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

@@ -141,9 +141,9 @@ def _ngram_counts(texts: pa.Array) -> _Sparse:
 
 
 def _tf_idf(texts: pa.Array, idf: np.ndarray) -> _Sparse:
-    """Rows of unit length, from logarithmic term frequencies."""
+    """Rows of unit length. Plain counts let the greater part of a mixed text decide."""
     offsets, features, counts = _ngram_counts(texts)
-    values = (1 + np.log(counts.astype(np.float32))) * idf.take(features)
+    values = counts.astype(np.float32) * idf.take(features)
     lengths = np.sqrt(np.add.reduceat(values**2, offsets[:-1]))
     return _Sparse(offsets, features, values / np.repeat(lengths, np.diff(offsets)))
 
