@@ -6,12 +6,13 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 BROADCAST_MAX_ROWS = 500_000
+BROADCAST_MAX_BYTES = 64 * 1024**2
 TINY_TABLE_BYTES = 64 * 1024
-ABSURD_BYTES = 2**1024
 
 # No result depends on these; any session will do.
 SESSION_SETTINGS = {
@@ -54,18 +55,20 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
-    A checkpoint inherits its plan's size estimate, and a self-join squares that estimate. In a
-    loop the number soon has millions of digits and planning stalls, so an absurd one is dropped.
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, which stays until the shared folder is cleared.
+
+    Readers can prune its columns, and its size is measured. A checkpoint inherits its plan's
+    estimate instead, which a loop of self-joins squares until planning stalls.
     """
-    spark = rows.sparkSession
-    shared_folder(spark)
-    saved = rows.checkpoint()
-    if estimated_bytes(saved) <= ABSURD_BYTES:
-        return saved
-    afresh = spark._jsparkSession.createDataFrame(saved._jdf.javaRDD(), saved._jdf.schema())
-    return DataFrame(afresh, spark)
+    location = scratch_location(rows.sparkSession, "rows")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 @contextmanager
@@ -83,12 +86,25 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``rows`` for broadcast if they are few; otherwise leave them to a shuffle join.
+def broadcast_if_small(
+    rows: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Mark ``rows`` for broadcast if they are few and short; otherwise leave them to a shuffle.
 
-    Pass stored or checkpointed rows, since they may be counted. A table of a few kilobytes on
-    disk is not worth a counting job.
+    Pass stored or checkpointed rows, since they may be measured. A table of a few kilobytes on
+    disk is not worth a job for that.
     """
-    if estimated_bytes(rows) <= TINY_TABLE_BYTES or rows.count() <= max_rows:
-        return F.broadcast(rows)
-    return rows
+    if estimated_bytes(rows) > TINY_TABLE_BYTES:
+        width = sum(map(_value_bytes, rows.schema), F.lit(0))
+        count, size = rows.agg(F.count("*"), F.sum(width)).first()
+        if count > max_rows or (size or 0) > max_bytes:
+            return rows
+    return F.broadcast(rows)
+
+
+def _value_bytes(field: StructField) -> Column | int:
+    """About how much room a column's value takes in a row."""
+    is_text = isinstance(field.dataType, StringType | BinaryType)
+    if isinstance(field.dataType, AtomicType) and not is_text:
+        return 8
+    return F.expr(f"8L + coalesce(octet_length(string(`{field.name}`)), 0)")

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from shortfinal.cluster import checkpoint
+from shortfinal.cluster import checkpoint, materialize
 from shortfinal.functions.expressions import named
 from shortfinal.operators.groups import with_group_totals
 
@@ -27,12 +27,12 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     """
     links = _collapse_in_tasks(edges.toDF("node", "root"), max_task_edges)
     while not _is_settled(links):
-        links = _collapse_in_tasks(_small_star(checkpoint(_large_star(links))), max_task_edges)
+        links = _collapse_in_tasks(_small_star(materialize(_large_star(links))), max_task_edges)
     return links
 
 
 def join_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Add edges to components held in memory, where ``root[i]`` is the smallest place joined to i."""
+    """Add edges to components in memory, where ``root[i]`` is the smallest place joined to i."""
     while (root[left] != root[right]).any():
         pairs = np.sort([root[left], root[right]], axis=0)
         np.minimum.at(root, pairs[1], pairs[0])
