@@ -6,7 +6,6 @@ from shortfinal.cluster import broadcast_if_small, checkpoint
 from shortfinal.functions.expressions import derive, double, named, struct_of
 from shortfinal.functions.geodesy import VALID_POSITION, distance_ceiling_km
 from shortfinal.functions.times import DAY, HOUR, floor_to, utc_date
-from shortfinal.operators.crowds import crowded_addresses
 from shortfinal.operators.ordered import MAX, with_neighbours, with_running
 from shortfinal.operators.proximity import with_distance
 from shortfinal.operators.tracks import TIME_ORDER, keyed_states, strip_callsigns
@@ -43,10 +42,13 @@ VALIDATION_RULES = {
 
 
 def daily_quality(states: DataFrame) -> DataFrame:
-    """The number of polls and the quality counters of every UTC date."""
-    return states.groupBy(*named(utc_date=utc_date("snapshot_time"))).agg(
-        *named(snapshots="count(DISTINCT snapshot_time)", **QUALITY_COUNTERS)
-    )
+    """The number of polls and the quality counters of every UTC date.
+
+    Polls are counted from the time column alone; a second distinct count would triple every row.
+    """
+    days = states.groupBy(*named(utc_date=utc_date("snapshot_time")))
+    polls = days.agg(*named(snapshots="count(DISTINCT snapshot_time)"))
+    return polls.join(days.agg(*named(**QUALITY_COUNTERS)), "utc_date")
 
 
 def split_valid(states: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -159,9 +161,6 @@ def position_jumps(
     fix = [*TIME_ORDER, "latitude", "longitude"]
     hour = floor_to("snapshot_time", HOUR)
     fixes = keyed_states(states).where(VALID_POSITION).selectExpr(*track, *fix, f"{hour} AS hour")
-    if crowded_addresses(fixes) is None:
-        # Without a crowd of repeats to collapse first, one shuffle serves both steps.
-        fixes = fixes.repartition("hour", *track)
     first_row = {name: f"min_by({name}, row_seq)" for name in ("row_seq", "latitude", "longitude")}
     fixes = fixes.groupBy("hour", *track, "snapshot_time").agg(*named(**first_row))
 

@@ -29,11 +29,11 @@ BEARING_FROM_AIRPORT = (
 )
 
 
-def inside(box: BoundingBox) -> str:
+def inside(box: BoundingBox, latitude: str = "latitude", longitude: str = "longitude") -> str:
     """Whether a row's position lies in the box."""
     return (
-        f"(latitude BETWEEN {double(box.south)} AND {double(box.north)} "
-        f"AND longitude BETWEEN {double(box.west)} AND {double(box.east)})"
+        f"({latitude} BETWEEN {double(box.south)} AND {double(box.north)} "
+        f"AND {longitude} BETWEEN {double(box.west)} AND {double(box.east)})"
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from shortfinal.cluster import broadcast_if_small, checkpoint
 from shortfinal.functions.expressions import UP_TO_HERE, derive, double, named, over
 from shortfinal.functions.times import MINUTE, floor_to
-from shortfinal.operators.crowds import shard_columns
+from shortfinal.operators.crowds import may_start_within_a_poll
 from shortfinal.operators.ordered import SUM, with_running
 from shortfinal.operators.tracks import (
     SESSION,
@@ -105,7 +105,7 @@ def cut_pieces(
     could_land = f"on_ground AND distance_km <= {double(max(radii))}"
     # A shard can begin in the middle of a poll, with rows tied to an event in the shard before.
     possible_events = [
-        "place = 1" if shard_columns(points) else f"place = 1 AND {could_land}",
+        f"place = 1 AND ({could_land} OR {may_start_within_a_poll(points)})",
         *(f"{_TOUCHDOWN_KM} <= {double(radius)}" for radius in radii),
     ]
     so_far = over(slice_key(keys), TIME_ORDER, UP_TO_HERE)

@@ -1,64 +1,54 @@
-"""Dividing the states of an address for which even one time slice is too much for a task.
+"""Dividing the states of an address for which even one hour is too much for a task.
 
 That happens when thousands of vehicles share an address, or when one poll was loaded countless
-times. Time alone can't divide such a *crowd*, so its states also get a ``shard``: the number of
-their range in order of time and arrival. ``time_slice`` then gives every shard slices of its own.
+times. Time alone can't divide such a *crowd*, so every state also gets a ``shard``: a number for
+its hour and its range within that hour, in order of time and arrival. An ordinary hour is a single
+range. ``time_slice`` then gives every shard slices of its own.
 """
 
-import math
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shortfinal.cluster import broadcast_if_small, checkpoint, estimated_bytes
-from shortfinal.functions.expressions import derive, double, named
-from shortfinal.functions.times import HOUR, floor_to
+from shortfinal.cluster import broadcast_if_small, checkpoint
+from shortfinal.functions.expressions import derive, over
+from shortfinal.functions.times import FIRST_SECOND, HOUR, LAST_SECOND, floor_to
 from shortfinal.settings import DEFAULT_LIMITS
 
-MAX_SHARDS = 2**20
+MAX_RANGES = 2**20
 
-# The sample takes about this many rows from an hour that is just at the limit.
-_SAMPLED_AT_LIMIT = 1000
-# An input of less than this many bytes per allowed row is too small to be worth sampling.
-_BYTES_PER_ROW = 32
+# The sample takes about this many rows from each range, so ranges vary by about an eighth.
+_SAMPLED_PER_RANGE = 64
+_HOUR = floor_to(f"least(greatest(snapshot_time, {FIRST_SECOND}), {LAST_SECOND})", HOUR)
+_PLACE = "struct(snapshot_time, row_seq)"
 
 
-def crowded_addresses(
-    states: DataFrame, max_rows: int = DEFAULT_LIMITS.max_slice_rows
-) -> DataFrame | None:
-    """The addresses with over ``max_rows`` states in some hour, and about how many in all.
+def crowd_ranges(states: DataFrame, max_rows: int = DEFAULT_LIMITS.max_slice_rows) -> DataFrame:
+    """Each crowded hour's ranges of about ``max_rows`` states, apart from its first.
 
-    Gives ``None`` if there are none. The counts come from a sample, which is safe because they
-    only decide how work is divided.
+    The borders come from a sample of the key columns, drawn by hash so that a retried task draws
+    the same. That is safe because they only decide how work is divided.
     """
-    if estimated_bytes(states) <= max_rows * _BYTES_PER_ROW:
-        return None
-    fraction = min(1.0, _SAMPLED_AT_LIMIT / max_rows)
-    sample = states.select("icao24", "snapshot_time").sample(fraction, seed=0)
-    hours = sample.groupBy("icao24", *named(hour=floor_to("snapshot_time", HOUR)))
-    addresses = (
-        hours.agg(*named(states=f"count(*) / {double(fraction)}"))
-        .groupBy("icao24")
-        .agg(*named(busiest="max(states)", states="sum(states)"))
+    one_in = max(1, max_rows // _SAMPLED_PER_RANGE)
+    sample = states.where(f"xxhash64({_PLACE}) % {one_in} = 0").selectExpr(
+        "icao24 AS _address", f"{_HOUR} AS _hour", f"{_PLACE} AS _low"
+    )
+    in_hour, per_range = over(["_address", "_hour"], ["_low"]), max_rows // one_in
+    borders = derive(sample, _before=f"row_number() {in_hour} - 1")
+    return borders.where(f"_before > 0 AND _before % {per_range} = 0").selectExpr(
+        *sample.columns, f"lead(_low) {in_hour} AS _high", f"_before div {per_range} AS _range"
     )
-    crowded = checkpoint(addresses.where(f"busiest > {max_rows}"))
-    return None if crowded.isEmpty() else crowded
 
 
 def shard_crowds(states: DataFrame, max_rows: int = DEFAULT_LIMITS.max_slice_rows) -> DataFrame:
-    """The states as they are, or, if any address is crowded, with a ``shard`` column.
-
-    Ranges are drawn at random, so the sharded rows are checkpointed to fix them for all readers.
-    """
-    crowded = crowded_addresses(states, max_rows)
-    if crowded is None:
-        return states
-    shards = min(math.ceil(crowded.selectExpr("sum(states)").first()[0] / max_rows), MAX_SHARDS)
-    addresses = broadcast_if_small(crowded)
-    ranges = states.join(addresses, "icao24", "left_semi").repartitionByRange(
-        shards, "icao24", "snapshot_time", "row_seq"
+    """Add ``shard``, which never decreases along an address's states. No state is shuffled."""
+    ranges = broadcast_if_small(checkpoint(crowd_ranges(states, max_rows)))
+    holds = (
+        f"icao24 = _address AND {_HOUR} = _hour "
+        f"AND {_PLACE} >= _low AND (_high IS NULL OR {_PLACE} < _high)"
     )
-    others = derive(states.join(addresses, "icao24", "left_anti"), shard="0")
-    return others.union(checkpoint(derive(ranges, shard="spark_partition_id()")))
+    placed = states.join(ranges, F.expr(holds), "left")
+    sharded = derive(placed, shard=f"{_HOUR} * {MAX_RANGES} + coalesce(_range, 0)")
+    return sharded.drop(*ranges.columns)
 
 
 def shard_columns(states: DataFrame) -> list[str]:
@@ -66,7 +56,11 @@ def shard_columns(states: DataFrame) -> list[str]:
     return ["shard"] if "shard" in states.columns else []
 
 
+def may_start_within_a_poll(states: DataFrame) -> str:
+    """SQL for whether a state's shard follows another one of the same hour."""
+    return f"pmod(shard, {MAX_RANGES}) > 0" if shard_columns(states) else "false"
+
+
 def time_slice(states: DataFrame, seconds: int = HOUR) -> str:
-    """SQL for a state's slice, a number that never decreases along an address's states."""
-    start = floor_to("snapshot_time", seconds)
-    return f"({start} * {MAX_SHARDS} + shard)" if shard_columns(states) else start
+    """SQL for a state's slice, a number that rises whenever its period or its shard does."""
+    return f"({' + '.join([floor_to('snapshot_time', seconds), *shard_columns(states)])})"

@@ -5,15 +5,17 @@ copied to every cube within reach, and an equi-join then finds each close pair e
 Cubes, unlike cells of latitude and longitude, need no special case at a pole or at longitude 180.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortfinal.cluster import broadcast_if_small
-from shortfinal.functions.expressions import derive, double, longs, named, once
+from shortfinal.functions.expressions import derive, double, longs, named, once, over
 from shortfinal.functions.geodesy import (
     SHORT_RANGE_KM,
+    SHORTEST_DEGREE_KM,
     VALID_POSITION,
     inside,
     short_distance_km,
@@ -36,14 +38,15 @@ def airborne_positions(states: DataFrame) -> DataFrame:
 def with_distance(rows: DataFrame, name: str, *ends: str) -> DataFrame:
     """Add the geodesic in km between two valid positions, however far apart they are.
 
-    ``ends`` are the latitude and longitude of one position and then of the other.
+    ``ends`` are the latitude and longitude of one position and then of the other. Only pairs
+    beyond ``SHORT_RANGE_KM`` go through Python, for which ``rows`` is read a second time.
     """
     located = derive(rows, _a=surface_point(*ends[:2]), _b=surface_point(*ends[2:]))
-    located = derive(located, _short=once(short_distance_km("_a", "_b")))
-    far_ends = (F.expr(f"IF(_short > {double(SHORT_RANGE_KM)}, {end}, NULL)") for end in ends)
-    solved = located.withColumn("_long", long_distance_km(*far_ends))
-    measured = derive(solved, **{name: once("coalesce(_long, _short)")})
-    return measured.drop("_a", "_b", "_short", "_long")
+    measured = derive(located, **{name: once(short_distance_km("_a", "_b"))}).drop("_a", "_b")
+    is_far = f"{name} > {double(SHORT_RANGE_KM)}"
+    solved = F.explode(F.array(long_distance_km(*map(F.expr, ends))))
+    far = measured.where(is_far).withColumn(name, solved)
+    return measured.where(f"({is_far}) IS NOT TRUE").union(far)
 
 
 def with_distance_to(states: DataFrame, airport: Airport) -> DataFrame:
@@ -77,21 +80,55 @@ def _airport_cubes(airports: DataFrame, radius_km: float) -> DataFrame:
     return in_cubes_within(located, "site", radius_km, radius_km)
 
 
-def _match(positions: DataFrame, cubes: DataFrame, radius_km: float) -> DataFrame:
-    located = derive(positions.where(VALID_POSITION), point=surface_point())
-    pairs = in_own_cube(located, "point", radius_km).join(cubes, "cube")
-    measured = derive(pairs, distance_km=once(short_distance_km("point", "site")))
-    return measured.where(f"distance_km <= {double(radius_km)}")
+def box_around(airports: DataFrame, radius_km: float) -> BoundingBox:
+    """A box that holds every position within the radius of any airport.
+
+    It takes in all longitudes if a circle could reach over a pole or over longitude 180.
+    """
+    extremes = (f"{end}({axis})" for axis in ("latitude", "longitude") for end in ("min", "max"))
+    corners = airports.selectExpr(*extremes).first()
+    south, north, west, east = (degrees or 0.0 for degrees in corners)
+    reach = radius_km / SHORTEST_DEGREE_KM
+    south, north = max(south - reach, -90.0), min(north + reach, 90.0)
+    reach /= math.cos(math.radians(max(abs(south), abs(north))))
+    if west - reach < -180 or east + reach > 180:
+        return BoundingBox(south, north, -180.0, 180.0)
+    return BoundingBox(south, north, west - reach, east + reach)
+
+
+def _pair(positions: DataFrame, cubes: DataFrame, radius_km: float, how: str) -> DataFrame:
+    pairs = in_own_cube(positions, "point", radius_km).join(cubes, "cube", how)
+    return derive(pairs, distance_km=once(short_distance_km("point", "site")))
+
+
+def _match(positions: DataFrame, airports: DataFrame, radius_km: float) -> DataFrame:
+    cubes = _airport_cubes(airports, radius_km)
+    located = derive(in_box(positions, box_around(airports, radius_km)), point=surface_point())
+    return _pair(located, cubes, radius_km, "inner").where(f"distance_km <= {double(radius_km)}")
 
 
 def near_airports(positions: DataFrame, airports: DataFrame, radius_km: float) -> DataFrame:
     """Each valid position once per airport within the radius, with ``airport, distance_km``.
 
-    The radius is inclusive. With a small airport table this needs no shuffle, and ``positions``
-    may be a stream.
+    The radius is inclusive, and a box around the airports is pushed down to the scan. With a small
+    airport table this needs no shuffle, and ``positions`` may be a stream.
     """
-    cubes = _airport_cubes(airports, radius_km)
-    return _match(positions, cubes, radius_km).drop("cube", "point", "site")
+    return _match(positions, airports, radius_km).drop("cube", "point", "site")
+
+
+def with_candidate_airports(
+    rows: DataFrame, airports: DataFrame, radius_km: float, wanted: str
+) -> DataFrame:
+    """Every row, and a ``wanted`` one once per airport that may be within the radius.
+
+    Adds ``airport`` and ``distance_km``, null without a candidate, and ``is_first``, which holds
+    for exactly one copy of each row. One pass can so count both the rows and their matches.
+    """
+    first = f"row_number() {over(['cube'], ['airport'])} = 1"
+    cubes = broadcast_if_small(derive(_airport_cubes(airports, radius_km), is_first=first))
+    located = derive(rows, point=f"IF({wanted} AND {VALID_POSITION}, {surface_point()}, NULL)")
+    paired = _pair(located, cubes, radius_km, "left").drop("cube", "point", "site")
+    return derive(paired, is_first="is_first IS NOT FALSE")
 
 
 def smallest_ring(radii_km: Sequence[int] = RING_RADII_KM) -> str:
@@ -111,7 +148,12 @@ def ring_counts(
 ) -> DataFrame:
     """Airborne ``records`` per airport and radius. Rings are cumulative, and zeros appear."""
     matches = near_airports(airborne_positions(states), airports, max(radii_km))
-    records = in_rings(matches, radii_km).selectExpr("airport", "radius_km", "1L AS records")
+    return ring_totals(derive(matches, records="1L"), airports, radii_km)
+
+
+def ring_totals(counts: DataFrame, airports: DataFrame, radii_km: Sequence[int]) -> DataFrame:
+    """Sum ``airport, distance_km, records`` rows into every ring of every airport."""
+    records = in_rings(counts, radii_km).select("airport", "radius_km", "records")
     zeros = airports.selectExpr("airport", f"explode({longs(radii_km)})", "0L")
     return records.union(zeros).groupBy("airport", "radius_km").agg(*named(records="sum(records)"))
 
@@ -135,7 +177,7 @@ def airport_proximity(
         f"SELECT * EXCEPT (cube, point, site), {smallest_ring(radii_km)} AS ring_km, "
         f"NOT EXISTS (SELECT 1 FROM {{rivals}} WHERE {beats}) AS is_nearest FROM {{matches}}",
         rivals=rivals,
-        matches=_match(states, cubes, max(radii_km)),
+        matches=_match(states, airports, max(radii_km)),
     )
 
 

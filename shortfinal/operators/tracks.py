@@ -64,8 +64,8 @@ def track_points(
     states: DataFrame, airports: DataFrame, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Each keyed state once per airport within the approach radius."""
-    keyed = shard_crowds(keyed_states(in_arrival_order(states)), limits.max_slice_rows)
-    return near_airports(keyed, airports, limits.approach_km)
+    nearby = near_airports(keyed_states(in_arrival_order(states)), airports, limits.approach_km)
+    return shard_crowds(nearby, limits.max_slice_rows)
 
 
 def slice_key(keys: Sequence[str] = TRACK) -> list[str]:
@@ -165,16 +165,18 @@ def sessionize(points: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     return rows.drop("slice", "opening_gap", "opening_flag")
 
 
-def turning_points(points: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """The few points at which a slice begins or ends, or the ground flag changes.
+def turning_points(
+    points: DataFrame, limits: Limits = DEFAULT_LIMITS, flags: Sequence[str] = ("on_ground",)
+) -> DataFrame:
+    """The few points at which a slice begins or ends, or one of the flags changes.
 
     They have the same sessions and the same transitions as all points.
     """
     in_slice = over(slice_key(), TIME_ORDER)
-    repeats = f"on_ground <=> lag(on_ground) {in_slice} AND lag(true) {in_slice}"
+    repeats = f"{struct_of(flags)} = lag({struct_of(flags)}) {in_slice}"
     rows = derive(with_slice(points, limits), is_inner=f"{repeats} AND lead(true) {in_slice}")
     kept = rows.where("is_inner IS NOT TRUE")
-    return kept.selectExpr(*TRACK, *TIME_ORDER, "on_ground", "distance_km", *shard_columns(points))
+    return kept.selectExpr(*TRACK, *TIME_ORDER, *flags, "distance_km", *shard_columns(points))
 
 
 def landing_transitions(sessions: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
