@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from shortfinal.cluster import broadcast_if_small, checkpoint
-from shortfinal.functions.expressions import derive, double, named
-from shortfinal.functions.times import HOUR, floor_to
-from shortfinal.operators.approaches import DURABLE_KEY, detect_approaches
+from shortfinal.functions.expressions import derive, double, named, struct_of
+from shortfinal.operators.approaches import DURABLE_KEY, cut_pieces, summarise
 from shortfinal.operators.crowds import shard_columns, time_slice
+from shortfinal.operators.groups import with_group_totals
 from shortfinal.operators.ordered import SUM, with_neighbours, with_running
 from shortfinal.operators.tracks import (
     SESSION,
@@ -14,9 +14,12 @@ from shortfinal.operators.tracks import (
     TRACK,
     is_landing,
     is_takeoff,
+    link_pieces,
     session_pieces,
     sessionize,
+    slice_key,
     turning_points,
+    with_slice,
 )
 from shortfinal.settings import DEFAULT_LIMITS, Limits
 
@@ -64,30 +67,47 @@ def session_outcomes(
 
 
 def hidden_landings(points: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """The approaches whose landing event appears only once null ground flags are skipped."""
-    bridged = detect_approaches(points.where("on_ground IS NOT NULL"), limits)
-    return bridged.join(detect_approaches(points, limits), [*DURABLE_KEY], "left_anti")
+    """The approaches of sessions that land only if null ground flags are looked past.
+
+    Points with a null flag still hold a session together and count in its approach. A session in
+    which a landing is detected anywhere is not reported.
+    """
+    turns = sessionize(checkpoint(turning_points(points, limits)), limits)
+    turns = checkpoint(with_slice(turns, limits))
+    flagged = with_neighbours(
+        turns.where("on_ground IS NOT NULL"), SESSION, "slice", TIME_ORDER, previous=["on_ground"]
+    )
+    bridged = derive(flagged, detected=is_landing(limits), previous_on_ground="previous.on_ground")
+    landings = bridged.where(is_landing(limits)).groupBy(*SESSION)
+    hidden = landings.agg(*named(event_time="min(snapshot_time)", detected="bool_or(detected)"))
+
+    slices = turns.select(*SESSION, "slice").distinct()
+    slices = checkpoint(slices.join(hidden.where("detected IS NOT TRUE"), [*SESSION]))
+    rows = with_slice(points, limits).join(broadcast_if_small(slices), slice_key())
+    carried = {"event_time": "min(event_time)", "own_session": "min(session)"}
+    pieces = cut_pieces(rows.where("snapshot_time <= event_time"), limits, **carried)
+    return summarise(derive(link_pieces(pieces, limits.gap_seconds), session="own_session"))
 
 
 def taxi_in_times(
-    approaches: DataFrame, points: DataFrame, max_seconds: int = 1800, max_speed: float = 1.0
+    points: DataFrame, limits: Limits = DEFAULT_LIMITS, max_speed: float = 1.0
 ) -> DataFrame:
-    """Each approach's seconds from its landing event to its first standstill; null if none.
+    """Each approach's seconds from its landing event to its first standstill, however long.
 
-    A landing is keyed by the one or two hours in which it may come to rest, so a standstill only
-    meets the landings of its own track and hour.
+    The time is null if the aircraft is airborne again first, or if its session ends.
     """
-    events = checkpoint(approaches.select(*DURABLE_KEY))
-    hours = f"sequence({floor_to('event_time', HOUR)}, event_time + {max_seconds}, {HOUR})"
-    standing = points.where(f"on_ground AND velocity BETWEEN 0 AND {double(max_speed)}")
-    stops = (
-        derive(standing, hour=floor_to("snapshot_time", HOUR))
-        .join(derive(broadcast_if_small(events), hour=f"explode({hours})"), [*TRACK, "hour"])
-        .where(f"snapshot_time - event_time BETWEEN 0 AND {max_seconds}")
-        .groupBy(*DURABLE_KEY)
-        .agg(*named(taxi_seconds="min(snapshot_time - event_time)"))
+    is_standing = f"coalesce(on_ground AND velocity BETWEEN 0 AND {double(max_speed)}, false)"
+    turns = turning_points(derive(points, standing=is_standing), limits, ["on_ground", "standing"])
+    turns = derive(
+        sessionize(checkpoint(turns), limits), lands=is_landing(limits), place=struct_of(TIME_ORDER)
     )
-    return events.join(stops, [*DURABLE_KEY], "left")
+    telling = checkpoint(turns.where("lands OR standing OR NOT on_ground"))
+    event = "min(place) FILTER (WHERE lands)"
+    rolling = with_group_totals(telling, SESSION, TIME_ORDER, event=event).where("place >= event")
+    seconds = "IF(standing, snapshot_time - event_time, NULL)"
+    first_stop = f"min_by({seconds}, place) FILTER (WHERE standing OR NOT on_ground)"
+    approaches = derive(rolling, event_time="event.snapshot_time").groupBy(*DURABLE_KEY)
+    return approaches.agg(*named(taxi_seconds=first_stop))
 
 
 def movements(points: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

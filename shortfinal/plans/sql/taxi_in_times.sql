@@ -1,6 +1,13 @@
-SELECT a.airport, a.icao24, a.callsign, event_time, min(snapshot_time - event_time) AS taxi_seconds
-FROM ${approaches} a
-LEFT JOIN ${track_points} p
-       ON p.airport = a.airport AND p.icao24 = a.icao24 AND p.callsign = a.callsign
-      AND on_ground AND velocity BETWEEN 0 AND 1 AND snapshot_time - event_time BETWEEN 0 AND 1800
+WITH visits AS (
+    SELECT *, coalesce(on_ground AND velocity BETWEEN 0 AND 1, false) AS standing,
+           bool_or(is_landing) OVER (
+               PARTITION BY airport, icao24, callsign, session ORDER BY snapshot_time, row_seq
+           ) AS has_landed
+    FROM ${session_rows}
+)
+SELECT airport, icao24, callsign, event_time,
+       first(CASE WHEN standing THEN snapshot_time - event_time END ORDER BY snapshot_time, row_seq)
+           FILTER (standing OR NOT on_ground) AS taxi_seconds
+FROM visits
+WHERE has_landed
 GROUP BY ALL

@@ -8,7 +8,7 @@ from shortfinal.analytics import movements, reports
 from shortfinal.analytics.identities import callsign_history
 from shortfinal.cluster import checkpoint
 from shortfinal.operators.approaches import approach_points, detect_approaches
-from shortfinal.operators.crowds import crowded_addresses
+from shortfinal.operators.crowds import crowd_ranges, shard_crowds
 from shortfinal.operators.tracks import (
     landing_events,
     sessionize,
@@ -52,12 +52,18 @@ def sharded(crowd, lisbon):
 
 
 def test_only_the_crowd_is_divided_and_no_slice_stays_large(crowd, sharded):
-    assert crowded_addresses(crowd) is None
-    assert values(crowded_addresses(crowd, 40), "icao24") == [("000000",)]
+    assert crowd_ranges(crowd).isEmpty()
+    assert set(values(crowd_ranges(crowd, 40), "_address")) == {("000000",)}
     sizes = with_slice(sharded, SMALL_TASKS).groupBy(*slice_key()).count()
     assert values(sizes, "max(count) < 60") == [(True,)]
 
 
+def test_a_sample_is_enough_to_divide_a_single_poll_evenly(spark):
+    poll = spark.range(100_000).selectExpr("id AS row_seq", "0L AS snapshot_time", "'0' AS icao24")
+    sizes = shard_crowds(poll, 5000).groupBy("shard").count()
+    assert values(sizes, "sum(count)", "max(count) < 7500 AND count(*) < 25") == [(100_000, True)]
+
+
 def test_rows_tied_with_the_event_count_even_from_later_shards(spark, lisbon):
     rows = track("AG") + [state(60, "?")] * 101 + [state(90, "?")] * 70
     approaches = detect_approaches(track_points(states(spark, rows), lisbon, SMALL_TASKS))
@@ -80,12 +86,14 @@ def _turnarounds(points):
         landing_events,
         sessionize,
         movements.session_outcomes,
+        movements.taxi_in_times,
+        movements.hidden_landings,
         _movement_log,
         _turnarounds,
     ],
 )
 def test_track_operators(crowd, sharded, lisbon, operator):
-    expected = operator(track_points(crowd, lisbon))
+    expected = operator(track_points(crowd, lisbon)).drop("shard")
     assert_same_rows(operator(sharded).select(*expected.columns), expected)
 
 
