@@ -28,8 +28,6 @@ MAX_TASK_POINTS = 2_000_000
 _SPAN = (*APPROACH, "first_no")
 _CARRIED = ("snapshot_time", "latitude", "longitude", "baro_altitude")
 _POINT = "struct(point_no, x, y)"
-# Within a task, spans of more points than this are split one by one, and the rest all at once.
-_BULK_SPAN_POINTS = 2000
 
 
 def simplify(
@@ -108,7 +106,7 @@ def _split_once(placed: DataFrame, tolerance_km: float) -> DataFrame:
 
 
 def _off_segment_km(
-    x: np.ndarray, y: np.ndarray, points: np.ndarray, a: np.ndarray | int, b: np.ndarray | int
+    x: np.ndarray, y: np.ndarray, points: np.ndarray, a: np.ndarray, b: np.ndarray
 ) -> np.ndarray:
     """Each point's distance from the segment between the points ``a`` and ``b``, all by index."""
     px, py, dx, dy = x[points] - x[a], y[points] - y[a], x[b] - x[a], y[b] - y[a]
@@ -118,42 +116,35 @@ def _off_segment_km(
 
 
 def _simplify_spans(spans: pd.DataFrame, tolerance_km: float) -> pd.DataFrame:
-    """The kept rows of whole spans in point order."""
+    """The kept rows of whole spans in point order. Each step splits all open spans once.
+
+    Long paths come from vehicles that revisit few positions. Since a tie goes to the earlier
+    point, only the first visit to each position within a span is measured.
+    """
     x, y = spans["x"].to_numpy(), spans["y"].to_numpy()
     is_first = (spans["point_no"] == spans["first_no"]).to_numpy()
     keep = is_first | np.append(is_first[1:], True)
-    _split_large_spans(x, y, keep, tolerance_km)
-
-    open_points = np.flatnonzero(~keep)
-    while len(open_points):
-        kept = np.flatnonzero(keep)
-        span = np.searchsorted(kept, open_points)
-        off_km = _off_segment_km(x, y, open_points, kept[span - 1], kept[span])
-        opens_span = np.diff(span, prepend=0) > 0
-        starts, group = np.flatnonzero(opens_span), np.cumsum(opens_span) - 1
-        worst = np.maximum.reduceat(off_km, starts)
-        tied_for_worst = np.where(off_km == worst[group], open_points, len(x))
-        keep[np.minimum.reduceat(tied_for_worst, starts)[worst > tolerance_km]] = True
-        open_points = open_points[(worst[group] > tolerance_km) & ~keep[open_points]]
+    position = pd.factorize(x + 1j * y)[0] * len(x)
+    visits = np.append(np.sort(position + np.arange(len(x))), len(x) ** 2)
+
+    def next_visit(points: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Where the points' positions recur; beyond the last row if they don't."""
+        return visits[np.searchsorted(visits, position[points] + after, "right")] - position[points]
+
+    kept, inner = np.flatnonzero(keep), np.flatnonzero(~keep)
+    span = np.searchsorted(kept, inner)
+    # One column per measured point: the point, and the ends of its span.
+    measured = np.array([inner, kept[span - 1], kept[span]])
+    measured = measured[:, next_visit(inner, measured[1]) == inner]
+    while measured.size:
+        points, a, b = measured[:, np.argsort(measured[0], kind="stable")]
+        off_km = _off_segment_km(x, y, points, a, b)
+        opens_span = np.diff(a, prepend=-1) > 0
+        starts, span = np.flatnonzero(opens_span), np.cumsum(opens_span) - 1
+        worst = np.maximum.reduceat(off_km, starts)[span]
+        cut = np.minimum.reduceat(np.where(off_km == worst, points, len(x)), starts)[span]
+        points, a, b, cut = (column[worst > tolerance_km] for column in (points, a, b, cut))
+        keep[cut] = True
+        measured = np.hstack([[points, a, cut], [next_visit(points, cut), cut, b]])
+        measured = measured[:, measured[0] < measured[2]]
     return spans[keep]
-
-
-def _split_large_spans(x: np.ndarray, y: np.ndarray, keep: np.ndarray, tolerance_km: float) -> None:
-    """Mark splits until no large span is left that needs one.
-
-    Large spans come from vehicles that revisit few positions. Since a tie goes to the earlier
-    point, only the first visit to each position within a span is measured.
-    """
-    kept = np.flatnonzero(keep)
-    waiting = [(a, b) for a, b in zip(kept, kept[1:]) if b - a > _BULK_SPAN_POINTS]
-    if not waiting:
-        return
-    last_visit = pd.Series(np.arange(len(x))).groupby([x, y]).shift(fill_value=-1).to_numpy()
-    while waiting:
-        a, b = waiting.pop()
-        first_visits = a + 1 + np.flatnonzero(last_visit[a + 1 : b] <= a)
-        off_km = _off_segment_km(x, y, first_visits, a, b)
-        if off_km.max() > tolerance_km:
-            cut = first_visits[off_km.argmax()]
-            keep[cut] = True
-            waiting += [(p, q) for p, q in ((a, cut), (cut, b)) if q - p > _BULK_SPAN_POINTS]

@@ -6,8 +6,9 @@
 3. A cubic Hermite curve through the fixes, tangent to the reported velocities, is sampled on an
    even clock. It follows turns that straight lines would cut.
 
-All steps are windows over one day of one approach, plus a margin on both sides. With one fix
-per second at most, that bounds a task's rows however long the approach is.
+A fix's nearest usable neighbour can be any distance away, so every step looks along the whole
+approach. The points are first reduced to one fix per poll time, before any shuffle. An approach
+thus has at most one row per second that it lasts, however many vehicles share its track.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,6 @@ from pyspark.sql import DataFrame
 from shortfinal.cluster import broadcast_if_small, checkpoint
 from shortfinal.functions.expressions import derive, double, named, over
 from shortfinal.functions.geodesy import KM_PER_DEGREE, plane_x, plane_y
-from shortfinal.functions.times import DAY, HOUR
 from shortfinal.operators.approaches import APPROACH
 from shortfinal.operators.proximity import with_airport_position
 
@@ -31,8 +31,7 @@ VELOCITY_NOISE = 0.001
 # Over a longer gap the velocities at its ends say little about the path, so it is drawn straight.
 MAX_CURVED_SECONDS = 120
 
-_MARGIN = 2 * HOUR
-_ALONG = over([*APPROACH, "chunk"], ["t"])
+_ALONG = over(APPROACH, ["t"])
 
 
 def smooth_tracks(points: DataFrame, airports: DataFrame, step_seconds: int = 10) -> DataFrame:
@@ -47,13 +46,8 @@ def smooth_tracks(points: DataFrame, airports: DataFrame, step_seconds: int = 10
     )
     fixes = fixes.join(broadcast_if_small(checkpoint(elevations)), "airport")
 
-    first_chunk = f"greatest(event_time - t - {_MARGIN}, 0) div {DAY}"
-    chunked = derive(
-        fixes,
-        chunk=f"explode(sequence({first_chunk}, (event_time - t + {_MARGIN}) div {DAY}))",
-        altitude="IF(t = event_time, coalesce(altitude, elevation), altitude)",
-    )
-    cleaned = _fill_in(_without_spikes(_without_frozen(chunked)), "altitude", "speed")
+    grounded = derive(fixes, altitude="IF(t = event_time, coalesce(altitude, elevation), altitude)")
+    cleaned = _fill_in(_without_spikes(_without_frozen(grounded)), "altitude", "speed")
     samples = _sample(_denoise(cleaned), step_seconds)
     return samples.join(_touchdowns(fixes), list(APPROACH))
 
@@ -156,7 +150,7 @@ def _sample(fixes: DataFrame, step_seconds: int) -> DataFrame:
     )
     spans = derive(spans, span="greatest(after.t - t, 1)").where("first_tick < t + span")
     ticks = derive(spans, tick=f"explode(sequence(first_tick, t + span - 1, {step_seconds}))")
-    ticks = derive(ticks.where(f"(event_time - tick) div {DAY} = chunk"), u="(tick - t) / span")
+    ticks = derive(ticks, u="(tick - t) / span")
 
     def straight(name: str) -> str:
         return f"({name} + u * (after.{name} - {name}))"

@@ -29,8 +29,9 @@ def train_disruption_model(
     points = checkpoint(approach_points.selectExpr(*APPROACH, *columns))
     labelled = with_disruptions(points.where("point_no = 1"), points)
     starts = with_situation(labelled, airports, weather)
+    spec = DISRUPTION.for_airports(airports)
     examples = checkpoint(
-        DISRUPTION.with_features(starts).selectExpr(
+        spec.with_features(starts).selectExpr(
             *APPROACH, "start_time", "event_time", "features", "went_around OR held AS disrupted"
         )
     )
@@ -40,7 +41,7 @@ def train_disruption_model(
 
     predictions = predict_risk(model, examples.where(f"start_time >= {double(cutoff)}"))
     store.replace(DISRUPTION.predictions, predictions.select(*APPROACH, "disrupted", "risk"))
-    DISRUPTION.save(model, store)
+    spec.save(model, store)
     store.commit()
     return report(DISRUPTION.name, **_quality(store.read(DISRUPTION.predictions)))
 

@@ -21,10 +21,7 @@ STATE_INPUTS = (
     "true_track",
 )
 
-# Airports are hashed into this many indicators, so a new airport needs no new model layout.
-_AIRPORT_SLOTS = 32
-
-FEATURES = {
+STATE_FEATURES = {
     "distance": "distance_km",
     "log_distance": "log1p(distance_km)",
     "inbound": "inbound",
@@ -36,6 +33,9 @@ FEATURES = {
     "level": "abs(vertical_rate) < 1.5",
     "climbing": "vertical_rate >= 1.5",
     "on_ground": "on_ground",
+}
+FEATURES = {
+    **STATE_FEATURES,
     "wind": "intensidadeventokm - 15",
     "strong_wind": "greatest(intensidadeventokm - 20, 0)",
     "upwind": "upwind",
@@ -47,25 +47,30 @@ FEATURES = {
         for cycles in (1, 2, 3)
         for wave in ("sin", "cos")
     },
-    **{f"airport_{slot}": f"airport_slot = {slot}" for slot in range(_AIRPORT_SLOTS)},
 }
 
 
-def with_situation(points: DataFrame, airports: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add what ``FEATURES`` needs to rows that have ``airport`` and the ``STATE_INPUTS``.
+def with_geometry(points: DataFrame, airports: DataFrame) -> DataFrame:
+    """Add what ``STATE_FEATURES`` needs to rows that have ``airport`` and the ``STATE_INPUTS``.
 
-    ``inbound`` is 1 when flying straight at the airport and -1 when flying away. ``upwind`` is 1
-    on the side that the wind comes from, where an aircraft must pass the airport and turn back.
+    ``inbound`` is 1 when flying straight at the airport and -1 when flying away.
     ``height_above_slope`` is measured from a descent of 70 m per km.
     """
-    located = with_airport_position(points, airports)
-    wind_from = "IF(iddireccvento > 0, radians(45 * (iddireccvento - 1)), NULL)"
-    situation = derive(
-        with_latest_weather(located, weather, "snapshot_time"),
+    return derive(
+        with_airport_position(points, airports),
+        bearing=BEARING_FROM_AIRPORT,
         inbound=f"-cos(radians(true_track) - {BEARING_FROM_AIRPORT})",
-        upwind=f"cos({wind_from} - {BEARING_FROM_AIRPORT})",
         height_above_slope="IF(abs(baro_altitude) < 15000, baro_altitude - 70 * distance_km, NULL)",
-        airport_slot=f"pmod(hash(airport), {_AIRPORT_SLOTS})",
-    )
+    ).drop("airport_latitude", "airport_longitude")
+
+
+def with_situation(points: DataFrame, airports: DataFrame, weather: DataFrame) -> DataFrame:
+    """``with_geometry``, and the weather that ``FEATURES`` also needs.
+
+    ``upwind`` is 1 on the side that the wind comes from, where an aircraft must pass the airport
+    and turn back.
+    """
+    rows = with_latest_weather(with_geometry(points, airports), weather, "snapshot_time")
+    wind_from = "IF(iddireccvento > 0, radians(45 * (iddireccvento - 1)), NULL)"
     unused = set(MEASURES) - {"intensidadeventokm", "precacumulada"}
-    return situation.drop("airport_latitude", "airport_longitude", "weather_time", *unused)
+    return derive(rows, upwind=f"cos({wind_from} - bearing)").drop("weather_time", *unused)

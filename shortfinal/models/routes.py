@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shortfinal.analytics.trajectories import SHAPE_DIMENSIONS
 from shortfinal.cluster import broadcast_if_small, checkpoint
-from shortfinal.functions.expressions import derive, named, over
+from shortfinal.functions.expressions import derive, named
 from shortfinal.jobs.outputs import Report, report
 from shortfinal.operators.approaches import APPROACH
 from shortfinal.operators.nearest import nearest_neighbours
@@ -18,40 +18,43 @@ from shortfinal.sources.store import Store, Table
 ROUTES = Table("routes")
 APPROACH_ROUTES = Table("approach_routes")
 
-SEEDING_ROWS = 2000
+# Each round of seeding draws up to this many candidates per airport and wanted route.
+SEEDING_ROUNDS, CANDIDATES_PER_ROUTE = 3, 3
 MAX_PASSES = 100
 # The clustering is settled once no more than this share of an airport's shapes would move.
 SETTLED_SHARE = 0.01
 
 _AXES = range(SHAPE_DIMENSIONS)
+# A shape within a millimetre of a mean is that mean, but for rounding.
+_SAME_SHAPE = 1e-12
 
 
 def similar_approaches(shapes: DataFrame, count: int = 5) -> DataFrame:
-    """The nearest shapes at the same airport, each at most 10% and 50 m beyond the true one."""
+    """The nearest shapes at the same airport, each at most 10% beyond the true one."""
     vectors = shapes.selectExpr("airport AS group_key", "approach_id AS id", "shape AS vector")
     neighbours = nearest_neighbours(checkpoint(vectors), SHAPE_DIMENSIONS, count)
     return neighbours.toDF(*APPROACH, "neighbour_no", "neighbour_id", "separation_km")
 
 
-def learn_routes(
-    shapes: DataFrame, store: Store, max_routes: int = 8, seeding_rows: int = SEEDING_ROWS
-) -> Report:
+def learn_routes(shapes: DataFrame, store: Store, max_routes: int = 8) -> Report:
     """Cluster each airport's shapes by k-means; store the routes and every approach's route.
 
-    MLlib would need one run per airport. Here all airports advance together: the first means come
-    from a bounded sample of each, and Lloyd's passes then run over all shapes as aggregations.
+    MLlib would need one run per airport. Here all airports advance together, and both the seeding
+    and Lloyd's passes are aggregations over all shapes. A route that loses all its shapes starts
+    again at the worst-served one. Raises ``RuntimeError`` if the passes don't settle.
     """
     shapes = checkpoint(shapes)
-    assigned = _with_nearest(shapes, _seed_routes(shapes, max_routes, seeding_rows), "route")
-    for remaining in reversed(range(MAX_PASSES)):
-        mean_shape = f"array({', '.join(f'avg(shape[{i}])' for i in _AXES)})"
-        routes = assigned.groupBy("airport", "route")
-        routes = checkpoint(routes.agg(*named(route_size="count(*)", mean_shape=mean_shape)))
-        moves = _with_nearest(assigned, routes, "nearest").groupBy("airport")
-        moves = moves.agg(*named(share="avg(int(route != nearest))"))
-        if not remaining or moves.where(f"share > {SETTLED_SHARE}").isEmpty():
+    means = _seed_routes(shapes, max_routes)
+    for passes in range(1, MAX_PASSES + 1):
+        assigned = _with_nearest(shapes, means, "route")
+        routes = checkpoint(_route_means(assigned))
+        unsettled = checkpoint(_unsettled(assigned, routes, max_routes))
+        if unsettled.isEmpty():
             break
-        assigned = _with_nearest(shapes, routes, "route")
+        refills = unsettled.where("route IS NOT NULL")
+        means = routes.unionByName(refills, allowMissingColumns=True)
+    else:
+        raise RuntimeError(f"the routes did not settle in {MAX_PASSES} passes")
 
     members = assigned.join(broadcast_if_small(routes), ["airport", "route"]).selectExpr(
         *APPROACH, "route", "route_size", f"sqrt({_squared_gap('mean_shape')}) AS offset_km"
@@ -59,52 +62,87 @@ def learn_routes(
     store.replace(ROUTES, routes)
     store.replace(APPROACH_ROUTES, members)
     store.commit()
-    return report("learn_routes", routes=routes.count(), passes=MAX_PASSES - remaining)
+    return report("learn_routes", routes=routes.count(), passes=passes)
 
 
 def _squared_gap(other: str) -> str:
-    return " + ".join(f"pow(shape[{i}] - {other}[{i}], 2)" for i in _AXES)
+    differences = (f"(shape[{i}] - {other}[{i}])" for i in _AXES)
+    return " + ".join(f"{difference} * {difference}" for difference in differences)
 
 
 def _with_nearest(shapes: DataFrame, routes: DataFrame, name: str) -> DataFrame:
-    """Add the label of the airport's route whose mean is nearest, the smallest on a tie."""
+    """Add the airport's nearest route, the smallest label on a tie, and its squared ``gap``."""
     choices = routes.groupBy("airport").agg(
         *named(choices="collect_list(struct(route, mean_shape))")
     )
     gap = _squared_gap("choice.mean_shape")
-    gaps = f"transform(choices, choice -> struct({gap} AS gap, choice.route AS route))"
-    offered = shapes.join(broadcast_if_small(checkpoint(choices)), "airport")
-    return derive(offered, **{name: f"array_min({gaps}).route"}).drop("choices")
+    gaps = f"transform(choices, choice -> struct({gap} AS gap, choice.route AS {name}))"
+    offered = shapes.drop("gap").join(broadcast_if_small(checkpoint(choices)), "airport")
+    return offered.selectExpr("* EXCEPT (choices)", f"inline(array(array_min({gaps})))")
 
 
-def _seed_routes(shapes: DataFrame, count: int, rows: int) -> DataFrame:
-    def seed(sample: pd.DataFrame) -> pd.DataFrame:
-        return _seed_airport(sample, count)
+def _route_means(assigned: DataFrame) -> DataFrame:
+    mean_shape = f"array({', '.join(f'avg(shape[{i}])' for i in _AXES)})"
+    routes = assigned.groupBy("airport", "route")
+    return routes.agg(*named(route_size="count(*)", mean_shape=mean_shape))
 
-    shuffled = over(["airport"], ["xxhash64(approach_id)"])
-    samples = derive(shapes, draw=f"row_number() {shuffled}").where(f"draw <= {rows}")
-    return samples.groupBy("airport").applyInPandas(
-        seed, "airport STRING, route BIGINT, mean_shape ARRAY<DOUBLE>"
-    )
+
+def _unsettled(assigned: DataFrame, routes: DataFrame, max_routes: int) -> DataFrame:
+    """The airports that need another pass, each with an unused ``route`` if one can be filled."""
+    unused = f"array_min(array_except(sequence(1L, {max_routes}), collect_set(route)))"
+    airports = _with_nearest(assigned, routes, "nearest").groupBy("airport")
+    return airports.agg(
+        *named(
+            moving="avg(int(route != nearest))",
+            route=f"IF(max(gap) > {_SAME_SHAPE}, {unused}, NULL)",
+            mean_shape="max_by(shape, struct(gap, approach_id))",
+        )
+    ).where(f"moving > {SETTLED_SHARE} OR route IS NOT NULL")
 
 
-def _seed_airport(sample: pd.DataFrame, count: int) -> pd.DataFrame:
-    """The best of a few k-means++ runs on one airport's sample."""
-    points = np.stack(sample.sort_values("draw")["shape"].to_list())
+def _seed_routes(shapes: DataFrame, count: int) -> DataFrame:
+    """First means by k-means|| (Bahmani et al., "Scalable K-Means++", 2012).
+
+    Each round draws candidates from all shapes, preferring those far from the earlier ones. Every
+    shape then adds its weight to its nearest candidate, and only the candidates are clustered.
+    """
+    lanes, candidates = CANDIDATES_PER_ROUTE * count, None
+    served = derive(shapes, gap="1D")
+    for turn in range(SEEDING_ROUNDS):
+        lane = f"{turn * lanes} + pmod(xxhash64(approach_id, {turn}), {lanes})"
+        uniform = f"(pmod(hash(approach_id, {turn}), {2**30}) + 0.5D) / {2**30}"
+        draws = derive(served.where("gap > 0"), route=lane).groupBy("airport", "route")
+        drawn = draws.agg(*named(mean_shape=f"min_by(shape, -ln({uniform}) / gap)"))
+        drawn = drawn.groupBy("airport", "mean_shape").agg(*named(route="min(route)"))
+        candidates = checkpoint(drawn if candidates is None else candidates.union(drawn))
+        served = _with_nearest(shapes, candidates, "route")
+
+    def seed(weighted: pd.DataFrame) -> pd.DataFrame:
+        return _seed_airport(weighted.sort_values("route"), count)
+
+    per_airport = _route_means(served).groupBy("airport")
+    return per_airport.applyInPandas(seed, "airport STRING, route BIGINT, mean_shape ARRAY<DOUBLE>")
+
+
+def _seed_airport(candidates: pd.DataFrame, count: int) -> pd.DataFrame:
+    """The best of a few k-means++ runs on one airport's weighted candidates."""
+    points = np.stack(candidates["mean_shape"].to_list())
+    weights = candidates["route_size"].to_numpy(float)
     random = np.random.default_rng(0)
 
     def gaps(means: list[np.ndarray]) -> np.ndarray:
         return ((points[:, None, :] - np.array(means)) ** 2).sum(axis=2)
 
     def attempt() -> list[np.ndarray]:
-        means = [random.choice(points)]
-        while len(means) < count and (nearest := gaps(means).min(axis=1)).any():
-            means.append(random.choice(points, p=nearest / nearest.sum()))
+        means, costs = [], weights
+        while len(means) < count and costs.any():
+            means.append(random.choice(points, p=costs / costs.sum()))
+            costs = weights * gaps(means).min(axis=1)
         for _ in range(15):
             labels = gaps(means).argmin(axis=1)
-            means = [points[labels == label].mean(axis=0) for label in np.unique(labels)]
+            means = [np.average(points, 0, weights * (labels == one)) for one in np.unique(labels)]
         return means
 
-    best = min((attempt() for _ in range(4)), key=lambda means: gaps(means).min(axis=1).sum())
-    labels = np.arange(1, len(best) + 1)
-    return pd.DataFrame({"airport": sample["airport"].iloc[0], "route": labels, "mean_shape": best})
+    best = min((attempt() for _ in range(8)), key=lambda means: weights @ gaps(means).min(axis=1))
+    airport, labels = candidates["airport"].iloc[0], np.arange(1, len(best) + 1)
+    return pd.DataFrame({"airport": airport, "route": labels, "mean_shape": best})

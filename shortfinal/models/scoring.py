@@ -32,5 +32,5 @@ def score_approaching(
     """
     spec, predict = APPROACH_MODELS[name]
     nearby = near_airports(airborne_positions(states), airports, DEFAULT_LIMITS.approach_km)
-    features = spec.with_features(with_situation(nearby, airports, weather))
+    features = spec.as_saved(models).with_features(with_situation(nearby, airports, weather))
     return predict(spec.load(models), features.select(*nearby.columns, "features")).drop("features")

@@ -51,7 +51,8 @@ def train_duration_model(
     )
     starts = number_approaches(approaches).where("duration_seconds > 0")
     rows = with_situation(starts, airports, weather)
-    return _train(DURATION, rows, [*APPROACH, "start_time"], "duration_seconds", store, cutoff)
+    spec = DURATION.for_airports(airports)
+    return _train(spec, rows, [*APPROACH, "start_time"], "duration_seconds", store, cutoff)
 
 
 def train_time_to_landing_model(
@@ -65,7 +66,8 @@ def train_time_to_landing_model(
         *APPROACH, "point_no", "start_time", "event_time", "seconds_to_event", *STATE_INPUTS
     )
     rows = with_situation(airborne, airports, weather)
-    return _train(TIME_TO_LANDING, rows, [*APPROACH, "point_no"], "seconds_to_event", store, cutoff)
+    spec = TIME_TO_LANDING.for_airports(airports)
+    return _train(spec, rows, [*APPROACH, "point_no"], "seconds_to_event", store, cutoff)
 
 
 def predict_seconds(model: LinearRegressionModel | None, rows: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ def _train(
     examples = spec.with_features(checkpoint(rows.where(f"{is_training} OR {is_test}")))
     training = examples.where(is_training)
     median = training.selectExpr(f"percentile_approx({label}, 0.5)").first()[0]
-    model = None if median is None else _fit_median(training, label, median)
+    model = None if median is None else fit_median(training, label, median)
 
     predictions = predict_seconds(model, examples.where(is_test))
     store.replace(spec.predictions, predictions.select(*key, label, "predicted_seconds"))
@@ -98,7 +100,7 @@ def _train(
     return report(spec.name, **store.read(spec.predictions).agg(*errors).first().asDict())
 
 
-def _fit_median(training: DataFrame, label: str, median: float) -> LinearRegressionModel:
+def fit_median(training: DataFrame, label: str, median: float) -> LinearRegressionModel:
     """Least absolute deviations: least squares, weighted by the inverse of the last errors."""
     regression = LinearRegression(
         labelCol=label, weightCol="weight", regParam=_RIDGE, solver="normal"

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from shortfinal.sources.store import Store, Table
 
+# MLlib's exact least-squares solver takes at most 4096 features.
+MAX_AIRPORTS = 4000
+
 
 def cutoff_time(states: DataFrame, training_share: float = 0.75) -> float:
     """The epoch second that divides the archive's period into training and test time."""
@@ -23,34 +26,53 @@ class ModelSpec:
     """A model's name, its MLlib class, and its features as SQL expressions.
 
     Features are centred so that 0 is a typical value, which then stands in for a missing one.
+    Each of ``airports`` also gets an indicator of its own; an airport added later has none.
     """
 
     name: str
     kind: type[Model]
     features: Mapping[str, str]
+    airports: tuple[str, ...] = ()
 
     @property
     def predictions(self) -> Table:
         """The table of the model's predictions for the test period."""
         return Table(f"{self.name}_predictions")
 
+    def for_airports(self, airports: DataFrame) -> "ModelSpec":
+        """The same model with an indicator for each airport of the table."""
+        codes = sorted(row.airport for row in airports.select("airport").take(MAX_AIRPORTS + 1))
+        if len(codes) > MAX_AIRPORTS:
+            raise ValueError(f"one model can serve {MAX_AIRPORTS} airports; train one per region")
+        return replace(self, airports=tuple(codes))
+
+    def as_saved(self, store: Store) -> "ModelSpec":
+        """The same model with the airports that it was last trained for."""
+        return replace(self, airports=tuple(self._saved(store)["airports"]))
+
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Add the ``features`` vector."""
         values = ", ".join(f"coalesce(double({text}), 0)" for text in self.features.values())
-        return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+        indicators = ((F.col("airport") == code).cast("double") for code in self.airports)
+        vector = array_to_vector(F.concat(F.expr(f"array({values})"), F.array(*indicators)))
+        return rows.withColumn("features", vector)
 
     def save(self, model: Model | None, store: Store) -> None:
         """Write the model to a new folder, which the store's next commit makes the current one."""
         if model is not None:
             folder = f"_models/{self.name}-{uuid.uuid4().hex[:12]}"
             model.save(f"{store.location}/{folder}")
-            store.notes[f"{self.name}_model"] = {"folder": folder, "features": dict(self.features)}
+            layout = {"features": dict(self.features), "airports": list(self.airports)}
+            store.notes[f"{self.name}_model"] = {"folder": folder, **layout}
 
     def load(self, store: Store) -> Model:
         """The model that was last saved in the store."""
+        return self.kind.load(f"{store.location}/{self._saved(store)['folder']}")
+
+    def _saved(self, store: Store) -> dict:
         saved = store.notes.get(f"{self.name}_model")
         if saved is None:
             raise FileNotFoundError(f"no {self.name} model in {store.location}")
         if list(saved["features"].values()) != list(self.features.values()):
             raise ValueError(f"the saved {self.name} model has other features; train it again")
-        return self.kind.load(f"{store.location}/{saved['folder']}")
+        return saved

@@ -2,8 +2,9 @@
 
 Each approach is described by up to twenty traits. A trait is compared with the median and the
 interquartile range of approaches to the same airport in the same class of wind and rain, so a
-slow final in a storm is not unusual. Where a class has too few approaches the whole airport is the
-norm. Directions have several normal values, one per route, so they are judged by their rarity.
+slow final in a storm is not unusual. The fewer approaches a class has, the more its norm leans on
+that of the whole airport. Directions have several normal values, one per route, so they are judged
+by their rarity.
 """
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,8 @@ from shortfinal.operators.proximity import with_airport_position
 from shortfinal.operators.weather import join_weather
 
 ASPECTS = ("path", "descent", "speed")
-MIN_PEERS = 30
+# The whole airport's norm weighs as much as this many approaches of a class.
+AIRPORT_WEIGHT = 30
 SECTOR_DEGREES = 15
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -102,7 +104,8 @@ def _against_peers(traits: DataFrame) -> DataFrame:
     whole_airport = norms("airport", "trait").selectExpr("airport", "trait", "quartiles AS wider")
     peer_group = ["airport", "trait", "wind", "rain"]
     chosen = norms(*peer_group).join(whole_airport, ["airport", "trait"])
-    chosen = chosen.selectExpr(*peer_group, f"IF(peers >= {MIN_PEERS}, quartiles, wider) AS norm")
+    blend = f"(own, usual) -> usual + (own - usual) * peers / (peers + {AIRPORT_WEIGHT})"
+    chosen = chosen.selectExpr(*peer_group, f"zip_with(quartiles, wider, {blend}) AS norm")
     spread = f"greatest((norm[2] - norm[0]) / {_IQR_PER_SIGMA}, least_spread)"
     return traits.join(broadcast_if_small(checkpoint(chosen)), peer_group).selectExpr(
         *APPROACH, "wind", "rain", "aspect", "trait", f"(value - norm[1]) / {spread} AS deviation"

@@ -5,13 +5,12 @@ first searches its own leaf, which tells how far its neighbours can be at most,
 other leaf whose bounding box is within that reach. No list of candidates is ever cut short, so
 for every row and every rank::
 
-    returned distance <= (1 + slack) * true distance + tolerance
+    returned distance <= (1 + slack) * true distance
 
-The tolerance is what tames masses of near-identical vectors: rows that share a tiny cell with
-enough others take those as neighbours, and only a few of them enter the tree.
+Rows with enough exact copies take those as neighbours. Only as many of the copies enter the tree
+as any other row could need, which changes no distance.
 """
 
-import math
 from collections.abc import Iterable
 from functools import reduce
 
@@ -23,6 +22,8 @@ from shortfinal.cluster import broadcast_if_small, checkpoint
 from shortfinal.functions.expressions import derive, double, named, over
 
 LEAF_SIZE = 2048
+# A leaf's visitors are dealt into turns of about this many times its size.
+VISITORS_PER_MEMBER = 8
 
 _PAIRS = "group_key STRING, id BIGINT, neighbour_id BIGINT, distance DOUBLE"
 _OCTILES = "array(0.125, 0.25, 0.375, 0.5, 0.625, 0.75, 0.875)"
@@ -34,7 +35,6 @@ def nearest_neighbours(
     dimensions: int,
     count: int,
     slack: float = 0.1,
-    tolerance: float = 0.05,
     leaf_size: int = LEAF_SIZE,
 ) -> DataFrame:
     """For each row, ``count`` other rows of its group, or all if there are fewer.
@@ -42,35 +42,29 @@ def nearest_neighbours(
     ``rows`` has ``group_key`` (text), ``id`` (unique in its group) and ``vector``, and is read
     twice. The result has ``group_key, id, neighbour_no, neighbour_id, distance``.
     """
-    if leaf_size <= count or tolerance <= 0:
-        raise ValueError("leaf_size must exceed count, and tolerance must be positive")
+    if leaf_size <= count:
+        raise ValueError("leaf_size must exceed count")
     axes = range(dimensions)
-    cell_edge = double(tolerance / (1 + slack) / math.sqrt(dimensions))
-    rows = derive(rows, cell=_array(f"floor(vector[{i}] / {cell_edge})" for i in axes))
-    in_cell = ["group_key", "cell"]
-    members = derive(rows, place=f"row_number() {over(in_cell, ['id'])}")
+    same_vector = ["group_key", "vector"]
+    members = derive(rows, place=f"row_number() {over(same_vector, ['id'])}")
     members = derive(
         members.where(f"place <= {count + 1}"),
-        mates=f"collect_list(struct(id, vector)) {over(in_cell)}",
+        mates=f"collect_list(id) {over(same_vector)}",
     )
     members = checkpoint(derive(members, crowded=f"size(mates) > {count}"))
 
-    crowds = members.where("crowded AND place = 1").select(*in_cell, "mates")
-    from_cells = (
-        derive(rows.join(crowds, in_cell), mate="explode(mates)")
-        .where("mate.id != id")
-        .selectExpr(
-            "group_key",
-            "id",
-            "mate.id AS neighbour_id",
-            f"{_length(f'vector[{i}] - mate.vector[{i}]' for i in axes)} AS distance",
-        )
+    crowds = members.where("crowded AND place = 1").select(*same_vector, "mates")
+    crowds = broadcast_if_small(crowds)
+    from_copies = (
+        derive(rows.join(crowds, same_vector), neighbour_id="explode(mates)")
+        .where("neighbour_id != id")
+        .selectExpr("group_key", "id", "neighbour_id", "0D AS distance")
     )
     placed, levels = _grow_tree(members, axes, leaf_size)
-    from_tree = _search_tree(placed, levels, axes, count, slack)
+    from_tree = _search_tree(placed, levels, axes, count, slack, leaf_size)
 
     by_distance = over(["group_key", "id"], ["distance", "neighbour_id"])
-    ranked = derive(from_cells.union(from_tree), neighbour_no=f"row_number() {by_distance}")
+    ranked = derive(from_copies.union(from_tree), neighbour_no=f"row_number() {by_distance}")
     return ranked.where(f"neighbour_no <= {count}").selectExpr(
         "group_key", "id", "bigint(neighbour_no) AS neighbour_no", "neighbour_id", "distance"
     )
@@ -126,11 +120,11 @@ def _grow_tree(
 
 
 def _search_tree(
-    placed: DataFrame, levels: list[DataFrame], axes: range, count: int, slack: float
+    placed: DataFrame, levels: list[DataFrame], axes: range, count: int, slack: float, size: int
 ) -> DataFrame:
-    """Candidate pairs for every member that isn't in a crowded cell."""
+    """Candidate pairs for every member that isn't one of many copies."""
     seekers = placed.where("NOT crowded")
-    at_home = _search_leaves(placed, seekers, count)
+    at_home = _search_leaves(derive(placed, turn="0"), derive(seekers, turn="0"), count)
     if len(levels) == 1:
         return at_home
     at_home = checkpoint(at_home)
@@ -155,7 +149,20 @@ def _search_tree(
         )
         visitors.append(entered.where("is_leaf").selectExpr(*columns))
         travelling = entered.where("NOT is_leaf").selectExpr(*columns)
-    return at_home.union(_search_leaves(placed, reduce(DataFrame.union, visitors), count))
+    visitors = checkpoint(reduce(DataFrame.union, visitors))
+    in_turns = _in_turns(placed, visitors, VISITORS_PER_MEMBER * size)
+    return at_home.union(_search_leaves(*in_turns, count))
+
+
+def _in_turns(placed: DataFrame, visitors: DataFrame, per_turn: int) -> tuple[DataFrame, DataFrame]:
+    """Deal each leaf's visitors into turns, and repeat its members for every ``turn``."""
+    leaf = ["group_key", "node"]
+    turns = visitors.groupBy(*leaf).agg(*named(turns=f"ceil(count(*) / {per_turn})"))
+    turns = broadcast_if_small(checkpoint(turns))
+    return (
+        derive(placed.join(turns, leaf), turn="explode(sequence(0L, turns - 1))"),
+        derive(visitors.join(turns, leaf), turn="pmod(xxhash64(id), turns)"),
+    )
 
 
 def _search_leaves(placed: DataFrame, seekers: DataFrame, count: int) -> DataFrame:
@@ -167,11 +174,11 @@ def _search_leaves(placed: DataFrame, seekers: DataFrame, count: int) -> DataFra
         found = [_nearest(visitors[i : i + _SEEKERS_AT_ONCE], members, count) for i in starts]
         return pd.concat(found) if found else pd.DataFrame()
 
-    columns = ("group_key", "node", "id", "vector")
+    columns = ("group_key", "node", "turn", "id", "vector")
     together = placed.selectExpr(*columns, "true AS is_member").union(
         seekers.selectExpr(*columns, "false")
     )
-    return together.groupBy("group_key", "node").applyInPandas(search, _PAIRS)
+    return together.groupBy("group_key", "node", "turn").applyInPandas(search, _PAIRS)
 
 
 def _nearest(seekers: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:

@@ -122,7 +122,36 @@ def test_smoothed_tracks_have_no_holes_even_across_days(spark, rough, lisbon):
         assert sorted(samples.seconds_to_event) == list(range(0, 10 * len(samples), 10))
 
 
-def test_routes_are_settled_on_all_shapes_not_only_the_sample(spark, open_store):
+def test_eight_frozen_hours_leave_no_hole(spark, lisbon):
+    times = range(-30 * 3600, 0, 600)
+    rows = [
+        state(seconds, "A", latitude=38.8 + (abs(seconds + 86400) > 4 * 3600) * seconds / 1e7)
+        for seconds in times
+    ]
+    points = approach_points(track_points(states(spark, [*rows, state(0, "G")]), lisbon))
+    ticks = values(smooth_tracks(points, lisbon), f"sample_time - {T0}")
+    assert ticks == [(seconds,) for seconds in range(times.start, 1, 10)]
+
+
+def test_a_few_distant_shapes_get_routes_beside_a_mass_of_equal_ones(spark, open_store):
+    shape = "transform(sequence(1, 8), axis -> IF(id % 10001 = 7, 30D + hash(id, axis) % 3, 0))"
+    shapes = spark.range(200_020).selectExpr("'LIS' airport", "id approach_id", f"{shape} shape")
+    routes.learn_routes(shapes, open_store())
+    ((single,),) = values(shapes, " + ".join(f"var_pop(shape[{axis}])" for axis in range(8)))
+    ((several,),) = values(open_store().read(routes.APPROACH_ROUTES), "avg(pow(offset_km, 2))")
+    assert several < 0.01 * single
+
+
+def test_routes_that_do_not_settle_are_not_stored(spark, open_store, monkeypatch):
+    monkeypatch.setattr(routes, "MAX_PASSES", 1)
+    shape = "transform(sequence(1, 8), axis -> double(hash(id, axis)))"
+    shapes = spark.range(2000).selectExpr("'LIS' airport", "id approach_id", f"{shape} shape")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        routes.learn_routes(shapes, open_store())
+    assert not open_store().has(routes.ROUTES)
+
+
+def test_routes_are_settled_on_all_shapes(spark, open_store):
     rng = np.random.default_rng(4)
     corridors = rng.uniform(-20, 20, (5, 8))
     shapes = {
@@ -135,7 +164,7 @@ def test_routes_are_settled_on_all_shapes_not_only_the_sample(spark, open_store)
         for airport, own in shapes.items()
         for place, shape in enumerate(own)
     ]
-    routes.learn_routes(frame(spark, rows), open_store(), seeding_rows=40)
+    routes.learn_routes(frame(spark, rows), open_store())
 
     members = open_store().read(routes.APPROACH_ROUTES).toPandas().sort_values("approach_id")
     stored = open_store().read(routes.ROUTES).toPandas().set_index(["airport", "route"])
