@@ -6,32 +6,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import MapType, StringType
 
 from shortfinal import schemas
-from shortfinal.analytics.state_quality import QUALITY_COUNTERS
+from shortfinal.analytics.state_quality import QUALITY_COUNTERS, VOLUME_COUNTERS
 from shortfinal.cluster import checkpoint
 from shortfinal.functions.expressions import derive, named
 from shortfinal.operators.groups import with_group_totals
-from shortfinal.operators.proximity import ring_counts
-from shortfinal.operators.snapshots import flatten_states, parse_polls
+from shortfinal.operators.proximity import ring_totals, smallest_ring, with_candidate_airports
+from shortfinal.operators.snapshots import parse_polls, poll_entries
 from shortfinal.settings import RING_RADII_KM
 
-FILE_COUNTERS = {"snapshots": "count_if(readable)", "unreadable_files": "count_if(NOT readable)"}
+_FILE_COUNTERS = {
+    "snapshots": "count_if(readable AND state_no <= 1)",
+    "unreadable_files": "count_if(NOT readable)",
+}
 
 
-def _as_metrics(rows: DataFrame, counters: dict[str, str]) -> DataFrame:
-    return rows.agg(*named(**counters)).unpivot([], None, "metric", "total")
+def _entries(documents: DataFrame) -> DataFrame:
+    entries = poll_entries(parse_polls(documents, schemas.STATE))
+    return entries.select("readable", "state_no", "state.*")
+
+
+def _partials(state_counters: dict[str, str], counted: str = "true") -> dict[str, str]:
+    """The counters that can be summed up, for rows of ``_entries`` grouped by address at least."""
+    return {name: f"{text} FILTER (WHERE {counted})" for name, text in _FILE_COUNTERS.items()} | {
+        name: f"{text} FILTER (WHERE {counted} AND state_no > 0)"
+        for name, text in state_counters.items()
+        if name != "unique_aircraft"
+    }
+
+
+def _totals(partials: DataFrame, state_counters: dict[str, str]) -> DataFrame:
+    sums = {name: f"coalesce(sum({name}), 0)" for name in _FILE_COUNTERS | state_counters}
+    sums["unique_aircraft"] = "count(DISTINCT IF(records > 0, struct(icao24), NULL))"
+    return partials.agg(*named(**sums))
+
+
+def file_totals(documents: DataFrame) -> DataFrame:
+    """One row with the numbers of files, state records and different aircraft, in one pass."""
+    by_address = _entries(documents).groupBy("icao24").agg(*named(**_partials(VOLUME_COUNTERS)))
+    return _totals(by_address, VOLUME_COUNTERS)
 
 
 def profile_files(
     documents: DataFrame, airports: DataFrame, radii_km: Sequence[int] = RING_RADII_KM
 ) -> DataFrame:
-    """``metric, total`` rows: file counts, quality counters and traffic in each airport's rings."""
-    polls = checkpoint(parse_polls(documents, schemas.STATE))
-    states = flatten_states(polls)
-    rings = ring_counts(states, airports, radii_km).selectExpr(
+    """``metric, total`` rows: file counts, quality counters and traffic in each airport's rings.
+
+    One pass reduces the files to counts per address, airport and ring; only those are kept.
+    """
+    rows = with_candidate_airports(_entries(documents), airports, max(radii_km), "NOT on_ground")
+    groups = rows.groupBy("icao24", "airport", *named(distance_km=smallest_ring(radii_km)))
+    counters = _partials(QUALITY_COUNTERS, counted="is_first")
+    counts = checkpoint(groups.agg(*named(matches="count(*)", **counters)))
+    rings = ring_totals(derive(counts, records="matches"), airports, radii_km).selectExpr(
         "concat('within_', radius_km, '_km_', airport)", "records"
     )
-    counters = _as_metrics(polls, FILE_COUNTERS).union(_as_metrics(states, QUALITY_COUNTERS))
-    return counters.union(rings)
+    return _totals(counts, QUALITY_COUNTERS).unpivot([], None, "metric", "total").union(rings)
 
 
 def audit_files(documents: DataFrame) -> DataFrame:

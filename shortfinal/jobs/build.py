@@ -4,7 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from shortfinal.functions.expressions import struct_of
+from shortfinal.cluster import checkpoint
+from shortfinal.functions.expressions import double
 from shortfinal.jobs.convert import convert_states, convert_weather
 from shortfinal.jobs.outputs import (
     ANALYTICAL,
@@ -12,10 +13,16 @@ from shortfinal.jobs.outputs import (
     STATES,
     WEATHER,
     Report,
+    airport_fingerprint,
     fingerprint,
     report,
 )
-from shortfinal.operators.approaches import approach_table
+from shortfinal.operators.approaches import (
+    APPROACH_COLUMNS,
+    marked_pieces,
+    number_approaches,
+    summarise,
+)
 from shortfinal.operators.tracks import SESSION, track_points
 from shortfinal.operators.weather import coverage, with_landing_weather
 from shortfinal.settings import DEFAULT_LIMITS, Limits
@@ -27,14 +34,19 @@ def build_approaches(
 ) -> Report:
     """Replace the table of approaches. It has all its columns even if nothing landed.
 
-    The report counts the stored rows and their landing events, one per landed session.
+    The report counts the landing events before they are summarised, and the rows as stored. The
+    two should be equal.
     """
-    store.replace(APPROACHES, approach_table(track_points(states, airports, limits), limits))
+    pieces = marked_pieces(track_points(states, airports, limits), limits)
+    landed = checkpoint(pieces.where("last_time <= event_time"))
+    store.replace(APPROACHES, number_approaches(summarise(landed)).select(*APPROACH_COLUMNS))
     store.commit()
-    counts = store.read(APPROACHES).selectExpr(
-        f"count(DISTINCT {struct_of(SESSION)}) AS landing_events", "count(*) AS approaches"
+    events = landed.where(f"touchdown_km <= {double(limits.landing_km)}")
+    return report(
+        "build_approaches",
+        landing_events=events.select(*SESSION).distinct().count(),
+        approaches=store.read(APPROACHES).count(),
     )
-    return report("build_approaches", **counts.first().asDict())
 
 
 def build_analytical(approaches: DataFrame, weather: DataFrame, store: Store) -> Report:
@@ -72,7 +84,7 @@ def build_from_raw(
     inputs = [
         fingerprint(state_documents, "file_name"),
         fingerprint(weather_documents, "file_name"),
-        fingerprint(airports, "airport", "latitude", "longitude"),
+        airport_fingerprint(airports),
         repr(limits),
     ]
     stopped = store.notes.get("unfinished_run") or {}

@@ -5,13 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from shortfinal import schemas
 from shortfinal.cluster import cached
 from shortfinal.functions.times import capture_label
-from shortfinal.jobs.outputs import Report, report
+from shortfinal.jobs.convert import convert_weather
+from shortfinal.jobs.outputs import REJECTED_STATE_FILES, Report, report
 from shortfinal.operators.snapshots import (
+    cut_polls,
     flatten_weather,
     pack_polls,
     pack_weather,
     parse_polls,
     parse_weather,
+    poll_entries,
 )
 from shortfinal.settings import NATIONAL_BOX, BoundingBox
 from shortfinal.sources.documents import archive_documents, read_documents
@@ -19,6 +22,8 @@ from shortfinal.sources.store import Store, Table
 
 REJECTED_RESPONSES = Table("rejected_responses")
 
+_RESPONSE_ID = r"bigint(regexp_extract(file_name, r'_(-?\d+)\.json$'))"
+
 
 def capture_states(
     feed: DataFrame, archive: str, box: BoundingBox = NATIONAL_BOX, layout: str = "lines"
@@ -36,11 +41,54 @@ def read_captured_states(spark: SparkSession, archive: str, layout: str = "lines
     )
 
 
+def archive_polls(
+    responses: DataFrame,
+    archive: str,
+    rejects: Store,
+    box: BoundingBox = NATIONAL_BOX,
+    layout: str = "lines",
+) -> Report:
+    """Archive raw polls cut to the box, with every field that the feed sent, known or not.
+
+    Unreadable responses are set aside, and documents already archived are left alone.
+    """
+    with cached(parse_polls(responses, schemas.ANY_FIELDS)) as polls:
+        archive_documents(cut_polls(polls, box), archive, layout)
+        unreadable = polls.where("NOT readable").select("file_name")
+        added = rejects.append_unseen(REJECTED_STATE_FILES, unreadable, ["file_name"])
+    rejects.commit()
+    return report("archive_polls", unreadable_responses=added.count())
+
+
+def read_archived_polls(spark: SparkSession, archive: str, layout: str = "lines") -> DataFrame:
+    """An archive of polls as one row per entry: its declared fields, and the names of all it has.
+
+    An empty poll gives one row with ``state_no`` 0.
+    """
+    polls = parse_polls(read_documents(spark, archive, layout), schemas.ANY_FIELDS)
+    return poll_entries(polls).selectExpr(
+        *("file_name", "state_no", "snapshot_time", "aircraft_count"),
+        *(
+            f"try_cast(state.{field.name} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in schemas.RAW_STATE
+        ),
+        "array_join(sort_array(map_keys(state)), ',') AS fields",
+    )
+
+
 def capture_weather(
-    responses: DataFrame, airports: DataFrame, archive: str, rejects: Store, layout: str = "lines"
+    responses: DataFrame,
+    airports: DataFrame,
+    archive: str,
+    rejects: Store,
+    layout: str = "lines",
+    further_fields: bool = False,
 ) -> Report:
-    """Archive each response, cut down to the airports' stations, and set unreadable ones aside."""
-    with cached(parse_weather(responses)) as parsed:
+    """Archive each response, cut down to the airports' stations, and set unreadable ones aside.
+
+    An observation gets the eight measures, or with ``further_fields`` exactly the fields it had.
+    """
+    with cached(parse_weather(responses, further_fields)) as parsed:
         archive_documents(pack_weather(parsed, airports), archive, layout)
         unreadable = parsed.where("NOT readable").select("response_id", "captured_at")
         added = rejects.append_unseen(REJECTED_RESPONSES, unreadable, ["response_id"])
@@ -48,13 +96,26 @@ def capture_weather(
     return report("capture_weather", unreadable_responses=added.count())
 
 
+def feed_to_weather(
+    responses: DataFrame, airports: DataFrame, archive: str, store: Store
+) -> Report:
+    """Archive service responses with all their fields, and rebuild the weather table from there.
+
+    An hour's reading is that of the response captured first, and then of the smaller id.
+    """
+    captured = capture_weather(responses, airports, archive, store, further_fields=True)
+    documents = read_documents(responses.sparkSession, archive, "lines")
+    order = f"struct(captured_at, {_RESPONSE_ID})"
+    return captured | convert_weather(documents, store, further_fields=True, order=order)
+
+
 def read_captured_weather(spark: SparkSession, archive: str, layout: str = "lines") -> DataFrame:
     """A weather archive as one row per response, time key and airport.
 
     A time key without airports gives one row in which the airport and all that follows is null.
     """
     documents = read_documents(spark, archive, layout).selectExpr(
-        r"bigint(regexp_extract(file_name, r'_(-?\d+)\.json$')) AS response_id",
+        f"{_RESPONSE_ID} AS response_id",
         f"{capture_label('unix_seconds(captured_at)')} AS label",
         "body",
     )

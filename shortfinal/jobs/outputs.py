@@ -26,6 +26,11 @@ def fingerprint(rows: DataFrame, *columns: str) -> list[int]:
     return list(rows.selectExpr("count(*)", f"bit_xor(xxhash64({', '.join(columns)}))").first())
 
 
+def airport_fingerprint(airports: DataFrame) -> list[int]:
+    """The fingerprint of the airports' codes and positions."""
+    return fingerprint(airports, "airport", "latitude", "longitude")
+
+
 def report(job: str, /, **figures: object) -> Report:
     """Log a job's figures and return them."""
     _log.info("%s: %s", job, figures)

@@ -1,12 +1,15 @@
 """Between nested JSON snapshots and flat rows."""
 
-from pyspark.sql import DataFrame
+import json
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DataType, MapType, StringType
 
 from shortfinal import schemas
-from shortfinal.cluster import broadcast_if_small
-from shortfinal.functions.expressions import named, struct_of
+from shortfinal.cluster import BROADCAST_MAX_ROWS, broadcast_if_small
+from shortfinal.functions.expressions import derive, named, struct_of
 from shortfinal.functions.geodesy import inside
 from shortfinal.functions.times import capture_label
 from shortfinal.settings import NATIONAL_BOX, BoundingBox
@@ -17,22 +20,30 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "damage",
 }
 _KEEP_NULLS = "map('ignoreNullFields', 'false')"
+_POLL_BODY = (
+    "to_json(struct(snapshot_time AS timestamp, size(states) AS aircraft_count, states), "
+    f"{_KEEP_NULLS}) AS body"
+)
 
 
 def parse_documents(documents: DataFrame, schema: DataType) -> DataFrame:
     """Replace ``body`` by ``document``, which is null unless the body is one complete object.
 
     ``from_json`` alone would return what it could salvage and ignore trailing text. So the body
-    is parsed inside an envelope whose last field is only reached after exactly one value. A value
-    of the wrong type also spoils its document, rather than silently becoming null.
+    is parsed as the first of exactly two entries of an envelope. The second's key is the body's
+    hash, which the body can't contain. A field of the wrong type is null, and the document stays.
     """
-    envelope = schemas.record(document=schema, closed=BooleanType(), damage=StringType())
-    wrapped = F.expr("""concat('{"document":', body, ',"closed":true}')""")
+    envelope = schemas.record(entries=MapType(StringType(), schema), damage=StringType())
+    seal = "string(xxhash64(body))"
+    wrapped = f"""concat('{{"entries":{{"document":', body, ',"', {seal}, '":null}}}}')"""
     # Filters can't pass a generator, so each body is parsed once however the result is used.
-    parsed = documents.select("*", F.inline(F.array(F.from_json(wrapped, envelope, _STRICT_JSON))))
-    return parsed.selectExpr(
-        "* EXCEPT (body, document, closed, damage)",
-        "IF(closed AND damage IS NULL, document, NULL) AS document",
+    opened = F.inline(F.array(F.from_json(F.expr(wrapped), envelope, _STRICT_JSON)))
+    is_whole = (
+        f"map_keys(entries) = array('document', {seal}) "
+        f"AND (damage IS NULL OR try_parse_json(damage) IS NOT NULL)"
+    )
+    return documents.select("*", opened).selectExpr(
+        "* EXCEPT (body, entries, damage)", f"IF({is_whole}, entries.document, NULL) AS document"
     )
 
 
@@ -58,61 +69,48 @@ def flatten_states(polls: DataFrame) -> DataFrame:
     return entries.selectExpr("file_name", "place + 1L AS state_no", "snapshot_time", "state.*")
 
 
-def discover_state_schema(documents: DataFrame) -> StructType:
-    """The declared state fields, followed by any others that the documents hold.
-
-    This costs one more pass. A further field is read as a boolean, an integer or a double if all
-    its values are, and otherwise as text, with nested values in JSON.
-    """
-    entries = parse_polls(documents, schemas.ANY_STATE).selectExpr("explode(states) AS state")
-    kind = "regexp_extract(schema_of_variant(value), '^[A-Z]+', 0)"
-    kinds = (
-        entries.selectExpr("explode(state) AS (field, value)")
-        .where(~F.lower("field").isin(*schemas.RAW_STATE.names))
-        .groupBy("field")
-        .agg(*named(kinds=f"array_remove(collect_set({kind}), 'VOID')"))
-    )
-    further = {row.field: _common_type(set(row.kinds)) for row in kinds.orderBy("field").collect()}
-    return schemas.record(schemas.RAW_STATE, **further)
-
-
-def _common_type(kinds: set[str]) -> DataType:
-    if kinds == {"BOOLEAN"}:
-        return BooleanType()
-    if kinds == {"BIGINT"}:
-        return LongType()
-    if kinds and kinds <= {"BIGINT", "DECIMAL", "DOUBLE"}:
-        return DoubleType()
-    return StringType()
+def poll_entries(polls: DataFrame) -> DataFrame:
+    """Each ``state`` with its ``state_no`` from 1, and a row numbered 0 for a file without any."""
+    entries = polls.selectExpr("* EXCEPT (states)", "posexplode_outer(states) AS (state_no, state)")
+    return derive(entries, state_no="coalesce(state_no + 1L, 0)")
 
 
 def pack_polls(states: DataFrame, box: BoundingBox = NATIONAL_BOX) -> DataFrame:
     """One JSON document per poll time, listing its states inside the box in order of arrival.
 
-    A poll with no state in the box gets an empty list. A document is one row, so its size is that
-    of one poll: it depends on the aircraft in the box at one instant, not on the archive's length.
-    Each task gets a range of time, so the documents can be written by day without another shuffle.
+    A poll with no state in the box gets an empty list; only the times are read for that. A
+    document is one row, so its size is that of one poll: it depends on the aircraft in the box at
+    one instant, not on the archive's length.
     """
+    inner = states.where(inside(box)).select("snapshot_time", "row_seq", *schemas.STATE_FIELDS)
+    rows = inner.unionByName(states.select("snapshot_time").distinct(), allowMissingColumns=True)
     entry = f"struct(row_seq, {struct_of(schemas.STATE_FIELDS)} AS state)"
-    in_time_ranges = states.repartitionByRange("snapshot_time")
-    polls = in_time_ranges.groupBy("snapshot_time").agg(
-        *named(entries=f"sort_array(collect_list(IF({inside(box)}, {entry}, NULL)))")
-    )
-    document = (
-        "struct(snapshot_time AS timestamp, size(entries) AS aircraft_count, "
-        "entries.state AS states)"
-    )
+    listed = f"sort_array(collect_list({entry}) FILTER (WHERE latitude IS NOT NULL)).state"
+    polls = rows.repartition("snapshot_time").groupBy("snapshot_time").agg(*named(states=listed))
     return polls.selectExpr(
         f"concat('states_', {capture_label('snapshot_time')}, '.json') AS file_name",
         "timestamp_seconds(snapshot_time) AS captured_at",
-        f"to_json({document}, {_KEEP_NULLS}) AS body",
+        _POLL_BODY,
     )
 
 
-def parse_weather(documents: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``document``, a map of time keys, and ``readable``."""
-    parsed = parse_documents(documents, schemas.WEATHER_DOCUMENT)
-    return parsed.selectExpr("*", "document IS NOT NULL AS readable")
+def cut_polls(polls: DataFrame, box: BoundingBox = NATIONAL_BOX) -> DataFrame:
+    """Readable polls of ``ANY_FIELDS`` as documents again, without the entries outside the box.
+
+    An entry keeps exactly the fields that it came with.
+    """
+    position = (f"try_cast(entry.{axis} AS DOUBLE)" for axis in ("latitude", "longitude"))
+    kept = derive(polls, states=f"filter(states, entry -> {inside(box, *position)})")
+    return kept.where("readable").selectExpr("file_name", "captured_at", _POLL_BODY)
+
+
+def parse_weather(documents: DataFrame, further_fields: bool = False) -> DataFrame:
+    """Replace ``body`` by ``document``, a map of time keys, and ``readable``.
+
+    An observation is a struct of the measures, or with ``further_fields`` a map of all it holds.
+    """
+    schema = schemas.ANY_WEATHER_DOCUMENT if further_fields else schemas.WEATHER_DOCUMENT
+    return parse_documents(documents, schema).selectExpr("*", "document IS NOT NULL AS readable")
 
 
 def flatten_weather(
@@ -129,36 +127,31 @@ def flatten_weather(
     return rows.selectExpr("* EXCEPT (observed)", f"CAST(observed AS {lower_case}) AS observation")
 
 
-def select_stations(observations: DataFrame, airports: DataFrame, how: str = "inner") -> DataFrame:
+def select_stations(observations: DataFrame, airports: DataFrame) -> DataFrame:
     """Label station observations with every ``airport`` that uses the station."""
     stations = broadcast_if_small(airports).select("station_id", "airport")
-    return observations.join(stations, "station_id", how)
+    return observations.join(stations, "station_id")
 
 
 def pack_weather(responses: DataFrame, airports: DataFrame) -> DataFrame:
     """One JSON document per readable parsed response, cut down to the airports' stations.
 
-    Null observations stay, and so does a time key that is left without any airport.
+    Null observations stay, and so does a time key that is left without any airport. Times and
+    airports are put in order. Each response is rewritten within its row, without a shuffle.
     """
-    response = ["response_id", "captured_at"]
-    rows = (
-        responses.where("readable")
-        .selectExpr(*response, "explode_outer(document) AS (time_key, places)")
-        .selectExpr(*response, "time_key", "explode_outer(places) AS (station_id, observed)")
-    )
+    users = _airports_by_station(airports)
 
-    def as_map(key: str, value: str) -> str:
-        entries = f"collect_list(struct({key}, {value})) FILTER (WHERE {key} IS NOT NULL)"
-        by_key = f"(a, b) -> IF(a.{key} < b.{key}, -1, IF(a.{key} > b.{key}, 1, 0))"
-        return f"map_from_entries(array_sort({entries}, {by_key}))"
+    def relabelled(places: Column) -> Column:
+        per_station = F.transform(F.map_keys(places), lambda key: F.try_element_at(users, key))
+        pairs = F.sort_array(F.coalesce(F.flatten(F.array_compact(per_station)), F.array()))
+        entries = F.transform(pairs, lambda pair: F.struct(pair.airport, places[pair.station_id]))
+        return F.map_from_entries(entries)
 
-    hours = (
-        select_stations(rows, airports, "left")
-        .groupBy(*response, "time_key")
-        .agg(*named(places=as_map("airport", "observed")))
+    hours = F.transform(
+        F.sort_array(F.map_keys("document")),
+        lambda time_key: F.struct(time_key, relabelled(F.col("document")[time_key])),
     )
-    in_time_ranges = hours.repartitionByRange("captured_at", "response_id")
-    packed = in_time_ranges.groupBy(*response).agg(*named(document=as_map("time_key", "places")))
+    packed = responses.where("readable").withColumn("document", F.map_from_entries(hours))
     label = capture_label("unix_seconds(captured_at)")
     return packed.selectExpr(
         f"concat('weather_', {label}, '_', response_id, '.json') AS file_name",
@@ -167,6 +160,18 @@ def pack_weather(responses: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
+def _airports_by_station(airports: DataFrame) -> Column:
+    """A constant map from each station to the ``airport, station_id`` pairs that use it."""
+    pairs = airports.select("airport", "station_id").dropna().take(BROADCAST_MAX_ROWS + 1)
+    if len(pairs) > BROADCAST_MAX_ROWS:
+        raise ValueError(f"at most {BROADCAST_MAX_ROWS} airports can have a weather station")
+    users = defaultdict(list)
+    for pair in pairs:
+        users[pair.station_id].append(pair.asDict())
+    schema = "map<string, array<struct<airport string, station_id string>>>"
+    return F.from_json(F.lit(json.dumps(users)), schema)
+
+
 def union_states(archived: DataFrame, converted: DataFrame) -> DataFrame:
     """All rows of two state tables, matched by column name; a column one lacks is null there."""
     return archived.unionByName(converted, allowMissingColumns=True)

@@ -35,7 +35,8 @@ STATE = record(
 )
 STATE_FIELDS = tuple(STATE.names)
 RAW_STATE = record(STATE, squawk=StringType(), category=LongType())
-ANY_STATE = MapType(StringType(), VariantType())
+# An object with whatever fields it has, each of any type.
+ANY_FIELDS = MapType(StringType(), VariantType())
 
 
 def poll_document(state: DataType) -> StructType:
@@ -60,6 +61,7 @@ MEASURES = tuple(OBSERVATION.names)
 
 # Time key -> station id (service responses) or airport code (snapshots) -> observation.
 WEATHER_DOCUMENT = MapType(StringType(), MapType(StringType(), RAW_OBSERVATION))
+ANY_WEATHER_DOCUMENT = MapType(StringType(), MapType(StringType(), ANY_FIELDS))
 
 AIRCRAFT_STATES = record(record(row_seq=LongType(), snapshot_time=LongType()), STATE)
 DOCUMENTS = record(file_name=StringType(), captured_at=TimestampType(), body=StringType())
@@ -71,3 +73,6 @@ AIRPORTS = record(
     airport=StringType(), latitude=DoubleType(), longitude=DoubleType(), station_id=StringType()
 )
 STATIONS = record(station_id=StringType(), latitude=DoubleType(), longitude=DoubleType())
+RUNWAYS = record(
+    runway_id=LongType(), airport=StringType(), heading=LongType(), elevation=DoubleType()
+)

@@ -157,6 +157,14 @@ class Store:
             rows = derive(rows, _key=struct_of(keys)).join(stored, "_key", "left_anti").drop("_key")
         return self.append(table, _in_few_files(table, rows))
 
+    def drop(self, table: Table, partitions: PartitionFilter | None = None) -> None:
+        """Forget the chosen partitions, or the whole table with its columns. The files stay."""
+        if partitions is None:
+            self._tables.pop(table.name, None)
+        else:
+            kept = [name for name in self._subfolders(table) if not partitions(_partition_of(name))]
+            self._record(table, self._schema(table), kept)
+
     def compact(self, min_folders: int = 2, only_new: bool = False) -> None:
         """Merge the folders of each partition that appends have spread over at least so many.
 
@@ -202,6 +210,9 @@ class Store:
         # Rebalancing gives each partition few files, and still splits a large one across tasks.
         balanced = derive(rows, part=table.partition_by).hint("rebalance", "part")
         balanced.write.partitionBy("part").parquet(target)
+        return self._parts(table, write_id)
+
+    def _parts(self, table: Table, write_id: str) -> list[str]:
         names = self._folder.names(f"{table.folder}/{write_id}")
         return [f"{write_id}/{name}" for name in names if name.startswith("part=")]
 
@@ -213,12 +224,14 @@ class Store:
         self._version += 1
 
     def superseded(self) -> list[str]:
-        """Folders of earlier or abandoned writes that no current table uses."""
+        """Earlier or abandoned writes, and single partitions, that no current table uses."""
         unused = []
         for table in map(Table, self._tables):
-            used = {subfolder.split("/")[0] for subfolder in self._subfolders(table)}
+            used = set(self._subfolders(table))
+            writes_in_use = {subfolder.split("/")[0] for subfolder in used}
             for write_id in self._folder.names(table.folder):
                 version = write_id.split("-")[0]
-                if write_id not in used and version.isdigit() and int(version) <= self._version:
-                    unused.append(f"{self.location}/{table.folder}/{write_id}")
+                if version.isdigit() and int(version) <= self._version:
+                    own = self._parts(table, write_id) if write_id in writes_in_use else [write_id]
+                    unused += [f"{self.location}/{table.folder}/{n}" for n in own if n not in used]
         return unused

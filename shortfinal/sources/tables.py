@@ -79,3 +79,8 @@ class DataFolder:
     def stations(self) -> DataFrame:
         """Positions of the weather stations."""
         return self._read("stations", schemas.STATIONS)
+
+    @property
+    def runways(self) -> DataFrame:
+        """Each usable direction of each runway, with its heading and elevation."""
+        return self._read("runways", schemas.RUNWAYS)

@@ -9,6 +9,7 @@ from shortfinal.analytics.file_quality import audit_files
 from shortfinal.jobs import capture
 from shortfinal.jobs.convert import UnreadableInputError, convert_states, convert_weather
 from shortfinal.jobs.outputs import REJECTED_STATE_FILES, REJECTED_WEATHER, STATES, WEATHER
+from shortfinal.operators.fields import field_readings
 from shortfinal.operators.snapshots import parse_polls, parse_weather
 from shortfinal.plans import steps
 from shortfinal.settings import BoundingBox
@@ -52,6 +53,54 @@ def test_a_document_cut_off_anywhere_is_unreadable(spark):
         assert values(parse(cuts).where("readable"), "length") == [(len(body),)]
 
 
+def test_nothing_may_follow_a_document_but_a_mistyped_field_is_only_null(spark):
+    # These bodies are damaged on purpose.
+    sound = '{"timestamp": 1, "states": [{"velocity": 7}]}'
+    tails = [', "x": 1', ', "x": {}', ', "document": ' + sound, "}}", '}, "x": {"y": null']
+    broken = [sound + tail for tail in tails] + [sound.replace("7", bad) for bad in ("NaN", "tru")]
+    mistyped = '{"aircraft_count":"2","timestamp":1,"states":[{"latitude":[1],"velocity":7}]}'
+    polls = parse_polls(frame(spark, [{"body": body} for body in [*broken, mistyped]]))
+    columns = ("aircraft_count", "states[0].latitude", "states[0].velocity")
+    assert values(polls.where("readable"), *columns) == [(None, None, 7)]
+
+
+def test_an_archived_poll_keeps_exactly_its_own_fields(spark, tmp_path, poll_files, open_store):
+    archive = tmp_path / "archive"
+    report = capture.archive_polls(poll_files, str(archive), open_store(), layout="files")
+    assert report == {"unreadable_responses": 2}
+    assert len(list(archive.iterdir())) == 3
+    for path in archive.iterdir():
+        source = tmp_path / "polls" / path.name
+        assert json.loads(path.read_text()) == json.loads(source.read_text())
+
+
+def test_further_weather_fields_reach_the_table(spark, tmp_path, lisbon, open_store):
+    ten, eleven = "2024-01-01T10:00", "2024-01-01T11:00"
+    observed = {
+        9: {ten: {"pressao": 1010, "Gust": 3.5, "gust": "calm", "airport": True, "sky": "7"}},
+        10: {ten: {"never_kept": 1}, eleven: {"sky": 8}},
+    }
+    bodies = {n: {t: {"1210580": seen} for t, seen in own.items()} for n, own in observed.items()}
+    responses = [
+        {"response_id": number, "captured_at": T0 * 10**6, "body": json.dumps(body)}
+        for number, body in bodies.items()
+    ]
+    feed = frame(spark, responses, schemas.WEATHER_FEED)
+    capture.feed_to_weather(feed, lisbon, str(tmp_path / "archive"), open_store())
+
+    stored = open_store().read(WEATHER)
+    assert stored.columns[10:] == ["gust", "airport_", "gust_", "sky"]
+    readings = field_readings(stored)
+    assert readings.count() == 2 * 5
+    assert values(readings.dropna(thresh=4), "field", "reading", "text_reading") == [
+        ("Gust", 3.5, None),
+        ("gust", None, "calm"),
+        ("pressao", 1010, None),
+        ("sky", None, "7"),
+        ("sky", 8, None),
+    ]
+
+
 def test_unreadable_polls_are_set_aside_or_stop_the_job(poll_files, open_store):
     with pytest.raises(UnreadableInputError, match="100104"):
         convert_states(poll_files, open_store(), strict=True)
@@ -98,6 +147,7 @@ def test_a_later_weather_file_fills_a_null_but_corrects_nothing(spark, tmp_path,
         convert_weather(documents, open_store(), strict=True)
 
     report = convert_weather(documents, open_store())
+    assert report.pop("columns") == 10
     assert report == {"rows": 3, "airports": ["LIS", "OPO"], "null_observations": 1, "set_aside": 2}
     in_stored_order = open_store().read(WEATHER).select("airport", "temperatura").collect()
     assert in_stored_order == [("LIS", -99), ("LIS", 20), ("OPO", None)]

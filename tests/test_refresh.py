@@ -13,7 +13,17 @@ from shortfinal.plans.definitions import definition
 from shortfinal.settings import PORTO
 from shortfinal.sources.documents import read_documents
 from shortfinal.sources.tables import airport_table
-from tests.builders import T0, poll_body, state, states, stopped_at_commit, values, write_folder
+from tests.builders import (
+    T0,
+    frame,
+    poll_body,
+    state,
+    states,
+    stopped_at_commit,
+    track,
+    values,
+    write_folder,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 _EARLY_FILES = "file_name < 'states_20250101_000000_odd070'"
@@ -54,6 +64,12 @@ def test_each_file_is_appended_exactly_once(rough, open_store):
     assert_same_rows(refresh.archive_by_day(open_store().read(STATES)), expected)
 
 
+def test_a_name_offered_twice_is_loaded_once(spark, open_store):
+    body = poll_body(state(0, "A"))
+    offer = frame(spark, [{"file_name": "a", "body": text} for text in (body, body[:-1], body)])
+    assert refresh.append_states(offer, open_store()) == {"rows": 1, "files": 1}
+
+
 def test_files_of_the_initial_archive_count_as_loaded(rough, open_store):
     converted = flatten_states(parse_polls(rough.state_documents))
     assert refresh.append_states(rough.state_documents, open_store(), converted)["rows"] == 0
@@ -132,3 +148,35 @@ def test_daily_runs_add_up_to_a_full_rebuild(rough, open_store):
         refresh.rebuild_day(*inputs, open_store(), date(2025, 3, day))
     stored = open_store().read(refresh.DAILY_ANALYTICAL).drop("utc_date")
     assert_same_rows(stored, with_landing_weather(rough.approaches, rough.weather))
+
+
+def _three_days() -> list[dict]:
+    """A visit on each day, and a session that lands before a midnight and bounces after it."""
+    midnight = 14 * 3600
+    visits = [row for day in range(3) for row in track("AG", day * 86400)]
+    bouncing = track("AGAG", midnight - 120, icao24="b")
+    return visits + bouncing + track("AAG", midnight - 60, icao24="c")
+
+
+def test_a_daily_run_reads_older_states_only_after_a_late_one(spark, rough, lisbon, open_store):
+    def rebuilt(rows: list[dict], day: int) -> list[tuple]:
+        inputs = (states(spark, rows), lisbon, rough.weather)
+        refresh.rebuild_day(*inputs, open_store(), date(2024, 1, day))
+        stored = open_store().read(refresh.DAILY_ANALYTICAL).where(f"day(utc_date) = {day}")
+        return values(stored, "icao24", "session", "points")
+
+    rows = _three_days()
+    assert rebuilt(rows, 1) == [("a00001", 1, 2), ("b", 1, 2)]
+    without_first_day = [row for row in rows if row["snapshot_time"] >= T0 + 14 * 3600]
+    assert rebuilt(without_first_day, 2) == [("a00001", 2, 2), ("c", 1, 3)]
+    assert rebuilt([*rows, state(9000, "A")], 3) == [("a00001", 4, 2)]
+
+
+def test_an_upsert_needs_no_states_before_the_day_of_its_files(spark, lisbon, open_store):
+    rows = _three_days()
+    late = frame(spark, [{"file_name": "a", "body": poll_body(state(2 * 86400 + 30, "A"))}])
+    refresh.upsert_approaches(late.limit(0), lisbon, open_store(), states(spark, rows))
+    last_day = states(spark, rows).where(f"snapshot_time >= {T0 + 2 * 86400}")
+    refresh.upsert_approaches(late, lisbon, open_store(), last_day)
+    changes = open_store().read(refresh.APPROACH_CHANGES)
+    assert values(changes, "change", "session", "points") == [("updated", 3, 3)]

@@ -4,13 +4,18 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from shortfinal import cluster
+from shortfinal.analytics.file_quality import file_totals, profile_files
+from shortfinal.jobs.convert import convert_states, convert_weather
 from shortfinal.operators.approaches import cut_pieces
+from shortfinal.operators.proximity import near_airports
 from shortfinal.operators.tracks import track_points
 from shortfinal.plans.catalog import QUERIES
-from shortfinal.settings import DEFAULT_LIMITS
-from tests.builders import NEAR, T0
+from shortfinal.settings import DEFAULT_LIMITS, Airport
+from shortfinal.sources.tables import airport_table
+from tests.builders import NEAR, T0, frame
 
 # The JVM never compiles a method of more bytes than this.
 JIT_LIMIT = 8000
@@ -37,7 +42,8 @@ def fixed_plans(spark):
         ("approach_summary", 2, 1),
         ("landing_events", 2, 1),
         ("session_outcomes", 2, 1),
-        ("position_jumps", 2, 1),
+        ("position_jumps", 3, 1),
+        ("pack_weather_snapshots", 0, 0),
         ("close_encounters", 3, 1),
         ("late_states", 8, 2),
     ],
@@ -52,6 +58,61 @@ def test_plans_are_lean(fixed_plans, rough_dir, name, shuffles, state_scans):
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", _plan(rows, "codegen")))) < JIT_LIMIT
 
 
+@pytest.mark.parametrize(
+    ("name", "south", "east"),
+    [
+        ("filter_radius", "38.41", "-8.66"),
+        ("project_reports", "38.41", "-8.66"),
+        ("pack_state_snapshots", "36.9", "-6.0"),
+    ],
+)
+def test_a_box_reaches_the_scan(fixed_plans, rough_dir, name, south, east):
+    plan = _plan(QUERIES[name](fixed_plans, rough_dir), "formatted")
+    (pushed,) = re.findall(r"PushedFilters: .*latitude.*", plan)
+    assert f"GreaterThanOrEqual(latitude,{south}" in pushed
+    assert f"LessThanOrEqual(longitude,{east}" in pushed
+
+
+@pytest.mark.parametrize(
+    ("site", "position"),
+    [
+        ((89.9, 0.0), (89.9, 180.0)),
+        ((-16.0, 179.9), (-16.0, -179.9)),
+        ((88.0, 10.0), (88.03, 20.2)),
+    ],
+)
+def test_the_box_loses_nothing_near_a_pole_or_longitude_180(spark, site, position):
+    positions = frame(spark, [dict(zip(("latitude", "longitude"), position))])
+    assert near_airports(positions, airport_table(spark, Airport("XXX", *site)), 40).count() == 1
+
+
+def test_only_far_rows_go_through_python(fixed_plans, rough_dir):
+    plan = _plan(QUERIES["distance_to_airport"](fixed_plans, rough_dir))
+    assert re.search(r"ArrowEvalPython.*Filter [^\n]*distance_km#\d+ > 600", plan, re.DOTALL)
+
+
+def test_raw_files_are_read_once_and_never_copied(spark, rough, open_store):
+    reads, copied = spark.sparkContext.accumulator(0), []
+    noted = F.udf(lambda body: reads.add(1) or body)
+    polls, weather = (
+        documents.withColumn("body", F.explode(F.array(noted("body"))))
+        for documents in (rough.state_documents, rough.weather_documents)
+    )
+    checkpoint = type(polls).checkpoint
+
+    def watched(rows):
+        copied.extend(rows.columns)
+        return checkpoint(rows)
+
+    with mock.patch.object(type(polls), "checkpoint", watched):
+        file_totals(polls).collect()
+        profile_files(polls, rough.airports).collect()
+        convert_states(polls, open_store())
+        convert_weather(weather, open_store())
+    assert reads.value == 3 * rough.state_documents.count() + rough.weather_documents.count()
+    assert not {"body", "document", "states", "state_no"} & set(copied)
+
+
 def test_a_flickering_endless_track_shrinks_to_a_few_pieces_per_hour(spark, lisbon):
     hours = 50
     vehicles = spark.range(200_000).selectExpr(
@@ -75,11 +136,21 @@ def test_only_few_rows_are_broadcast(fixed_plans):
     assert "Broadcast" not in joined(20_001)
 
 
+def test_long_values_are_not_broadcast(fixed_plans):
+    def joined(width: int) -> str:
+        side = fixed_plans.range(20_000).selectExpr("id", f"array(repeat('x', {width})) AS text")
+        side = cluster.broadcast_if_small(side, max_bytes=10**6)
+        return _plan(fixed_plans.range(9).join(side, "id"))
+
+    assert "BroadcastHashJoin" in joined(8)
+    assert "Broadcast" not in joined(1000)
+
+
 def test_size_estimates_stay_bounded_in_a_loop_of_self_joins(spark):
     rows = spark.range(1000)
     for _ in range(10):
-        rows = cluster.checkpoint(rows.join(rows.alias("other"), "id"))
-        assert cluster.estimated_bytes(rows) <= cluster.ABSURD_BYTES
+        rows = cluster.materialize(rows.join(rows.alias("other"), "id"))
+        assert cluster.estimated_bytes(rows) <= cluster.TINY_TABLE_BYTES
     assert rows.count() == 1000
 
 

@@ -42,6 +42,15 @@ def test_replacing_partitions_leaves_the_others_and_can_empty_one(spark, open_st
         store.replace(NUMBERS, spark.range(3), among([1]))
 
 
+def test_a_replaced_partition_is_superseded_while_its_siblings_stay(spark, open_store):
+    store = open_store()
+    store.replace(NUMBERS, spark.range(6))
+    replaced = store.folders(NUMBERS)[1]
+    store.replace(NUMBERS, spark.range(10, 11), among([1]))
+    store.commit()
+    assert store.superseded() == [replaced]
+
+
 def test_an_empty_table_keeps_its_columns(spark, open_store):
     store = open_store()
     rows = spark.range(0).selectExpr("id", "struct(id) AS nested")
