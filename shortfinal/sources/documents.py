@@ -64,17 +64,14 @@ def empty_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def watch_documents(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
+def watch_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the JSON files that arrive in a folder. Files must appear complete."""
-    return _scan_files(stream_reader(spark, files_per_batch), folder)
+    return _scan_files(stream_reader(spark), folder)
 
 
-def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+def stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader for file streams that accepts files however old they are."""
-    reader = spark.readStream.option("maxFileAge", _NO_FILE_IS_TOO_OLD)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return spark.readStream.option("maxFileAge", _NO_FILE_IS_TOO_OLD)
 
 
 def _list_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -102,7 +99,7 @@ def archive_documents(documents: DataFrame, location: str, layout: str = "lines"
     """Add one-line JSON documents to an archive. Names that it already holds are left alone.
 
     A stopped run leaves whole documents only, so running it again completes the archive. Each
-    task writes one file of lines per day, so the documents should be partitioned by time.
+    task writes one file of lines for every day that it holds.
     """
     if layout == "files":
         write_files(documents, location)

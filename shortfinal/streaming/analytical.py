@@ -5,7 +5,8 @@ touches to the start of its oldest slice for them, and replays their stored poin
 
 To avoid replaying a session from its beginning, which for a ground vehicle may be months back,
 the store keeps the session's *progress* after every piece: all pieces so far, merged into one.
-The work of a batch then depends on how late its states are, not on the length of the history.
+The work of a batch then depends on how late its states are, not on the length of the history,
+and it rewrites only the days on which a row changes.
 """
 
 from functools import partial
@@ -17,6 +18,7 @@ from shortfinal import schemas
 from shortfinal.cluster import broadcast_if_small, checkpoint
 from shortfinal.functions.expressions import UP_TO_HERE, derive, double, named, over, struct_of
 from shortfinal.functions.times import floor_to, partition_day
+from shortfinal.jobs.outputs import airport_fingerprint
 from shortfinal.operators.approaches import (
     DURABLE_KEY,
     MERGED_PIECE,
@@ -36,8 +38,9 @@ from shortfinal.operators.weather import (
     with_landing_weather,
 )
 from shortfinal.settings import DEFAULT_LIMITS, Limits
+from shortfinal.sources.changes import replace_rows
 from shortfinal.sources.store import Store, Table, days_from
-from shortfinal.streaming.batches import into_store
+from shortfinal.streaming.batches import DELIVERY, into_store
 
 LIVE_ANALYTICAL = Table("live_approaches_weather", partition_day("event_time"))
 TRACK_POINTS = Table("track_points", partition_day("snapshot_time"))
@@ -60,11 +63,16 @@ def analytical_tracker(
     The two streams form one query, so they share one checkpoint and never write at the same time.
     Either may arrive in any order.
     """
-    both = states.selectExpr(*schemas.AIRCRAFT_STATES.names).unionByName(
-        observations.selectExpr("struct(*) AS weather"), allowMissingColumns=True
-    )
+
+    def feed(stream: DataFrame, *columns: str) -> DataFrame:
+        return stream.selectExpr(*columns, *{DELIVERY}.intersection(stream.columns))
+
+    weather = feed(observations, f"{struct_of(schemas.WEATHER_OBSERVATIONS.names)} AS weather")
+    states = feed(states, *schemas.AIRCRAFT_STATES.names)
+    both = states.unionByName(weather, allowMissingColumns=True)
     step = partial(_apply_batch, airports=airports, limits=limits)
-    return into_store(both, output, "approaches_weather", step, limits)
+    parameters = (limits, airport_fingerprint(airports))
+    return into_store(both, output, "approaches_weather", step, parameters)
 
 
 def _apply_batch(batch: DataFrame, store: Store, airports: DataFrame, limits: Limits) -> None:
@@ -76,18 +84,22 @@ def _apply_batch(batch: DataFrame, store: Store, airports: DataFrame, limits: Li
     rewinds = broadcast_if_small(rewinds)
 
     fresh = _replay(store, rewinds, states_since, limits)
-    weather_since = _add_weather(batch.selectExpr("weather.*"), store)
+    new_hours = _add_weather(batch.selectExpr("weather.*"), store)
+    weather_since = new_hours.selectExpr("unix_seconds(min(weather_time))").first()[0]
     weather = spread_measures(first_observations(store.read(FIRST_OBSERVATIONS)))
 
     # An approach's weather hour never lies after its event, so new weather affects no earlier day.
     days = days_from(min((t for t in (states_since, weather_since) if t is not None), default=None))
-    settled = (
-        store.read(LIVE_ANALYTICAL, days, if_absent=fresh.schema)
-        .join(rewinds, [*TRACK], "left")
-        .where("since IS NULL OR event_time < since")
+    fresh = with_landing_weather(fresh, weather)
+    stored = store.read(LIVE_ANALYTICAL, days, if_absent=fresh.schema)
+    affected = (
+        stored.join(rewinds, [*TRACK], "left")
+        .join(derive(new_hours, has_news="true"), [*WEATHER_KEY], "left")
+        .where("event_time >= since OR has_news")
     )
-    approaches = settled.selectExpr(*fresh.columns).union(fresh)
-    store.replace(LIVE_ANALYTICAL, with_landing_weather(approaches, weather), days)
+    settled = affected.where("since IS NULL OR event_time < since").select(*DURABLE_KEY, *SUMMARY)
+    refreshed = fresh.union(with_landing_weather(settled, weather))
+    replace_rows(store, LIVE_ANALYTICAL, affected.select(*fresh.columns), refreshed)
 
 
 def _replay(store: Store, rewinds: DataFrame, earliest: int | None, limits: Limits) -> DataFrame:
@@ -98,13 +110,10 @@ def _replay(store: Store, rewinds: DataFrame, earliest: int | None, limits: Limi
     piece_columns = [*TRACK, *MERGED_PIECE]
 
     days = days_from(earliest, limits.gap_seconds)
-    settled = (
-        store.read(SESSION_PROGRESS, days, if_absent=pieces.selectExpr(*piece_columns).schema)
-        .join(rewinds, [*TRACK], "left")
-        .where("since IS NULL OR last_time < since")
-    )
+    stored = store.read(SESSION_PROGRESS, days, if_absent=pieces.selectExpr(*piece_columns).schema)
+    rewound = stored.join(rewinds, [*TRACK])
     so_far = (
-        settled.where("since IS NOT NULL")
+        rewound.where("last_time < since")
         .groupBy(*TRACK, "since")
         .agg(*named(piece=f"max_by({struct_of(MERGED_PIECE)}, struct(last_time, points))"))
         .selectExpr(*TRACK, "piece.*", "since", "NULL AS slice")
@@ -115,15 +124,15 @@ def _replay(store: Store, rewinds: DataFrame, earliest: int | None, limits: Limi
     up_to_piece = over(SESSION, ["piece_no"], UP_TO_HERE)
     progress = derive(marked, **{name: f"{f} {up_to_piece}" for name, f in MERGED_PIECE.items()})
     progress = progress.where("last_time >= since").selectExpr(*piece_columns)
-    store.replace(SESSION_PROGRESS, settled.selectExpr(*piece_columns).union(progress), days)
+    outdated = rewound.where("last_time >= since").selectExpr(*piece_columns)
+    replace_rows(store, SESSION_PROGRESS, outdated, progress)
     return summarise(marked.where("event_time >= since")).selectExpr(*DURABLE_KEY, *SUMMARY)
 
 
-def _add_weather(observations: DataFrame, store: Store) -> int | None:
-    """Store the observations that are now their hour's first; return the earliest such hour."""
+def _add_weather(observations: DataFrame, store: Store) -> DataFrame:
+    """Store the observations that are now their hour's first; return those airport hours."""
     arrived = first_observations(valid_observations(observations))
     known = store.read(FIRST_OBSERVATIONS, if_absent=arrived.schema).groupBy(*WEATHER_KEY)
     compared = arrived.join(known.agg(*named(known_from="min(file_name)")), [*WEATHER_KEY], "left")
     earlier = compared.where("known_from IS NULL OR file_name < known_from").drop("known_from")
-    added = store.append(FIRST_OBSERVATIONS, earlier)
-    return added.selectExpr("unix_seconds(min(weather_time))").first()[0]
+    return store.append(FIRST_OBSERVATIONS, earlier).select(*WEATHER_KEY)

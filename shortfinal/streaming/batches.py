@@ -1,25 +1,42 @@
-"""Applying micro-batches to a store exactly once."""
+"""Applying micro-batches to a store exactly once.
 
-from collections.abc import Callable
+Spark's own limit on files per batch takes them by modification time, and bulk copies and object
+stores give many files the same. So a stream here always takes all files that have arrived, and
+``into_store`` divides them by name.
+"""
+
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from shortfinal.cluster import checkpoint
+from shortfinal.cluster import checkpoint, materialize
+from shortfinal.functions.expressions import derive
 from shortfinal.sources.documents import stream_reader
 from shortfinal.sources.store import PartitionFilter, Store, Table, touched_by
 
 # A long-running stream merges its appends whenever a partition has gathered this many.
 MAX_APPENDED_FOLDERS = 100
 
+# The column by which a stream asks to be divided: each row's file, and the files per batch.
+DELIVERY = "_delivery"
+
+
+def in_batches(stream: DataFrame, file: str, files_per_batch: int | None) -> DataFrame:
+    """Have ``into_store`` commit so many files at a time, in order of the SQL text ``file``."""
+    if not files_per_batch:
+        return stream
+    return derive(stream, **{DELIVERY: f"struct({file} AS file, {files_per_batch:d} AS files)"})
+
 
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder or its subfolders."""
-    reader = stream_reader(spark, files_per_batch).schema(schema)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    stream = stream_reader(spark).schema(schema).parquet(folder, recursiveFileLookup=True)
+    return in_batches(stream, "_metadata.file_path", files_per_batch)
 
 
 def into_store(
@@ -31,9 +48,9 @@ def into_store(
 ) -> DataStreamWriter:
     """A writer that passes each batch to ``step`` and commits whatever that wrote.
 
-    After a failure Spark offers the last batch again. If its number is already in the store, it
-    is skipped; if not, none of its writes were published. Spark's own checkpoint lies inside the
-    output, so the two always belong together.
+    After a failure Spark offers the last batch again. What the store has noted of it is skipped;
+    of the rest, no write was published. Spark's own checkpoint lies inside the output, so the two
+    always belong together.
 
     Stored state only suits the ``parameters`` that built it, so a restart with others is refused.
     """
@@ -44,15 +61,36 @@ def into_store(
         earlier = store.notes.setdefault(built_with, repr(parameters))
         if earlier != repr(parameters):
             raise ValueError(f"{output} was built with {earlier}; other parameters need a new one")
-        if number > store.notes.get(progress, -1):
-            step(batch, store)
+        if number <= store.notes.get(progress, -1):
+            return
+        for part, last_file in _parts(batch, store.notes.get(f"{progress}_file")):
+            step(part, store)
             store.compact(MAX_APPENDED_FOLDERS, only_new=True)
-            store.commit(**{progress: number})
+            finished = number if last_file is None else number - 1
+            store.commit(**{progress: finished, f"{progress}_file": last_file})
 
     location = f"{output.rstrip('/')}/_checkpoints/{name}"
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", location)
 
 
+def _parts(batch: DataFrame, done: str | None) -> Iterator[tuple[DataFrame, str | None]]:
+    """The batch's files after ``done``, in parts. Each but the last comes with its last file."""
+    if DELIVERY not in batch.columns:
+        yield batch, None
+        return
+    rows, file = materialize(batch), F.col(DELIVERY).file
+    deliveries = checkpoint(rows.select(DELIVERY).dropna().distinct())
+    size = deliveries.selectExpr(f"coalesce(min({DELIVERY}.files), 1)").first()[0]
+    while True:
+        is_waiting = F.lit(True) if done is None else file > done
+        upcoming = deliveries.where(is_waiting).orderBy(file).select(file).take(size + 1)
+        if len(upcoming) <= size:
+            yield rows.where(is_waiting | file.isNull()).drop(DELIVERY), None
+            return
+        done = upcoming[size - 1][0]
+        yield rows.where(is_waiting & (file <= done)).drop(DELIVERY), done
+
+
 def run(writer: DataStreamWriter, every_seconds: int | None = None) -> None:
     """Process what has arrived and end, or with ``every_seconds`` keep going until stopped."""
     if every_seconds is None:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shortfinal.functions.expressions import derive, named, struct_of
 from shortfinal.functions.geodesy import VALID_POSITION
 from shortfinal.functions.times import floor_to, partition_day
+from shortfinal.jobs.outputs import airport_fingerprint
 from shortfinal.operators.proximity import airborne_positions, in_rings, near_airports
 from shortfinal.operators.snapshots import parse_polls
 from shortfinal.operators.tracks import TIME_ORDER, strip_callsigns
@@ -60,8 +61,8 @@ def ring_traffic(
         )
         merge_partials(store, RING_TRAFFIC, windows, add_up)
 
-    needed = states.select("snapshot_time", "latitude", "longitude", "on_ground")
-    parameters = (sorted(radii_km), slide_seconds, slides_per_window)
+    needed = states.drop("row_seq", *set(STATE_FIELDS) - {"latitude", "longitude", "on_ground"})
+    parameters = (sorted(radii_km), slide_seconds, slides_per_window, airport_fingerprint(airports))
     return into_store(needed, output, "ring_traffic", step, parameters)
 
 
@@ -73,8 +74,10 @@ def latest_positions(states: DataFrame, output: str) -> DataStreamWriter:
     columns = ["row_seq", "snapshot_time", *STATE_FIELDS]
 
     def step(batch: DataFrame, store: Store) -> None:
-        stored = store.read(LATEST_POSITIONS, if_absent=batch.schema)
-        aircraft = stored.unionByName(batch).groupBy("icao24")
+        located = batch.where(f"icao24 IS NOT NULL AND {VALID_POSITION}").selectExpr(*columns)
+        counted = derive(located, first_time="snapshot_time", states="1L")
+        stored = store.read(LATEST_POSITIONS, if_absent=counted.schema)
+        aircraft = stored.unionByName(counted).groupBy("icao24")
         merged = aircraft.agg(
             *named(
                 newest=f"max_by({struct_of(columns)}, {struct_of(TIME_ORDER)})",
@@ -85,9 +88,7 @@ def latest_positions(states: DataFrame, output: str) -> DataStreamWriter:
         positions = merged.selectExpr("newest.*", "first_time", "states")
         store.replace(LATEST_POSITIONS, strip_callsigns(positions))
 
-    located = states.where(f"icao24 IS NOT NULL AND {VALID_POSITION}").selectExpr(*columns)
-    counted = derive(located, first_time="snapshot_time", states="1L")
-    return into_store(counted, output, "latest_positions", step)
+    return into_store(states, output, "latest_positions", step)
 
 
 def feed_health(documents: DataFrame, output: str, window_seconds: int = 300) -> DataStreamWriter:
@@ -97,12 +98,17 @@ def feed_health(documents: DataFrame, output: str, window_seconds: int = 300) ->
     time, and the health table is derived from them.
     """
     sums = {name: f"coalesce(sum({name}), 0)" for name in _HEALTH_COUNTERS}
+    window_start = f"timestamp_seconds({floor_to('unix_seconds(captured_at)', window_seconds)})"
+    counters = {name: f"bigint({text})" for name, text in _HEALTH_COUNTERS.items()}
 
     def per_poll(counts: DataFrame) -> DataFrame:
         return counts.groupBy("window_start", "snapshot_time").agg(*named(**sums))
 
     def step(batch: DataFrame, store: Store) -> None:
-        days = merge_partials(store, POLL_HEALTH, batch, per_poll)
+        files = parse_polls(batch).select(
+            *named(window_start=window_start, snapshot_time="snapshot_time", **counters)
+        )
+        days = merge_partials(store, POLL_HEALTH, files, per_poll)
         windows = store.read(POLL_HEALTH, days).groupBy("window_start")
         health = windows.agg(*named(polls="count(snapshot_time)", **sums)).selectExpr(
             "window_start",
@@ -116,9 +122,4 @@ def feed_health(documents: DataFrame, output: str, window_seconds: int = 300) ->
         )
         store.replace(FEED_HEALTH, health, days)
 
-    window_start = f"timestamp_seconds({floor_to('unix_seconds(captured_at)', window_seconds)})"
-    counters = {name: f"bigint({text})" for name, text in _HEALTH_COUNTERS.items()}
-    files = parse_polls(documents).select(
-        *named(window_start=window_start, snapshot_time="snapshot_time", **counters)
-    )
-    return into_store(files, output, "feed_health", step, window_seconds)
+    return into_store(documents, output, "feed_health", step, window_seconds)

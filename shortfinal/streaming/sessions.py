@@ -1,8 +1,8 @@
 """Sessions and landing alerts from a stream of states.
 
 Both jobs keep a table of sessions, partitioned by the day on which a session was last heard. A
-batch can only affect sessions that were heard at most one gap before its oldest state, so it
-reads and rewrites those days alone.
+batch can only affect sessions that were heard at most one gap before its oldest state. It reads
+those of its own tracks, and rewrites only the days on which one of them changes.
 """
 
 from functools import partial
@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from shortfinal.cluster import checkpoint
+from shortfinal.cluster import broadcast_if_small, checkpoint
 from shortfinal.functions.expressions import BEFORE_HERE, UP_TO_HERE, derive, named, over
 from shortfinal.functions.times import floor_to, partition_day
+from shortfinal.jobs.outputs import airport_fingerprint
 from shortfinal.operators.ordered import MIN, with_running
 from shortfinal.operators.proximity import near_airports
 from shortfinal.operators.tracks import (
@@ -27,6 +28,7 @@ from shortfinal.operators.tracks import (
     with_slice,
 )
 from shortfinal.settings import DEFAULT_LIMITS, Limits
+from shortfinal.sources.changes import replace_rows
 from shortfinal.sources.store import Store, Table, days_from
 from shortfinal.streaming.batches import into_store
 
@@ -46,7 +48,12 @@ def session_tracker(
 ) -> DataStreamWriter:
     """Keep one row per session. A late state may extend a session or join two into one."""
     step = partial(_merge_sessions, airports=airports, limits=limits)
-    return into_store(states, output, "sessions", step, limits)
+    return into_store(states, output, "sessions", step, (limits, airport_fingerprint(airports)))
+
+
+def _of_tracks(sessions: DataFrame, arrived: DataFrame) -> DataFrame:
+    tracks = broadcast_if_small(arrived.select(*TRACK).distinct())
+    return sessions.join(tracks, [*TRACK], "left_semi")
 
 
 def _merge_sessions(batch: DataFrame, store: Store, airports: DataFrame, limits: Limits) -> None:
@@ -65,7 +72,8 @@ def _merge_sessions(batch: DataFrame, store: Store, airports: DataFrame, limits:
         ).drop("slice")
     )
     days = days_from(arrived.selectExpr("min(first_time)").first()[0], limits.gap_seconds)
-    spans = store.read(SESSIONS, days, if_absent=arrived.schema).unionByName(arrived)
+    known = _of_tracks(store.read(SESSIONS, days, if_absent=arrived.schema), arrived)
+    spans = known.unionByName(arrived)
 
     heard_until = f"max(last_time) {over(TRACK, ['first_time'], BEFORE_HERE)}"
     spans = derive(spans, opens=f"IF(first_time - {heard_until} <= {limits.gap_seconds}, 0, 1)")
@@ -80,7 +88,7 @@ def _merge_sessions(batch: DataFrame, store: Store, airports: DataFrame, limits:
             min_distance="min(min_distance)",
         )
     )
-    store.replace(SESSIONS, merged.drop("session"), days)
+    replace_rows(store, SESSIONS, known, merged.drop("session"))
 
 
 def landing_alerts(
@@ -89,10 +97,12 @@ def landing_alerts(
     """Append one alert per session, in the batch that brings its landing, and never revise it.
 
     To that end a state counts only if it is newer than every state of its track that arrived
-    before it. Batches must follow the order of ``row_seq``.
+    before it. Batches must follow the order of ``row_seq``; one that reaches back is refused,
+    since it could have changed an alert.
     """
     step = partial(_raise_alerts, airports=airports, limits=limits)
-    return into_store(states, output, "landing_alerts", step, limits)
+    parameters = (limits, airport_fingerprint(airports))
+    return into_store(states, output, "landing_alerts", step, parameters)
 
 
 def _raise_alerts(batch: DataFrame, store: Store, airports: DataFrame, limits: Limits) -> None:
@@ -100,8 +110,14 @@ def _raise_alerts(batch: DataFrame, store: Store, airports: DataFrame, limits: L
     # Only the first state of a track and time can count, so repeats collapse before the shuffle.
     first = {name: f"min_by({name}, row_seq)" for name in ("row_seq", "on_ground", "distance_km")}
     points = checkpoint(points.groupBy(*TRACK, "snapshot_time").agg(*named(**first)))
-    days = days_from(points.selectExpr("min(snapshot_time)").first()[0], limits.gap_seconds)
-    known = store.read(ALERT_SESSIONS, days, if_absent=StructType.fromDDL(_ALERT_SESSION))
+    extremes = points.selectExpr("min(snapshot_time)", "min(row_seq)", "max(row_seq)")
+    oldest, first_seq, last_seq = extremes.first()
+    if first_seq is not None:
+        if first_seq < store.notes.get("alerts_row_seq", first_seq):
+            raise ValueError(f"row_seq {first_seq} arrived after {store.notes['alerts_row_seq']}")
+        store.notes["alerts_row_seq"] = last_seq
+    days, schema = days_from(oldest, limits.gap_seconds), StructType.fromDDL(_ALERT_SESSION)
+    known = _of_tracks(store.read(ALERT_SESSIONS, days, if_absent=schema), points)
 
     sessions = checkpoint(_continue_sessions(_in_time(points, known, limits), known, limits))
     alerts = sessions.where("event IS NOT NULL AND NOT alerted").selectExpr(
@@ -114,7 +130,7 @@ def _raise_alerts(batch: DataFrame, store: Store, airports: DataFrame, limits: L
     )
     store.append(LANDING_ALERTS, alerts)
     updated = derive(sessions, alerted="alerted OR event IS NOT NULL").selectExpr(*known.columns)
-    store.replace(ALERT_SESSIONS, updated, days)
+    replace_rows(store, ALERT_SESSIONS, known, updated)
 
 
 def _in_time(points: DataFrame, known: DataFrame, limits: Limits) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 from collections import defaultdict
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,7 +20,8 @@ from shortfinal.operators.proximity import airborne_positions, in_rings, near_ai
 from shortfinal.operators.snapshots import parse_polls
 from shortfinal.operators.tracks import SESSION, strip_callsigns
 from shortfinal.plans.definitions import definition
-from shortfinal.settings import Limits
+from shortfinal.settings import PORTO, Limits
+from shortfinal.sources.tables import airport_table
 from shortfinal.streaming import analytical, ingest, monitors, sessions
 from shortfinal.streaming.batches import run, watch_parquet
 from tests.builders import T0, state, states, stopped_at_commit, track, values, write_folder
@@ -33,16 +35,16 @@ def output(open_store) -> str:
 
 @pytest.fixture
 def arriving(spark, rough_dir, tmp_path):
-    """Makes a stream that delivers a table in a given order, one part per batch."""
+    """Makes a stream that delivers a table in a given order, one equally old file per batch."""
 
     def stream(table: str, schema, order: str | list, parts: int = 4):
         rows = pq.read_table(f"{rough_dir}/{table}.parquet").sort_by(order)
         (tmp_path / table).mkdir()
         size = -(-len(rows) // parts)
-        for number in range(parts):
+        for number in reversed(range(parts)):
             path = tmp_path / table / f"{number}.parquet"
             pq.write_table(rows.slice(number * size, size), path)
-            os.utime(path, (T0 + number, T0 + number))
+            os.utime(path, (T0, T0))
         return watch_parquet(spark, str(tmp_path / table), schema, files_per_batch=1)
 
     return stream
@@ -60,11 +62,11 @@ def _run_with_a_failure(writer) -> None:
 
 
 def _unpack(table: str, folder: Path, rows: slice) -> str:
-    """Save documents as files whose modification times are years old and rise with their names."""
+    """Save documents as files that all have the same modification time, years ago."""
     documents = pq.read_table(table).sort_by("file_name").to_pylist()
-    for place, document in list(enumerate(documents))[rows]:
+    for document in documents[rows]:
         write_folder(folder, {document["file_name"]: document["body"]})
-        os.utime(folder / document["file_name"], (T0 + place * 86400,) * 2)
+        os.utime(folder / document["file_name"], (T0, T0))
     return str(folder)
 
 
@@ -163,9 +165,11 @@ def test_an_alert_comes_with_its_ground_row_and_stays(spark, lisbon, tmp_path, o
     inbox = write_folder(tmp_path / "in", {})
     stream = watch_parquet(spark, inbox, schemas.AIRCRAFT_STATES)
     query = sessions.landing_alerts(stream, lisbon, output).start()
+    arrivals = count()
 
     def after(*rows: dict) -> list[tuple]:
-        states(spark, list(rows)).coalesce(1).write.mode("append").parquet(inbox)
+        numbered = [{**row, "row_seq": next(arrivals)} for row in rows]
+        states(spark, numbered).coalesce(1).write.mode("append").parquet(inbox)
         query.processAllAvailable()
         return values(open_store().read(sessions.LANDING_ALERTS), f"snapshot_time - {T0}", "points")
 
@@ -179,6 +183,37 @@ def test_an_alert_comes_with_its_ground_row_and_stays(spark, lisbon, tmp_path, o
     states(spark, track("A", 300)).write.mode("append").parquet(inbox)
     with pytest.raises(StreamingQueryException, match="other parameters"):
         run(sessions.landing_alerts(stream, lisbon, output, Limits(gap_seconds=900)))
+    with pytest.raises(StreamingQueryException, match="other parameters"):
+        run(sessions.landing_alerts(stream, airport_table(spark, PORTO), output))
+    with pytest.raises(StreamingQueryException, match="row_seq 0 arrived after 5"):
+        run(sessions.landing_alerts(stream, lisbon, output))
+
+
+@pytest.mark.parametrize("job", ["sessions", "alerts", "analytical"])
+def test_a_late_visit_leaves_the_other_nine_days_alone(spark, lisbon, tmp_path, open_store, job):
+    inbox, output = write_folder(tmp_path / "in", {}), open_store().location
+    stream = watch_parquet(spark, inbox, schemas.AIRCRAFT_STATES)
+    weather = watch_parquet(spark, write_folder(tmp_path / "no", {}), schemas.WEATHER_OBSERVATIONS)
+    writer, *tables = {
+        "sessions": (sessions.session_tracker(stream, lisbon, output), sessions.SESSIONS),
+        "alerts": (sessions.landing_alerts(stream, lisbon, output), sessions.ALERT_SESSIONS),
+        "analytical": (
+            analytical.analytical_tracker(stream, weather, lisbon, output),
+            analytical.LIVE_ANALYTICAL,
+            analytical.SESSION_PROGRESS,
+        ),
+    }[job]
+
+    def folders_after(rows: list[dict]) -> set[str]:
+        states(spark, rows).coalesce(1).write.mode("append").parquet(inbox)
+        run(writer)
+        return {folder for table in tables for folder in open_store().folders(table)}
+
+    before = folders_after([row for day in range(10) for row in track("AG", day * 86400)])
+    late = [row | {"row_seq": 99 + n} for n, row in enumerate(track("AG", icao24="b"))]
+    after = folders_after(late)
+    assert len(before) == len(after) == 10 * len(tables)
+    assert [folder[-10:] for folder in after - before] == ["2024-01-01"] * len(tables)
 
 
 def test_ring_traffic_ignores_a_replayed_batch(rough, state_stream, output, open_store):
