@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from shortfinal.analytics.trajectories import DISRUPTION_COLUMNS, with_disruptions
 from shortfinal.cluster import checkpoint
-from shortfinal.functions.expressions import derive, longs, named
+from shortfinal.functions.expressions import derive, double, longs, named
 from shortfinal.functions.geodesy import VALID_POSITION
 from shortfinal.functions.measures import HAS_READING, HAS_WEATHER, reading
 from shortfinal.functions.times import utc_date
@@ -18,7 +18,11 @@ from shortfinal.operators.approaches import (
     mark_events,
     marked_pieces,
 )
-from shortfinal.operators.proximity import airborne_positions, near_airports
+from shortfinal.operators.proximity import (
+    airborne_positions,
+    near_airports,
+    with_candidate_airports,
+)
 from shortfinal.operators.tracks import SESSION, TRACK, is_landing, track_points
 from shortfinal.operators.weather import WEATHER_KEY, with_landing_weather
 from shortfinal.settings import DEFAULT_LIMITS, Limits
@@ -72,10 +76,14 @@ def stage_counts(
     states: DataFrame, airports: DataFrame, weather: DataFrame, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """``airport, stage, total``: what is left after each stage, for reconciling a run."""
-    overall = states.selectExpr(
-        f"struct(count(*) AS states, count_if({VALID_POSITION}) AS positioned)"
+    candidates = with_candidate_airports(states, airports, limits.approach_km, "true")
+    from_states = named(
+        states="count_if(is_first)",
+        positioned=f"count_if(is_first AND {VALID_POSITION})",
+        nearby=f"count_if(distance_km <= {double(limits.approach_km)})",
     )
-    nearby = near_airports(states, airports, limits.approach_km)
+    nearby = checkpoint(candidates.groupBy("airport").agg(*from_states))
+    overall = nearby.selectExpr("struct(sum(states) AS states, sum(positioned) AS positioned)")
 
     landing = is_landing(limits)
     pieces = marked_pieces(
@@ -103,7 +111,7 @@ def stage_counts(
     }
     totals = airports.withColumn("overall", overall.scalar()).selectExpr("airport", "overall.*")
     for rows, counters in (
-        (nearby, {"nearby": "count(*)"}),
+        (nearby, {"nearby": "sum(nearby)"}),
         (with_landing_weather(sessions, flags), from_sessions),
         (weather, {"weather": "count(*)"}),
     ):

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from shortfinal.cluster import checkpoint
 from shortfinal.functions.expressions import UP_TO_HERE, derive, double, longs, named, once, over
 from shortfinal.functions.geodesy import SHORTEST_DEGREE_KM, short_distance_km, surface_point
 from shortfinal.functions.times import HOUR, floor_to, utc_date
@@ -32,20 +33,25 @@ def density_grid(
     cells_per_degree: int = 16,
     band_metres: int = 1000,
 ) -> DataFrame:
-    """Airborne traffic inside the box by map cell and altitude band."""
-    cells = in_box(states, box).where("NOT on_ground AND baro_altitude IS NOT NULL")
-    return cells.groupBy(
-        *named(
-            lat_cell=f"floor(latitude * {cells_per_degree})",
-            lon_cell=f"floor(longitude * {cells_per_degree})",
-            altitude_band=f"floor(baro_altitude / {band_metres})",
-        )
-    ).agg(
+    """Airborne traffic inside the box by map cell and altitude band.
+
+    States are first reduced to an aircraft's visits per hour, so only those are counted distinctly.
+    """
+    cell = {
+        "lat_cell": f"floor(latitude * {cells_per_degree})",
+        "lon_cell": f"floor(longitude * {cells_per_degree})",
+        "altitude_band": f"floor(baro_altitude / {band_metres})",
+    }
+    measured = in_box(states, box).where("NOT on_ground AND baro_altitude IS NOT NULL")
+    visits = measured.groupBy(*named(**cell, hour=floor_to("snapshot_time", HOUR)), "icao24").agg(
+        *named(records="count(*)", speeds="count(velocity)", speed_sum="sum(velocity)")
+    )
+    return visits.groupBy(*cell).agg(
         *named(
-            records="count(*)",
+            records="sum(records)",
             aircraft="count(DISTINCT icao24)",
-            active_hours=f"count(DISTINCT {floor_to('snapshot_time', HOUR)})",
-            mean_velocity="avg(velocity)",
+            active_hours="count(DISTINCT hour)",
+            mean_velocity="try_divide(sum(speed_sum), sum(speeds))",
         )
     )
 
@@ -176,6 +182,6 @@ def frequent_transponders(
     nearby = _identified_near(states, airports, radius_km)
     counts = nearby.groupBy("airport", "icao24").agg(*named(estimated_records="count(*)"))
     shares = with_group_totals(
-        counts, ["airport"], ["icao24"], airport_records="sum(estimated_records)"
+        checkpoint(counts), ["airport"], ["icao24"], airport_records="sum(estimated_records)"
     )
     return shares.where(f"100 * estimated_records >= {double(min_percent)} * airport_records")
