@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shortfinal.cluster import checkpoint
+from shortfinal.cluster import broadcast_if_small, checkpoint
 from shortfinal.functions.expressions import BEFORE_HERE, derive, double, longs, named
 from shortfinal.functions.geodesy import plane_x, plane_y, short_distance_km, surface_point
 from shortfinal.functions.times import DAY
@@ -18,6 +18,7 @@ from shortfinal.operators.proximity import with_airport_position
 from shortfinal.operators.quantiles import exact_percentiles
 
 GATES_KM = (30, 20, 10, 5)
+GATE_VALUES = ("seconds_to_event", "latitude", "longitude", "baro_altitude", "velocity")
 SHAPE_DIMENSIONS = 2 * len(GATES_KM)
 
 # What go-arounds and holding patterns need of a point.
@@ -128,9 +129,10 @@ def descent_profile(points: DataFrame, band_km: int = 2) -> DataFrame:
     return sizes.join(percentiles.groupBy(*band).agg(*named(**columns)), band, "left")
 
 
-def gate_crossings(points: DataFrame, gates_km: Sequence[int] = GATES_KM) -> DataFrame:
+def gate_crossings(
+    points: DataFrame, gates_km: Sequence[int] = GATES_KM, values: Sequence[str] = GATE_VALUES
+) -> DataFrame:
     """Each approach interpolated at fixed distances, at its last inward crossing of each."""
-    values = ("seconds_to_event", "latitude", "longitude", "baro_altitude", "velocity")
     steps = _with_previous(_airborne(points), "distance_km", *values)
     crossings = derive(steps, gate_km=f"explode({longs(gates_km)})").where(
         "previous.distance_km > gate_km AND distance_km <= gate_km"
@@ -145,6 +147,36 @@ def gate_crossings(points: DataFrame, gates_km: Sequence[int] = GATES_KM) -> Dat
     return crossings.groupBy(*APPROACH, "gate_km").agg(*named(**at_gate))
 
 
+def unstable_approaches(
+    points: DataFrame,
+    runways: DataFrame,
+    gate_km: int = 5,
+    max_height: float = 300.0,
+    max_speed: float = 75.0,
+    max_sink_rate: float = 5.0,
+) -> DataFrame:
+    """The approaches that are too high, too fast or sinking too quickly at the gate.
+
+    ``height`` is above the airport's highest runway. A value that is unknown breaks no limit.
+    """
+    elevations = runways.groupBy("airport").agg(*named(elevation="max(elevation)"))
+    gates = gate_crossings(points, [gate_km], ["baro_altitude", "velocity", "vertical_rate"])
+    measured = gates.join(broadcast_if_small(elevations), "airport", "left").selectExpr(
+        *APPROACH, "baro_altitude - elevation AS height", "velocity", "vertical_rate"
+    )
+
+    def exceeds(value: str, limit: float) -> str:
+        # Interpolation can leave a value that is just at its limit a last digit beyond it.
+        return f"coalesce(round({value}, 6) > {double(limit)}, false)"
+
+    return derive(
+        measured,
+        too_high=exceeds("height", max_height),
+        too_fast=exceeds("velocity", max_speed),
+        sinking=exceeds("-vertical_rate", max_sink_rate),
+    ).where("too_high OR too_fast OR sinking")
+
+
 def shapes(gates: DataFrame, airports: DataFrame) -> DataFrame:
     """The ``shape`` of each approach that crosses all gates: their map positions in km."""
     coordinates = ", ".join(

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from shortfinal import schemas
 from shortfinal.analytics import file_quality, trajectories
 from shortfinal.analytics.arrivals import hourly_arrivals
-from shortfinal.cli.options import AIRPORTS, LIMITS, TRIGGER, Arguments
-from shortfinal.jobs import build, capture, convert, curate, refresh
-from shortfinal.jobs.outputs import Report
-from shortfinal.models import disruption, forecast, ground_flag, routes, scoring, timing
+from shortfinal.cli.options import AIRPORTS, LIMITS, OUTPUTS, TRIGGER, Arguments
+from shortfinal.jobs import build, capture, convert, curate, publish, refresh
+from shortfinal.jobs.outputs import ANALYTICAL, APPROACHES, STATES, WEATHER, Report
+from shortfinal.models import board, disruption, forecast, ground_flag, routes, scoring, timing
 from shortfinal.models.training import cutoff_time
 from shortfinal.operators.approaches import approach_points
 from shortfinal.plans.catalog import QUERIES
 from shortfinal.sources.store import Store, Table
 from shortfinal.streaming import analytical, ingest, monitors, sessions
 from shortfinal.streaming.batches import run
+from shortfinal.streaming.board import arrivals_board
 
 Action = Callable[[Arguments], Report | None]
 
@@ -48,6 +49,15 @@ def _store_result(store: Store, name: str, rows: DataFrame) -> Report:
     return {"rows": store.read(Table(name)).count(), "folders": store.folders(Table(name))}
 
 
+def _and_publish(args: Arguments, report: Report, *tables: Table) -> Report:
+    """Publish a job's tables if asked to, and add their paths and row counts to its report."""
+    store, location = args.store, args.given.publish_to
+    if location is None:
+        return report
+    published = {t.name: publish.publish(store.read(t), location, t.name) for t in tables}
+    return report | {"published": published}
+
+
 @command("--states", "--archive", "--box", "--archive-layout")
 def capture_states(args: Arguments) -> None:
     """Archive each poll's states inside a bounding box as one JSON document."""
@@ -55,26 +65,47 @@ def capture_states(args: Arguments) -> None:
     capture.capture_states(args.sequenced_states, given.archive, given.box, given.archive_layout)
 
 
-@command("--responses", "--airports", "--archive", "--archive-layout", "--output")
+@command("--state-files", "--layout", "--archive", "--box", "--archive-layout", "--output")
+def archive_polls(args: Arguments) -> Report:
+    """Archive raw polls cut to a bounding box, with every field that the feed sent."""
+    given = args.given
+    return capture.archive_polls(
+        args.state_files, given.archive, args.store, given.box, given.archive_layout
+    )
+
+
+@command(
+    "--responses", "--airports", "--archive", "--archive-layout", "--output", "--further-fields"
+)
 def capture_weather(args: Arguments) -> Report:
     """Archive each weather response, cut down to the airports' stations."""
-    responses, given = args.table(args.given.responses), args.given
-    return capture.capture_weather(
-        responses, args.airports, given.archive, args.store, given.archive_layout
-    )
+    given = args.given
+    inputs = (args.table(given.responses), args.airports, given.archive, args.store)
+    return capture.capture_weather(*inputs, given.archive_layout, given.further_fields)
+
+
+@command("--responses", "--airports", "--archive", *OUTPUTS)
+def feed_to_weather(args: Arguments) -> Report:
+    """Archive weather responses with all their fields, and rebuild the weather table from that."""
+    responses = args.table(args.given.responses)
+    report = capture.feed_to_weather(responses, args.airports, args.given.archive, args.store)
+    return _and_publish(args, report, WEATHER)
 
 
-@command("--state-files", "--layout", "--output", "--strict", "--further-fields")
+@command("--state-files", "--layout", *OUTPUTS, "--strict", "--further-fields")
 def convert_states(args: Arguments) -> Report:
     """Replace the state table by the states of raw poll files."""
-    given = args.given
-    return convert.convert_states(args.state_files, args.store, given.strict, given.further_fields)
+    choices = (args.given.strict, args.given.further_fields)
+    report = convert.convert_states(args.state_files, args.store, *choices)
+    return _and_publish(args, report, STATES)
 
 
-@command("--weather-files", "--layout", "--output", "--strict")
+@command("--weather-files", "--layout", *OUTPUTS, "--strict", "--further-fields")
 def convert_weather(args: Arguments) -> Report:
     """Replace the weather table by one reading per airport and hour from raw files."""
-    return convert.convert_weather(args.weather_files, args.store, args.given.strict)
+    choices = (args.given.strict, args.given.further_fields)
+    report = convert.convert_weather(args.weather_files, args.store, *choices)
+    return _and_publish(args, report, WEATHER)
 
 
 @command("--state-files", "--layout", "--airports", "--radii-km")
@@ -84,23 +115,48 @@ def inspect_states(args: Arguments) -> Report:
     return dict(sorted(profile.collect()))
 
 
-@command("--states", "--output", *AIRPORTS, *LIMITS)
+@command("--states", *OUTPUTS, *AIRPORTS, *LIMITS)
 def build_approaches(args: Arguments) -> Report:
     """Detect landings and replace the table of approaches."""
-    return build.build_approaches(args.states, args.airports, args.store, args.limits)
+    report = build.build_approaches(args.states, args.airports, args.store, args.limits)
+    return _and_publish(args, report, APPROACHES)
 
 
-@command("--approaches", "--weather", "--output")
+@command("--approaches", "--weather", *OUTPUTS)
 def build_analytical(args: Arguments) -> Report:
     """Replace the table of approaches with the weather of their landing hour."""
-    return build.build_analytical(args.table(args.given.approaches), args.weather, args.store)
+    report = build.build_analytical(args.table(args.given.approaches), args.weather, args.store)
+    return _and_publish(args, report, ANALYTICAL)
 
 
-@command("--state-files", "--weather-files", "--layout", "--output", *AIRPORTS, *LIMITS)
+@command("--state-files", "--weather-files", "--layout", *OUTPUTS, *AIRPORTS, *LIMITS)
 def build_from_raw(args: Arguments) -> Report:
     """Run all stages from raw files to the analytical table, resuming a stopped run."""
     documents = (args.state_files, args.weather_files)
-    return build.build_from_raw(*documents, args.airports, args.store, args.limits)
+    report = build.build_from_raw(*documents, args.airports, args.store, args.limits)
+    return _and_publish(args, report, STATES, WEATHER, APPROACHES, ANALYTICAL)
+
+
+@command("--states", "--weather", "--output", "--airport", *LIMITS)
+def publish_tables(args: Arguments) -> Report:
+    """Publish states, weather and one airport's approaches as plain Parquet folders."""
+    given = args.given
+    inputs = (args.states, args.weather)
+    return publish.publish_processed(*inputs, given.output, given.airport, args.limits)
+
+
+@command("--states", *OUTPUTS, *AIRPORTS, *LIMITS)
+def build_departures(args: Arguments) -> Report:
+    """Replace the table that summarises the climb after each take-off."""
+    report = curate.store_departures(args.states, args.airports, args.store, args.limits)
+    return _and_publish(args, report, curate.DEPARTURES)
+
+
+@command("--states", "--airports", *OUTPUTS)
+def build_flights(args: Arguments) -> Report:
+    """Replace the table of flights, with origin and destination where seen."""
+    report = curate.store_flights(args.sequenced_states, args.airports, args.store)
+    return _and_publish(args, report, curate.FLIGHTS)
 
 
 @command("--state-files", "--layout", "--start-from", "--output")
@@ -215,6 +271,12 @@ def score_ground_flag(args: Arguments) -> Report:
     return _store_result(args.store, "ground_flag_scores", scored)
 
 
+@command("--states", "--output", *AIRPORTS, *LIMITS)
+def train_board(args: Arguments) -> Report:
+    """Fit and save the models of the arrivals board."""
+    return board.train_board(args.track_points, args.airports, args.store, args.limits)
+
+
 @command("--approaches", "--output", *AIRPORTS)
 def forecast_arrivals(args: Arguments) -> Report:
     """Forecast the next day's hourly arrivals, and test the method on the last day."""
@@ -287,6 +349,15 @@ def stream_health(args: Arguments) -> None:
     run(monitors.feed_health(documents, args.given.output), args.given.every_seconds)
 
 
+@command("--document-inbox", "--models", "--output", *AIRPORTS, *TRIGGER)
+def stream_board(args: Arguments) -> None:
+    """Predict for arriving polls which aircraft are coming in to land, and how soon."""
+    documents = args.arriving(args.given.document_inbox, schemas.DOCUMENTS)
+    models = Store(args.spark, args.given.models)
+    writer = arrivals_board(documents, args.airports, models, args.given.output)
+    run(writer, args.given.every_seconds)
+
+
 @command("query", "--data", "--save-to")
 def query(args: Arguments) -> Report | None:
     """Run a ready-made query, and store its result or show the first rows."""

@@ -73,6 +73,7 @@ OPTIONS: dict[str, dict] = {
     "--data": _location("folder that holds the input tables as NAME.parquet"),
     "--output": _location("folder for the job's tables"),
     "--start-from": _location("older rows that the stored table builds on", required=False),
+    "--publish-to": _location("folder in which to put the result as plain Parquet", required=False),
     "--save-to": _location("folder in which to store the result", required=False),
     "--airports": _location("table of airports to use instead of the default", required=False),
     "--airport": {
@@ -102,7 +103,7 @@ OPTIONS: dict[str, dict] = {
     "--training-share": _number(0.75, "share of the states' period to train on"),
     "--day": {"type": date.fromisoformat, "required": True, "help": "UTC date as YYYY-MM-DD"},
     "--strict": _switch("stop at unreadable input instead of setting it aside"),
-    "--further-fields": _switch("also keep state fields beyond the declared ones"),
+    "--further-fields": _switch("also keep fields beyond the declared ones"),
     "--files-per-batch": {"type": int, "help": "most files in one micro-batch"},
     "--every-seconds": {"type": int, "help": "keep running, instead of ending when caught up"},
     "--conf": {
@@ -118,6 +119,7 @@ OPTIONS: dict[str, dict] = {
 
 AIRPORTS = ("--airports", "--airport")
 LIMITS = ("--approach-km", "--landing-km", "--gap-seconds", "--slice-seconds", "--slice-rows")
+OUTPUTS = ("--output", "--publish-to")
 TRIGGER = ("--files-per-batch", "--every-seconds")
 
 

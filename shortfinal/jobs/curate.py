@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortfinal.analytics import file_quality, identities, state_quality, traffic
+from shortfinal.analytics import file_quality, flights, identities, state_quality, traffic
 from shortfinal.cluster import broadcast_if_small, checkpoint
 from shortfinal.functions.expressions import UP_TO_HERE, derive, named, over
+from shortfinal.functions.times import partition_day
 from shortfinal.jobs.outputs import Report, report
-from shortfinal.operators.tracks import TIME_ORDER, strip_callsigns
+from shortfinal.operators.tracks import TIME_ORDER, strip_callsigns, track_points
+from shortfinal.settings import DEFAULT_LIMITS, Limits
 from shortfinal.sources.store import Store, Table, touched_by
 
 FILE_VERDICTS = Table("file_verdicts")
@@ -16,6 +18,8 @@ QUARANTINED_STATES = Table("quarantined_states")
 UNIQUE_STATES = Table("unique_states")
 STATES_BY_TRACK = Table("states_by_track")
 CALLSIGN_HISTORY = Table("callsign_history")
+DEPARTURES = Table("departures", partition_day("takeoff_time"))
+FLIGHTS = Table("flights", partition_day("first_time"))
 AIRCRAFT_SKETCHES = Table("aircraft_sketches", "utc_date")
 
 
@@ -89,6 +93,23 @@ def store_callsign_history(states: DataFrame, store: Store) -> Report:
     return report("store_callsign_history", versions=store.read(CALLSIGN_HISTORY).count())
 
 
+def store_departures(
+    states: DataFrame, airports: DataFrame, store: Store, limits: Limits = DEFAULT_LIMITS
+) -> Report:
+    """Replace the table that summarises the climb after each take-off."""
+    points = track_points(states, airports, limits)
+    store.replace(DEPARTURES, flights.departure_climbs(points, airports, limits))
+    store.commit()
+    return report("store_departures", departures=store.read(DEPARTURES).count())
+
+
+def store_flights(states: DataFrame, airports: DataFrame, store: Store) -> Report:
+    """Replace the table of flights, overflights included."""
+    store.replace(FLIGHTS, flights.flight_legs(states, airports))
+    store.commit()
+    return report("store_flights", flights=store.read(FLIGHTS).count())
+
+
 def sketch_aircraft(states: DataFrame, airports: DataFrame, store: Store) -> Report:
     """Replace the aircraft sketches of the days that ``states`` covers; it must cover them whole.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shortfinal.jobs import capture, convert, refresh
 from shortfinal.jobs.outputs import STATES, WEATHER
+from shortfinal.operators.fields import field_readings
 from shortfinal.plans.inputs import Inputs
 
 
@@ -23,6 +24,22 @@ def capture_weather_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture.read_captured_weather(spark, archive)
 
 
+def archive_full_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive raw polls cut to the national box, with every field, and read the archive back."""
+    data = Inputs(spark, data_dir)
+    archive = data.scratch("poll-archive")
+    capture.archive_polls(data.state_documents, archive, data.new_store("rejects"))
+    return capture.read_archived_polls(spark, archive)
+
+
+def feed_to_weather_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take service responses through the archive to a table of all their fields, and list it."""
+    data = Inputs(spark, data_dir)
+    archive, store = data.scratch("weather-archive"), data.new_store("weather")
+    capture.feed_to_weather(data.weather_feed, data.airports, archive, store)
+    return field_readings(store.read(WEATHER))
+
+
 def convert_state_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the states of all readable poll files as one flat table."""
     data = Inputs(spark, data_dir)

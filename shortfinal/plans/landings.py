@@ -1,13 +1,14 @@
 """From states to sessions, landings, approaches and the analytical table."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shortfinal.analytics import reports
 from shortfinal.analytics.trajectories import PHASE
 from shortfinal.functions.times import DAY, utc_date
-from shortfinal.jobs import build, refresh
+from shortfinal.jobs import build, publish, refresh
 from shortfinal.jobs.outputs import ANALYTICAL, APPROACHES, WEATHER
 from shortfinal.operators import proximity, tracks
 from shortfinal.operators.approaches import APPROACH, approach_table
@@ -109,6 +110,14 @@ def raw_to_approaches_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(ANALYTICAL)
 
 
+def publish_processed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the four processed tables as plain Parquet, and profile what a reader gets."""
+    data = Inputs(spark, data_dir)
+    published = publish.publish_processed(data.states, data.weather, data.scratch("published"))
+    profiles = (publish.profile_published(spark, table["path"]) for table in published.values())
+    return reduce(DataFrame.union, profiles)
+
+
 def approach_weather_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lisbon's first 20 approaches with their weather, in the report view."""
     data = Inputs(spark, data_dir)

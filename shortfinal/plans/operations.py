@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shortfinal.analytics import arrivals, movements, reports
+from shortfinal.jobs import curate
 from shortfinal.plans.inputs import Inputs
 
 
@@ -18,8 +19,7 @@ def hidden_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxi_in_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each aircraft rolled from its landing to its first standstill."""
-    data = Inputs(spark, data_dir)
-    return movements.taxi_in_times(data.approaches, data.track_points)
+    return movements.taxi_in_times(Inputs(spark, data_dir).track_points)
 
 
 def runway_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,22 @@ def runway_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.movement_log(movements.movements(Inputs(spark, data_dir).track_points))
 
 
+def departure_climbs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one summary row per take-off, with its climb rate and exit direction."""
+    data = Inputs(spark, data_dir)
+    store = data.new_store("departures")
+    curate.store_departures(data.states, data.airports, store)
+    return store.read(curate.DEPARTURES)
+
+
+def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the whole archive cut into flights, with origin and destination where seen."""
+    data = Inputs(spark, data_dir)
+    store = data.new_store("flights")
+    curate.store_flights(data.states, data.airports, store)
+    return store.read(curate.FLIGHTS)
+
+
 def turnaround_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long aircraft stay on the ground between a landing and the next take-off."""
     return movements.turnarounds(movements.movements(Inputs(spark, data_dir).track_points))

@@ -28,6 +28,12 @@ def approach_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     return trajectories.gate_crossings(Inputs(spark, data_dir).approach_points)
 
 
+def unstable_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The approaches that are too high, too fast or sinking too quickly 5 km out."""
+    data = Inputs(spark, data_dir)
+    return trajectories.unstable_approaches(data.approach_points, data.runways)
+
+
 def approach_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each approach's detour and time in level flight, the signs of a wasteful descent."""
     return trajectories.efficiency(Inputs(spark, data_dir).approach_points)

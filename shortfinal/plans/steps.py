@@ -6,14 +6,13 @@ Each query shows what a single step makes of the data, for tracing a surprising
 from pyspark.sql import DataFrame, SparkSession
 
 from shortfinal.analytics import state_quality
-from shortfinal.analytics.file_quality import FILE_COUNTERS
+from shortfinal.analytics.file_quality import file_totals
 from shortfinal.analytics.reports import LANDING_VIEW
 from shortfinal.analytics.trajectories import PHASE
-from shortfinal.cluster import checkpoint
 from shortfinal.functions.expressions import named
 from shortfinal.functions.measures import HAS_WEATHER
 from shortfinal.jobs.curate import sort_by_track
-from shortfinal.jobs.outputs import STATES
+from shortfinal.jobs.publish import publish
 from shortfinal.operators import proximity, snapshots, tracks, weather
 from shortfinal.operators.approaches import APPROACH, DURABLE_KEY
 from shortfinal.operators.tracks import SESSION, TIME_ORDER, TRACK
@@ -29,12 +28,10 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state archive after storing it partitioned by day."""
+    """The state archive after publishing it as a plain Parquet folder."""
     data = Inputs(spark, data_dir)
-    store = data.new_store("states")
-    store.replace(STATES, data.states)
-    store.commit()
-    return read_table(spark, f"{store.location}/{STATES.name}")
+    published = publish(data.states, data.scratch("published"), "aircraft_states")
+    return spark.read.parquet(published["path"])
 
 
 def filter_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,11 +123,7 @@ def weather_for_airport(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many poll files, state records and different aircraft there are."""
-    polls = checkpoint(snapshots.parse_polls(Inputs(spark, data_dir).state_documents))
-    volume = snapshots.flatten_states(polls).agg(*named(**state_quality.VOLUME_COUNTERS))
-    files = polls.agg(*named(**FILE_COUNTERS))
-    totals = files.withColumn("volume", volume.selectExpr("struct(*)").scalar())
-    return totals.select(*FILE_COUNTERS, "volume.*")
+    return file_totals(Inputs(spark, data_dir).state_documents)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

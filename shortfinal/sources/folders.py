@@ -55,13 +55,17 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small text file that readers see whole or not at all."""
-        draft = self._path(f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._path(name)
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is still free."""
+        target = self._path(new_name)
         self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"another writer has created {self.location}/{name}")
+        if self._files.exists(target) or not self._files.rename(self._path(name), target):
+            raise FileExistsError(f"another writer has created {self.location}/{new_name}")

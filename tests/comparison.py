@@ -15,6 +15,7 @@ TABLES = (
     "weather_observations",
     "airports",
     "stations",
+    "runways",
 )
 
 

@@ -46,7 +46,10 @@ def test_from_raw_folders_to_the_analytical_table(spark, cli, tmp_path):
     assert cli(detect) == {"landing_events": 1, "approaches": 1}
 
     tables = f"--approaches {out}/approaches --weather {out}/weather"
-    report = cli(f"build-analytical {tables} --output {out}")
+    report = cli(f"build-analytical {tables} --output {out} --publish-to {tmp_path}/plain")
+    published = report["published"]["approaches_weather"]
+    assert published == {"path": f"{tmp_path}/plain/approaches_weather", "rows": 1}
+    assert pd.read_parquet(published["path"]).shape == (1, 27)
     assert (report["coverage_percent"], report["weather_rows_by_airport"]["LIS"]) == (100, 1)
     analytical = read_table(spark, f"{out}/approaches_weather")
     assert values(analytical, "duration_seconds", "temperatura") == [(120, 14.5)]

@@ -4,19 +4,23 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from shortfinal import schemas
 from shortfinal.analytics import traffic
 from shortfinal.analytics.arrivals import hourly_arrivals
 from shortfinal.cluster import checkpoint
 from shortfinal.functions.expressions import derive
 from shortfinal.jobs import curate
-from shortfinal.models import disruption, forecast, ground_flag, scoring, timing
+from shortfinal.models import board, disruption, forecast, ground_flag, scoring, timing
 from shortfinal.models.landing_speed import SLOPES, fit_landing_speed
 from shortfinal.models.training import cutoff_time
 from shortfinal.operators.approaches import approach_points
+from shortfinal.operators.snapshots import flatten_states, parse_polls
 from shortfinal.operators.tracks import track_points
 from shortfinal.plans.definitions import definition
 from shortfinal.plans.inputs import Inputs
-from tests.builders import NEAR, T0, frame, states, track, values
+from shortfinal.streaming.batches import run, watch_parquet
+from shortfinal.streaming.board import ARRIVALS_BOARD, arrivals_board
+from tests.builders import NEAR, T0, frame, states, stopped_at_commit, track, values
 from tests.comparison import run_sql
 
 
@@ -69,6 +73,34 @@ def test_disruption_risk_ranks_and_is_calibrated(data, points, cutoff, open_stor
     assert disruption.DISRUPTION.load(open_store()).numFeatures
 
 
+def test_the_streamed_board_tells_who_lands_and_when(spark, data, tmp_path, open_store):
+    board.train_board(data.track_points, data.airports, open_store())
+    data.state_documents.repartition(2).write.parquet(str(tmp_path / "in"))
+    stream = watch_parquet(spark, str(tmp_path / "in"), schemas.DOCUMENTS, files_per_batch=1)
+    writer = arrivals_board(stream, data.airports, open_store(), open_store().location)
+    with stopped_at_commit(2):
+        run(writer)
+    run(writer)
+
+    key = ["airport", "file_name", "state_no"]
+    arrived = track_points(flatten_states(parse_polls(data.state_documents)), data.airports)
+    truth = approach_points(arrived).select(*key, "seconds_to_event")
+    rows = open_store().read(ARRIVALS_BOARD).join(truth, key, "left").toPandas()
+    assert len(rows) == arrived.where("NOT on_ground").count()
+    inbound = rows.seconds_to_event.notna()
+    ranks = rows.inbound_chance.rank()[inbound]
+    assert (ranks.mean() - (inbound.sum() + 1) / 2) / (~inbound).sum() > 0.88
+    baseline = (rows.seconds_to_event - rows.seconds_to_event.median()).abs().mean()
+    assert (rows.seconds_to_event - rows.predicted_seconds).abs().mean() < 0.85 * baseline
+
+
+def test_a_board_that_saw_no_approach_predicts_null(spark, lisbon, open_store):
+    rows = states(spark, track("AA"))
+    board.train_board(track_points(rows, lisbon), lisbon, open_store())
+    scored = board.Board.load(open_store()).score(rows, lisbon)
+    assert values(scored, "inbound_chance", "predicted_seconds") == [(None, None)] * 2
+
+
 def test_ground_flag_is_accurate_for_both_kinds(data, cutoff, open_store):
     report = ground_flag.train_ground_flag_model(data.states, open_store(), cutoff)
     assert min(report["ground_accuracy"], report["airborne_accuracy"]) > 0.99
