@@ -85,8 +85,7 @@ def mix_sources(
     joined = keyed.join(broadcast_if_small(checkpoint(_last_bands(bands, targets))), "pool")
 
     clear = derive(joined.where("band != last_band"), drawn="band < last_band")
-    before = f"coalesce(sum(size) {over(['pool'], ['key', 'size'], BEFORE_HERE)}, 0)"
-    close = derive(joined.where("band = last_band"), drawn=f"{before} + size / 2 < left_over")
+    close = _drawn_in_order(joined.where("band = last_band")).select(*clear.columns)
     mixed = derive(clear.union(close), copies="int(epochs) + int(drawn)")
     return unstash(mixed, "source_size", "target", "copies")
 
@@ -96,6 +95,13 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
     return mixed.where("copies > 0").withColumn("epoch", F.expr("explode(sequence(0, copies - 1))"))
 
 
+def _drawn_in_order(rows: DataFrame) -> DataFrame:
+    """Decide the last bands by prefix sums. Input partitions divide even masses of repeated rows."""
+    rows = checkpoint(derive(rows, part="spark_partition_id()"))
+    summed = with_running(rows, ["pool"], ["key", "part"], ["size"], SUM, BEFORE_HERE, spent="size")
+    return derive(summed, drawn="spent + size / 2 < left_over")
+
+
 def _targets(bands: DataFrame, weights: Weights, budget_share: float, max_epochs: int) -> DataFrame:
     """Fill the sources like vessels: the level rises until the budget is used, and full ones stop.
 
@@ -124,9 +130,8 @@ def _weight(weights: Weights) -> Column:
         place = F.expr("row_number() OVER (ORDER BY pool.source NULLS LAST) - 1")
         return F.lit([float(weight) for weight in weights])[place % len(weights)]
     listed = {source: float(weight) for source, weight in weights.items() if source is not None}
-    by_source = F.map_from_arrays(
-        F.lit(list(listed)).cast("array<string>"), F.lit(list(listed.values())).cast("array<double>")
-    )
+    names, values = F.lit(list(listed)), F.lit(list(listed.values()))
+    by_source = F.map_from_arrays(names.cast("array<string>"), values.cast("array<double>"))
     source = F.col("pool.source")
     of_null = F.when(source.isNull(), float(weights.get(None, 0)))
     return F.coalesce(of_null, F.try_element_at(by_source, source), F.lit(0.0))
