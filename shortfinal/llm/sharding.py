@@ -4,9 +4,9 @@ Groups of rows that must stay together are laid end to end in the order of their
 shards are contiguous stretches of that line. The smallest feasible capacity is found by binary
 search with a greedy check.
 
-The driver never holds the whole line. It searches as if it could cut anywhere except inside the
-groups that it knows, which can only underestimate the capacity. It then fetches the groups around
-its cuts and searches again, until every cut is a true border. The result is therefore exact.
+The line is never collected. The search runs as if it could cut anywhere except inside the groups
+that it knows, which can only underestimate the capacity. It then fetches the groups around its
+cuts and runs again, until every cut is a true border. The result is therefore exact.
 """
 
 from bisect import bisect_left
@@ -113,7 +113,7 @@ class _Line:
 
 
 def _lined_up(keyed: DataFrame) -> DataFrame:
-    """Each part of a group, with the size and rows before it and its group's ``start`` and ``end``."""
+    """Each part of a group, with the size and rows before it, and its group's ``start, end``."""
     parts = keyed.groupBy("key", "salt").agg(*named(size="sum(size)", members="count(*)"))
     summed = with_running(
         parts,
@@ -133,9 +133,11 @@ def _lined_up(keyed: DataFrame) -> DataFrame:
 
 
 def _exact_cuts(groups: DataFrame, shards: int, groups_per_cut: int) -> tuple[list[int], list[int]]:
-    """The cuts, and the number of rows before each. A round fetches ``groups_per_cut`` per shard."""
+    """The cuts, and the rows before each. A pass fetches at most ``groups_per_cut`` per shard."""
     groups = groups.select("start", "end", "rows_before")
-    total = groups.agg(F.max("end")).first()[0] or 0
+    total, count = groups.selectExpr("coalesce(max(end), 0)", "count(*)").first()
+    # Without this reach, every partition would send its own nearest groups.
+    reach = total * groups_per_cut // (count + 1)
     # The largest groups are known from the start, since they may need a shard to themselves.
     fetched = groups.orderBy(F.expr("start - end"), "start").take(shards)
     known: dict[int, tuple[int, int]] = {}
@@ -145,9 +147,9 @@ def _exact_cuts(groups: DataFrame, shards: int, groups_per_cut: int) -> tuple[li
         starts = [cut for cut in cuts if cut < total]
         if all(start in known for start in starts):
             return cuts, [known[start][1] for start in starts]
-        to_nearest_cut = F.expr("least(start - shard_start, shard_end - end)")
-        around = _in_shards(groups, cuts, [0] * shards).orderBy(to_nearest_cut, "start")
-        fetched = around.take(shards * max(3, groups_per_cut))
+        distance = F.expr("least(start - shard_start, shard_end - end)")
+        around = _in_shards(groups, cuts, [0] * shards).where(distance <= reach)
+        fetched = around.orderBy(distance, "start").take(shards * max(3, groups_per_cut))
 
 
 def _in_shards(rows: DataFrame, cuts: list[int], first_rows: list[int]) -> DataFrame:
