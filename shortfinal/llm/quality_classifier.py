@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shortfinal.cluster import checkpoint
 from shortfinal.llm.boosted_trees import Boosting, Forest, fit_forest
 from shortfinal.llm.columns import with_fields
 from shortfinal.llm.text_statistics import STATISTICS, measure, with_statistics
@@ -30,14 +31,15 @@ def fit_quality_classifier(
     ``max_training_rows`` distinct examples, chosen by a hash of their ids. Without any, every
     score is one half.
     """
-    chosen = (
+    usable = checkpoint(
         labels.where(F.col("quality").isNotNull())
         .groupBy("doc_id")
         .agg(F.avg(F.col("quality").cast("double")).alias("quality"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_training_rows)
     )
+    # Thinning first keeps each partition from offering a whole sample of its own.
+    one_in, draw = max(1, usable.count() // max_training_rows), F.xxhash64("doc_id")
+    chosen = usable.where(draw % one_in == 0).orderBy(draw).limit(max_training_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = (
         with_statistics(labelled)
