@@ -27,7 +27,7 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Forest:
-    """Complete binary trees, one per array row. The children of node ``i`` are ``2i+1`` and ``2i+2``.
+    """Complete binary trees, one per array row. Node ``i`` leads to ``2i+1`` and ``2i+2``.
 
     A row goes right if its feature is above the threshold, which is infinite where a node has no
     useful split.
@@ -55,9 +55,10 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosti
     binned = np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges, rows.T)])
     base = float(logit((labels.sum() + 1) / (len(labels) + 2)))
     log_odds = np.full(len(labels), base)
+    per_tree = math.ceil(boosting.feature_share * len(binned))
     chooser, trees = np.random.default_rng(0), []
     for _ in range(boosting.trees):
-        offered = chooser.permutation(len(binned))[: math.ceil(boosting.feature_share * len(binned))]
+        offered = chooser.permutation(len(binned))[:per_tree]
         predicted = sigmoid(log_odds)
         gradient, curvature = predicted - labels, predicted * (1 - predicted)
         chosen, bins, leaf = _grow(binned[offered], gradient, curvature, boosting)
@@ -88,7 +89,7 @@ def _bin_edges(column: np.ndarray, bins: int) -> np.ndarray:
 def _grow(
     binned: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, boosting: Boosting
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One tree, level by level: each node's feature and last bin on the left, and each row's leaf."""
+    """One tree, level by level: each node's feature and last left bin, and each row's leaf."""
     row = np.arange(len(gradient))
     node = np.zeros(len(gradient), np.intp)
     features, last_bins = [], []

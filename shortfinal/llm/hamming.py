@@ -49,16 +49,20 @@ def index_tables(max_distance: int, segments: int) -> list[Table]:
 
 
 def link_fingerprints(
-    distinct: DataFrame, max_distance: int, segments: int | None = None, block_rows: int = BLOCK_ROWS
+    distinct: DataFrame,
+    max_distance: int,
+    segments: int | None = None,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Edges ``fingerprint, linked`` that connect exactly what the pairs within the distance connect.
+    """Edges ``fingerprint, linked`` that connect exactly what all close pairs would.
 
     ``distinct`` holds each ``fingerprint`` once, and should be stored, since it is read three
     times. A task returns a spanning forest of the pairs that it finds, so a dense cluster gives
-    edges in proportion to its size. A cell of more than ``block_rows`` fingerprints is dealt into
-    blocks, and each pair of blocks is searched by itself. By default the segments are about as
-    wide as the logarithm of the count, which keeps chance matches rare; any number gives the same
-    connections.
+    edges in proportion to its size. A cell is dealt into two or more blocks of at most about
+    ``block_rows``, and each pair of blocks is searched by itself.
+
+    By default the segments are about as wide as the logarithm of the count, which keeps chance
+    matches rare. Any number of them gives the same connections.
     """
     count = distinct.count()
     if segments is None:

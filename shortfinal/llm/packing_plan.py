@@ -38,9 +38,8 @@ def plan_bins(histogram: Mapping[int, int], capacity: int, groups: int = GROUPS)
     large = {n: count for n, count in histogram.items() if SMALL_SHARE * capacity < n < capacity}
     queues = _round_up(large, groups)
     demands = {size: sum(count for _, count in queue) for size, queue in queues.items()}
-    planned = [
-        bins for chosen in _configurations(demands, capacity) for bins in _substitute(chosen, queues)
-    ]
+    rounded = _configurations(demands, capacity)
+    planned = [bins for chosen in rounded for bins in _substitute(chosen, queues)]
     waiting = Counter(histogram)
     for bins in planned:
         waiting.subtract({length: bins.count * n for length, n in bins.contents.items()})
@@ -63,7 +62,7 @@ def _round_up(histogram: Mapping[int, int], groups: int) -> dict[int, deque[list
 
 
 def _configurations(demands: Mapping[int, int], capacity: int) -> list[Bins]:
-    """Solve the configuration programme by column generation, and round its solution down."""
+    """Solve the configuration programme by column generation, keeping only whole bins."""
     if not demands:
         return []
     sizes = np.array(list(demands))

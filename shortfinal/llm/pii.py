@@ -55,7 +55,7 @@ class SpanClassifier:
 def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
     """Learn from all candidates of all documents, in one scan.
 
-    The driver gets one count per distinct pattern of evidence. All evidence is categorical, so
+    Only one count per pattern of evidence is collected. All evidence is categorical, so
     there are under two million patterns whatever the corpus, and in practice a few hundred.
     A corpus without candidates gives a classifier that adds nothing to the base spans.
     """

@@ -108,7 +108,7 @@ def _emails(text: str, free_from: int, end: int) -> Iterator[Candidate]:
 
 
 def _names(text: str) -> Iterator[Candidate]:
-    """In each run of capitalised words, the pairs that start with a given name, or else the last."""
+    """In each run of capitalised words, the pairs led by a given name, or else the last pair."""
     for run in _CAPITALISED_RUN.finditer(text):
         words = list(re.finditer(r"\S+", run[0]))
         pairs = list(zip(words, words[1:]))

@@ -109,7 +109,8 @@ def announced(mention: Mention) -> bool | None:
 def stands_alone(mention: Mention) -> bool | None:
     """Context: a value that is only part of a longer word or number is something else."""
     joint = r"\w" if mention.kind in ("name", "address", "email") else r"\w|[ ./:-]\d"
-    return False if re.match(joint, mention.before[::-1]) or re.match(joint, mention.after) else None
+    is_joined = re.match(joint, mention.before[::-1]) or re.match(joint, mention.after)
+    return False if is_joined else None
 
 
 def _listed(word: str, names: frozenset[str]) -> bool | None:
@@ -118,4 +119,12 @@ def _listed(word: str, names: frozenset[str]) -> bool | None:
     return word in names or None
 
 
-LABELERS = (usual_layout, valid_number, not_a_filler, known_start, known_end, announced, stands_alone)
+LABELERS = (
+    usual_layout,
+    valid_number,
+    not_a_filler,
+    known_start,
+    known_end,
+    announced,
+    stands_alone,
+)

@@ -35,12 +35,14 @@ class Rule(NamedTuple):
         )
 
 
+# The vocabulary of prose grows at least with the square root of its length.
+_VARIETY = "n_distinct_words / sqrt(n_words)"
+
 RULES = (
     Rule("plain_words", "n_plain_words / n_words < 0.7", "n_plain_words / n_words >= 0.85"),
     Rule("stop_words", "n_stop_words / n_words < 0.03", "n_stop_words / n_words >= 0.08"),
     Rule("line_endings", "n_closed_lines / n_lines < 0.2", "n_closed_lines / n_lines >= 0.7"),
-    # The vocabulary of prose grows at least with the square root of its length.
-    Rule("variety", "n_distinct_words < 2.5 * sqrt(n_words)", "n_distinct_words > 5 * sqrt(n_words)"),
+    Rule("variety", f"{_VARIETY} < 2.5", f"{_VARIETY} > 5"),
     Rule("symbols", "n_symbols / n_words > 0.1"),
     Rule("digits", "n_digits / word_chars > 0.3"),
     Rule("capitals", "n_upper_words / n_words > 0.5"),

@@ -42,9 +42,10 @@ WITH vectors AS (
         list_inner_product(q.components, c.components)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id % {QUERY_EVERY} = 0 AND q.vec_id != c.vec_id
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
-    vec_id, score
-FROM scores QUALIFY rank <= {NEIGHBOURS}
+SELECT query_id, (row_number() OVER best_first)::INT AS rank, vec_id, score
+FROM scores
+WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+QUALIFY rank <= {NEIGHBOURS}
 """
 
 
@@ -128,7 +129,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
     sharded = assign_shards(checkpoint(records), SHARDS, F.col("size"), F.col("content"))
     return sharded.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        *("doc_id", "size", "text_crc32"),
+        *("'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"),
     )
 
 

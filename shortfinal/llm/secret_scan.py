@@ -26,7 +26,7 @@ TOKEN_RUN = "[A-Za-z0-9+/_-]{20,}"
 
 
 class CharacterClass(NamedTuple):
-    """Characters of ``TOKEN_RUN``, and the bits per character that make a window of them suspect."""
+    """Characters of ``TOKEN_RUN``, and the bits per character that make a window suspect."""
 
     characters: str
     min_bits: float

@@ -46,7 +46,8 @@ def near_duplicate_components(
     """
     prints = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     prints = derive(checkpoint(prints), salt=f"pmod(hash(doc_id), {SALTS})")
-    classes = prints.groupBy("fingerprint").agg(*named(first="min(doc_id)", salt="collect_set(salt)"))
+    per_class = named(first="min(doc_id)", salt="collect_set(salt)")
+    classes = prints.groupBy("fingerprint").agg(*per_class)
     members = _with_roots(checkpoint(classes), max_distance)
     labelled = with_group_totals(members, ["root"], ["fingerprint"], component_id="min(first)")
     labels = labelled.selectExpr("fingerprint", "component_id", "explode(salt) AS salt")

@@ -53,7 +53,8 @@ STOP_WORDS = (
 def with_statistics(docs: DataFrame) -> DataFrame:
     """Add a ``long`` column for each of ``STATISTICS``, without a shuffle."""
     fields = ", ".join(f"{name} long" for name in STATISTICS)
-    return with_fields(docs, map_texts("text", fields, lambda texts: struct_array(**measure(texts))))
+    counts = map_texts("text", fields, lambda texts: struct_array(**measure(texts)))
+    return with_fields(docs, counts)
 
 
 def measure(texts: pa.Array) -> dict[str, np.ndarray]:

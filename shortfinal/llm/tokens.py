@@ -27,7 +27,7 @@ def token_pieces(
     after a first one that takes the remainder. ``start`` counts the document's ids before the
     piece, and ``ids`` holds little-endian unsigned 32-bit integers.
 
-    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library. Only the driver reads it.
+    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library. Executors need no copy of it.
     """
     encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
 
@@ -136,7 +136,7 @@ def _is_one_word(token: dict) -> bool:
 
 
 def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before white space that follows a visible character, and each text's first cut."""
+    """The texts cut where white space follows a visible character, and each text's first cut."""
     data, offsets = raw_bytes(texts)
     space = is_space(data)
     # All white space beyond ASCII is two bytes led by C2, or three led by E1 to E3.
@@ -148,4 +148,5 @@ def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers), np.searchsorted(cuts, offsets)
+    words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers)
+    return words, np.searchsorted(cuts, offsets)

@@ -160,7 +160,7 @@ def _best_of(
 
 
 def _growing_ranges(count: int, size: int) -> Iterator[np.ndarray]:
-    """Short ranges first, to find scores to beat; then ranges that still fit the processor's cache."""
+    """Short ranges first, to find scores to beat; then ones that just fit a processor's cache."""
     first = 0
     while first < count:
         yield np.arange(first, min(first + size, count))

@@ -16,7 +16,7 @@ def sample_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def awkward_docs(data_root) -> list[dict]:
-    """The smallest sample, with nulls in every column, odd texts, repeated rows and repeated ids."""
+    """The smallest sample, with nulls in every column, odd texts, and repeated rows and ids."""
     docs = pq.read_table(data_root / "sf0.001" / "documents.parquet").to_pylist()
     very_long = "\n".join(doc["text"] for doc in docs) * 3
     docs += [document(1000 + n, text) for n, text in enumerate([*AWKWARD_TEXTS, very_long])]
@@ -26,7 +26,7 @@ def awkward_docs(data_root) -> list[dict]:
 
 @pytest.fixture(scope="session")
 def awkward_dir(awkward_docs, data_root, tmp_path_factory) -> str:
-    """A data folder of ``awkward_docs``, with further columns whose names the operators also use."""
+    """A data folder of ``awkward_docs``, with further columns named like the operators' own."""
     labels = pq.read_table(data_root / "sf0.001" / "labels.parquet").to_pylist()
     labels += [{"doc_id": None, "quality": 1}, {"doc_id": 3}, {"doc_id": -5, "quality": 0}]
     labels += [{"doc_id": 7, "quality": 0}, {"doc_id": 7, "quality": 1}]

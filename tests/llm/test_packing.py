@@ -58,7 +58,7 @@ def test_ids_equal_those_of_the_tokenizer_on_whole_texts(spark, tokenizer_dir, n
 
 def test_assembled_sequences_give_every_piece_back(spark):
     lengths = [7] * 600 + [None, 0, *range(1, 33)]
-    pieces = [(n // 300, size, bytes([n // 300]) * 4 * (size or 0)) for n, size in enumerate(lengths)]
+    pieces = [(i // 300, n, bytes([i // 300]) * 4 * (n or 0)) for i, n in enumerate(lengths)]
     packed = pack_pieces(spark.createDataFrame(pieces, "doc_id long, length int, ids binary"), 32)
     unpacked = Counter()
     for _, ids, offsets, doc_ids in assemble_sequences(packed).collect():

@@ -53,7 +53,7 @@ def test_query_keeps_equal_texts_together_in_gapless_slots(spark, awkward_dir, a
 
 
 def test_fetching_few_groups_at_a_time_is_still_exact(spark, tmp_path):
-    rows = spark.range(900).selectExpr("id AS doc_id", "id % 700 AS kin", "1 + id * id % 97 AS size")
+    rows = spark.range(900).selectExpr("id doc_id", "id % 700 kin", "1 + id * id % 97 size")
     sharded = assign_shards(rows, 6, F.col("size"), F.col("kin"), groups_per_cut=4)
     write_shards(sharded, str(tmp_path / "shards"))
     stored = pq.read_table(tmp_path / "shards").to_pylist()
