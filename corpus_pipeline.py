@@ -43,7 +43,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a row appears once for each time that the mix takes it."""
+    """Bring the sources to their weights: a row appears as often as the mix takes it."""
     working = stash(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")})
     mixed = mix_sources(
         with_size_and_quality(working),
