@@ -18,8 +18,8 @@ from shortfinal.sources.store import Store, Table
 ROUTES = Table("routes")
 APPROACH_ROUTES = Table("approach_routes")
 
-# Each round of seeding draws up to this many candidates per airport and wanted route.
-SEEDING_ROUNDS, CANDIDATES_PER_ROUTE = 3, 3
+# Each seeding pass draws up to this many candidates per airport and wanted route.
+SEEDING_PASSES, CANDIDATES_PER_ROUTE = 3, 3
 MAX_PASSES = 100
 # The clustering is settled once no more than this share of an airport's shapes would move.
 SETTLED_SHARE = 0.01
@@ -103,12 +103,12 @@ def _unsettled(assigned: DataFrame, routes: DataFrame, max_routes: int) -> DataF
 def _seed_routes(shapes: DataFrame, count: int) -> DataFrame:
     """First means by k-means|| (Bahmani et al., "Scalable K-Means++", 2012).
 
-    Each round draws candidates from all shapes, preferring those far from the earlier ones. Every
+    Each pass draws candidates from all shapes, preferring those far from the earlier ones. Every
     shape then adds its weight to its nearest candidate, and only the candidates are clustered.
     """
     lanes, candidates = CANDIDATES_PER_ROUTE * count, None
     served = derive(shapes, gap="1D")
-    for turn in range(SEEDING_ROUNDS):
+    for turn in range(SEEDING_PASSES):
         lane = f"{turn * lanes} + pmod(xxhash64(approach_id, {turn}), {lanes})"
         uniform = f"(pmod(hash(approach_id, {turn}), {2**30}) + 0.5D) / {2**30}"
         draws = derive(served.where("gap > 0"), route=lane).groupBy("airport", "route")
