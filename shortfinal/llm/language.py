@@ -167,16 +167,16 @@ def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, rows_each: int, bytes_each: int) -> list:
-    """Each language's distinct texts of lowest hash, as ``lang, place, text``.
+    """Distinct texts of each language, drawn by hash, as ``lang, place, text``.
 
-    The choice is made on hashes and sizes alone, and each task keeps only its own lowest before
-    a language's meet. Only the chosen texts are then fetched.
+    Texts are dealt into lanes, and only each lane's lowest hash goes on, so no language is ever
+    gathered in one task. The choice needs just hashes and sizes; the chosen texts are then fetched.
     """
     keyed = labelled.withColumns({"key": F.xxhash64("text"), "size": F.octet_length("text")})
-    in_order = Window.partitionBy("lang").orderBy("key", "size")
+    in_order = Window.partitionBy("lang").orderBy("key")
     chosen = (
-        keyed.drop("text")
-        .distinct()
+        keyed.groupBy("lang", F.pmod("key", F.lit(2 * rows_each)))
+        .agg(F.min("key").alias("key"), F.min_by("size", "key").alias("size"))
         .withColumn("place", F.row_number().over(in_order))
         .where(F.col("place") <= rows_each)
         .withColumn("spent", F.sum("size").over(in_order) - F.col("size"))
