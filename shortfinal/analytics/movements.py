@@ -11,7 +11,6 @@ from shortfinal.operators.ordered import SUM, with_neighbours, with_running
 from shortfinal.operators.tracks import (
     SESSION,
     TIME_ORDER,
-    TRACK,
     is_landing,
     is_takeoff,
     link_pieces,
