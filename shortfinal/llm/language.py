@@ -39,7 +39,7 @@ class _Sparse(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights[language, columns[feature]]``, where column 0 serves all features without weight."""
+    """``weights[language, columns[feature]]``; column 0 serves all features without weight."""
 
     languages: tuple[str, ...]
     idf: np.ndarray
@@ -80,7 +80,9 @@ def fit_language_model(
     labelled = labelled.select(F.col("lang").cast("string"), valid_text("text").alias("text"))
     idf = _inverse_document_frequencies(labelled)
     shares = max(1, docs.agg(F.count_distinct("lang")).first()[0])
-    sample = _sample(labelled, max(1, max_training_rows // shares), max_training_bytes // shares)
+    if shares > max_training_rows:
+        raise ValueError(f"max_training_rows must allow a text for each of {shares} languages")
+    sample = _sample(labelled, max_training_rows // shares, max_training_bytes // shares)
     columns = np.zeros(_FEATURES, np.intp)
     if not sample:
         return LanguageModel((UNDETERMINED,), idf, columns, np.zeros((1, 1), np.float32))
@@ -92,7 +94,8 @@ def fit_language_model(
     weights = np.ascontiguousarray(np.pad(weights.T, ((0, 0), (1, 0))), np.float32)
     model = LanguageModel(languages, idf, columns, weights)
 
-    texts, labels = _with_excerpts([r for r in sample if not r.place % CALIBRATION_EVERY], languages)
+    set_aside = [row for row in sample if not row.place % CALIBRATION_EVERY]
+    texts, labels = _with_excerpts(set_aside, languages)
     logits = np.vstack([np.empty((0, len(languages))), *map(model.logits, slices([texts]))])
     return replace(model, temperature=fit_temperature(logits, labels))
 
@@ -116,7 +119,7 @@ def keep_identified(
 
 
 def _ngram_counts(texts: pa.Array) -> _Sparse:
-    """Count the hashed n-grams of each text of a slice, in lower case and with a space around it."""
+    """Count the hashed n-grams of each text of a slice, lower-cased and between spaces."""
     padded = [f" {text.lower()} " for text in texts.to_pylist()]
     letters = "".join(padded).encode().translate(_ONLY_LETTERS).decode()
     codes = np.frombuffer(letters.encode("utf-32-le"), "<u4")
@@ -149,7 +152,7 @@ def _tf_idf(texts: pa.Array, idf: np.ndarray) -> _Sparse:
 
 
 def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
-    """Each task counts for itself, and the driver gets at most one sum per feature."""
+    """Each task counts for itself, and at most one sum per feature is collected."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = np.zeros(_FEATURES, np.int64)

@@ -96,7 +96,7 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
 
 
 def _drawn_in_order(rows: DataFrame) -> DataFrame:
-    """Decide the last bands by prefix sums. Input partitions divide even masses of repeated rows."""
+    """Decide the last bands by prefix sums. Input partitions divide a mass of repeated rows."""
     rows = checkpoint(derive(rows, part="spark_partition_id()"))
     summed = with_running(rows, ["pool"], ["key", "part"], ["size"], SUM, BEFORE_HERE, spent="size")
     return derive(summed, drawn="spent + size / 2 < left_over")
