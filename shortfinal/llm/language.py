@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from shortfinal.llm.columns import stash, unstash, with_fields
 from shortfinal.llm.ftrl import Example, Ftrl, fit_temperature, fit_weights, softmax
-from shortfinal.llm.texts import map_texts, offsets_of, slices, struct_array, valid_text
+from shortfinal.llm.texts import (
+    map_texts,
+    offsets_of,
+    slices,
+    struct_array,
+    use_small_batches,
+    valid_text,
+)
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -161,6 +168,7 @@ def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(documents)
         yield pa.record_batch({"feature": seen, "documents": documents[seen]})
 
+    use_small_batches(docs.sparkSession)
     counted = docs.select("text").mapInArrow(count, "feature long, documents long")
     sums = counted.groupBy("feature").agg(F.sum("documents").alias("documents")).toArrow()
     documents = np.zeros(_FEATURES)

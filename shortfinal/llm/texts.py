@@ -5,13 +5,24 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES = 4 * 2**20
 SLICE_BYTES = 2**20
 SLICE_ROWS = 4096
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the batches that Spark sends to Python, unless the session has chosen a size.
+
+    Spark buffers each batch several times outside the heap, and by default allows 64 MB.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def valid_text(text: Column | str) -> Column:
     """The text as valid UTF-8, and empty instead of null."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -26,6 +37,7 @@ def map_texts(
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(work, slices(batches))
 
+    use_small_batches(SparkSession.active())
     return over_texts(valid_text(text))
 
 
