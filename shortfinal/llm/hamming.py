@@ -5,9 +5,11 @@ must be within the radius of some segment (Norouzi et al., "Fast Search in Hammi
 Multi-Index Hashing", 2012). Each fingerprint looks up the small Hamming ball around each of its
 segments, and the full distance of every match is verified. No link is missed.
 
-The balls are enumerated inside tasks, not shuffled. A ball of radius r flips bits in at most r of
-any r + 1 parts of its segment, so each probe leaves one part intact, and fingerprints need only
-be brought together by each part: ``max_distance + 1`` copies in all.
+The balls are enumerated inside tasks, not shuffled. A ball of radius r flips bits in at most r
+parts of its segment and leaves the others intact, so fingerprints need only be brought together
+once for each choice of intact parts. Finer parts leave more bits intact, and so divide a larger
+corpus into cells of the same size. At distance 4 that takes five copies of each fingerprint up to
+half a billion of them, and eight copies up to about a hundred billion.
 """
 
 import math
@@ -35,14 +37,18 @@ class Table(NamedTuple):
     flips: list[int]
 
 
-def index_tables(max_distance: int, segments: int) -> list[Table]:
-    """Tables that together probe each segment's whole ball, every flip exactly once."""
+def index_tables(max_distance: int, segments: int, cells: int = 1) -> list[Table]:
+    """Tables that together probe each segment's whole ball, every flip exactly once.
+
+    Each leaves enough bits intact to tell ``cells`` cells apart, as far as its segment allows.
+    """
     segments = min(segments, max_distance + 1)
-    shares = np.array_split(range(max_distance + 1), segments)
+    radii = [len(share) - 1 for share in np.array_split(range(max_distance + 1), segments)]
     tables = []
-    for bits, parts in zip(np.array_split(range(64), segments), map(len, shares)):
-        ball = [_mask(flipped) for radius in range(parts) for flipped in combinations(bits, radius)]
-        for intact in map(_mask, np.array_split(bits, parts)):
+    for bits, radius in zip(np.array_split(range(64), segments), radii):
+        ball = [_mask(flipped) for n in range(radius + 1) for flipped in combinations(bits, n)]
+        for touched in combinations(_parts(bits, radius, cells), radius):
+            intact = _mask(bits) - sum(touched)
             tables.append(Table(_mask(bits), intact, [flip for flip in ball if not flip & intact]))
             ball = [flip for flip in ball if flip & intact]
     return tables
@@ -53,6 +59,7 @@ def link_fingerprints(
     max_distance: int,
     segments: int | None = None,
     block_rows: int = BLOCK_ROWS,
+    cells: int | None = None,
 ) -> DataFrame:
     """Edges ``fingerprint, linked`` that connect exactly what all close pairs would.
 
@@ -62,14 +69,15 @@ def link_fingerprints(
     ``block_rows``, and each pair of blocks is searched by itself.
 
     By default the segments are about as wide as the logarithm of the count, which keeps chance
-    matches rare. Any number of them gives the same connections.
+    matches rare, and a table has so many ``cells`` that one holds about half a block. Any numbers
+    of them give the same connections.
     """
     count = distinct.count()
     if segments is None:
         segments = int(np.clip(round(64 / math.log2(count + 2)), 2, 3))
-    tables = index_tables(max_distance, segments)
     cores = distinct.sparkSession.sparkContext.defaultParallelism
-    cells = min(MAX_CELLS, max(cores, 2 * count // block_rows))
+    cells = min(MAX_CELLS, cells or max(cores, 2 * count // block_rows))
+    tables = index_tables(max_distance, segments, cells)
 
     intact = np.array([table.intact for table in tables], np.uint64).view(np.int64).tolist()
     in_cells = ", ".join(f"pmod(xxhash64(fingerprint & {mask}L), {cells})" for mask in intact)
@@ -96,6 +104,13 @@ def _mask(bits: Iterable[int]) -> int:
     return sum(1 << int(bit) for bit in bits)
 
 
+def _parts(bits: np.ndarray, radius: int, cells: int) -> list[int]:
+    """The fewest parts of a segment such that all but any ``radius`` have a value for each cell."""
+    splits = [np.array_split(bits, count) for count in range(radius + 1, len(bits) + 1)]
+    fine_enough = (parts for parts in splits if 2 ** sum(map(len, parts[radius:])) >= cells)
+    return [_mask(part) for part in next(fine_enough, splits[-1])]
+
+
 def _spanning_forest(fingerprints: np.ndarray, table: Table, max_distance: int) -> np.ndarray:
     """Two rows of fingerprints. Verified pairs are merged whenever they outnumber the input."""
     fingerprints = fingerprints[np.argsort(fingerprints & np.uint64(table.segment))]
