@@ -45,7 +45,8 @@ def near_duplicate_components(
     ``component_id`` is the component's smallest ``doc_id``, and null if all its ids are null.
     """
     prints = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
-    prints = derive(checkpoint(prints), salt=f"pmod(hash(doc_id), {SALTS})")
+    # Unlike ids, partitions also divide a mass of repeated rows. The checkpoint fixes the salts.
+    prints = checkpoint(derive(prints, salt=f"spark_partition_id() % {SALTS}"))
     per_class = named(first="min(doc_id)", salt="collect_set(salt)")
     classes = prints.groupBy("fingerprint").agg(*per_class)
     members = _with_roots(checkpoint(classes), max_distance)

@@ -1,5 +1,6 @@
 """SimHash and multi-index hashing against brute force."""
 
+import math
 from collections import Counter
 
 import numpy as np
@@ -7,8 +8,8 @@ import pytest
 import xxhash
 
 from shortfinal.llm import queries
-from shortfinal.llm.hamming import link_fingerprints
-from shortfinal.llm.simhash import drop_near_duplicates
+from shortfinal.llm.hamming import MAX_CELLS, index_tables, link_fingerprints
+from shortfinal.llm.simhash import drop_near_duplicates, near_duplicate_components
 from tests.llm.corpora import CLASHING_NAMES, rows_of
 
 
@@ -52,6 +53,17 @@ def test_query_equals_brute_force_on_awkward_rows(spark, awkward_dir, expected):
     )
 
 
+def test_a_mass_of_repeated_rows_is_labelled_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = session.range(1200, numPartitions=12).selectExpr("7L AS doc_id", "'same' AS text")
+    labelled = near_duplicate_components(docs).selectExpr("component_id", "spark_partition_id()")
+    loads = rows_of(labelled)
+    assert {component for component, _ in loads} == {7}
+    assert loads.total() == 1200 and len(loads) > 1
+
+
 def test_exactly_one_row_of_each_component_stays(spark, awkward_dir, expected):
     kept = drop_near_duplicates(queries.read_table(spark, awkward_dir)).collect()
     keepers = {component: smallest for _, _, component, smallest in expected}
@@ -60,9 +72,10 @@ def test_exactly_one_row_of_each_component_stays(spark, awkward_dir, expected):
 
 
 @pytest.mark.parametrize(
-    ("distance", "segments", "block_rows"), [(4, 3, 10_000), (4, 2, 50), (4, 3, 50), (1, 3, 50)]
+    ("distance", "segments", "block_rows", "cells"),
+    [(4, 3, 10_000, None), (4, 2, 50, None), (4, 3, 50, None), (1, 3, 50, None), (4, 2, 200, 1025)],
 )
-def test_links_connect_what_all_close_pairs_connect(spark, distance, segments, block_rows):
+def test_links_connect_what_all_close_pairs_connect(spark, distance, segments, block_rows, cells):
     random = np.random.default_rng(0)
 
     def flipped(value, bits):
@@ -73,6 +86,17 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, segments, b
     prints |= {flipped(hub, 1 + n % 5) for n in range(400)}
     prints = np.array(list(prints), np.uint64).view(np.int64).tolist()
     distinct = spark.createDataFrame([(value,) for value in prints], "fingerprint long")
-    edges = link_fingerprints(distinct, distance, segments, block_rows).collect()
+    edges = link_fingerprints(distinct, distance, segments, block_rows, cells).collect()
     assert components(prints, edges) == within_distance(prints, distance)
     assert len(edges) < 10 * len(prints)
+
+
+@pytest.mark.parametrize(("cells", "copies"), [(8, 5), (1024, 5), (1025, 8), (MAX_CELLS, 8)])
+def test_few_tables_probe_whole_balls_however_many_cells_they_need(cells, copies):
+    tables = index_tables(4, 2, cells)
+    assert len(tables) == copies
+    assert all(2 ** table.intact.bit_count() >= cells for table in tables)
+    assert not any(flip & (t.intact | ~t.segment) for t in tables for flip in t.flips)
+    probes = {(table.segment, flip) for table in tables for flip in table.flips}
+    assert len(probes) == sum(len(table.flips) for table in tables)
+    assert Counter(flip.bit_count() for _, flip in probes) == {0: 2, 1: 64, 2: math.comb(32, 2)}
