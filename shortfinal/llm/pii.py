@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortfinal.llm.columns import with_fields
+from shortfinal.llm.columns import stash, unstash, with_fields
 from shortfinal.llm.label_model import ABSTAIN, NO, YES, fit_label_model, sigmoid
 from shortfinal.llm.pii_candidates import KINDS, Candidate, digits_of, find_candidates
 from shortfinal.llm.pii_labelers import LABELERS, mention_of
@@ -99,24 +99,37 @@ def redact_personal_data(
 ) -> DataFrame:
     """Replace each span of ``text`` by its kind, as in ``[EMAIL]``. Needs no shuffle.
 
-    Overlapping spans become one marker, that of the first. A null text stays null.
+    Overlapping spans become one marker, that of the first. A marker can lay bare a value that ran
+    into its span, such as a card number before an IP address; that goes too, so no base span is
+    left. A changed text's ``n_chars``, if there is such a column, is counted anew. Clean, empty
+    and null texts stay as they are.
     """
 
+    def redacted(text: str) -> str | None:
+        """``None`` for a clean text, which need not travel back to Spark."""
+        masked, spans = None, classifier.spans(text, min_probability)
+        while spans:
+            masked = _masked(masked or text, spans)
+            spans = classifier.spans(masked, min_probability=1)
+        return masked
+
     def redact(texts: pa.Array) -> pa.Array:
-        masked = [_masked(t, classifier.spans(t, min_probability)) for t in texts.to_pylist()]
-        return pa.array(masked, pa.string())
+        return pa.array(list(map(redacted, texts.to_pylist())), pa.string())
 
-    return docs.withColumn("text", F.coalesce(map_texts("text", "string", redact), "text"))
+    rows = stash(docs, masked=map_texts("text", "string", redact))
+    doc = F.col("doc").withField("text", F.coalesce("masked", "doc.text"))
+    if "n_chars" in docs.columns:
+        doc = doc.withField("n_chars", F.coalesce(F.length("masked"), "doc.n_chars"))
+    return unstash(rows.select(doc.alias("doc")))
 
 
-def _masked(text: str, spans: list[Candidate]) -> str | None:
-    """The text with markers, or ``None`` if it is clean and need not travel back to Spark."""
+def _masked(text: str, spans: list[Candidate]) -> str:
     parts, done = [], 0
     for span in spans:
         if span.start >= done:
             parts += [text[done : span.start], f"[{span.kind.upper()}]"]
         done = max(done, span.end)
-    return "".join(parts) + text[done:] if spans else None
+    return "".join(parts) + text[done:]
 
 
 def _evidence(text: str, candidate: Candidate) -> list[int]:

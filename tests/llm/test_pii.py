@@ -10,7 +10,7 @@ from shortfinal.llm import queries
 from shortfinal.llm.label_model import PRIOR_ACCURACY, fit_label_model
 from shortfinal.llm.pii import find_personal_data, fit_span_classifier, redact_personal_data
 from shortfinal.llm.pii_candidates import BASE_KINDS, find_candidates
-from tests.llm.corpora import frame_of, span_digest
+from tests.llm.corpora import frame_of, physical_plan, rows_of, span_digest
 
 
 def digits(value):
@@ -90,6 +90,17 @@ def test_redaction_replaces_spans_and_merges_overlaps(spark):
     assert [row.text for row in redacted.collect()] == expected
 
 
+def test_redaction_leaves_no_value_that_ran_into_another(spark):
+    docs = frame_of(spark, ["paid 4111 1111 1111 1111 11.0.0.1", "+1 202 555 0143 192.168.10.200"])
+    assert [[kind for kind, _, _ in base_spans(row.text)] for row in docs.collect()] == [["ip"]] * 2
+    redacted = redact_personal_data(docs, fit_span_classifier(docs))
+    assert physical_plan(redacted).count("over_texts(") == 1
+    assert set(rows_of(redacted, "text", "n_chars")) == {
+        ("paid [CARD] [IP]", 16),
+        ("[PHONE] [IP]", 12),
+    }
+
+
 def test_accuracies_are_recovered_from_agreement_alone():
     random = np.random.default_rng(1)
     accuracies = np.array([0.95, 0.85, 0.7, 0.6, PRIOR_ACCURACY])
