@@ -95,6 +95,15 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
     return mixed.where("copies > 0").withColumn("epoch", F.expr("explode(sequence(0, copies - 1))"))
 
 
+def mixed_documents(
+    docs: DataFrame, weights: Weights, budget_share: float, max_epochs: int, seed: int = 0
+) -> DataFrame:
+    """Each document, unchanged, as often as a mix by ``with_size_and_quality`` takes it."""
+    working = stash(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")})
+    mixed = mix_sources(with_size_and_quality(working), weights, budget_share, max_epochs, seed)
+    return unstash(repeat_copies(mixed))
+
+
 def _drawn_in_order(rows: DataFrame) -> DataFrame:
     """Decide the last bands by prefix sums. Input partitions divide a mass of repeated rows."""
     rows = checkpoint(derive(rows, part="spark_partition_id()"))

@@ -12,7 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shortfinal.llm.columns import stash, unstash
 from shortfinal.llm.label_model import ABSTAIN, NO, YES, LabelModel, fit_label_model, logit
+from shortfinal.llm.text_statistics import with_statistics
 
 # Shares of fewer words than this say little, so every rule abstains.
 MIN_VOTING_WORDS = 20
@@ -93,3 +95,13 @@ def judge_quality(
             "objections": F.concat_ws(",", *objections),
         }
     )
+
+
+def keep_probably_good(docs: DataFrame, min_probability: float = 0.5) -> DataFrame:
+    """The documents, unchanged, that ``judge_quality`` keeps after fitting the rules to them.
+
+    The texts are read twice and never shuffled.
+    """
+    statistics = with_statistics(stash(docs, text=F.col("text")))
+    judged = judge_quality(statistics, fit_rules(statistics), min_probability=min_probability)
+    return unstash(judged.where("kept"))
