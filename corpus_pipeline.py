@@ -1,61 +1,60 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and learns whatever it needs from the documents that it
-is given. All but the last return the columns of ``docs``, further ones included, and a table
-without rows passes through them all. This file belongs to the package ``shortfinal.llm``.
+is given. Every text is read whole, however long. All stages but the last return the columns of
+``docs``, further ones included whatever their names, and a table without rows passes through them
+all. This file belongs to the package ``shortfinal.llm``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shortfinal.cluster import scratch_location
 from shortfinal.llm import queries
-from shortfinal.llm.columns import stash, unstash
 from shortfinal.llm.language import fit_language_model, keep_identified
-from shortfinal.llm.mixing import mix_sources, repeat_copies, with_size_and_quality
+from shortfinal.llm.mixing import mixed_documents
 from shortfinal.llm.pii import fit_span_classifier, redact_personal_data
 from shortfinal.llm.simhash import drop_near_duplicates
 
-MIN_LANGUAGE_SCORE = 0.65
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null or have no letter, and those in no clearly recognised language.
 
-    A null ``lang`` only keeps a document from teaching the model.
+    A null ``lang`` only keeps a document from teaching the model. A text that ties between two
+    languages is not clear, and equal texts share one verdict.
     """
-    return keep_identified(docs, fit_language_model(docs), MIN_LANGUAGE_SCORE)
+    return keep_identified(docs, fit_language_model(docs), queries.MIN_LANGUAGE_SCORE)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of equal or nearly equal texts: that with the smallest id."""
+    """Keep one row of each group of equal or nearly equal texts: that with the smallest id.
+
+    A null id comes last, and of repeated rows one stays. Null and empty texts are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers, and correct ``n_chars``. Clean rows stay as they are."""
-    redacted = redact_personal_data(stash(docs, text=F.col("text")), fit_span_classifier(docs))
-    doc = F.col("doc").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        recounted = F.when(F.col("text") != F.col("doc.text"), F.length("text"))
-        doc = doc.withField("n_chars", F.coalesce(recounted, "doc.n_chars"))
-    return unstash(redacted.select(doc.alias("doc")))
+    """Replace personal data by markers, and correct ``n_chars``.
+
+    Every row stays, repeats included. Clean, empty and null texts are left as they are.
+    """
+    return redact_personal_data(docs, fit_span_classifier(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a row appears as often as the mix takes it."""
-    working = stash(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")})
-    mixed = mix_sources(
-        with_size_and_quality(working),
-        queries.SOURCE_WEIGHTS,
-        queries.BUDGET_SHARE,
-        queries.MAX_EPOCHS,
-    )
-    return unstash(repeat_copies(mixed))
+    """Bring the sources to their weights: a row appears as often as the mix takes it.
+
+    Null is a source of its own. Null and empty texts cost none of the budget. Repeated rows are
+    separate documents with equal keys, drawn one after the other.
+    """
+    return mixed_documents(docs, queries.SOURCE_WEIGHTS, queries.BUDGET_SHARE, queries.MAX_EPOCHS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in a training sequence."""
+    """Place every piece of every row in a training sequence, repeats and null ids included.
+
+    A null or empty text is one piece, which holds only the id that ends a document.
+    """
     return queries.packing_report(docs)
 
 
