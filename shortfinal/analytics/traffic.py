@@ -8,7 +8,7 @@ from shortfinal.cluster import checkpoint
 from shortfinal.functions.expressions import UP_TO_HERE, derive, double, longs, named, once, over
 from shortfinal.functions.geodesy import SHORTEST_DEGREE_KM, short_distance_km, surface_point
 from shortfinal.functions.times import HOUR, floor_to, utc_date
-from shortfinal.operators.groups import with_group_totals
+from shortfinal.operators.groups import join_in_blocks, with_group_totals
 from shortfinal.operators.proximity import (
     airborne_positions,
     in_box,
@@ -26,6 +26,9 @@ SKETCH_BITS = 14
 # A KLL sketch of this size misses a rank by about 0.1%, and is exact for fewer values.
 QUANTILE_SKETCH_SIZE = 4096
 
+# Two blocks of this many aircraft make four million pairs, a few seconds of work.
+BLOCK_AIRCRAFT = 2000
+
 
 def density_grid(
     states: DataFrame,
@@ -56,13 +59,22 @@ def density_grid(
     )
 
 
-def close_encounters(states: DataFrame, max_km: float = 5.0, max_gap: float = 300.0) -> DataFrame:
+def close_encounters(
+    states: DataFrame,
+    max_km: float = 5.0,
+    max_gap: float = 300.0,
+    block_aircraft: int = BLOCK_AIRCRAFT,
+) -> DataFrame:
     """Pairs of airborne aircraft in one poll within ``max_km`` and under ``max_gap`` metres.
 
     Aircraft meet only if they share a poll, a cube of space and a layer of altitude. Cubes and
     layers are a few times the limits, so the pairs examined stay proportional to the pairs found.
+    Where many share one cube, as when a receiver reports one position for all, they are compared
+    in blocks of about ``block_aircraft``.
     """
-    usable = airborne_positions(states).where("icao24 IS NOT NULL AND baro_altitude IS NOT NULL")
+    usable = airborne_positions(states).where(
+        "snapshot_time IS NOT NULL AND icao24 IS NOT NULL AND baro_altitude IS NOT NULL"
+    )
     fields = ("latitude", "longitude", "baro_altitude")
     aircraft = usable.groupBy("snapshot_time", "icao24").agg(
         *named(**{name: f"min_by({name}, row_seq)" for name in fields})
@@ -83,7 +95,7 @@ def close_encounters(states: DataFrame, max_km: float = 5.0, max_gap: float = 30
     lower = side(copies, "lower", f"explode(sequence({reach}))")
 
     pairs = derive(
-        lower.join(upper, ["snapshot_time", "cube", "layer"]),
+        join_in_blocks(lower, upper, ["snapshot_time", "cube", "layer"], block_aircraft),
         altitude_gap="upper_baro_altitude - lower_baro_altitude",
     ).where(
         "(altitude_gap > 0 OR (altitude_gap = 0 AND lower_icao24 < upper_icao24)) "

@@ -4,10 +4,14 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shortfinal.functions.expressions import derive, named
 
 SALT_BITS = 10
+MAX_DIVIDED_KEYS = 2**16
+
+_SAMPLED_PER_BLOCK = 32
 
 
 def with_group_totals(
@@ -24,6 +28,32 @@ def with_group_totals(
     return salted.join(derive(totals, _salt="explode(_salt)"), [*keys, "_salt"]).drop("_salt")
 
 
+def join_in_blocks(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int
+) -> DataFrame:
+    """An inner join that divides a key which is frequent on both sides among many tasks.
+
+    Such a key has few bytes but very many pairs, so adaptive execution would leave it whole. Both
+    sides are dealt into blocks of about ``block_rows``, and each pair of blocks is joined by
+    itself. A sample of ``right`` finds the ``MAX_DIVIDED_KEYS`` most frequent keys, which are
+    broadcast and so must be short. It decides only how the work is divided, never a result.
+    """
+    one_in = max(1, block_rows // _SAMPLED_PER_BLOCK)
+    sample = right.where(F.xxhash64(*right.columns) % one_in == 0)
+    sizes = sample.groupBy(*keys).agg(*named(_blocks=f"ceil(count(*) * {one_in} / {block_rows})"))
+    divided = sizes.where("_blocks > 1").orderBy(F.desc("_blocks"), *keys).limit(MAX_DIVIDED_KEYS)
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.join(F.broadcast(divided), list(keys), "left").selectExpr(
+            *rows.columns,
+            f"pmod(hash({', '.join(rows.columns)}), coalesce(_blocks, 1)) AS {own}",
+            f"explode(sequence(0L, coalesce(_blocks, 1) - 1)) AS {other}",
+        )
+
+    blocks = ["_left_block", "_right_block"]
+    return dealt(left, *blocks).join(dealt(right, *blocks[::-1]), [*keys, *blocks]).drop(*blocks)
+
+
 def map_whole_groups(
     rows: DataFrame,
     keys: Sequence[str],

@@ -7,7 +7,7 @@ import pytest
 
 from shortfinal.functions.expressions import BEFORE_HERE, UP_TO_HERE, derive, over
 from shortfinal.operators.components import connected_components
-from shortfinal.operators.groups import map_whole_groups, with_group_totals
+from shortfinal.operators.groups import join_in_blocks, map_whole_groups, with_group_totals
 from shortfinal.operators.nearest import nearest_neighbours
 from shortfinal.operators.ordered import MAX, MIN, SUM, with_neighbours, with_running
 from shortfinal.operators.quantiles import exact_percentiles
@@ -51,6 +51,19 @@ def test_group_totals(skewed):
     assert_same_rows(found, derive(skewed, top=f"max(x) {over(['key'])}"))
 
 
+def test_a_join_in_blocks_gives_every_pair_once_and_spreads_the_frequent_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    left = session.range(900).selectExpr("IF(id % 3 = 0, -1, nullif(id % 200, 7)) AS key", "id")
+    right = left.where("id % 10 > 0").toDF("key", "other")
+    joined = join_in_blocks(left, right, ["key"], block_rows=64)
+    assert_same_rows(joined, left.join(right, "key"))
+    loads = derive(joined, task="spark_partition_id()").groupBy("task").count()
+    assert values(loads, "max(count) < sum(count) / 2") == [(True,)]
+
+
 def test_percentiles(skewed):
     rows = derive(skewed, key="nullif(key, '7')")
     fractions = {"least": 0.0, "p10": 0.1, "median": 0.5, "most": 1.0}

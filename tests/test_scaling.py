@@ -44,7 +44,7 @@ def fixed_plans(spark):
         ("session_outcomes", 2, 1),
         ("position_jumps", 3, 1),
         ("pack_weather_snapshots", 0, 0),
-        ("close_encounters", 3, 1),
+        ("close_encounters", 4, 1),
         ("late_states", 8, 2),
     ],
 )
