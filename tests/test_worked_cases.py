@@ -4,8 +4,18 @@ import numpy as np
 import pytest
 
 from shortfinal import schemas
-from shortfinal.analytics import arrivals, flights, movements, trajectories, weather_quality
-from shortfinal.analytics.weather_effects import runway_use
+from shortfinal.analytics import (
+    arrivals,
+    flights,
+    identities,
+    movements,
+    state_quality,
+    trajectories,
+    weather_quality,
+)
+from shortfinal.analytics.hotspots import ground_hotspots
+from shortfinal.analytics.traffic import close_encounters
+from shortfinal.analytics.weather_effects import runway_use, wind_components
 from shortfinal.cluster import checkpoint
 from shortfinal.models.routes import similar_approaches
 from shortfinal.operators.approaches import approach_points, detect_approaches
@@ -167,6 +177,163 @@ def test_runway_use_averages_around_north_and_notices_a_reversal(spark, points):
     assert values(hours, *columns) == [(0, 2, 5, 0, False), (1, 1, 180, 1, True)]
 
 
+def test_an_encounter_needs_one_poll_and_both_limits(spark):
+    rows = _with(
+        [state(0, "A", icao24=address) for address in "abcda"] + [state(30, "A", icao24="e")],
+        latitude=_north(0, 4.9, 5.1, 0, 0, 0),
+        baro_altitude=[1000, 1299, 1000, 1300, 1300, 1000],
+    )
+    columns = ("icao24_a", "icao24_b", "round(distance_km, 2)", "altitude_gap")
+    assert values(close_encounters(states(spark, rows)), *columns) == [
+        ("a", "b", 4.9, 299),
+        ("b", "c", 0.2, 299),
+        ("b", "d", 4.9, 1),
+    ]
+
+
+def test_aircraft_at_one_position_meet_exactly_once_across_blocks(spark):
+    rows = [state(0, "A", icao24=str(n), baro_altitude=1190 + n % 20) for n in range(150)]
+    pairs = values(close_encounters(states(spark, rows), block_aircraft=16), "icao24_a", "icao24_b")
+    assert len(pairs) == len(set(pairs)) == 150 * 149 // 2
+
+
+def test_a_stray_position_is_two_jumps_and_a_long_gap_is_none(spark):
+    rows = _with([*track("AAAAA", 3480), state(4021, "A")], latitude=_north(0, 10, 70, 20, 30, 400))
+    jumps = state_quality.position_jumps(states(spark, rows))
+    columns = ("previous_row_seq", "row_seq", "round(implied_speed)")
+    assert values(jumps, *columns) == [(1, 2, 1000), (2, 3, 833)]
+
+
+def test_late_stale_and_missing_polls(spark):
+    rows = _with(
+        [state(seconds, "A") for seconds in (0, 300, 4000, 300, 3950)],
+        icao24=["a", "a", "a", "A", None],
+        last_contact=[T0 - 60, T0 + 239, T0 + 4005, None, T0],
+    )
+    archive = states(spark, rows)
+    assert values(state_quality.lateness(archive), "* EXCEPT (utc_date)") == [(5, 2, 1, 1, 3700)]
+    assert values(state_quality.feed_silences(archive), "*") == [(T0 + 300, T0 + 3950, 3650, 2, 0)]
+    assert values(state_quality.staleness(archive), "*") == [
+        ("A", 1, 1, 0, 0, None, None, None),
+        ("a", 3, 0, 1, 1, 61, 60.5, T0 + 300),
+    ]
+
+
+def test_a_returning_callsign_is_a_new_version_and_a_blank_one_is_none(spark):
+    rows = _with(track("AAAAAA", 3540), callsign=["X ", " ", "X", "Y", None, "X"])
+    times = (f"{name} - {T0}" for name in ("valid_from", "last_seen", "valid_to"))
+    history = identities.callsign_history(states(spark, rows))
+    assert values(history, "version", "callsign", *times, "states") == [
+        (1, "X", 3540, 3660, 3720, 2),
+        (2, "Y", 3720, 3720, 3840, 1),
+        (3, "X", 3840, 3840, None, 1),
+    ]
+
+
+def test_fleets_follow_chains_but_not_the_unset_address(spark):
+    used = {"a": "TST1", "b": "tst1 TST2", "c": "TST2 NO", "d": "TST3 NO", "000000": "TST2 TST3"}
+    rows = [state(0, "A", icao24=own, callsign=one) for own in used for one in used[own].split()]
+    assert values(identities.fleets(states(spark, rows)), "*") == [
+        ("a", 1, "a", 3, 2),
+        ("b", 2, "a", 3, 2),
+        ("c", 1, "a", 3, 2),
+        ("d", 1, "d", 1, 1),
+    ]
+
+
+def test_hotspots_touch_at_corners_and_one_aircraft_bridges_nothing(spark):
+    visitors = {(-1, 0): "ab", (0, -1): "bc", (1, -1): "aa", (2, -1): "ab"}
+    rows = [
+        state(0, "G", icao24=address, velocity=1, latitude=north / 1024, longitude=east / 1024)
+        for (north, east), addresses in visitors.items()
+        for address in addresses
+    ]
+    assert values(ground_hotspots(states(spark, rows)), "* EXCEPT (latitude, longitude)") == [
+        (-1, 0, 2, 4, 3),
+        (2, -1, 1, 2, 2),
+    ]
+
+
+def test_a_touch_and_go_is_no_turnaround(points):
+    moves = checkpoint(movements.movements(points(track("AGAG") + track("GA", 840))))
+    columns = ("movement_no", "movement", f"snapshot_time - {T0}", "touch_and_go")
+    assert values(movements.movement_log(moves), *columns) == [
+        (1, "landing", 60, True),
+        (2, "takeoff", 120, False),
+        (3, "landing", 180, False),
+        (4, "takeoff", 900, False),
+    ]
+    assert values(movements.turnarounds(moves), "landing_row_seq", "ground_seconds") == [(3, 720)]
+
+
+def test_statistics_of_five_arrivals(spark, lisbon):
+    rows = _with(
+        [{"airport": "LIS", "last_airborne_velocity": 70.0, "mean_vertical_rate": -3.0}] * 5,
+        approach_id=[1, 2, 3, 4, 5],
+        icao24="aabcc",
+        callsign=["TST1", "tst2", "ABC1", "ABC2", "GLIDER"],
+        landing_time=[T0 + seconds for seconds in (0, 3599, 7200, 7210, 7220)],
+        duration_seconds=[0, 100, 200, 300, 10_000],
+    )
+    table = frame(spark, rows)
+    hours = arrivals.hourly_arrivals(table, lisbon)
+    columns = (_hour("hour_start"), "arrivals", "arrivals_24h", "is_daily_peak")
+    assert values(hours, *columns) == [(0, 2, 2, False), (1, 0, 2, False), (2, 3, 5, True)]
+    levels = values(arrivals.rollup(table), "* EXCEPT (level, airport, utc_date)")
+    assert levels == [pytest.approx((5, 3, 1, 2650, 250, 7090))] * 4
+    assert values(arrivals.top_operators(table), "* EXCEPT (airport)") == [
+        (1, "ABC", 2, 2, 0.4),
+        (2, "TST", 2, 1, 0.4),
+    ]
+    assert values(arrivals.outliers(table), "* EXCEPT (airport)") == [
+        (5, "duration_seconds", 10_000, 200, 100, pytest.approx(66.101))
+    ]
+
+
+def test_a_reading_that_vanishes_and_returns_is_a_revision(spark):
+    rows = _with(
+        [{"airport": "LIS", "time_key": "2024-01-01T10:00"}] * 6,
+        file_name=["w1", "w1", "w2", "w3", "w4", "w5"],
+        observation=[*({"temperatura": t, "humidade": 80} for t in (9, 9, 9, None, 9)), None],
+    )
+    revised = weather_quality.revisions(frame(spark, rows, schemas.WEATHER_OBSERVATIONS))
+    expected = ("temperatura", 2, 4, 9, 9, "w3")
+    assert values(revised, "* EXCEPT (airport, weather_time)") == [expected]
+
+
+def test_wind_from_the_right_from_behind_and_from_nowhere(spark):
+    rows = _with(
+        [{"last_airborne_true_track": 180.0}] * 4,
+        iddireccvento=[0, 5, 7, 9],
+        intensidadevento=[4.0, -99.0, 4.0, 4.0],
+    )
+    winds = wind_components(frame(spark, rows))
+    assert values(winds, "wind_from", "headwind", "crosswind") == [
+        (None, None, None),
+        (0, -4, 0),
+        (180, None, None),
+        (270, 0, 4),
+    ]
+
+
+def test_descent_and_detour_of_an_approach_that_turns_back(points):
+    rows = _with(
+        track("AAAG"),
+        latitude=_north(3, 5, 2.5, 0),
+        baro_altitude=[300, 500, 100, 0],
+        vertical_rate=[1.4, -1.5, 0, 0],
+    )
+    path = checkpoint(approach_points(points(rows)))
+    altitudes = (f"round(altitude_p{percent})" for percent in (10, 50, 90))
+    assert values(trajectories.descent_profile(path), "band_km", "points", *altitudes) == [
+        (2, 2, 120, 200, 280),
+        (4, 1, 500, 500, 500),
+    ]
+    lengths = (f"round({name}, 2)" for name in ("flown_km", "direct_km", "stretch"))
+    times = ("airborne_seconds", "level_seconds")
+    assert values(trajectories.efficiency(path), *lengths, *times) == [(4.5, 0.5, 9, 120, 60)]
+
+
 def test_shapes_and_their_neighbours_equal_brute_force_on_real_gates(rough):
     gates = checkpoint(trajectories.gate_crossings(rough.approach_points))
     scale = {row.airport: np.cos(np.radians(row.latitude)) for row in rough.airports.collect()}
