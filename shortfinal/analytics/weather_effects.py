@@ -32,7 +32,7 @@ def compare_conditions(analytical: DataFrame) -> DataFrame:
 
 def correlations(analytical: DataFrame, min_pairs: int = 3) -> DataFrame:
     """Per airport, metric and measure: Pearson's correlation and the least-squares slope."""
-    measures = ", ".join(f"'{name}', {reading(name)}" for name in CORRELATED_MEASURES)
+    measures = ", ".join(f"'{name}', double({reading(name)})" for name in CORRELATED_MEASURES)
     pairs = by_metric(analytical).selectExpr(
         "airport",
         "metric",
