@@ -1,5 +1,7 @@
 """Analyses on small inputs whose results were worked out by hand."""
 
+import json
+
 import numpy as np
 import pytest
 
@@ -9,13 +11,20 @@ from shortfinal.analytics import (
     flights,
     identities,
     movements,
+    reports,
     state_quality,
     trajectories,
     weather_quality,
 )
+from shortfinal.analytics.file_quality import field_drift
 from shortfinal.analytics.hotspots import ground_hotspots
-from shortfinal.analytics.traffic import close_encounters
-from shortfinal.analytics.weather_effects import runway_use, wind_components
+from shortfinal.analytics.traffic import close_encounters, density_grid, frequent_transponders
+from shortfinal.analytics.weather_effects import (
+    compare_conditions,
+    correlations,
+    runway_use,
+    wind_components,
+)
 from shortfinal.cluster import checkpoint
 from shortfinal.models.routes import similar_approaches
 from shortfinal.operators.approaches import approach_points, detect_approaches
@@ -366,3 +375,190 @@ def test_shapes_and_their_neighbours_equal_brute_force_on_real_gates(rough):
 def test_sorted_queries_come_in_order(spark, rough_dir, query, order):
     keys = [[row[name] for name in order] for row in query(spark, rough_dir).toArrow().to_pylist()]
     assert len(keys) > 20 and keys == sorted(keys)
+
+
+def test_a_field_can_be_null_or_absent_and_a_broken_file_holds_none(spark):
+    bodies = [
+        json.dumps({"timestamp": 10, "states": [{"icao24": "a", "squawk": None}, {}]}),
+        json.dumps({"timestamp": 20, "states": [{"icao24": "b"}]}),
+        # A cut-off file, made up for the test.
+        '{"timestamp": 30, "states": [{"category": 1',
+    ]
+    files = frame(spark, _with([{}] * 3, file_name="abc", body=bodies), schemas.DOCUMENTS)
+    assert values(field_drift(files), "*") == [
+        ("icao24", 2, 2, 0, 1, 10, 20),
+        ("squawk", 1, 1, 1, 2, 10, 10),
+    ]
+
+
+def test_a_flight_between_airports_neither_returns_nor_takes_all_day(spark):
+    porto = {"latitude": PORTO.latitude, "longitude": PORTO.longitude}
+    rows = [
+        *(row for name in ("fast", "slow", "back", "lost") for row in track("GA", icao24=name)),
+        *track("AG", 1800, icao24="fast", **porto),
+        *track("AG", 2400, icao24="slow", **porto),
+        *track("AG", 1800, icao24="back"),
+        *track("AG", 20_000, icao24="lost", **porto),
+    ]
+    nearby = track_points(states(spark, rows), airport_table(spark, LISBON, PORTO))
+    routes = movements.flights_between_airports(checkpoint(movements.movements(nearby)))
+    assert values(routes, "*") == [("LIS", "OPO", 2, 2, 1800, 2100, 2400)]
+
+
+def test_daily_quality_counts_a_null_address_once_and_a_blank_callsign_as_present(spark):
+    rows = [
+        state(0, "A", velocity=70),
+        state(0, "G", icao24=None, callsign=" "),
+        state(14 * 3600 - 1, "?", icao24=None, latitude=None),
+        state(14 * 3600, "A", vertical_rate=-3),
+    ]
+    days = state_quality.daily_quality(states(spark, rows))
+    assert values(days, "day(utc_date)", "* EXCEPT (utc_date)") == [
+        (1, 2, 3, 2, 1, 0, 0, 2, 3, 1, 1, 1, 1),
+        (2, 1, 1, 1, 0, 0, 0, 1, 0, 0, 1, 0, 0),
+    ]
+
+
+def test_a_state_is_accepted_or_rejected_for_every_reason(spark):
+    rows = [
+        state(0, "A", latitude=90, longitude=-180, callsign=""),
+        state(0, "?", icao24=None),
+        state(0, "A", latitude=None, longitude=180.1),
+        state(0, "G", callsign=None),
+    ]
+    accepted, rejected = state_quality.split_valid(states(spark, rows))
+    assert values(accepted, "row_seq") == [(0,)]
+    assert values(rejected, "row_seq", "reasons", "reason_count") == [
+        (1, "no_icao24,no_ground_flag", 2),
+        (2, "no_position,bad_position", 2),
+        (3, "no_callsign", 1),
+    ]
+
+
+def test_density_rounds_down_and_weighs_each_state_alike(spark):
+    rows = [
+        *_with(track("AAAAG"), baro_altitude=[0, 999, -1, None, 0], velocity=[1, 2, None, 9, 9]),
+        state(3600, "A", icao24="other", baro_altitude=500, velocity=6),
+        state(0, "A", icao24=None, baro_altitude=500),
+        state(0, "A", baro_altitude=500, latitude=42.3),
+    ]
+    assert values(density_grid(states(spark, rows)), "*") == [
+        (620, -147, -1, 1, 1, 1, None),
+        (620, -147, 0, 4, 2, 2, 3),
+    ]
+
+
+def test_exactly_one_percent_is_frequent(spark, lisbon):
+    addresses = [*["busy"] * 197, "edge", "edge", "rare", None]
+    rows = [state(0, "G", icao24=address) for address in addresses]
+    rows.append(state(0, "A", icao24="rare", latitude=40))
+    frequent = frequent_transponders(states(spark, rows), lisbon)
+    assert values(frequent, "* EXCEPT (airport)") == [("busy", 197, 200), ("edge", 2, 200)]
+
+
+def test_weather_classes_begin_at_their_limits_and_skip_zero_durations(spark):
+    rows = _with(
+        [{"airport": "LIS", "last_airborne_velocity": 70.0, "mean_vertical_rate": -3.0}] * 5,
+        intensidadeventokm=[14.9, 15.0, 29.9, 30.0, -99.0],
+        precacumulada=[0.0, 0.1, 5.0, None, -99.0],
+        duration_seconds=[100, 0, 300, 400, 0],
+    )
+    classes = compare_conditions(frame(spark, rows))
+    assert values(classes, "wind", "rain", "approaches", "mean_duration") == [
+        ("light", "dry", 1, 100),
+        ("moderate", "wet", 2, 300),
+        ("strong", "unknown", 1, 400),
+        ("unknown", "unknown", 1, None),
+    ]
+
+
+def test_a_correlation_needs_three_real_pairs_that_vary(spark):
+    rows = _with(
+        [{"airport": "LIS", "duration_seconds": 60, "mean_vertical_rate": -3, "humidade": 80}] * 5,
+        last_airborne_velocity=[10.0, 30.0, 20.0, 90.0, None],
+        temperatura=[1.0, 2.0, 3.0, -99.0, 40.0],
+        intensidadeventokm=[45.0, 35.0, 40.0, 5.0, 0.0],
+        pressao=[1000.0, 1010.0, None, None, 1020.0],
+        precacumulada=[-99.0] * 5,
+    )
+    found = correlations(frame(spark, rows)).where("metric = 'last_airborne_velocity'")
+    assert values(found, "measure", "pairs", "round(correlation, 9)", "round(slope, 9)") == [
+        ("humidade", 4, None, None),
+        ("intensidadeventokm", 4, -1, -2),
+        ("precacumulada", 0, None, None),
+        ("pressao", 2, None, None),
+        ("temperatura", 3, 0.5, 5),
+    ]
+
+
+def test_every_observation_is_missing_badly_timed_repeated_or_kept(spark):
+    real, marked = {"temperatura": 9}, {"temperatura": -99}
+    rows = _with(
+        [{"airport": "LIS"}] * 6,
+        file_name=["w3", "w2", "w1", "w1", "w1", "w2"],
+        time_key=[*["2024-01-01T10:00"] * 3, "2024-01-01T11:00", *["2024-02-30T10:00"] * 2],
+        observation=[real, marked, None, real, real, None],
+    )
+    profile = weather_quality.load_profile(frame(spark, rows, schemas.WEATHER_OBSERVATIONS))
+    counts = ("observations", "missing", "bad_time", "repeated", "kept", "kept_with_marker")
+    assert values(profile, *counts, _hour("first_time"), _hour("last_time")) == [
+        (6, 2, 1, 1, 2, 1, 0, 1)
+    ]
+
+
+def test_coverage_tells_an_absent_hour_from_an_empty_one(spark):
+    landed = _with([{"airport": "LIS"}] * 32, landing_time=[T0 + 3599, T0 + 3600, *[T0 - 1] * 30])
+    weather = _weather(spark, {0: {"radiacao": -99}, 1: {}})
+    airports = airport_table(spark, LISBON, PORTO)
+    coverage = weather_quality.coverage_by_airport(frame(spark, landed), weather, airports)
+    assert values(coverage, "*") == [("LIS", 32, 1, 31, 30, 1, 3.12), ("OPO", 0, 0, 0, 0, 0, None)]
+
+
+def test_a_neighbouring_station_stands_in_but_a_correction_does_not(spark):
+    def observed(temperature: int, wind: int = 3) -> dict:
+        return {"temperatura": temperature, "intensidadeVento": wind}
+
+    first = {
+        "2024-01-01T10:00": {"own": observed(10), "near": observed(20)},
+        "2024-01-01T11:00": {"own": observed(11, wind=-99), "near": observed(21)},
+        "2024-01-01T12:00": {"far": observed(32)},
+    }
+    correction = {"2024-01-01T11:00": {"own": observed(11)}}
+    rows = _with([{}] * 2, response_id=[1, 2], body=[json.dumps(first), json.dumps(correction)])
+    responses = frame(spark, rows).selectExpr("*", "timestamp_seconds(response_id) AS captured_at")
+    site = {"airport": "LIS", "latitude": LISBON.latitude, "longitude": LISBON.longitude}
+    airports = frame(spark, [site | {"station_id": "own"}], schemas.AIRPORTS)
+    rows = _with([site] * 3, station_id=["own", "near", "far"], latitude=_north(1, 49, 51))
+    stations = frame(spark, rows, schemas.STATIONS)
+    weather = weather_quality.nearest_station_weather(responses, airports, stations)
+    assert values(weather, _hour("weather_time"), "station_id", "is_own", "temperatura") == [
+        (0, "own", True, 10),
+        (1, "near", False, 21),
+    ]
+
+
+def test_a_day_without_nearby_traffic_is_reported_with_zeros(spark, lisbon):
+    archive = states(spark, [*track("AAG"), state(86_400, "A", latitude=41)])
+    measures = ("temperatura", "intensidadeventokm", "precacumulada")
+    hours = {0: (10, 20, 1), 1: (14, -99, -99), 2: (-99, None, None)}
+    weather = _weather(spark, {hour: dict(zip(measures, read)) for hour, read in hours.items()})
+    report = reports.daily_report(archive, lisbon, weather)
+    assert values(report, "day(utc_date)", "* EXCEPT (airport, utc_date)") == [
+        (1, 2, 1, 0, 0, 2, 12, 20, 1),
+        (2, 0, 0, 0, 0, 0, None, None, None),
+    ]
+
+
+def test_each_limit_changes_an_approach_in_its_own_way(spark, lisbon):
+    rows = _with([state(0, "A"), *track("AG", 1000)], latitude=_north(30, 8, 5))
+    sweep = reports.threshold_sweep(states(spark, rows), lisbon, (20, 40), (1, 10), (900, 3600))
+    assert values(sweep, "* EXCEPT (airport)") == [
+        (20, 1, 900, 1, 0, 0, None),
+        (20, 1, 3600, 1, 0, 0, None),
+        (20, 10, 900, 1, 1, 2, 60),
+        (20, 10, 3600, 1, 1, 2, 60),
+        (40, 1, 900, 2, 0, 0, None),
+        (40, 1, 3600, 1, 0, 0, None),
+        (40, 10, 900, 2, 1, 2, 60),
+        (40, 10, 3600, 1, 1, 3, 1060),
+    ]
