@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shortfinal.llm.columns import stash, unstash, with_fields
 from shortfinal.llm.ftrl import Example, Ftrl, fit_temperature, fit_weights, softmax
@@ -34,6 +35,16 @@ _FEATURES = 2**FEATURE_BITS
 # Of ASCII, only letters say anything about a language; the rest becomes spaces.
 _ONLY_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
+_DRAWN = pa.schema({"lang": pa.string(), "place": pa.int32(), "text": pa.string()})
+_COUNTED = pa.schema({"feature": pa.int64(), "documents": pa.int64()})
+
+
+class _Drawn(NamedTuple):
+    """A text of the training sample, and its place among those of its language."""
+
+    lang: str
+    place: int
+    text: str
 
 
 class _Sparse(NamedTuple):
@@ -82,14 +93,16 @@ def fit_language_model(
     of distinct texts, chosen by hash, in which each language has an equal share of
     ``max_training_rows`` and of ``max_training_bytes``; its last text may exceed the bytes.
     Without any such document, the model calls everything ``UNDETERMINED``.
+
+    The texts are read twice, and only the sample is shuffled.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.select(F.col("lang").cast("string"), valid_text("text").alias("text"))
-    idf = _inverse_document_frequencies(labelled)
     shares = max(1, docs.agg(F.count_distinct("lang")).first()[0])
     if shares > max_training_rows:
         raise ValueError(f"max_training_rows must allow a text for each of {shares} languages")
-    sample = _sample(labelled, max_training_rows // shares, max_training_bytes // shares)
+    marked = _mark_sample(labelled, max_training_rows // shares, max_training_bytes // shares)
+    idf, sample = _idf_and_sample(marked)
     columns = np.zeros(_FEATURES, np.intp)
     if not sample:
         return LanguageModel((UNDETERMINED,), idf, columns, np.zeros((1, 1), np.float32))
@@ -158,30 +171,40 @@ def _tf_idf(texts: pa.Array, idf: np.ndarray) -> _Sparse:
     return _Sparse(offsets, features, values / np.repeat(lengths, np.diff(offsets)))
 
 
-def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
-    """Each task counts for itself, and at most one sum per feature is collected."""
+def _idf_and_sample(marked: DataFrame) -> tuple[np.ndarray, list[_Drawn]]:
+    """Count the features of all texts, and pick up the texts that have a place, in one scan.
+
+    Each task counts for itself. Only the sample and at most one sum per feature are collected.
+    """
+    either = pa.schema([*_DRAWN, *_COUNTED])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = np.zeros(_FEATURES, np.int64)
-        for texts in slices(batch["text"] for batch in batches):
-            documents += np.bincount(_ngram_counts(texts).features, minlength=_FEATURES)
+        for batch in batches:
+            for texts in slices([batch["text"]]):
+                documents += np.bincount(_ngram_counts(texts).features, minlength=_FEATURES)
+            if drawn := batch.drop_null().to_pylist():
+                yield pa.RecordBatch.from_pylist(drawn, either)
         seen = np.flatnonzero(documents)
-        yield pa.record_batch({"feature": seen, "documents": documents[seen]})
+        no_texts = [pa.nulls(len(seen), kind) for kind in _DRAWN.types]
+        yield pa.record_batch([*no_texts, seen, documents[seen]], schema=either)
 
-    use_small_batches(docs.sparkSession)
-    counted = docs.select("text").mapInArrow(count, "feature long, documents long")
-    sums = counted.groupBy("feature").agg(F.sum("documents").alias("documents")).toArrow()
+    scanned = marked.mapInArrow(scan, from_arrow_schema(either))
+    sums = scanned.groupBy("feature", *_DRAWN.names).agg(F.sum("documents").alias("documents"))
+    collected = sums.toArrow()
+    drawn, counted = (collected.select(part.names).drop_null() for part in (_DRAWN, _COUNTED))
     documents = np.zeros(_FEATURES)
-    documents[sums["feature"].to_numpy()] = sums["documents"].to_numpy()
+    documents[counted["feature"].to_numpy()] = counted["documents"].to_numpy()
     # Every padded text has a space, so the highest count is the number of texts.
-    return (1 + np.log((1 + documents.max()) / (1 + documents))).astype(np.float32)
+    idf = 1 + np.log((1 + documents.max()) / (1 + documents))
+    return idf.astype(np.float32), sorted(_Drawn(**row) for row in drawn.to_pylist())
 
 
-def _sample(labelled: DataFrame, rows_each: int, bytes_each: int) -> list:
-    """Distinct texts of each language, drawn by hash, as ``lang, place, text``.
+def _mark_sample(labelled: DataFrame, rows_each: int, bytes_each: int) -> DataFrame:
+    """All rows as ``lang, place, text``, where only the texts drawn by hash have a place.
 
     Texts are dealt into lanes, and only each lane's lowest hash goes on, so no language is ever
-    gathered in one task. The choice needs just hashes and sizes; the chosen texts are then fetched.
+    gathered in one task. The choice needs just hashes and sizes.
     """
     keyed = labelled.withColumns({"key": F.xxhash64("text"), "size": F.octet_length("text")})
     in_order = Window.partitionBy("lang").orderBy("key")
@@ -193,11 +216,10 @@ def _sample(labelled: DataFrame, rows_each: int, bytes_each: int) -> list:
         .withColumn("spent", F.sum("size").over(in_order) - F.col("size"))
         .where(F.col("spent") <= bytes_each)
     )
-    fetched = keyed.join(F.broadcast(chosen), ["lang", "key", "size"])
-    return sorted(fetched.select("lang", "place", "text").distinct().collect())
+    return keyed.join(F.broadcast(chosen), ["lang", "key", "size"], "left").select(*_DRAWN.names)
 
 
-def _with_excerpts(sample: list, languages: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+def _with_excerpts(sample: list[_Drawn], languages: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
     """The sample's texts and excerpts of them, with the numbers of their languages."""
     chooser = np.random.default_rng(0)
     texts, labels = [], []

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shortfinal.llm import queries
 from shortfinal.llm.ftrl import Example, Ftrl, fit_temperature, fit_weights, softmax
@@ -47,6 +48,15 @@ def test_whole_texts_count_and_unknown_scripts_are_rejected(spark, sample_dir, a
     assert set(rows_of(keep_identified(docs, model, 0.65, ["en"]), "doc_id")) == {(1,)}
 
 
+def test_fitting_reads_texts_twice_and_counts_those_outside_the_sample(spark, data_root):
+    docs = queries.read_table(spark, data_root / "sf0.001")
+    reads = spark.sparkContext.accumulator(0)
+    noted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    small = fit_language_model(docs.withColumn("text", noted("text")), max_training_rows=8)
+    assert reads.value == 2 * docs.count()
+    assert np.array_equal(small.idf, fit_language_model(docs, max_training_rows=80).idf)
+
+
 def test_the_l1_penalty_leaves_only_telling_features():
     random = np.random.default_rng(0)
     examples = [
