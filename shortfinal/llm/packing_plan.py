@@ -8,6 +8,10 @@ linear time" (1981):
 3. Actual lengths take the places of the rounded ones, which frees some room.
 4. The small lengths, and the few that rounding the programme left over, are placed by best fit.
 
+Where small ends is a trade. A low border lets the programme arrange more items; a high one leaves
+more small items to fill what rounding wastes, and makes finer groups affordable. The scheme runs
+with both, and the plan with fewer bins is kept.
+
 Bins with equal contents are handled together, so the work and the plan's size depend on the
 capacity and not on the number of items.
 """
@@ -19,7 +23,8 @@ from typing import NamedTuple
 import numpy as np
 
 GROUPS = 200
-SMALL_SHARE = 1 / 8
+# The share of the capacity up to which a length is small, and a factor for the number of groups.
+BORDERS = ((1 / 8, 1), (1 / 4, 2))
 # The programme stops once no configuration could save more than this share of the bins.
 TOLERANCE = 1e-4
 
@@ -35,7 +40,14 @@ def plan_bins(histogram: Mapping[int, int], capacity: int, groups: int = GROUPS)
     """Bins that hold exactly the items of ``histogram``, which maps lengths to their counts."""
     if not all(0 < length <= capacity for length in histogram):
         raise ValueError(f"lengths must be from 1 to {capacity}")
-    large = {n: count for n, count in histogram.items() if SMALL_SHARE * capacity < n < capacity}
+    plans = (_plan(histogram, capacity, share, factor * groups) for share, factor in BORDERS)
+    return min(plans, key=lambda plan: sum(bins.count for bins in plan))
+
+
+def _plan(
+    histogram: Mapping[int, int], capacity: int, small_share: float, groups: int
+) -> list[Bins]:
+    large = {n: count for n, count in histogram.items() if small_share * capacity < n < capacity}
     queues = _round_up(large, groups)
     demands = {size: sum(count for _, count in queue) for size, queue in queues.items()}
     rounded = _configurations(demands, capacity)

@@ -84,6 +84,15 @@ def test_configurations_beat_best_fit_alone():
     assert sum(bins.count for bins in plan) <= 9001
 
 
+@pytest.mark.parametrize("copies", [1, 10**6])
+def test_rounding_wastes_under_a_thousandth_on_long_tailed_lengths(copies):
+    tokens = 1 + np.random.default_rng(0).lognormal(6, 1.2, 40_000).astype(int)
+    histogram = Counter(((tokens - 1) % 1024 + 1).tolist())
+    histogram[1024] += int(((tokens - 1) // 1024).sum())
+    plan = plan_bins({length: copies * count for length, count in histogram.items()}, 1024)
+    assert sum(bins.count for bins in plan) <= 1.001 * copies * tokens.sum() / 1024
+
+
 def test_an_overlong_piece_is_refused(spark):
     with pytest.raises(ValueError, match="from 1 to 8"):
         pack_pieces(spark.range(12).toDF("length"), 8)
