@@ -48,17 +48,13 @@ def top_inner_products(
     query_blocks = _blocks_needed(queries, block_values)
     candidate_blocks = max(_blocks_needed(candidates, block_values), cores // query_blocks)
 
-    # Of equal vectors, only the smallest k ids and one to stand in for a query's own can rank.
-    among_equals = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    contenders = candidates.withColumn("place", among_equals).where(F.col("place") <= k + 1)
-
     def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
         return _search_block(asked, stored, k)
 
     asked = queries.distinct().select(
         "*", _own_block(query_blocks).alias("row"), _every_block(candidate_blocks).alias("column")
     )
-    stored = contenders.drop("place").select(
+    stored = _contenders(candidates, k).select(
         "*", _every_block(query_blocks).alias("row"), _own_block(candidate_blocks).alias("column")
     )
     found = (
@@ -75,6 +71,19 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where("vec_id IS NOT NULL AND forall(embedding, x -> x IS NOT NULL)")
 
 
+def _contenders(candidates: DataFrame, k: int) -> DataFrame:
+    """Leave out the copies of a vector that ``k`` others precede, whichever id a query skips.
+
+    Only the smallest ``k`` ids and one to stand in for a query's own can rank, each ``k`` times
+    at most. Ids are counted rather than rows, because a query skips every row with its id.
+    """
+    among_equals = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    counted = candidates.groupBy("vec_id", "embedding").count()
+    first_ids = counted.withColumn("place", among_equals).where(F.col("place") <= k + 1)
+    repeated = F.array_repeat("vec_id", F.least("count", F.lit(k)).cast("int"))
+    return first_ids.select(F.explode(repeated).alias("vec_id"), "embedding")
+
+
 def _blocks_needed(vectors: DataFrame, block_values: int) -> int:
     rows, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     return max(1, math.ceil(rows * (width or 1) / block_values))
