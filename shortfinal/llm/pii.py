@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shortfinal.llm.columns import stash, unstash, with_fields
 from shortfinal.llm.label_model import ABSTAIN, NO, YES, fit_label_model, sigmoid
 from shortfinal.llm.pii_candidates import KINDS, Candidate, digits_of, find_candidates
+from shortfinal.llm.pii_gazetteer import SURNAMES
 from shortfinal.llm.pii_labelers import LABELERS, mention_of
 from shortfinal.llm.texts import map_texts
 
@@ -42,13 +43,17 @@ class SpanClassifier:
     reliabilities: dict[str, float]
 
     def spans(self, text: str, min_probability: float) -> list[Candidate]:
-        """The accepted candidates of a text, by start and then in the order of ``KINDS``."""
+        """The accepted candidates of a text, by start and then in the order of ``KINDS``.
+
+        Accepted pairs of words that overlap become one name.
+        """
         candidates = find_candidates(text)
         accepted = [one for one in candidates if one.base]
         if doubtful := [one for one in candidates if not one.base]:
             evidence = np.array([_evidence(text, one) for one in doubtful])
             likely = sigmoid(_design(evidence) @ self.weights) > min_probability
-            accepted += [one for one, accept in zip(doubtful, likely) if accept]
+            unopposed = (_parts(evidence)[1] != NO).all(axis=1)
+            accepted += _with_whole_names(text, doubtful, likely, unopposed)
         return sorted(accepted, key=lambda one: (one.start, KINDS.index(one.kind)))
 
 
@@ -123,6 +128,25 @@ def redact_personal_data(
     return unstash(rows.select(doc.alias("doc")))
 
 
+def _with_whole_names(
+    text: str, candidates: list[Candidate], likely: np.ndarray, unopposed: np.ndarray
+) -> list[Candidate]:
+    """The likely candidates, with each name grown over the pairs of words that continue it.
+
+    Most surnames are in no list, so until a name ends in a listed one, it also takes in the next
+    pair if no labeler votes against that.
+    """
+    spans: list[Candidate] = []
+    for one, accept, may_continue in zip(candidates, likely, unopposed):
+        if spans and spans[-1].kind == one.kind == "name" and one.start < spans[-1].end:
+            is_complete = text[one.start : spans[-1].end].lower() in SURNAMES
+            if accept or (may_continue and not is_complete):
+                spans[-1] = spans[-1]._replace(end=one.end)
+        elif accept:
+            spans.append(one)
+    return spans
+
+
 def _masked(text: str, spans: list[Candidate]) -> str:
     parts, done = [], 0
     for span in spans:

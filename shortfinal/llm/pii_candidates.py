@@ -7,12 +7,14 @@ the labelers and the classifier. Every search takes time in proportion to the te
 import re
 import string
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
-from shortfinal.llm.pii_gazetteer import GIVEN_NAMES, STREET_WORDS
+from shortfinal.llm.pii_gazetteer import STREET_WORDS
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "ssn", "birthdate", "address", "name")
+CAPITALISED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]++"
 
 
 class Candidate(NamedTuple):
@@ -68,7 +70,7 @@ _LOOSE_PATTERNS = {
 _LOOSE = {kind: re.compile(pattern) for kind, pattern in _LOOSE_PATTERNS.items()}
 # No pattern above spans two lines, and each needs one of these characters.
 _REST_OF_SUSPECT_LINE = re.compile(r"[0-9@(\[].*")
-_CAPITALISED_RUN = re.compile(r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]++(?: [A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]++)++")
+_CAPITALISED_RUN = re.compile(f"{CAPITALISED}(?: {CAPITALISED})++")
 
 
 def find_candidates(text: str) -> list[Candidate]:
@@ -108,9 +110,7 @@ def _emails(text: str, free_from: int, end: int) -> Iterator[Candidate]:
 
 
 def _names(text: str) -> Iterator[Candidate]:
-    """In each run of capitalised words, the pairs led by a given name, or else the last pair."""
+    """Every pair of adjacent words in a run of capitalised ones."""
     for run in _CAPITALISED_RUN.finditer(text):
-        words = list(re.finditer(r"\S+", run[0]))
-        pairs = list(zip(words, words[1:]))
-        for first, second in [p for p in pairs if p[0][0].lower() in GIVEN_NAMES] or pairs[-1:]:
+        for first, second in pairwise(re.finditer(r"\S+", run[0])):
             yield Candidate("name", run.start() + first.start(), run.start() + second.end())

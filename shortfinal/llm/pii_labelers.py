@@ -8,7 +8,13 @@ import re
 from typing import NamedTuple
 
 from shortfinal.llm import pii_gazetteer as gazetteer
-from shortfinal.llm.pii_candidates import Candidate, digits_of, is_card_number, is_phone_number
+from shortfinal.llm.pii_candidates import (
+    CAPITALISED,
+    Candidate,
+    digits_of,
+    is_card_number,
+    is_phone_number,
+)
 
 CONTEXT_CHARACTERS, CONTEXT_WORDS = 48, 4
 
@@ -26,7 +32,7 @@ def mention_of(text: str, candidate: Candidate) -> Mention:
     """Cut a candidate and its surroundings out of its text."""
     kind, start, end, _ = candidate
     before = text[max(0, start - CONTEXT_CHARACTERS) : start]
-    return Mention(kind, before, text[start:end], text[end : end + 2])
+    return Mention(kind, before, text[start:end], text[end : end + 3])
 
 
 _USUAL_LAYOUTS = {
@@ -74,6 +80,8 @@ def known_start(mention: Mention) -> bool | None:
     """Gazetteer: the value starts with a given name, a card issuer or a bank's country."""
     value = mention.value.lower()
     match mention.kind:
+        case "name" if _starts_before_a_name(mention):
+            return False
         case "name":
             return _listed(value.split()[0], gazetteer.GIVEN_NAMES)
         case "card":
@@ -113,6 +121,12 @@ def stands_alone(mention: Mention) -> bool | None:
     return False if is_joined else None
 
 
+def _starts_before_a_name(mention: Mention) -> bool:
+    """Whether a pair begins with a cue such as "Dear", and the next pair holds the name."""
+    goes_on = re.match(f" {CAPITALISED}", mention.after) is not None
+    return goes_on and mention.value.split()[0].lower() in gazetteer.CUES["name"].split()
+
+
 def _listed(word: str, names: frozenset[str]) -> bool | None:
     if word in gazetteer.ORDINARY_WORDS:
         return False

@@ -83,6 +83,30 @@ def test_the_classifier_adds_spans_and_leaves_lookalikes_alone(spark):
         assert [(s.kind, row.text[s.start : s.end]) for s in row.spans] == expected[row.text]
 
 
+def test_every_pair_of_a_capitalised_run_is_a_candidate():
+    text = "Dear Priya Anand Kumar"
+    pairs = [text[one.start : one.end] for one in find_candidates(text)]
+    assert pairs == ["Dear Priya", "Priya Anand", "Anand Kumar"]
+
+
+def test_longer_names_are_found_and_redacted_whole(spark):
+    names = {
+        "Dear Priya Anand Kumar, welcome.": "Priya Anand Kumar",
+        "Ask Dr. Quill Anand Rao Ostrander today.": "Quill Anand Rao Ostrander",
+        "We met Mary Ann Smith there.": "Mary Ann Smith",
+        "We met Mary Ann Kumar there.": "Mary Ann Kumar",
+        "Dear Martin Kumar, welcome.": "Martin Kumar",
+        "Dear Jane Doe, Purple Accordion Music is on.": "Jane Doe",
+        "See the Jane Doe National Museum.": "Jane Doe",
+    }
+    docs = frame_of(spark, names)
+    classifier = fit_span_classifier(docs)
+    for row in find_personal_data(docs, classifier).collect():
+        assert [row.text[s.start : s.end] for s in row.spans] == [names[row.text]]
+    redacted = redact_personal_data(docs, classifier).orderBy("doc_id").collect()
+    assert [row.text for row in redacted] == [t.replace(n, "[NAME]") for t, n in names.items()]
+
+
 def test_redaction_replaces_spans_and_merges_overlaps(spark):
     docs = frame_of(spark, ["😀 a@example.com, 10.0.0.1!", "1.2.3.4@example.com", "clean", "", None])
     redacted = redact_personal_data(docs, fit_span_classifier(docs)).orderBy("doc_id")
