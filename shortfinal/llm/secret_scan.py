@@ -7,6 +7,7 @@ explain it. Everything happens inside the document's row, so nothing is shuffled
 
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -39,15 +40,31 @@ CHARACTER_CLASSES = (
     CharacterClass("A-Z0-9", 3.5),
     CharacterClass("A-Za-z0-9+/_-", 3.8),
 )
+
+# Each letter and those that usually follow it: 300 frequent pairs of English prose and code.
+_USUAL_PAIRS = "|".join(
+    """
+    a[bcdfgiklmnprstuvwxy] b[aceijlorsuy] c[acehiklmorstu] d[adeilorstu] e[abcdefgiklmnopqrstvwxy]
+    f[aefilorstu] g[aeghilnorsu] h[aeiortu] i[abcdefglmnoprstvxz] j[eu] k[eilsw] l[acdefilnopstuy]
+    m[abdeimopstu] n[acdefgiklnopstuvy] o[abcdfgiklmnoprstuvw] p[adehiloprstuy] q[u]
+    r[acdefgiklmnoprstuvwy] s[acefghiklmoprstuy] t[acdefhilmnoprstuwy] u[abcdefgilmnoprst] v[aeio]
+    w[aehinors] x[aceipt] y[eimnpst] z[e]
+    """.split()
+)
+# A letter before one that neither usually follows it nor starts a word in camel case.
+_ODD_JOINT = (
+    f"(?:[a-z](?=[A-Z](?![a-z]{{2}}))|(?![a-z][A-Z]|(?i:{_USUAL_PAIRS}))[A-Za-z](?=[A-Za-z]))"
+)
+_UNLIKE_WORDS = rf"[0-9][A-Za-z]|{_ODD_JOINT}(?:\S{{0,7}}?{_ODD_JOINT}){{2}}"
+_FILLERS = "example|sample|dummy|placeholder|changeme|abcdefgh|01234567"
 ALLOW_LIST = (
-    # Words, paths and numbers, in which no letter follows a digit.
-    "^(?!.*[0-9][A-Za-z])",
     # UUIDs and subresource digests, which are random but public.
-    r"\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}",
-    "^sha(1|256|384|512)-",
-    # Placeholders and written-out alphabets.
-    "(?i)example|sample|dummy|placeholder|changeme",
-    "(?i)abcdefgh|01234567",
+    r"[/_-]?\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}[/_-]?",
+    r"^sha(1-\S{1,27}|256-\S{1,43}|384-\S{1,64}|512-\S{1,86})[/_-]?",
+    # Placeholders and written-out alphabets, as far as the next separators.
+    rf"(?i)[/_-]?(?<![a-z0-9])(?=[a-z0-9]*?({_FILLERS}))[a-z0-9]+[/_-]?",
+    # Words, paths and numbers: what is left, if no part of it is unlike words.
+    rf"(?<!\S)(?!\S*?(?:{_UNLIKE_WORDS}))\S+",
 )
 
 
@@ -60,18 +77,19 @@ def find_secrets(
 
     Spans come by start and then in the order of ``KINDS``; null and empty texts have none. Base
     spans may overlap across kinds and are never suppressed. An entropy span is left out if
-    another span contains it, or if a Java regex of ``allow_list`` is found in its token run.
+    another span contains it. The Java regexes of ``allow_list`` take turns to replace what they
+    match in a token run by spaces, and entropy is measured on the rest of the run.
     """
 
     def in_run(run: Column) -> Column:
-        allowed = F.lit(False)
-        for pattern in allow_list:
-            allowed |= run.value.rlike(pattern)
-        suspect = F.when(allowed, "").otherwise(run.value)
+        def by_entropy(suspect: Column) -> Column:
+            found = (_random_strings(suspect, one) for one in classes)
+            return F.concat(*(_spans("entropy", strings, run.start) for strings in found))
+
         return F.concat(
             _spans("access", _matches(run.value, ACCESS_KEY), run.start),
             _spans("hex", _matches(run.value, HEX_KEY), run.start),
-            *(_spans("entropy", _random_strings(suspect, one), run.start) for one in classes),
+            *([let(reduce(_blanked, allow_list, run.value), by_entropy)] if classes else []),
         )
 
     text = F.coalesce("text", F.lit(""))
@@ -130,6 +148,20 @@ def _assignments(text: Column) -> Column:
     return F.filter(_matches(with_sign, ASSIGNMENT), is_long_enough)
 
 
+def _blanked(text: Column, pattern: str) -> Column:
+    """The text with a space for each matched character, so that the rest keeps its places."""
+
+    def with_spaces(gap: Column, match: Column) -> Column:
+        return F.concat_ws("", gap, F.repeat(F.lit(" "), F.length(match)))
+
+    def blank(value: Column) -> Column:
+        matches = F.regexp_extract_all(value, F.lit(pattern), 0)
+        parts = F.zip_with(F.split(value, pattern), matches, with_spaces)
+        return F.when(value.rlike(pattern), F.array_join(parts, "")).otherwise(value)
+
+    return let(text, blank)
+
+
 def _random_strings(run: Column, of_class: CharacterClass) -> Column:
     characters, min_bits, window = of_class
     strings = _matches(run, f"[{characters}]{{{window},}}")
