@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shortfinal.cluster import scratch_location
+from shortfinal.functions.expressions import derive
 from shortfinal.operators.approaches import (
     DURABLE_KEY,
     approach_points,
@@ -12,7 +13,7 @@ from shortfinal.operators.approaches import (
 from shortfinal.operators.tracks import sessionize, track_points
 from shortfinal.operators.weather import hourly_weather, with_landing_weather
 from shortfinal.settings import LISBON
-from shortfinal.sources.store import Store
+from shortfinal.sources.store import Store, Table
 from shortfinal.sources.tables import DataFolder, airport_table
 
 
@@ -30,6 +31,13 @@ class Inputs(DataFolder):
         """An empty store for this query's output."""
         return Store(self.spark, self.scratch(purpose))
 
+    def written_once(self, table: Table, rows: DataFrame) -> DataFrame:
+        """``rows`` as read back from a new folder of plain Parquet, in the table's partitions."""
+        location = self.scratch(table.name)
+        balanced = derive(rows, part=table.partition_by).hint("rebalance", "part")
+        balanced.write.partitionBy("part").parquet(location)
+        return self.spark.read.schema(balanced.schema).parquet(location).drop("part")
+
     @property
     def lisbon(self) -> DataFrame:
         """The default airport as a table of one row."""

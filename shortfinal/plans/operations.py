@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shortfinal.analytics import arrivals, movements, reports
+from shortfinal.analytics import arrivals, flights, movements, reports
 from shortfinal.jobs import curate
 from shortfinal.plans.inputs import Inputs
 
@@ -30,17 +30,14 @@ def runway_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 def departure_climbs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one summary row per take-off, with its climb rate and exit direction."""
     data = Inputs(spark, data_dir)
-    store = data.new_store("departures")
-    curate.store_departures(data.states, data.airports, store)
-    return store.read(curate.DEPARTURES)
+    climbs = flights.departure_climbs(data.track_points, data.airports)
+    return data.written_once(curate.DEPARTURES, climbs)
 
 
 def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole archive cut into flights, with origin and destination where seen."""
     data = Inputs(spark, data_dir)
-    store = data.new_store("flights")
-    curate.store_flights(data.states, data.airports, store)
-    return store.read(curate.FLIGHTS)
+    return data.written_once(curate.FLIGHTS, flights.flight_legs(data.states, data.airports))
 
 
 def turnaround_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 
+from shortfinal.jobs import curate
 from shortfinal.jobs.publish import publish
+from shortfinal.plans import operations
 from shortfinal.plans.definitions import definition
 from shortfinal.plans.landings import publish_processed_tables
 from tests.builders import values
-from tests.comparison import run_sql
+from tests.comparison import assert_same_rows, run_sql
 
 
 def test_publishing_again_replaces_the_table_and_deletes_nothing(spark, tmp_path):
@@ -50,3 +53,17 @@ def test_the_profile_describes_all_four_tables(spark, rough_dir):
     assert [row[:5] for row in profile] == [row[:5] for row in expected]
     ranges = (np.array([row[5:] for row in rows], float) for rows in (profile, expected))
     np.testing.assert_allclose(*ranges, rtol=1e-12, atol=1e-7)
+
+
+@pytest.mark.parametrize(
+    ("query", "job", "table"),
+    [
+        (operations.departure_climbs, curate.store_departures, curate.DEPARTURES),
+        (operations.flight_legs, curate.store_flights, curate.FLIGHTS),
+    ],
+)
+def test_one_shot_results_are_plain_parquet(spark, rough, open_store, query, job, table):
+    (folder,) = {file.partition("/part=")[0] for file in query(spark, rough.location).inputFiles()}
+    assert "_versions" not in folder
+    job(rough.states, rough.airports, open_store())
+    assert_same_rows(spark.read.parquet(folder).drop("part"), open_store().read(table))
