@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from shortfinal.analytics.trajectories import DISRUPTION_COLUMNS, with_disruptions
-from shortfinal.cluster import checkpoint
+from shortfinal.cluster import checkpoint, spread
 from shortfinal.functions.expressions import derive, double, longs, named
 from shortfinal.functions.geodesy import VALID_POSITION
 from shortfinal.functions.measures import HAS_READING, HAS_WEATHER, reading
@@ -192,7 +192,7 @@ def threshold_sweep(
 
     points = per_radius(track_points(states, airports, widest)).where("distance_km <= approach_km")
     track = [*TRACK, "approach_km"]
-    pieces = cut_pieces(points, widest, landing_radii_km, track).repartition(*track)
+    pieces = spread(cut_pieces(points, widest, landing_radii_km, track).repartition(*track), track)
     variant = [*track, "landing_km", "gap_seconds"]
     marked = mark_events(per_other_limits(pieces), "gap_seconds", "landing_km", variant)
     sessions = marked.groupBy(*variant, "session", "event_time").agg(

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from urllib.parse import urlparse
 
@@ -14,6 +14,10 @@ BROADCAST_MAX_ROWS = 500_000
 BROADCAST_MAX_BYTES = 64 * 1024**2
 TINY_TABLE_BYTES = 64 * 1024
 
+# Compressed input for one task that sorts; its rows take tens of times as much in memory.
+TASK_INPUT_BYTES = 8 * 1024**2
+MAX_TASKS = 100_000
+
 # No result depends on these; any session will do.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -108,6 +112,30 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def task_count(rows: DataFrame) -> int:
+    """One task per ``TASK_INPUT_BYTES`` of the files that ``rows`` come from. Runs no job.
+
+    Inputs of unknown size, such as checkpoints and database tables, don't count.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = (leaves.apply(number) for number in range(leaves.size()))
+    sizes = (leaf.stats().sizeInBytes() for leaf in inputs if leaf.nodeName() == "LogicalRelation")
+    return min(sum(size for size in sizes if size < 2**62) // TASK_INPUT_BYTES + 1, MAX_TASKS)
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle large ``rows`` for a window or join on ``keys``, into tasks that suit the input.
+
+    This takes the place of Spark's own shuffle, which sizes tasks by compressed bytes and so gives
+    each many millions of narrow rows to sort. An input that needs no more tasks than there are
+    cores is left to Spark.
+    """
+    tasks = task_count(rows)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows
+    return rows.repartition(tasks, *keys)
+
+
 def broadcast_if_small(
     rows: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from shortfinal.cluster import spread
 from shortfinal.functions.callsigns import stripped
 from shortfinal.functions.expressions import UP_TO_HERE, derive, double, named, over, struct_of
 from shortfinal.operators.crowds import shard_columns, shard_crowds, time_slice
@@ -85,7 +86,7 @@ def order_slices(points: DataFrame, limits: Limits, keys: Sequence[str] = TRACK)
     """Add ``slice``, and ``place`` and ``previous_on_ground`` within that slice."""
     in_slice = over(slice_key(keys), TIME_ORDER)
     return derive(
-        with_slice(points, limits),
+        spread(with_slice(points, limits), slice_key(keys)),
         place=f"row_number() {in_slice}",
         previous_on_ground=f"lag(on_ground) {in_slice}",
     )

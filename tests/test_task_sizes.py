@@ -1,14 +1,37 @@
 """A larger input must give more batches and tasks, not larger ones. All rows are made up."""
 
+import re
 from unittest import mock
 
 import pytest
 
 from shortfinal import cluster
 from shortfinal.jobs.outputs import REJECTED_STATE_FILES, STATES
+from shortfinal.plans.catalog import QUERIES
+from shortfinal.plans.definitions import definition
 from shortfinal.sources import documents
 from shortfinal.streaming import ingest
 from tests.builders import poll_body, state, values, write_folder
+from tests.comparison import assert_same_rows, run_sql
+
+TASKS = 11
+
+
+@pytest.fixture
+def large_dir(rough, rough_dir, monkeypatch) -> str:
+    """A data folder whose states count as enough input for ``TASKS`` tasks."""
+    size = cluster.estimated_bytes(rough.states)
+    monkeypatch.setattr(cluster, "TASK_INPUT_BYTES", int(size / (TASKS - 0.9)))
+    return rough_dir
+
+
+def _plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def _sized_shuffles(rows) -> list[str]:
+    """The first key of every shuffle into ``TASKS`` tasks, from the last shuffle to the first."""
+    return re.findall(rf"hashpartitioning\((\w+)#.*, {TASKS}\), REPARTITION_BY_NUM", _plan(rows))
 
 
 def test_settings_are_only_lowered_and_always_put_back(spark):
@@ -49,3 +72,10 @@ def test_a_folder_without_polls_still_gives_the_tables(spark, tmp_path, open_sto
         assert open_store().read(STATES).count() == 0
         rejected = open_store().read(REJECTED_STATE_FILES)
         assert values(rejected, "file_name") == [(name,) for name in bodies]
+
+
+def test_the_sweep_sizes_its_sorts_by_the_input(spark, large_dir):
+    rows = QUERIES["landing_threshold_sweep"](spark, large_dir)
+    assert _sized_shuffles(rows) == ["airport", "slice"]
+    assert "REPARTITION_BY_COL" not in _plan(rows)
+    assert_same_rows(rows, run_sql(large_dir, definition("landing_threshold_sweep")))
