@@ -21,13 +21,16 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from shortfinal.cluster import checkpoint
+from shortfinal.cluster import at_most, checkpoint, configured
 from shortfinal.functions.times import capture_label, time_in_name, utc_date
 from shortfinal.sources.folders import Folder
 from shortfinal.sources.tables import read_table
 
 LAYOUTS = ("files", "lines", "parquet")
 
+# A Python worker holds each batch of documents several times, and Spark's own may be 64 MB.
+WRITE_BATCH_BYTES = 2 * 1024**2
+
 _FILE = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
 _LINE = "file_name STRING, label STRING, captured_micros BIGINT, document STRING, utc_date DATE"
 
@@ -155,7 +158,8 @@ def write_files(documents: DataFrame, folder: str) -> None:
 
     Spark's writers can't name files, so this uses Arrow's file systems.
     """
-    destination = Folder(documents.sparkSession, folder)
+    spark = documents.sparkSession
+    destination = Folder(spark, folder)
     destination.create()
     uri = re.sub(r"^s3a:", "s3:", destination.uri)
 
@@ -171,6 +175,9 @@ def write_files(documents: DataFrame, folder: str) -> None:
                     with files.open_output_stream(draft) as stream:
                         stream.write(body.encode())
                     files.move(draft, target)
-            yield batch.select(["file_name"])
+            # A column of the batch would keep the buffer of all its bodies alive.
+            yield RecordBatch.from_pydict({"files": [batch.num_rows]})
 
-    documents.select("file_name", "body").mapInArrow(write, "file_name STRING").count()
+    batch_size = {"spark.sql.execution.arrow.maxBytesPerBatch": WRITE_BATCH_BYTES}
+    with configured(spark, at_most(spark, batch_size)):
+        documents.select("file_name", "body").mapInArrow(write, "files BIGINT").count()

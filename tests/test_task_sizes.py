@@ -79,3 +79,23 @@ def test_the_sweep_sizes_its_sorts_by_the_input(spark, large_dir):
     assert _sized_shuffles(rows) == ["airport", "slice"]
     assert "REPARTITION_BY_COL" not in _plan(rows)
     assert_same_rows(rows, run_sql(large_dir, definition("landing_threshold_sweep")))
+
+
+def test_documents_reach_python_in_small_batches(spark, tmp_path):
+    rows = spark.range(200, numPartitions=1).selectExpr(
+        "concat(id, '.json') AS file_name", "repeat(string(id % 10), 50000) AS body"
+    )
+    map_in_arrow = type(rows).mapInArrow
+
+    def checked(batch):
+        if batch.nbytes > 3 * 1024**2:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def watched(frame, write, schema):
+        return map_in_arrow(frame, lambda batches: write(map(checked, batches)), schema)
+
+    with mock.patch.object(type(rows), "mapInArrow", watched):
+        documents.write_files(rows, str(tmp_path))
+    written = {path.name: path.read_text() for path in tmp_path.iterdir()}
+    assert written == {f"{number}.json": str(number % 10) * 50000 for number in range(200)}
