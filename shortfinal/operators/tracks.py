@@ -137,6 +137,17 @@ def session_pieces(points: DataFrame, limits: Limits, **partials: str) -> DataFr
     return link_pieces(fold_pieces(order_slices(points, limits), **partials), limits.gap_seconds)
 
 
+def _order_in_slice(points: DataFrame, limits: Limits) -> str:
+    """SQL for a value that follows ``TIME_ORDER`` within a slice: one number, if both are numbers.
+
+    To aggregate by a struct, Spark first sorts all the rows that a task reads.
+    """
+    if any(kind != "bigint" for name, kind in points.dtypes if name in TIME_ORDER):
+        return struct_of(TIME_ORDER)
+    second = f"CAST(pmod(snapshot_time, {limits.slice_seconds}) AS DECIMAL(17))"
+    return f"{second} * {2**65}BD + coalesce(row_seq, {-(2**63) - 1}BD)"
+
+
 def sessionize(points: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Add ``time_gap, new_session, session, previous_on_ground`` to every track point.
 
@@ -149,7 +160,7 @@ def sessionize(points: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
         *named(
             first_time="min(snapshot_time)",
             last_time="max(snapshot_time)",
-            last_on_ground=f"max_by(on_ground, {struct_of(TIME_ORDER)})",
+            last_on_ground=f"max_by(on_ground, {_order_in_slice(points, limits)})",
         )
     )
     openings = link_pieces(pieces, limits.gap_seconds).selectExpr(
@@ -158,7 +169,7 @@ def sessionize(points: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     in_slice = over(slice_key(), TIME_ORDER)
     previous_time = f"lag(snapshot_time) {in_slice}"
     rows = derive(
-        sliced.join(openings, slice_key()),
+        spread(sliced, slice_key()).join(openings, slice_key()),
         time_gap=f"coalesce(snapshot_time - {previous_time}, opening_gap)",
         previous_on_ground=f"IF({previous_time} IS NULL, opening_flag, lag(on_ground) {in_slice})",
     )

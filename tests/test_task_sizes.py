@@ -7,11 +7,12 @@ import pytest
 
 from shortfinal import cluster
 from shortfinal.jobs.outputs import REJECTED_STATE_FILES, STATES
+from shortfinal.operators.tracks import sessionize, track_points
 from shortfinal.plans.catalog import QUERIES
 from shortfinal.plans.definitions import definition
 from shortfinal.sources import documents
 from shortfinal.streaming import ingest
-from tests.builders import poll_body, state, values, write_folder
+from tests.builders import T0, poll_body, state, states, values, write_folder
 from tests.comparison import assert_same_rows, run_sql
 
 TASKS = 11
@@ -99,3 +100,28 @@ def test_documents_reach_python_in_small_batches(spark, tmp_path):
         documents.write_files(rows, str(tmp_path))
     written = {path.name: path.read_text() for path in tmp_path.iterdir()}
     assert written == {f"{number}.json": str(number % 10) * 50000 for number in range(200)}
+
+
+@pytest.mark.parametrize("name", ["previous_on_ground"])
+def test_sessions_sort_only_in_tasks_sized_by_the_input(spark, large_dir, name):
+    rows = QUERIES[name](spark, large_dir)
+    assert _sized_shuffles(rows) == ["slice"]
+    assert "SortAggregate" not in _plan(rows)
+    assert_same_rows(rows, run_sql(large_dir, definition(name)))
+
+
+def test_a_slice_hands_on_its_last_flag_whatever_the_arrival_numbers(spark, lisbon):
+    lowest, highest = -(2**63), 2**63 - 1
+    endings = {
+        "a": [(3598, highest), (3599, None)],
+        "b": [(3599, None), (3599, lowest)],
+        "c": [(3599, highest - 1), (3599, highest)],
+    }
+    rows = [
+        state(seconds, flag, icao24=address, row_seq=arrival)
+        for address, ending in endings.items()
+        for flag, (seconds, arrival) in zip("AG?", [*ending, (3600, 0)])
+    ]
+    sessions = sessionize(track_points(states(spark, rows), lisbon))
+    next_hour = sessions.where(f"snapshot_time = {T0 + 3600}")
+    assert values(next_hour, "previous_on_ground") == [(True,)] * 3
