@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from shortfinal.cluster import spread
 from shortfinal.functions.expressions import (
     BEFORE_HERE,
     UP_TO_HERE,
@@ -94,6 +95,7 @@ def _accumulate(
     fold: Fold,
     columns: Sequence[str],
     frame: str,
+    are_totals: bool = False,
 ) -> DataFrame:
     group = [*reversed(levels), *keys]
     local = {name: f"{fold.aggregate}({name}) {over(group, order, frame)}" for name in columns}
@@ -101,6 +103,9 @@ def _accumulate(
         return derive(rows, **local)
     carry = {f"_carried_{name}": f"{fold.aggregate}({name})" for name in columns}
     totals = rows.groupBy(*group).agg(*named(**carry))
-    carried = _accumulate(totals, keys, levels[:-1], levels[-1:], fold, [*carry], BEFORE_HERE)
+    carried = _accumulate(
+        totals, keys, levels[:-1], levels[-1:], fold, [*carry], BEFORE_HERE, are_totals=True
+    )
     merged = {name: fold.merge.format(f"_carried_{name}", local[name]) for name in columns}
-    return derive(rows.join(carried, group), **merged).drop(*carry)
+    placed = rows if are_totals else spread(rows, group)
+    return derive(placed.join(carried, group), **merged).drop(*carry)

@@ -125,3 +125,9 @@ def test_a_slice_hands_on_its_last_flag_whatever_the_arrival_numbers(spark, lisb
     sessions = sessionize(track_points(states(spark, rows), lisbon))
     next_hour = sessions.where(f"snapshot_time = {T0 + 3600}")
     assert values(next_hour, "previous_on_ground") == [(True,)] * 3
+
+
+def test_running_values_size_their_sort_by_the_input(spark, large_dir):
+    rows = QUERIES["late_states"](spark, large_dir)
+    assert _sized_shuffles(rows) == ["_slice1"]
+    assert_same_rows(rows, run_sql(large_dir, definition("late_states")))
