@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shortfinal import schemas
-from shortfinal.cluster import cached
+from shortfinal.cluster import cached, materialize
 from shortfinal.functions.times import capture_label
 from shortfinal.jobs.convert import convert_weather
 from shortfinal.jobs.outputs import REJECTED_STATE_FILES, Report, report
@@ -52,10 +52,12 @@ def archive_polls(
 
     Unreadable responses are set aside, and documents already archived are left alone.
     """
-    with cached(parse_polls(responses, schemas.ANY_FIELDS)) as polls:
-        archive_documents(cut_polls(polls, box), archive, layout)
-        unreadable = polls.where("NOT readable").select("file_name")
-        added = rejects.append_unseen(REJECTED_STATE_FILES, unreadable, ["file_name"])
+    # Parsed polls are as bulky as their text, so the cut documents are kept instead, compressed.
+    polls = parse_polls(responses, schemas.ANY_FIELDS)
+    documents = materialize(cut_polls(polls, box, keep_unreadable=True))
+    archive_documents(documents.where("body IS NOT NULL"), archive, layout)
+    unreadable = documents.where("body IS NULL").select("file_name")
+    added = rejects.append_unseen(REJECTED_STATE_FILES, unreadable, ["file_name"])
     rejects.commit()
     return report("archive_polls", unreadable_responses=added.count())
 

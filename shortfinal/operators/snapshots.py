@@ -94,14 +94,19 @@ def pack_polls(states: DataFrame, box: BoundingBox = NATIONAL_BOX) -> DataFrame:
     )
 
 
-def cut_polls(polls: DataFrame, box: BoundingBox = NATIONAL_BOX) -> DataFrame:
+def cut_polls(
+    polls: DataFrame, box: BoundingBox = NATIONAL_BOX, keep_unreadable: bool = False
+) -> DataFrame:
     """Readable polls of ``ANY_FIELDS`` as documents again, without the entries outside the box.
 
-    An entry keeps exactly the fields that it came with.
+    An entry keeps exactly the fields that it came with. With ``keep_unreadable`` the other polls
+    stay too, with a null body.
     """
     position = (f"try_cast(entry.{axis} AS DOUBLE)" for axis in ("latitude", "longitude"))
     kept = derive(polls, states=f"filter(states, entry -> {inside(box, *position)})")
-    return kept.where("readable").selectExpr("file_name", "captured_at", _POLL_BODY)
+    chosen = kept if keep_unreadable else kept.where("readable")
+    documents = chosen.selectExpr("file_name", "captured_at", _POLL_BODY, "readable")
+    return derive(documents, body="IF(readable, body, NULL)").drop("readable")
 
 
 def parse_weather(documents: DataFrame, further_fields: bool = False) -> DataFrame:

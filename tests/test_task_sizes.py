@@ -4,8 +4,10 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from shortfinal import cluster
+from shortfinal.jobs import capture
 from shortfinal.jobs.outputs import REJECTED_STATE_FILES, STATES
 from shortfinal.operators.tracks import sessionize, track_points
 from shortfinal.plans.catalog import QUERIES
@@ -131,3 +133,16 @@ def test_running_values_size_their_sort_by_the_input(spark, large_dir):
     rows = QUERIES["late_states"](spark, large_dir)
     assert _sized_shuffles(rows) == ["_slice1"]
     assert_same_rows(rows, run_sql(large_dir, definition("late_states")))
+
+
+def test_responses_are_parsed_once_without_being_cached(spark, rough, tmp_path, open_store):
+    reads = spark.sparkContext.accumulator(0)
+    noted = F.udf(lambda body: reads.add(1) or body)
+    responses = rough.state_documents.withColumn("body", F.explode(F.array(noted("body"))))
+    with mock.patch.object(type(responses), "persist") as persist:
+        capture.archive_polls(responses, str(tmp_path / "archive"), open_store())
+    persist.assert_not_called()
+    archived = documents.read_documents(spark, str(tmp_path / "archive"), "lines").count()
+    rejected = open_store().read(REJECTED_STATE_FILES).count()
+    assert archived and rejected
+    assert reads.value == archived + rejected == rough.state_documents.count()
