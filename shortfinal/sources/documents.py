@@ -5,7 +5,7 @@ Three layouts are read:
 ``files``
     a folder of ``*.json`` files with one document each, indented or not, as collectors save them;
 ``lines``
-    an archive of JSON Lines by day, each line holding one named and labelled document;
+    an archive of gzipped JSON Lines by day, each line holding one named and labelled document;
 ``parquet``
     a table that already has the three columns.
 
@@ -31,6 +31,9 @@ LAYOUTS = ("files", "lines", "parquet")
 # A Python worker holds each batch of documents several times, and Spark's own may be 64 MB.
 WRITE_BATCH_BYTES = 2 * 1024**2
 
+# A gzipped file can only be read by a single task, so a long one is continued in the next.
+MAX_LINES_PER_FILE = 4096
+
 _FILE = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
 _LINE = "file_name STRING, label STRING, captured_micros BIGINT, document STRING, utc_date DATE"
 
@@ -122,7 +125,7 @@ def archive_documents(documents: DataFrame, location: str, layout: str = "lines"
     """Add one-line JSON documents to an archive. Names that it already holds are left alone.
 
     A stopped run leaves whole documents only, so running it again completes the archive. Each
-    task writes one file of lines for every day that it holds.
+    task writes its own files of lines for every day that it holds, beside any uncompressed ones.
     """
     if layout == "files":
         write_files(documents, location)
@@ -150,7 +153,9 @@ def _append_lines(documents: DataFrame, location: str) -> None:
         archived = _scan_lines(spark, location).where(F.col("utc_date").between(first, last))
         unseen = lines.join(archived.select("file_name"), "file_name", "left_anti")
         lines = unseen.hint("rebalance", "utc_date")
-    lines.select("line", "utc_date").write.mode("append").partitionBy("utc_date").text(location)
+    options = {"maxRecordsPerFile": MAX_LINES_PER_FILE, "zlib.compress.level": "BEST_SPEED"}
+    writer = lines.select("line", "utc_date").write.mode("append").options(**options)
+    writer.partitionBy("utc_date").text(location, compression="gzip")
 
 
 def write_files(documents: DataFrame, folder: str) -> None:

@@ -1,5 +1,6 @@
 """A larger input must give more batches and tasks, not larger ones. All rows are made up."""
 
+import gzip
 import re
 from unittest import mock
 
@@ -146,3 +147,23 @@ def test_responses_are_parsed_once_without_being_cached(spark, rough, tmp_path,
     rejected = open_store().read(REJECTED_STATE_FILES).count()
     assert archived and rejected
     assert reads.value == archived + rejected == rough.state_documents.count()
+
+
+def test_the_archive_is_compressed_in_bounded_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "MAX_LINES_PER_FILE", 2)
+    feed = [state(30 * poll, "A", icao24=f"a{n:05}") for poll in range(9) for n in range(20)]
+    capture.capture_states(states(spark, feed), str(tmp_path))
+    files = {path: gzip.decompress(path.read_bytes()) for path in tmp_path.rglob("part-*")}
+    assert max(text.count(b"\n") for text in files.values()) == 2
+    assert all(4 * path.stat().st_size < len(text) for path, text in files.items())
+    assert capture.read_captured_states(spark, str(tmp_path)).count() == len(feed)
+
+
+def test_an_uncompressed_archive_is_read_and_continued(spark, tmp_path):
+    capture.capture_states(states(spark, [state(0, "A")]), str(tmp_path / "packed"))
+    (packed,), archive = (tmp_path / "packed").rglob("part-*"), tmp_path / "plain"
+    (archive / packed.parent.name).mkdir(parents=True)
+    (archive / packed.parent.name / packed.stem).write_bytes(gzip.decompress(packed.read_bytes()))
+    capture.capture_states(states(spark, [state(0, "G"), state(30, "G")]), str(archive))
+    captured = capture.read_captured_states(spark, str(archive))
+    assert values(captured, "snapshot_time", "on_ground") == [(T0, False), (T0 + 30, True)]
