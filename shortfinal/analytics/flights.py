@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shortfinal.analytics.identities import UNSET_ADDRESS
-from shortfinal.cluster import checkpoint, materialize
+from shortfinal.cluster import checkpoint, materialize, small_tasks, task_count
 from shortfinal.functions.expressions import BEFORE_HERE, derive, double, named, over, struct_of
 from shortfinal.functions.geodesy import VALID_POSITION
 from shortfinal.functions.times import DAY, HOUR, floor_to
@@ -102,6 +102,20 @@ def flight_legs(
     ``flown_km`` leaves out steps faster than ``max_speed`` m/s. ``origin`` and ``destination`` are
     the airports nearest to the ground states just before and after, where there are such.
     """
+    with small_tasks(states.sparkSession, task_count(states)):
+        flights = checkpoint(_airborne_runs(states, gap_seconds, max_speed))
+    places = flights.selectExpr(*LEG, "posexplode(places) AS (side, place)")
+    places = places.select(*LEG, "side", "place.*")
+    nearest = {
+        name: f"min_by(airport, struct(distance_km, airport)) FILTER (WHERE side = {side})"
+        for side, name in enumerate(("origin", "destination"))
+    }
+    routes = near_airports(places, airports, airport_km).groupBy(*LEG).agg(*named(**nearest))
+    return flights.drop("places").join(routes, [*LEG], "left")
+
+
+def _airborne_runs(states: DataFrame, gap_seconds: int, max_speed: float) -> DataFrame:
+    """The flights, with the ground states before and after each as ``places``."""
     steps = materialize(_airborne_steps(states, gap_seconds))
     ends = ("previous.latitude", "previous.longitude", "latitude", "longitude")
     day = floor_to("snapshot_time", DAY)
@@ -126,15 +140,7 @@ def flight_legs(
             places="array(max(origin), max(destination))",
         )
     )
-    flights = checkpoint(flights.where("points > 1"))
-    places = flights.selectExpr(*LEG, "posexplode(places) AS (side, place)")
-    places = places.select(*LEG, "side", "place.*")
-    nearest = {
-        name: f"min_by(airport, struct(distance_km, airport)) FILTER (WHERE side = {side})"
-        for side, name in enumerate(("origin", "destination"))
-    }
-    routes = near_airports(places, airports, airport_km).groupBy(*LEG).agg(*named(**nearest))
-    return flights.drop("places").join(routes, [*LEG], "left")
+    return flights.where("points > 1")
 
 
 def _airborne_steps(states: DataFrame, gap_seconds: int) -> DataFrame:

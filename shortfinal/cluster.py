@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -136,6 +136,22 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def small_tasks(spark: SparkSession, tasks: int = 1) -> AbstractContextManager[None]:
+    """Have the actions of a block scan and shuffle in tasks whose rows are cheap to sort.
+
+    Unlike ``spread``, this also divides the work before a shuffle. Shuffles start from at least
+    ``tasks`` partitions, which Spark merges where they are small.
+    """
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": TASK_INPUT_BYTES,
+        "spark.sql.files.openCostInBytes": TASK_INPUT_BYTES // 16,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * TASK_INPUT_BYTES,
+    }
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    usual = int(spark.conf.get(initial, spark.conf.get("spark.sql.shuffle.partitions")))
+    return configured(spark, {**at_most(spark, sizes), initial: max(usual, tasks)})
+
+
 def broadcast_if_small(
     rows: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
 ) -> DataFrame:

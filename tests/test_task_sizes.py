@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shortfinal import cluster
+from shortfinal.analytics import flights
 from shortfinal.jobs import capture
 from shortfinal.jobs.outputs import REJECTED_STATE_FILES, STATES
 from shortfinal.operators.tracks import sessionize, track_points
@@ -167,3 +168,16 @@ def test_an_uncompressed_archive_is_read_and_continued(spark, tmp_path):
     capture.capture_states(states(spark, [state(0, "G"), state(30, "G")]), str(archive))
     captured = capture.read_captured_states(spark, str(archive))
     assert values(captured, "snapshot_time", "on_ground") == [(T0, False), (T0 + 30, True)]
+
+
+def test_flights_scan_their_input_in_small_tasks(spark, rough, large_dir, monkeypatch):
+    scan_tasks = []
+
+    def watched(rows):
+        scan_tasks.append(rough.states.rdd.getNumPartitions())
+        return cluster.materialize(rows)
+
+    monkeypatch.setattr(flights, "materialize", watched)
+    rows = QUERIES["flight_legs"](spark, large_dir)
+    assert min(scan_tasks) >= TASKS > rough.states.rdd.getNumPartitions()
+    assert_same_rows(rows, run_sql(large_dir, definition("flight_legs")))
