@@ -106,7 +106,7 @@ def test_documents_reach_python_in_small_batches(spark, tmp_path):
     assert written == {f"{number}.json": str(number % 10) * 50000 for number in range(200)}
 
 
-@pytest.mark.parametrize("name", ["previous_on_ground", "session_starts"])
+@pytest.mark.parametrize("name", ["previous_on_ground", "session_starts", "time_gaps"])
 def test_sessions_sort_only_in_tasks_sized_by_the_input(spark, large_dir, name):
     rows = QUERIES[name](spark, large_dir)
     assert _sized_shuffles(rows) == ["slice"]
