@@ -2,6 +2,7 @@
 
 import gzip
 import re
+import shutil
 from unittest import mock
 
 import pytest
@@ -16,6 +17,7 @@ from shortfinal.plans.catalog import QUERIES
 from shortfinal.plans.definitions import definition
 from shortfinal.sources import documents
 from shortfinal.streaming import ingest
+from shortfinal.streaming.batches import into_store, run, watch_parquet
 from tests.builders import T0, poll_body, state, states, values, write_folder
 from tests.comparison import assert_same_rows, run_sql
 
@@ -181,3 +183,15 @@ def test_flights_scan_their_input_in_small_tasks(spark, rough, large_dir, monkey
     rows = QUERIES["flight_legs"](spark, large_dir)
     assert min(scan_tasks) >= TASKS > rough.states.rdd.getNumPartitions()
     assert_same_rows(rows, run_sql(large_dir, definition("flight_legs")))
+
+
+def test_a_large_batch_is_scanned_in_small_tasks(spark, rough, large_dir, tmp_path, open_store):
+    inbox, seen = write_folder(tmp_path / "in", {}), []
+    shutil.copy(f"{large_dir}/aircraft_states.parquet", inbox)
+
+    def step(batch, store):
+        seen.append((batch.rdd.getNumPartitions(), batch.count()))
+
+    stream = watch_parquet(spark, inbox, rough.states.schema)
+    run(into_store(stream, open_store().location, "sizes", step))
+    assert seen == [(TASKS, rough.states.count())]
