stream_landing_alerts: look up open sessions once per batch

Symptom: Every batch listed all of its tracks up to three times to find the few stored sessions that they continue.
Evidence: On 4.9 million states, the plans held seven shuffles of the track list, and a batch read its stored sessions four times.
Fix: One pass finds the batch's range and the tracks close enough in time to continue a stored session; their sessions are fetched once.
Effect: at 1 GB of input CPU 1862 -> 1366 s, shuffle 7.82 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.36 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8762 -> 5535 s, shuffle 51.45 -> 42.07 GB, spill 0.00 -> 0.00 GB, read 20.21 -> 20.18 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1808 -> 1290 s, shuffle 9.21 -> 7.90 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.53 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shortfinal.functions.expressions import derive, struct_of
-from shortfinal.functions.times import FIRST_SECOND, LAST_SECOND
+from shortfinal.functions.times import DAY, FIRST_SECOND, LAST_SECOND
 from shortfinal.sources.folders import Folder
 
 PartitionFilter = Callable[[str], bool]
@@ -116,6 +116,14 @@ class Store:
         """The plain Parquet folders that make up the table, for any tool to read."""
         return [f"{self.location}/{table.folder}/{name}" for name in self._subfolders(table)]
 
+    def end_of(self, table: Table) -> int:
+        """The epoch second at which a table partitioned by day ends, exclusive. Reads no rows."""
+        if not self._subfolders(table):
+            return -(2**63)
+        last = date.fromisoformat(max(map(_partition_of, self._subfolders(table))))
+        # The last possible day also holds all later times.
+        return 2**63 if last == date.max else ((last - date(1970, 1, 1)).days + 1) * DAY
+
     def read(
         self,
         table: Table,

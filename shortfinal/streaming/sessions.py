@@ -51,9 +51,8 @@ def session_tracker(
     return into_store(states, output, "sessions", step, (limits, airport_fingerprint(airports)))
 
 
-def _of_tracks(sessions: DataFrame, arrived: DataFrame) -> DataFrame:
-    tracks = broadcast_if_small(arrived.select(*TRACK).distinct())
-    return sessions.join(tracks, [*TRACK], "left_semi")
+def _of_tracks(sessions: DataFrame, tracks: DataFrame) -> DataFrame:
+    return sessions.join(broadcast_if_small(tracks.select(*TRACK)), [*TRACK], "left_semi")
 
 
 def _merge_sessions(batch: DataFrame, store: Store, airports: DataFrame, limits: Limits) -> None:
@@ -72,7 +71,8 @@ def _merge_sessions(batch: DataFrame, store: Store, airports: DataFrame, limits:
         ).drop("slice")
     )
     days = days_from(arrived.selectExpr("min(first_time)").first()[0], limits.gap_seconds)
-    known = _of_tracks(store.read(SESSIONS, days, if_absent=arrived.schema), arrived)
+    tracks = arrived.select(*TRACK).distinct()
+    known = _of_tracks(store.read(SESSIONS, days, if_absent=arrived.schema), tracks)
     spans = known.unionByName(arrived)
 
     heard_until = f"max(last_time) {over(TRACK, ['first_time'], BEFORE_HERE)}"
@@ -110,14 +110,19 @@ def _raise_alerts(batch: DataFrame, store: Store, airports: DataFrame, limits: L
     # Only the first state of a track and time can count, so repeats collapse before the shuffle.
     first = {name: f"min_by({name}, row_seq)" for name in ("row_seq", "on_ground", "distance_km")}
     points = checkpoint(points.groupBy(*TRACK, "snapshot_time").agg(*named(**first)))
-    extremes = points.selectExpr("min(snapshot_time)", "min(row_seq)", "max(row_seq)")
+    # Points over a gap after all stored sessions have none to look up, so they share a null track.
+    horizon = store.end_of(ALERT_SESSIONS) + limits.gap_seconds
+    track = named(**{key: f"IF(snapshot_time >= {horizon}, NULL, {key})" for key in TRACK})
+    extent = named(oldest="min(snapshot_time)", first_seq="min(row_seq)", last_seq="max(row_seq)")
+    tracks = checkpoint(points.groupBy(*track).agg(*extent))
+    extremes = tracks.selectExpr("min(oldest)", "min(first_seq)", "max(last_seq)")
     oldest, first_seq, last_seq = extremes.first()
     if first_seq is not None:
         if first_seq < store.notes.get("alerts_row_seq", first_seq):
             raise ValueError(f"row_seq {first_seq} arrived after {store.notes['alerts_row_seq']}")
         store.notes["alerts_row_seq"] = last_seq
     days, schema = days_from(oldest, limits.gap_seconds), StructType.fromDDL(_ALERT_SESSION)
-    known = _of_tracks(store.read(ALERT_SESSIONS, days, if_absent=schema), points)
+    known = checkpoint(_of_tracks(store.read(ALERT_SESSIONS, days, if_absent=schema), tracks))
 
     sessions = checkpoint(_continue_sessions(_in_time(points, known, limits), known, limits))
     alerts = sessions.where("event IS NOT NULL AND NOT alerted").selectExpr(
