flight_legs: reduce states to stretches before linking flights

Symptom: Building the flights read almost four times as many rows as the archive holds.
Evidence: On 4.9 million states, all 3.4 million airborne ones were written to scratch twice, read back four times and shuffled a third time.
Fix: Consecutive states of one day, ground flag and callsign are summed into one stretch first; only stretches are linked, stored and numbered.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1375 -> 1396 s, shuffle 5.71 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 0.68 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 118 -> 136 MB; at 6 GB of input CPU 5953 -> 5338 s, shuffle 35.53 -> 33.88 GB, spill 0.00 -> 0.00 GB, read 16.66 -> 4.12 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 269 -> 171 MB; with hot keys, at 1 GB of input CPU 1586 -> 1523 s, shuffle 5.26 -> 7.19 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 1.19 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 118 -> 147 MB.

@@ -22,6 +22,9 @@ from shortfinal.settings import DEFAULT_LIMITS, Limits
 
 LEG = ("icao24", "first_time")
 
+_DAY = floor_to("snapshot_time", DAY)
+_PLACE = ("snapshot_time", "latitude", "longitude")
+
 
 def departure_climbs(
     points: DataFrame, airports: DataFrame, limits: Limits = DEFAULT_LIMITS
@@ -116,17 +119,14 @@ def flight_legs(
 
 def _airborne_runs(states: DataFrame, gap_seconds: int, max_speed: float) -> DataFrame:
     """The flights, with the ground states before and after each as ``places``."""
-    steps = materialize(_airborne_steps(states, gap_seconds))
-    ends = ("previous.latitude", "previous.longitude", "latitude", "longitude")
-    day = floor_to("snapshot_time", DAY)
-    legs = with_running(steps, ["icao24"], [day], ["snapshot_time"], MAX, first_time="opened_at")
-    plausible = f"1000 * step_km <= {double(max_speed)} * (snapshot_time - previous.snapshot_time)"
-    by_callsign = with_distance(materialize(legs), "step_km", *ends).groupBy(*LEG, "callsign")
+    steps = materialize(_airborne_steps(_stretches(states, gap_seconds, max_speed), gap_seconds))
+    legs = with_running(steps, ["icao24"], [_DAY], ["snapshot_time"], MAX, first_time="opened_at")
+    by_callsign = _with_step(legs, max_speed).groupBy(*LEG, "callsign")
     by_callsign = by_callsign.agg(
         *named(
-            last_time="max(snapshot_time)",
-            points="count(*)",
-            flown_km=f"sum(IF({plausible}, step_km, 0))",
+            last_time="max(exit.snapshot_time)",
+            points="sum(points)",
+            flown_km="sum(step_km + flown_km)",
             origin="max(origin)",
             destination="max(destination)",
         )
@@ -143,25 +143,60 @@ def _airborne_runs(states: DataFrame, gap_seconds: int, max_speed: float) -> Dat
     return flights.where("points > 1")
 
 
-def _airborne_steps(states: DataFrame, gap_seconds: int) -> DataFrame:
-    """Each aircraft's airborne states, one per poll, with the states that border on them."""
+def _with_step(rows: DataFrame, max_speed: float) -> DataFrame:
+    """Add ``step_km``, the distance from ``previous``: 0 without one, or if it was too fast."""
+    ends = ("previous.latitude", "previous.longitude", "latitude", "longitude")
+    plausible = f"1000 * step_km <= {double(max_speed)} * (snapshot_time - previous.snapshot_time)"
+    return derive(with_distance(rows, "step_km", *ends), step_km=f"IF({plausible}, step_km, 0)")
+
+
+def _stretches(states: DataFrame, gap_seconds: int, max_speed: float) -> DataFrame:
+    """Each aircraft's states, one per poll, reduced to the stretches that flights are made of.
+
+    A stretch ends at midnight, at a longer silence, and where the ground flag or callsign changes.
+    Its row is its first state, with the last as ``exit``, and its ``points`` and ``flown_km``.
+    """
     fix = ["latitude", "longitude", "on_ground"]
     identified = states.where(f"icao24 != '{UNSET_ADDRESS}'")
     usable = identified.where(f"{VALID_POSITION} AND on_ground IS NOT NULL")
     first = {name: f"min_by({name}, row_seq)" for name in [*fix, "callsign"]}
     fixes = usable.groupBy("icao24", "snapshot_time").agg(*named(**first))
-    timed = ["snapshot_time", *fix]
-    day = floor_to("snapshot_time", DAY)
-    linked = with_neighbours(fixes, ["icao24"], day, ["snapshot_time"], timed, timed)
 
-    def bordering(other: str, flag: str) -> str:
-        is_close = f"abs({other}.snapshot_time - snapshot_time) <= {gap_seconds}"
+    in_day = over(["day", "icao24"], ["snapshot_time"])
+    continues = (
+        f"snapshot_time - lag(snapshot_time) {in_day} <= {gap_seconds} "
+        f"AND on_ground = lag(on_ground) {in_day} AND callsign <=> lag(callsign) {in_day}"
+    )
+    previous = f"IF({continues}, lag({struct_of(_PLACE)}) {in_day}, NULL)"
+    linked = derive(derive(fixes, day=_DAY), previous=previous)
+    linked = derive(linked, opened_at=f"max(IF(previous IS NULL, snapshot_time, NULL)) {in_day}")
+
+    shared = ["icao24", "callsign", "on_ground"]
+    stretches = _with_step(linked, max_speed).groupBy(*shared, "opened_at")
+    last = [f"max_by({name}, snapshot_time) AS {name}" for name in _PLACE]
+    return stretches.agg(
+        *named(
+            **{name: f"min_by({name}, snapshot_time)" for name in _PLACE},
+            exit=struct_of([*last, "on_ground"]),
+            points="count(*)",
+            flown_km="sum(step_km)",
+        )
+    ).drop("opened_at")
+
+
+def _airborne_steps(stretches: DataFrame, gap_seconds: int) -> DataFrame:
+    """The airborne stretches, with the states that border on them."""
+    timed = [*_PLACE, "on_ground"]
+    linked = with_neighbours(stretches, ["icao24"], _DAY, ["snapshot_time"], ["exit"], timed)
+
+    def bordering(other: str, own_time: str, flag: str) -> str:
+        is_close = f"abs({other}.snapshot_time - {own_time}) <= {gap_seconds}"
         return f"IF({is_close} AND {other}.on_ground = {flag}, {other}, NULL)"
 
     steps = derive(
         strip_callsigns(linked.where("NOT on_ground")),
-        origin=bordering("previous", "true"),
-        destination=bordering("following", "true"),
-        previous=bordering("previous", "false"),
+        origin=bordering("previous.exit", "snapshot_time", "true"),
+        destination=bordering("following", "exit.snapshot_time", "true"),
+        previous=bordering("previous.exit", "snapshot_time", "false"),
     )
     return derive(steps, opened_at="IF(previous IS NULL, snapshot_time, NULL)").drop("following")

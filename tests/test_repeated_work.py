@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shortfinal import cluster, schemas
+from shortfinal.analytics import flights
 from shortfinal.streaming import sessions
 from shortfinal.streaming.batches import run, watch_parquet
 from tests.builders import T0, state, states, track, values, write_folder
@@ -89,3 +90,38 @@ def test_alerts_with_nulls_copies_and_empty_batches(lisbon, feed, open_store):
         ("FAR", 10**12 + 60, 2),
         ("TST1", 120, 3),
     ]
+
+
+def test_flights_store_stretches_instead_of_states(spark, lisbon, monkeypatch):
+    stored = []
+
+    def watched(rows):
+        stored.append(cluster.materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(flights, "materialize", watched)
+    overnight = track("G" + "A" * 100 + "G", MIDNIGHT - 3000)
+    legs = flights.flight_legs(states(spark, overnight), lisbon)
+    assert values(legs, "points", "origin", "destination") == [(100, "LIS", "LIS")]
+    assert [rows.count() for rows in stored] == [2]
+
+
+def test_flights_with_nulls_copies_and_long_steps(spark, lisbon):
+    # On the equator a degree is 111.319 km; the last step is too fast to count.
+    path = [(-4000, 0, "B"), (-1000, 6, "B"), (2000, 12, "A "), (2600, 13, None), (2660, 14, "A")]
+    rows = [
+        state(MIDNIGHT + seconds, "A", latitude=0.0, longitude=float(east), callsign=callsign)
+        for seconds, east, callsign in path
+    ]
+    rows += [*rows, rows[1] | {"on_ground": True}, state(0, "A", snapshot_time=None)]
+    rows += [state(MIDNIGHT, "?"), state(MIDNIGHT + 1, "G", latitude=None)]
+    rows += [*track("AA", icao24=None), *track("GAA", icao24="b", callsign=None)]
+    rows += [state(180, "G", icao24="b", row_seq=None), *track("AAG", 240, icao24="b")]
+    legs = flights.flight_legs(states(spark, rows), lisbon)
+    columns = ("points", "callsign", "round(flown_km, 2)", "origin", "destination")
+    assert values(legs, f"first_time - {T0}", "last_time - first_time", *columns) == [
+        (60, 60, 2, None, 0, "LIS", None),
+        (240, 60, 2, "TST1", 0, None, "LIS"),
+        (MIDNIGHT - 4000, 6660, 5, "A", 1447.15, None, None),
+    ]
+    assert flights.flight_legs(states(spark, []), lisbon).count() == 0
