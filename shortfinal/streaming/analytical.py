stream_approaches_weather: rewind only tracks that reach stored days

Symptom: Every batch read all of its new points once more to list tracks for rewinding, though most had no history to rewind.
Evidence: On 496,000 states, that pass read 533,332 rows, and the list that all points were then joined with grew with the batch.
Fix: Only points up to one session gap after the last stored day are read for the list; later ones are replayed without an entry in it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1694 -> 1266 s, shuffle 4.95 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 5.83 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 219 -> 186 MB; at 6 GB of input CPU 6618 -> 4833 s, shuffle 42.46 -> 29.54 GB, spill 0.99 -> 0.00 GB, read 35.80 -> 35.12 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 2853 -> 671 MB; with hot keys, at 1 GB of input CPU 2116 -> 1633 s, shuffle 9.71 -> 7.15 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 6.19 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -2,6 +2,7 @@
 
 A late state can add, change or cancel an approach. So each batch rewinds the tracks that it
 touches to the start of its oldest slice for them, and replays their stored points from there.
+Points from the *horizon* on, one gap after the last stored day, need no track to be rewound.
 
 To avoid replaying a session from its beginning, which for a ground vehicle may be months back,
 the store keeps the session's *progress* after every piece: all pieces so far, merged into one.
@@ -76,14 +77,16 @@ def analytical_tracker(
 
 
 def _apply_batch(batch: DataFrame, store: Store, airports: DataFrame, limits: Limits) -> None:
+    horizon = store.end_of(TRACK_POINTS) + limits.gap_seconds
     points = near_airports(keyed_states(batch.drop("weather")), airports, limits.approach_km)
     points = store.append(TRACK_POINTS, points.selectExpr(*_POINT, *_MEASURED))
     oldest_slice = f"min({floor_to('snapshot_time', limits.slice_seconds)})"
-    rewinds = checkpoint(points.groupBy(*TRACK).agg(*named(since=oldest_slice)))
+    overlap = points.where(f"snapshot_time < {horizon}")
+    rewinds = checkpoint(overlap.groupBy(*TRACK).agg(*named(since=oldest_slice)))
     states_since = rewinds.selectExpr("min(since)").first()[0]
     rewinds = broadcast_if_small(rewinds)
 
-    fresh = _replay(store, rewinds, states_since, limits)
+    fresh = _replay(store, rewinds, states_since, horizon, limits)
     new_hours = _add_weather(batch.selectExpr("weather.*"), store)
     weather_since = new_hours.selectExpr("unix_seconds(min(weather_time))").first()[0]
     weather = spread_measures(first_observations(store.read(FIRST_OBSERVATIONS)))
@@ -102,10 +105,14 @@ def _apply_batch(batch: DataFrame, store: Store, airports: DataFrame, limits: Li
     replace_rows(store, LIVE_ANALYTICAL, affected.select(*fresh.columns), refreshed)
 
 
-def _replay(store: Store, rewinds: DataFrame, earliest: int | None, limits: Limits) -> DataFrame:
-    """Redo each rewound track from its ``since`` on; return the approaches ending there."""
+def _replay(
+    store: Store, rewinds: DataFrame, earliest: int | None, horizon: int, limits: Limits
+) -> DataFrame:
+    """Redo each track from its ``since``, or else the horizon; return the approaches from there."""
+    earliest = horizon if earliest is None else earliest
     points = shard_crowds(store.read(TRACK_POINTS, days_from(earliest)), limits.max_slice_rows)
-    points = points.join(rewinds, [*TRACK])
+    points = points.where("airport IS NOT NULL").join(rewinds, [*TRACK], "left")
+    points = derive(points, since=f"coalesce(since, {horizon})")
     pieces = cut_pieces(points.where("snapshot_time >= since"), limits, since="min(since)")
     piece_columns = [*TRACK, *MERGED_PIECE]
 

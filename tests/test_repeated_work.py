@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shortfinal import cluster, schemas
 from shortfinal.analytics import flights
-from shortfinal.streaming import sessions
+from shortfinal.streaming import analytical, sessions
 from shortfinal.streaming.batches import run, watch_parquet
 from tests.builders import T0, state, states, track, values, write_folder
 
@@ -25,6 +25,11 @@ def feed(spark, tmp_path):
     return watch_parquet(spark, inbox, schemas.AIRCRAFT_STATES), deliver
 
 
+@pytest.fixture
+def no_weather(spark, tmp_path):
+    return watch_parquet(spark, write_folder(tmp_path / "no", {}), schemas.WEATHER_OBSERVATIONS)
+
+
 def _broadcast_addresses(module, monkeypatch) -> list[str]:
     """A list that gathers the address of every row which the module offers for broadcast."""
     addresses = []
@@ -92,6 +97,46 @@ def test_alerts_with_nulls_copies_and_empty_batches(lisbon, feed, open_store):
     ]
 
 
+def test_approaches_rewind_only_tracks_that_may_continue(
+    lisbon, feed, no_weather, open_store, monkeypatch
+):
+    stream, deliver = feed
+    writer = analytical.analytical_tracker(stream, no_weather, lisbon, open_store().location)
+    rewound = _broadcast_addresses(analytical, monkeypatch)
+    deliver([state(MIDNIGHT - 1, "A", icao24=address) for address in "ab"])
+    run(writer)
+    deliver([state(MIDNIGHT + 3599, "G", icao24="a"), *track("GAG", MIDNIGHT + 3600, icao24="b")])
+    run(writer)
+    stored = open_store().read(analytical.LIVE_ANALYTICAL)
+    assert values(stored, "icao24", f"event_time - {T0 + MIDNIGHT}", "points") == [
+        ("a", 3599, 2),
+        ("b", 3720, 3),
+    ]
+    assert rewound == ["a"]
+
+
+def test_approaches_with_nulls_copies_and_empty_batches(lisbon, feed, no_weather, open_store):
+    stream, deliver = feed
+    airports = lisbon.union(lisbon.withColumn("airport", F.lit(None)))
+    keyless = [*track("AG", icao24=None), *track("AG", callsign=None)]
+    timeless = state(0, "G", snapshot_time=None)
+    absurd = track("AG", 10**12, callsign="FAR")
+    batches = [
+        [],
+        [*track("AA"), *track("AG", callsign=" "), *keyless, timeless, absurd[0]],
+        [timeless, state(120, "G"), absurd[1]],
+    ]
+    for rows in batches:
+        deliver(rows, copies=2)
+        run(analytical.analytical_tracker(stream, no_weather, airports, open_store().location))
+    stored = open_store().read(analytical.LIVE_ANALYTICAL)
+    assert values(stored, "airport", "callsign", f"event_time - {T0}", "points") == [
+        ("LIS", "", 60, 4),
+        ("LIS", "FAR", 10**12 + 60, 4),
+        ("LIS", "TST1", 120, 6),
+    ]
+
+
 def test_flights_store_stretches_instead_of_states(spark, lisbon, monkeypatch):
     stored = []
 
